@@ -1,0 +1,128 @@
+"""Parquet tables that change all at once or not at all.
+
+Spark's overwrite mode empties a folder before it writes, and its append mode shows files as they
+land, so a job that stops midway leaves a damaged table. Here each write goes to a new subfolder,
+and counts only once the table's small manifest names it. Nothing is ever deleted. A table takes
+one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from genoloom import storage
+from genoloom.errors import InputError
+from genoloom.operators.keyed import latest
+
+MAX_DELIVERIES_BEFORE_COMPACTION = 16
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
+        self.spark = spark
+        self.folder = storage.qualified(folder)
+        self.partition_by = list(partition_by)
+        self._manifest_path = f"{self.folder}/_manifest.json"
+
+    @property
+    def exists(self) -> bool:
+        return storage.exists(self._manifest_path)
+
+    @property
+    def commits(self) -> list[str]:
+        """The subfolders that make up the table now; all others are left over from earlier."""
+        return self._manifest().get("commits", [])
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """What the last writer recorded together with its rows."""
+        return self._manifest().get("notes", {})
+
+    def read(self) -> DataFrame:
+        manifest = self._manifest()
+        if not manifest:
+            raise InputError(f"the table {self.folder} is absent")
+        schema = StructType.fromJson(manifest["schema"])
+        folders = [f"{self.folder}/{commit}" for commit in manifest["commits"]]
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*folders).to(schema.toNullable())
+
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        self._commit(rows, [], notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        self._commit(rows, self.commits, notes)
+
+    def _manifest(self) -> dict[str, Any]:
+        return json.loads(storage.read_bytes(self._manifest_path)) if self.exists else {}
+
+    def _commit(self, rows: DataFrame, earlier: list[str], notes: dict[str, Any]) -> None:
+        commit = f"commit=c{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.folder}/{commit}", partitionBy=self.partition_by)
+        manifest = {"commits": [*earlier, commit], "notes": notes, "schema": rows.schema.jsonValue()}
+        storage.write_bytes(self._manifest_path, json.dumps(manifest).encode())
+
+
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a table, and return its rows as stored."""
+    table = VersionedTable(rows.sparkSession, folder, partition_by)
+    table.replace(rows)
+    return table.read()
+
+
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    return VersionedTable(spark, folder).read()
+
+
+class KeyedStore:
+    """A table in which the row with the greatest ``version`` replaces the others of its key.
+
+    A merge writes only the versions that the store hasn't seen, so its cost follows the delivery
+    and not the store, and neither the order of deliveries nor merging one twice matters.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        version: str,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        self.table = VersionedTable(spark, folder, partition_by)
+        self.keys = list(keys)
+        self.version = version
+        self._identity = [*keys, version]
+
+    def merge(self, delivery: DataFrame) -> None:
+        unseen = latest(delivery, self._identity, self.version)
+        if self.table.exists:
+            seen = self.table.read().select(self._identity)
+            unseen = unseen.join(seen, self._identity, "left_anti").select(delivery.columns)
+        self.table.append(self._in_even_files(unseen))
+        if len(self.table.commits) > MAX_DELIVERIES_BEFORE_COMPACTION:
+            self.compact()
+
+    def current(self) -> DataFrame:
+        return latest(self.table.read(), self.keys, self.version)
+
+    def history(self) -> DataFrame:
+        """Per key: ``n_versions`` ever merged, and the ``first_version`` of them."""
+        counted = F.count("*").alias("n_versions"), F.min(self.version).alias("first_version")
+        return self.table.read().groupBy(self.keys).agg(*counted)
+
+    def compact(self) -> None:
+        """Rewrite the store as one commit. Of replaced rows only key and version remain."""
+        stubs = self.table.read().select(*self._identity, *self.table.partition_by)
+        replaced = stubs.join(latest(stubs, self.keys, self.version), self._identity, "left_anti")
+        self.table.replace(self._in_even_files(self.current().unionByName(replaced, True)))
+
+    def _in_even_files(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.table.partition_by)
