@@ -1,12 +1,12 @@
-"""Chromosome names and alleles."""
+"""Chromosome names and alleles. The functions take a column name or an SQL expression."""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from genoloom.functions.text import ascii_upper
-
 UNPLACED = 0
 AUTOSOMES = tuple(range(1, 23))
 CHR_X, CHR_Y, CHR_XY, CHR_MT = 23, 24, 25, 26
@@ -20,18 +20,27 @@ _NUMBERS = {spelling: n for n in range(1, CHR_MT + 1) for spelling in (f"{n}", f
 _NUMBERS |= {"X": CHR_X, "Y": CHR_Y, "XY": CHR_XY, "MT": CHR_MT}
 
 
-def chromosome_number(name: Column | str) -> Column:
+def chromosome_number(name: str) -> Column:
     """'7', '07' and 'chr7' give 7; X, Y, XY and MT give 23 to 26; anything else is unplaced."""
-    bare = ascii_upper(F.regexp_extract(name, _CHROMOSOME_NAME, 1))
+    bare = f"translate(regexp_extract({name}, r'{_CHROMOSOME_NAME}'), 'xymt', 'XYMT')"
     entries = ", ".join(f"'{spelling}', {number}" for spelling, number in _NUMBERS.items())
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), bare), F.lit(UNPLACED))
+    spelled_out = f"coalesce(try_element_at(map({entries}), {bare}), {UNPLACED})"
+    # Most names are plain numbers, which needn't go through the pattern.
+    plain = tuple(spelling for spelling in _NUMBERS if spelling.isdigit())
+    return F.expr(f"if({name} in {plain}, int({name}), {spelled_out})")
+
+
+def upper_case(allele: str) -> Column:
+    """An allele in ASCII upper case. Most are upper-case bases already."""
+    translated = f"translate({allele}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+    return F.expr(f"if({allele} in {BASES}, {allele}, {translated})")
 
 
-def is_base(allele: Column | str) -> Column:
+def is_base(allele: str) -> Column:
     """Whether an allele is one of A, C, G and T, in either case."""
-    return F.regexp_like(allele, F.lit(r"\A[ACGTacgt]\z"))
+    return F.expr(f"{allele} in {(*BASES, *map(str.lower, BASES))}")
 
 
-def complement(allele: Column | str) -> Column:
+def complement(allele: str) -> Column:
     """The upper-case base on the other strand, or null if the allele isn't a single base."""
     return F.when(is_base(allele), F.translate(allele, "ACGTacgt", "TGCATGCA"))

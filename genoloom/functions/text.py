@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -12,10 +11,6 @@ WHITE_SPACE = " \t\r\n"
 WHITE_SPACE_RUN = f"[{WHITE_SPACE}]+"
 
 
-def ascii_upper(text: Column | str) -> Column:
-    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
-
-
 def words(line: Column | str) -> Column:
     """The runs of characters other than white space."""
     return F.array_remove(F.split(line, WHITE_SPACE_RUN), "")
@@ -35,17 +30,22 @@ def label(text: Column | str) -> Column:
     return F.nullif(trimmed(text), F.lit(""))
 
 
-def token(text: Column | str, absent: str = ".") -> Column:
-    """Text made safe as one field of a line that is split at white space."""
-    joined = F.translate(text, WHITE_SPACE, "_" * len(WHITE_SPACE))
-    return F.coalesce(F.nullif(joined, F.lit("")), F.lit(absent))
+def _token(value: str, absent: str) -> str:
+    text = f"string({value})"
+    for character in WHITE_SPACE:
+        text = f"replace({text}, chr({ord(character)}), '_')"
+    return f"coalesce(nullif({text}, ''), '{absent}')"
+
+
+def token(value: str, absent: str = ".") -> Column:
+    """An SQL value of any type, made safe as one field of a line that is split at white space."""
+    return F.expr(_token(value, absent))
 
 
-def field_line(*values: Column | str, separator: str = " ", absent: str = "NA") -> Column:
-    """Values of any type joined into a line that splits into as many fields again."""
-    columns = (F.col(value) if isinstance(value, str) else value for value in values)
-    fields = F.array(*(column.cast("string") for column in columns))
-    return F.array_join(F.transform(fields, lambda field: token(field, absent)), separator)
+def field_line(*values: str, separator: str = " ", absent: str = "NA") -> Column:
+    """SQL values joined into a line that splits into as many fields again."""
+    fields = ", ".join(_token(value, absent) for value in values)
+    return F.expr(f"concat_ws(chr({ord(separator)}), {fields})")
 
 
 def quoted(name: str) -> str:

@@ -96,7 +96,7 @@ def with_minor_allele(study: Study) -> DataFrame:
 
 def minor_allele_first(study: Study) -> Study:
     """The study with ``a1`` the founders' rarer allele; ``swapped`` tells where that changed it."""
-    turned = with_minor_allele(study).withColumns(
+    turned = with_minor_allele(study.packed()).withColumns(
         {
             "a1": F.col("minor_allele"),
             "a2": F.col("major_allele"),

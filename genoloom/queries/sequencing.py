@@ -13,7 +13,7 @@ from genoloom.sources.versioned import write_table
 
 
 def _records(tables: Tables) -> DataFrame:
-    return vcf.read_records(tables.vcf_lines, vcf.find_headers(tables.vcf_lines))
+    return vcf.read_records(tables.vcf_lines, vcf.find_headers(tables.vcf_lines).checkpoint())
 
 
 def vcf_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

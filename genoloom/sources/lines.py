@@ -112,7 +112,8 @@ def read_chromosome_lines(spark: SparkSession, pattern: str) -> DataFrame:
     in_path = f"/{re.escape(before.rpartition('/')[2])}([^/]*){re.escape(after)}$"
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     lines = read_lines(spark, pattern.replace(CHROMOSOME_SLOT, "*"))
-    return lines.withColumn("chr", chromosome_number(F.regexp_extract(path, in_path, 1)))
+    named = lines.withColumn("chr", F.regexp_extract(path, in_path, 1))
+    return named.withColumn("chr", chromosome_number("chr"))
 
 
 def chromosome_file(pattern: str) -> Column:
