@@ -114,9 +114,9 @@ def _sure_leads(undecided: DataFrame, rules: Clumping, samples: int) -> DataFram
         for last in np.flatnonzero(vector(nearby["standing"]) == limit):
             in_sight[last + 1 :] &= np.abs(home[last + 1 :] - home[last]) > 1
         losers, winners = np.nonzero(np.tril(rules.links(nearby, nearby), -1))
-        state = np.where(in_sight, KEPT, OPEN).tolist()
+        state = np.where(in_sight, KEPT, OPEN).astype(np.uint8)
         settle(losers, winners, state)
-        return nearby.filter((np.array(state) == KEPT) & (home == 0)).select(columns)
+        return nearby.filter((state == KEPT) & (home == 0)).select(columns)
 
     columns = undecided.columns
     standing = "row_number() over (partition by chr, bin order by strength, site_key) as standing"

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,57 +70,58 @@ def _label_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     )
 
 
-def settle(losers: np.ndarray, winners: np.ndarray, state: list[int] | dict[int, int]) -> None:
+def settle(losers: np.ndarray, winners: np.ndarray, state: np.ndarray) -> None:
     """Decide in a part of a graph who is kept: a node is, unless it loses to a kept node.
 
-    The edges are sorted by the loser's rank. ``state`` starts as ``KEPT`` for the nodes that lose
-    nowhere but here, and as ``OPEN`` for the others. It ends as ``OPEN`` where these edges don't tell.
+    The edges are sorted by the loser's rank. ``state`` has a byte per node: ``KEPT`` for those that
+    lose nowhere but here, else ``OPEN``. It stays or becomes ``OPEN`` where these edges don't tell.
     """
-    for loser, winner in zip(losers.tolist(), winners.tolist()):
-        if state[winner] == KEPT:
+    starts = np.flatnonzero(np.diff(losers, prepend=-1, append=-1)).tolist()
+    for start, stop in pairwise(starts):
+        rivals, loser = state[winners[start:stop]].tobytes(), losers[start]
+        if KEPT in rivals:
             state[loser] = DROPPED
-        elif state[winner] == OPEN and state[loser] == KEPT:
+        elif OPEN in rivals and state[loser] == KEPT:
             state[loser] = OPEN
 
 
 def greedy_losers(edges: DataFrame) -> DataFrame:
     """``loser, dropped_for``: who goes when nodes are kept best first unless linked to a kept one.
 
-    ``edges`` has ``winner`` and ``loser``, their sortable ``winner_rank < loser_rank``, and a
-    ``place`` of the loser that puts linked nodes near each other. ``dropped_for`` is the best kept
-    neighbour. Each pass settles every chain that stays within one task, and removes the edges of
-    the dropped nodes, until none are left. ``edges`` is read several times.
+    ``edges`` has ``winner`` and ``loser`` with their sortable ``winner_rank < loser_rank``, and is
+    read several times. ``dropped_for`` is the best kept neighbour. Each pass settles every chain
+    that stays within one task's range of ranks, and removes the edges of the dropped nodes.
     """
-    remaining, dropped = edges, [edges.select("loser").limit(0)]
+    remaining, dropped = edges, edges.select("loser").limit(0)
     while count := remaining.count():
         tasks = -(-count // EDGES_PER_TASK)
-        dropped.append(_surely_dropped(remaining, tasks).checkpoint())
+        gone = _surely_dropped(remaining, tasks).checkpoint()
+        dropped = dropped.union(gone)
         if tasks == 1:
             break
-        alive = remaining.join(dropped[-1], "loser", "left_anti")
-        remaining = alive.join(dropped[-1].toDF("winner"), "winner", "left_anti").checkpoint()
-    lost_to_kept = edges.join(reduce(_union, dropped).toDF("winner"), "winner", "left_anti")
+        alive = remaining.join(gone, "loser", "left_anti")
+        remaining = alive.join(gone.toDF("winner"), "winner", "left_anti").checkpoint()
+    lost_to_kept = edges.join(dropped.toDF("winner"), "winner", "left_anti")
     return lost_to_kept.groupBy("loser").agg(F.expr("min_by(winner, winner_rank) as dropped_for"))
 
 
-def _union(first: DataFrame, second: DataFrame) -> DataFrame:
-    return first.unionByName(second)
-
-
 def _surely_dropped(edges: DataFrame, tasks: int) -> DataFrame:
     contested = lookup_table(edges.selectExpr("loser as winner"), ["winner"])
     flagged = edges.join(contested.withColumn("contested", F.lit(True)), "winner", "left")
-    ordered = flagged.repartitionByRange(tasks, "place", "loser").sortWithinPartitions("loser_rank")
+    ordered = flagged.repartitionByRange(tasks, "loser_rank").sortWithinPartitions("loser_rank")
     narrow = ordered.selectExpr("loser", "winner", "contested is null as unbeaten")
     return narrow.mapInArrow(_drop_locally, "loser bigint")
 
 
 def _drop_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # All edges of a loser are in one task, so the losers here and the unbeaten lose nowhere else.
-    state: dict[int, int] = defaultdict(lambda: OPEN)
+    known: dict[int, int] = {}
     for batch in batches:
         losers, winners = vector(batch["loser"]), vector(batch["winner"])
+        # All edges of a loser are in one task, so these and the unbeaten lose nowhere else.
         for node in np.union1d(losers, winners[vector(batch["unbeaten"])]).tolist():
-            state.setdefault(node, KEPT)
-        settle(losers, winners, state)
-    yield to_batch(loser=np.array([node for node in state if state[node] == DROPPED], np.int64))
+            known.setdefault(node, KEPT)
+        nodes = np.union1d(losers, winners)
+        state = np.array([known.get(node, OPEN) for node in nodes.tolist()], np.uint8)
+        settle(nodes.searchsorted(losers), nodes.searchsorted(winners), state)
+        known.update(zip(nodes.tolist(), state.tolist()))
+    yield to_batch(loser=np.array([node for node in known if known[node] == DROPPED], np.int64))

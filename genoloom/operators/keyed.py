@@ -61,10 +61,11 @@ def with_guides(
     return dealt(rows, number, *keys).cogroup(dealt(copies, number, *keys))
 
 
-def blocks_around(place: str, size: int, before: int, after: int, total: int) -> Column:
+def blocks_around(place: str, size: int, before: int, after: int, total: int = 1 << 62) -> Column:
     """One row for each block of ``size`` consecutive places that holds a row or borders on it.
 
     A block sees ``before`` rows ahead of its own and ``after`` rows behind them.
+    No block begins at ``total`` or later.
     """
     first = f"greatest({place} - {after}, 0) div {size}"
     last = f"least({place} + {before}, {total - 1}) div {size}"

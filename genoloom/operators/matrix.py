@@ -20,7 +20,6 @@ from genoloom.functions.batches import (
     sliced,
     spans,
     to_batch,
-    vector,
 )
 from genoloom.functions.calls import CALLS_PER_BYTE, MISSING, call_matrix, pack_calls
 from genoloom.model import Roster, Study

@@ -22,9 +22,10 @@ from genoloom.operators.keyed import dealt, with_guides
 from genoloom.operators.windows import WINDOW_KEY, Genome
 
 NEIGHBOURS = 10
-CELLS_PER_PART = 1 << 19
+SITES_PER_PART = 2048
 SAMPLES_PER_STRIP = 1024
 
+_CELLS_PER_PART = 1 << 23
 _SITE_COLUMNS = ("panel_site_key", "chr", "window_start", "pos", "rsid", "a0", "a1", "typed")
 _SUMMARY = ("sum_p0", "sum_p1", "sum_p2", "info")
 _PART_KEY = ["turn", *WINDOW_KEY, "part"]
@@ -67,8 +68,9 @@ def impute_from_neighbours(
 
 def _salted(sites: DataFrame, width: int) -> DataFrame:
     """The sites of windows that hold typed ones, each in a ``part`` of bounded size."""
+    size = min(SITES_PER_PART, rows_within(_CELLS_PER_PART, width))
     windows = sites.groupBy(WINDOW_KEY).agg(
-        F.expr(f"ceil(count(*) / {rows_within(CELLS_PER_PART, width)}) as parts"),
+        F.expr(f"ceil(count(*) / {size}) as parts"),
         F.expr("any(typed) as has_typed"),
     )
     counted = sites.join(F.broadcast(windows.where("has_typed")), WINDOW_KEY)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genoloom.functions.calls import missing_count, packed
 from genoloom.model import Study
-from genoloom.operators import duplicates, filters, linkage, sample_stats, variant_stats
+from genoloom.operators import duplicates, filters, linkage, pruning, sample_stats, variant_stats
 from genoloom.operators.null_model import with_phenotypes
 from genoloom.runtime import scratch_folder, together
 from genoloom.settings import Cutoffs, Frames
@@ -127,6 +127,6 @@ def ld_prune(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, frames: Frames = Frames()
 ) -> DataFrame:
     """A nearly independent set of variants. Writes the names to ``prune.in`` and ``prune.out``."""
-    verdicts = linkage.prune(Tables(spark, data_dir).study, frames)
+    verdicts = pruning.prune(Tables(spark, data_dir).study, frames)
     reports.write_prune_lists(verdicts, out_dir or scratch_folder(spark, "pruned"))
     return verdicts.select("variant_key", "kept", "dropped_for")

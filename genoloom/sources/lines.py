@@ -18,11 +18,11 @@ from genoloom import storage
 from genoloom.errors import InputError
 from genoloom.functions.genome import chromosome_number
 from genoloom.functions.text import WHITE_SPACE, WHITE_SPACE_RUN
-from genoloom.runtime import prepare
+from genoloom.runtime import local_frame, prepare, task_count
 from genoloom.sources import bgzf
 
-# A blocked gzip file is read in pieces of this many compressed bytes.
-GZIP_SPLIT_BYTES = 8 << 20
+# Blocked gzip files are read in pieces of compressed bytes between these sizes.
+MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 256 << 10, 32 << 20
 MAX_SAMPLE_FILE_BYTES = 512 << 20
 CHROMOSOME_SLOT = "{chr}"
 
@@ -41,10 +41,10 @@ def read_lines(spark: SparkSession, *patterns: str) -> DataFrame:
         text = prepare(spark).read.text(list(patterns), lineSep="\n")
     except AnalysisException as error:
         raise InputError(f"no file matches {', '.join(patterns)}") from error
-    large = [uri for uri in text.inputFiles() if _is_large_blocked_gzip(unquote(uri))]
     # File listings spell a local URI with three slashes, file metadata with one.
-    large = [uri.replace(":///", ":/", 1) for uri in large]
-    lines = text.where(~F.col("_metadata.file_path").isin(large)).selectExpr(
+    uris = [uri.replace(":///", ":/", 1) for uri in text.inputFiles()]
+    large = {uri: storage.size(unquote(uri)) for uri in uris if _is_large_blocked_gzip(unquote(uri))}
+    lines = text.where(~F.col("_metadata.file_path").isin(list(large))).selectExpr(
         "_metadata.file_path as path", "_metadata.file_block_start as split", "value"
     )
     if large:
@@ -58,12 +58,13 @@ def read_lines(spark: SparkSession, *patterns: str) -> DataFrame:
 
 
 def _is_large_blocked_gzip(path: str) -> bool:
-    return path.endswith(".gz") and storage.size(path) > GZIP_SPLIT_BYTES and bgzf.is_blocked(path)
+    return path.endswith(".gz") and storage.size(path) > MIN_SPLIT_BYTES and bgzf.is_blocked(path)
 
 
-def _blocked_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    step = GZIP_SPLIT_BYTES
-    splits = [(uri, start) for uri in uris for start in range(0, storage.size(unquote(uri)), step)]
+def _blocked_lines(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
+    share = sum(sizes.values()) // (4 * task_count(spark))
+    step = min(max(share, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
+    splits = [(uri, start) for uri, size in sizes.items() for start in range(0, size, step)]
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (row for batch in batches for row in batch.to_pylist()):
@@ -72,7 +73,8 @@ def _blocked_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
                 place = {name: pa.repeat(value, len(lines)) for name, value in split.items()}
                 yield pa.record_batch({**place, "value": pa.array(lines, pa.binary())})
 
-    work = spark.createDataFrame(splits, "path string, split bigint").repartition(len(splits))
+    tasks = max(task_count(spark), sum(sizes.values()) // MAX_SPLIT_BYTES)
+    work = local_frame(spark, splits, "path string, split bigint").repartition(tasks)
     lines = work.mapInArrow(inflate, "path string, split bigint, value binary")
     return lines.withColumn("value", F.col("value").cast("string"))
 

@@ -99,6 +99,12 @@ def test_components_of_long_chains_and_a_hub(spark, monkeypatch):
     assert list(pd.factorize(labels.component)[0]) == list(labels.node // 300)
 
 
+def test_a_chain_of_losers_is_settled_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", 40)
+    edges = spark.range(99).selectExpr("id as winner", "id + 1 as loser", "id as winner_rank", "id + 1 as loser_rank")
+    assert_same(graph.greedy_losers(edges), {"loser": range(1, 100, 2), "dropped_for": range(0, 99, 2)})
+
+
 def test_components_are_eigenvectors(spark, data_dir, naive):
     z = brute.standardised(naive.scans)
     scores = as_pandas(cohort.cohort_pca(spark, data_dir), "person_id", "component")

@@ -1,9 +1,11 @@
 """Linkage and pruning, above all where blocks meet."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
-from genoloom.operators import graph, linkage
+from genoloom.operators import linkage, pruning
 from genoloom.queries import variants, variants_sql
 from genoloom.settings import Frames
 from tests import naive as brute
@@ -37,16 +39,21 @@ def test_pairs_do_not_depend_on_the_block_size(spark, made_up_dir, monkeypatch):
 @pytest.mark.parametrize("frames", [Frames(7, 2), Frames(3, 5)])
 def test_pruning_is_exact_in_tiny_blocks(spark, made_up_dir, monkeypatch, frames):
     monkeypatch.setattr(linkage, "CELLS_PER_BLOCK", 1)
-    monkeypatch.setattr(linkage, "MARGIN_FRAMES", 1)
+    monkeypatch.setattr(pruning, "MARGIN_FRAMES", 1)
+    monkeypatch.setattr(pruning, "LINKS_PER_REGION", 200)
     expected = pruned(brute.Naive.of(made_up_dir), frames)
     assert_same(variants.ld_prune(spark, made_up_dir, frames=frames), expected)
 
 
-def test_a_chain_of_copies_through_all_blocks_is_settled(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(graph, "EDGES_PER_TASK", 400)
+def test_a_chain_of_copies_takes_one_pass_per_region(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pruning, "LINKS_PER_REGION", 300)
     copies = np.tile([0, 1, 2, 1, 0, 0, 2, 1], (200, 1))
     folder, frames = write_tables(tmp_path, **study_rows(copies)), Frames(6, 2)
-    assert_same(variants.ld_prune(spark, folder, frames=frames), pruned(brute.Naive(folder), frames))
+    with mock.patch.object(pruning, "dealt", wraps=pruning.dealt) as passes:
+        verdicts = variants.ld_prune(spark, folder, frames=frames)
+    assert_same(verdicts, pruned(brute.Naive(folder), frames))
+    regions = len(copies) * frames.size // pruning.LINKS_PER_REGION
+    assert passes.call_count <= regions
 
 
 def test_r2_equal_to_the_cutoff_is_no_link(spark, tmp_path):
