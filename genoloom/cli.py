@@ -1,6 +1,7 @@
 """The command line: one subcommand per job.
 
-Each input can be given as files. What isn't is taken from the folder of Parquet tables ``--tables``.
+Each input can be given as files. What isn't is taken from the folder of Parquet tables
+``--tables``.
 """
 
 from __future__ import annotations
@@ -56,7 +57,9 @@ class Inputs:
             if self.given.get(option):
                 return read(self.spark, self.given[option])
         if not self.given["tables"]:
-            options = (f"--{option.replace('_', '-')}" for option in readers if option in self.given)
+            options = (
+                f"--{option.replace('_', '-')}" for option in readers if option in self.given
+            )
             raise InputError(f"give {' or '.join(options)} or --tables")
         return getattr(self.tables, table)
 
@@ -100,7 +103,9 @@ class Inputs:
 
 def _qc(inputs: Inputs, options: argparse.Namespace) -> None:
     """Clean array genotypes, and report on them."""
-    run_qc(inputs.study(), inputs.panel(), options.out, inputs.settings(Cutoffs), options.study_label)
+    run_qc(
+        inputs.study(), inputs.panel(), options.out, inputs.settings(Cutoffs), options.study_label
+    )
 
 
 def _impute(inputs: Inputs, options: argparse.Namespace) -> None:
@@ -123,7 +128,9 @@ def _associate(inputs: Inputs, options: argparse.Namespace) -> None:
 
 def _study(inputs: Inputs, options: argparse.Namespace) -> None:
     """Run quality control, imputation and association in turn."""
-    sources = inputs.study(), inputs.panel(), inputs.genetic_map(), inputs.genome(), inputs.phenotypes()
+    sources = (
+        inputs.study(), inputs.panel(), inputs.genetic_map(), inputs.genome(), inputs.phenotypes()
+    )
     settings = inputs.settings(Cutoffs), inputs.settings(Formula)
     run_study(StudyInputs(*sources), options.out, *settings, options.chromosomes)
 
@@ -148,7 +155,12 @@ def _genotype_options(add: Add) -> None:
     add("--bed", metavar="PREFIX", help="the study's .bed, .bim and .fam")
     add("--panel", metavar="FOLDER", help="the panel's legend, haplotype and sample files")
     for field in fields(PanelFiles):
-        add(f"--panel-{field.name}", metavar="NAME", default=field.default, help="default: %(default)s")
+        add(
+            f"--panel-{field.name}",
+            metavar="NAME",
+            default=field.default,
+            help="default: %(default)s",
+        )
 
 
 def _cutoff_options(add: Add) -> None:
@@ -157,7 +169,12 @@ def _cutoff_options(add: Add) -> None:
 
     for field in fields(Cutoffs):
         kind = number_or_off if field.name == "maf" else float
-        add(f"--{field.name.replace('_', '-')}", type=kind, default=field.default, help="default: %(default)s")
+        add(
+            f"--{field.name.replace('_', '-')}",
+            type=kind,
+            default=field.default,
+            help="default: %(default)s",
+        )
 
 
 def _ancestry_options(add: Add) -> None:
@@ -213,7 +230,9 @@ _COMMANDS = {
     "qc": (_qc, [_genotype_options, _ancestry_options, _cutoff_options]),
     "impute": (_impute, [_genotype_options, _map_options, _genome_options, _imputation_options]),
     "associate": (_associate, [_probability_options, _trait_options, _genome_options]),
-    "study": (_study, [_genotype_options, _cutoff_options, _map_options, _genome_options, _trait_options]),
+    "study": (
+        _study, [_genotype_options, _cutoff_options, _map_options, _genome_options, _trait_options]
+    ),
     "convert": (_convert, [_conversion_options]),
 }
 

@@ -1,8 +1,8 @@
 """Genotype calls and haplotype alleles of one row.
 
 A ``calls`` column is either ``array<tinyint>``, as tables deliver it, or *packed*: binary with two
-bits per call, laid out like a .bed record. A ``haps`` column is an array, or packed with one bit per
-allele. Every function takes both forms. Rows are packed before they are shuffled or stored.
+bits per call, laid out like a .bed record. A ``haps`` column is an array, or packed with one bit
+per allele. Every function takes both forms. Rows are packed before they are shuffled or stored.
 """
 
 from __future__ import annotations

@@ -145,7 +145,8 @@ class Panel:
     """Phased haplotypes of people of known population.
 
     Attributes:
-        sites: ``panel_site_key, chr, rsid, pos, a0, a1, haps``; two alleles per sample, 1 is ``a1``.
+        sites: ``panel_site_key, chr, rsid, pos, a0, a1, haps``, with two alleles per sample;
+            1 stands for ``a1``.
         samples: ``panel_key, fid, iid, sex, pop``; ``pop`` is trimmed, and null if unknown.
     """
 
@@ -172,7 +173,7 @@ class Imputed:
 
     Attributes:
         records: ``site_key, chr, snp_id, rsid, pos, allele_a, allele_b, probs``, with a triple per
-            sample for 0, 1 and 2 copies of ``allele_b``. If there is a ``written_at`` column, a site
+            sample for 0, 1 and 2 copies of ``allele_b``. Given a ``written_at`` column, a site
             may have several records, and the last written is the *current* one.
         samples: ``sample_key, fid, iid`` at least.
     """
@@ -207,7 +208,7 @@ class Imputed:
         return latest(rivals, ["site_key"], "written_at").where("chosen").drop("chosen")
 
     def records_of(self, chosen: DataFrame) -> DataFrame:
-        """The rows of a narrow table with one ``identity`` each, joined with their whole records."""
+        """A narrow table of distinct ``identity`` values, joined with their whole records."""
         chosen = chosen.checkpoint()
         found = self.records.join(broadcast_if_small(chosen, chosen.count()), self.identity)
         return latest(found, ["site_key"], self.identity[-1])

@@ -42,10 +42,12 @@ def _both_alleles(calls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _choose(scores: np.ndarray, sizes: np.ndarray, labels: pa.Array) -> dict[str, object]:
-    """The likeliest label and its probability, from log likelihoods and numbers of training people."""
+    """The likeliest label and its probability, from log likelihoods and training set sizes."""
     trained = sizes.any(axis=1)
     if not trained.any():
-        return {"predicted": pa.nulls(len(scores), pa.string()), "confidence": np.zeros(len(scores))}
+        return {
+            "predicted": pa.nulls(len(scores), pa.string()), "confidence": np.zeros(len(scores))
+        }
     with np.errstate(divide="ignore"):
         posterior = scores + np.log(np.where(trained[:, None], sizes, 1))
     odds = np.exp(posterior - posterior.max(axis=1, keepdims=True))
@@ -54,7 +56,7 @@ def _choose(scores: np.ndarray, sizes: np.ndarray, labels: pa.Array) -> dict[str
 
 
 def assign_populations(merged: Study) -> DataFrame:
-    """The samples of a merged study with ``predicted`` and ``confidence``, learnt from their ``pop``.
+    """A merged study's samples with ``predicted`` and ``confidence``, learnt from their ``pop``.
 
     Each labelled sample is predicted from all the others.
     """
@@ -91,7 +93,9 @@ def predict_ancestry(people: People, folds: int = FOLDS) -> DataFrame:
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         cell = vector(batch["fold"]) * len(labels) + vector(pc.index_in(batch["known"], labels))
-        features = np.hstack([*_both_alleles(call_matrix(batch["calls"], markers)), np.ones((len(batch), 1))])
+        features = np.hstack(
+            [*_both_alleles(call_matrix(batch["calls"], markers)), np.ones((len(batch), 1))]
+        )
         return (np.arange(folds * len(labels))[:, None] == cell) @ features
 
     shape = (folds, len(labels), 2 * markers + 1)

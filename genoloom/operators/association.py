@@ -57,7 +57,7 @@ def _score(model: NullModel, filled: np.ndarray, *moments: np.ndarray) -> dict[s
 
 
 def score_test(width: int, model: NullModel) -> Column:
-    """A struct with the test of a row's ``probs``; the statistics are null if it can't be tested."""
+    """A struct with the test of a row's ``probs``; its statistics are null if there is none."""
 
     def test_probabilities(probs: pa.Array) -> dict[str, np.ndarray]:
         return _score(model, *triples.moments(triples.triple_planes(probs, width, model.slots)))
@@ -68,7 +68,9 @@ def score_test(width: int, model: NullModel) -> Column:
 def scan(imputed: Imputed, model: NullModel, *columns: str) -> DataFrame:
     """The test of every current record, with its ``site_key``, ``columns`` and ``n_samples``."""
     tested = imputed.per_site(*columns, score_test(imputed.width, model).alias("test"))
-    return tested.selectExpr(*imputed.identity, *columns, f"{len(model.slots)}L as n_samples", "test.*")
+    return tested.selectExpr(
+        *imputed.identity, *columns, f"{len(model.slots)}L as n_samples", "test.*"
+    )
 
 
 def scan_several(
@@ -107,9 +109,13 @@ def summary_table(imputed: Imputed, model: NullModel, where: Column) -> DataFram
     """
     summary = triples.summary(imputed.width, model.slots).alias("summary")
     test = score_test(imputed.width, model).alias("test")
-    why = f"'{model.obstacle}'" if model.obstacle else "if(n_filled = 0, 'no_data', 'no_information')"
+    why = (
+        f"'{model.obstacle}'" if model.obstacle else "if(n_filled = 0, 'no_data', 'no_information')"
+    )
     return (
         imputed.per_site(*SITE_COLUMNS, summary, test, where=where)
-        .selectExpr("site_key", *SITE_COLUMNS, f"{len(model.slots)}L as n_samples", "summary.*", "test.*")
+        .selectExpr(
+            "site_key", *SITE_COLUMNS, f"{len(model.slots)}L as n_samples", "summary.*", "test.*"
+        )
         .selectExpr("*", f"if(p_value is null, {why}, null) as comment")
     )

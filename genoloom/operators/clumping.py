@@ -52,7 +52,9 @@ class Clumping:
         near = np.abs(vector(first["pos"])[:, None] - vector(second["pos"])) <= self.max_distance
         if near.size == 0:
             return near
-        left, right = (np.frombuffer(joined_bytes(t["unit"])).reshape(len(t), -1) for t in (first, second))
+        left, right = (
+            np.frombuffer(joined_bytes(t["unit"])).reshape(len(t), -1) for t in (first, second)
+        )
         return near & ((left @ right.T) ** 2 > self.min_r2)
 
 
@@ -69,7 +71,9 @@ def clump(imputed: Imputed, model: NullModel, rules: Clumping = Clumping()) -> D
         ties = (found if ties is None else ties.unionByName(found)).checkpoint()
         undecided = candidates.join(ties, "site_key", "left_anti")
 
-    members = ties.groupBy("site_key").agg(F.expr("min(struct(strength, lead_key)).lead_key as lead_key"))
+    members = ties.groupBy("site_key").agg(
+        F.expr("min(struct(strength, lead_key)).lead_key as lead_key")
+    )
     sizes = lookup_table(members, ["lead_key"], F.expr("count(*) as clump_size"))
     described = candidates.join(members, "site_key").join(sizes, "lead_key")
     return described.select("site_key", "chr", "pos", "p_value", "lead_key", "clump_size")
@@ -139,7 +143,9 @@ def _ties_to_leads(candidates: DataFrame, leads: DataFrame, rules: Clumping) ->
                     yield _best_leads(sites, best_first, rules)
 
     salts = task_count(candidates.sparkSession)
-    sites = candidates.selectExpr("*", f"pmod(xxhash64(site_key), {salts}) as salt", "false as is_lead")
+    sites = candidates.selectExpr(
+        "*", f"pmod(xxhash64(site_key), {salts}) as salt", "false as is_lead"
+    )
     shares = sites.select(*_BIN_KEY, "salt").distinct()
     offered = _to_bins_within(leads, 1).drop("home").join(shares, _BIN_KEY)
     return (

@@ -43,7 +43,9 @@ def principal_components(
     spectrum = leading_spectrum(people.rows, markers, standardise, count, tolerance).scaled(used)
     loadings = spectrum.vectors / np.sqrt(spectrum.values * used)
     scores = batch_udf(project, "array<double>", markers)("calls")
-    return people.rows.select("person_id", "ancestry", scores.alias("scores")).checkpoint(), spectrum
+    return (
+        people.rows.select("person_id", "ancestry", scores.alias("scores")).checkpoint(), spectrum
+    )
 
 
 def ancestry_clusters(people: People, clusters: int = CLUSTERS) -> DataFrame:

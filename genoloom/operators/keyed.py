@@ -54,10 +54,12 @@ def dealt(frame: DataFrame, number: str, *keys: str) -> GroupedData:
 def with_guides(
     rows: DataFrame, guides: DataFrame, on: Sequence[str], number: str, *keys: str
 ) -> PandasCogroupedOps:
-    """:func:`dealt` groups of rows, each cogrouped with its own copy of the guides that match ``on``."""
+    """:func:`dealt` groups of rows, each with its own copy of the guides that match ``on``."""
     groups = rows.select(number, *keys).distinct()
     # The aliases make these new columns; Spark refuses to cogroup a column with itself.
-    copies = guides.join(groups.selectExpr(*(f"{name} as {name}" for name in groups.columns)), list(on))
+    copies = guides.join(
+        groups.selectExpr(*(f"{name} as {name}" for name in groups.columns)), list(on)
+    )
     return dealt(rows, number, *keys).cogroup(dealt(copies, number, *keys))
 
 

@@ -39,7 +39,7 @@ _LANE_KEY = [*WINDOW_KEY, "lane"]
 
 
 def panel_self_imputation(layout: Layout, genome: Genome) -> DataFrame:
-    """``panel_site_key, mean_dosage, mse`` for the untyped sites of windows that have typed ones."""
+    """``panel_site_key, mean_dosage, mse`` for the untyped sites of windows with typed ones."""
     haplotypes = layout.haplotypes
     if haplotypes < 4:
         raise InputError("leaving one sample out takes a panel of two samples at least")
@@ -83,7 +83,12 @@ def _lanes(layout: Layout, genome: Genome, tasks: int) -> DataFrame:
     return (
         sites.join(F.broadcast(windows.where("has_work")), WINDOW_KEY)
         .groupBy(*WINDOW_KEY, "lanes", F.expr(f"(site_no - first_site) div {SITES_PER_RUN} as run"))
-        .agg(F.expr("sort_array(collect_list(struct(site_no, panel_site_key, cm, typed, haps))) as sites"))
+        .agg(
+            F.expr(
+                "sort_array(collect_list(struct(site_no, panel_site_key, cm, typed, haps))) "
+                "as sites"
+            )
+        )
         .selectExpr("*", "explode(sequence(0, lanes - 1)) as lane")
         .selectExpr("*", "explode(array(false, true)) as backward")
     )
@@ -111,7 +116,10 @@ class _Run(NamedTuple):
             cm=cm,
             markers=Markers(alleles[typed], np.diff(stops)),
             hidden=Hidden(
-                alleles[~typed], before, path[~typed] - stops[before], stops[before + 1] - path[~typed]
+                alleles[~typed],
+                before,
+                path[~typed] - stops[before],
+                stops[before + 1] - path[~typed],
             ),
             targets=np.arange(row["lane"][0].as_py(), haplotypes, row["lanes"][0].as_py()),
         )
@@ -129,7 +137,9 @@ class _Run(NamedTuple):
         return self.markers.donors[:, self.targets]
 
 
-def _with_entry_weights(rows: Iterator[pa.RecordBatch], haplotypes: int) -> Iterator[pa.RecordBatch]:
+def _with_entry_weights(
+    rows: Iterator[pa.RecordBatch], haplotypes: int
+) -> Iterator[pa.RecordBatch]:
     """The runs of one lane and direction, each with the weights at its first site; null if even."""
     chain = behind = entry = None
     for row in rows:

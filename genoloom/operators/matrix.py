@@ -71,7 +71,9 @@ def sample_sums(rows: DataFrame, samples: Roster, kernel: Kernel, **sums: str) -
     return samples.frame().join(F.broadcast(totals), "slot", "left").fillna(0, list(sums))
 
 
-def pair_sums(study: Study, kernel: PairKernel, extra: Sequence[str] = (), **sums: str) -> DataFrame:
+def pair_sums(
+    study: Study, kernel: PairKernel, extra: Sequence[str] = (), **sums: str
+) -> DataFrame:
     """One row per pair of samples ``key_a <= key_b`` with the named sums over all variants.
 
     ``kernel`` gets the calls of two strips of samples, and the batch with the ``extra`` columns. It
@@ -106,7 +108,9 @@ def _tiled(study: Study, side: int, extra: Sequence[str]) -> DataFrame:
     # A variant without calls adds nothing to any sum, but gives every pair a row.
     blank = [(0, pack_calls(np.full((1, study.width), MISSING))[0].as_py())]
     variants = study.packed().variants.select("variant_key", "calls", *extra)
-    variants = variants.unionByName(local_frame(spark, blank, "variant_key bigint, calls binary"), True)
+    variants = variants.unionByName(
+        local_frame(spark, blank, "variant_key bigint, calls binary"), True
+    )
     if strips <= 1:
         return variants.selectExpr("0 as tile_a", "0 as tile_b", "calls as calls_a", *extra)
     tasks = task_count(spark)
@@ -120,7 +124,7 @@ def _tiled(study: Study, side: int, extra: Sequence[str]) -> DataFrame:
             "tile_b",
             f"pmod(xxhash64(variant_key), {lanes}) as lane",
             f"substring(calls, tile_a * {length} + 1, {length}) as calls_a",
-            f"if(tile_a < tile_b, substring(calls, tile_b * {length} + 1, {length}), null) as calls_b",
+            f"substring(if(tile_a < tile_b, calls, null), tile_b * {length} + 1, {length}) calls_b",
             *extra,
         )
         .repartition(tasks, "tile_a", "tile_b", "lane")

@@ -99,10 +99,14 @@ def _nearest(typed: DataFrame, width: int, haplotypes: int, neighbours: int) ->
 
     def choose(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (
-            np.frombuffer(joined_bytes(batch["distances"]), np.uint32).reshape(len(batch), -1, people)
+            np.frombuffer(joined_bytes(batch["distances"]), np.uint32).reshape(
+                len(batch), -1, people
+            )
             for batch in batches
         )
-        ranked = sum(part.sum(axis=0, dtype=np.int64) for part in parts) * people + np.arange(people)
+        ranked = (
+            sum(part.sum(axis=0, dtype=np.int64) for part in parts) * people + np.arange(people)
+        )
         place = {name: pa.repeat(value, 1) for name, value in zip([*WINDOW_KEY, "strip"], key)}
         yield to_batch(**place, nearest=pa.array([np.sort(ranked)[:, :neighbours].tobytes()]))
 

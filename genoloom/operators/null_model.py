@@ -35,7 +35,9 @@ def with_phenotypes(samples: Roster, phenotypes: DataFrame, columns: Iterable[st
     if absent := [name for name in columns if name not in phenotypes.columns]:
         raise InputError(f"the phenotypes have no column {absent[0]}")
     numeric = {field.name for field in phenotypes.schema if isinstance(field.dataType, NumericType)}
-    values = [(finite(name) if name in numeric else F.col(quoted(name))).alias(name) for name in columns]
+    values = [
+        (finite(name) if name in numeric else F.col(quoted(name))).alias(name) for name in columns
+    ]
     lines = phenotypes.select(F.expr("id_1 as fid"), F.expr("id_2 as iid"), "line_no", *values)
     people = samples.frame().select("slot", "sample_key", "fid", "iid")
     matched = people.join(latest(lines, ["fid", "iid"], "line_no"), ["fid", "iid"], "left")
@@ -111,10 +113,12 @@ class Design:
         residuals = np.where(np.abs(self.trait - fitted) < ZERO_RESIDUAL, 0.0, self.trait - fitted)
         variance = float(residuals @ residuals) / max(len(residuals), 1)
         obstacle = None if variance > 0 else "covariates_explain_the_trait"
-        return NullModel(self.slots, fitted, residuals, np.ones(len(fitted)), basis, variance, obstacle)
+        return NullModel(
+            self.slots, fitted, residuals, np.ones(len(fitted)), basis, variance, obstacle
+        )
 
     def _logistic(self, basis: np.ndarray) -> NullModel:
-        """Newton's method. If the covariates separate cases from controls, its steps never shrink."""
+        """Newton's method. If the covariates separate the cases, its steps never shrink."""
         logit, obstacle = np.zeros(len(self.slots)), "no_finite_logistic_fit"
         for _ in range(_MAX_NEWTON_STEPS):
             case, control = logistic(logit), logistic(-logit)

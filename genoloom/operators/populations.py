@@ -14,12 +14,14 @@ from genoloom.runtime import local_frame
 
 
 def allele_counts_by_population(panel: Panel) -> DataFrame:
-    """Each site once per ``pop``, with its ``n_haps`` and ``a1_copies``. Unlabelled samples don't count."""
+    """Each site once per known ``pop``, with that population's ``n_haps`` and ``a1_copies``."""
     haplotypes = panel.width
     labels, belongs = panel.samples.groups("pop")
 
     def count_copies(haps: pa.Array) -> pa.Array:
-        copies = paired(allele_matrix(haps, haplotypes)).astype(np.float32) @ belongs.astype(np.float32)
+        copies = (
+            paired(allele_matrix(haps, haplotypes)).astype(np.float32) @ belongs.astype(np.float32)
+        )
         return list_rows(pa.array(copies.astype(np.int64).ravel()), len(haps))
 
     sizes = zip(range(len(labels)), labels.to_pylist(), (2 * belongs.sum(axis=0)).tolist())

@@ -62,7 +62,9 @@ def concordance(called: Study, array: Study) -> DataFrame:
         first = call_matrix(own, width)
         second = other_allele(call_matrix(theirs, width), vector(swapped))
         both = (first != MISSING) & (second != MISSING)
-        return {"n_compared": count_rows(both), "n_discordant": count_rows(both & (first != second))}
+        return {
+            "n_compared": count_rows(both), "n_discordant": count_rows(both & (first != second))
+        }
 
     sites = called.packed().variants.withColumnRenamed("variant_key", "site_key")
     array_calls = array.packed().variants.selectExpr("variant_key", "calls as array_calls")
@@ -75,14 +77,19 @@ def concordance(called: Study, array: Study) -> DataFrame:
     counts = batch_udf(compare, "n_compared bigint, n_discordant bigint", width)
     compared = counts("calls", F.coalesce("array_calls", "calls"), "swapped")
     on_array = F.when(F.col("variant_key").isNotNull(), compared)
-    return joined.withColumn("counts", on_array).select("site_key", "calls", "variant_key", "counts.*")
+    return joined.withColumn("counts", on_array).select(
+        "site_key", "calls", "variant_key", "counts.*"
+    )
 
 
 def info_by_frequency(imputed: Imputed) -> DataFrame:
     """Counts, mean and exact median of info per origin and frequency bin, empty bins included."""
     groups = list(product(("imputed", "typed"), range(1, len(MAF_EDGES) + 1)))
     rounded = site_summaries(imputed, "snp_id").selectExpr(
-        "site_key", f"int(snp_id != '{NOT_TYPED}') as typed", "round(maf, 9) as maf", "round(info, 9) as info"
+        "site_key",
+        f"int(snp_id != '{NOT_TYPED}') as typed",
+        "round(maf, 9) as maf",
+        "round(info, 9) as info",
     )
     group = F.expr(f"typed * {len(MAF_EDGES)} - 1") + maf_bin()
     sites = rounded.dropna().select("site_key", "info", group.alias("group"))

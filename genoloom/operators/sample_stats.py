@@ -57,7 +57,7 @@ def inbreeding(study: Study) -> DataFrame:
 
 
 def sex_check(study: Study, cutoffs: Cutoffs = Cutoffs()) -> DataFrame:
-    """Compare the recorded ``pedsex`` with ``snpsex``: males, with one X, look fully inbred there."""
+    """Compare the recorded ``pedsex`` with ``snpsex``: on their one X, males look fully inbred."""
     f = F.col("f")
     snpsex = F.when(f > cutoffs.male_f, MALE).when(f < cutoffs.female_f, FEMALE).otherwise(0)
     inferred = inbreeding(study.where(f"chr = {CHR_X}")).withColumn("snpsex", snpsex)

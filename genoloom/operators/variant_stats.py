@@ -30,7 +30,9 @@ _FREQUENCY = "n_miss bigint, f_miss double, nchrobs bigint, a1_freq double, maf
 _EQUILIBRIUM = "n0 bigint, n1 bigint, n2 bigint, o_het double, e_het double, p_value double"
 
 
-def statistics(samples: Roster, among: np.ndarray | None = None, equilibrium: bool = True) -> Column:
+def statistics(
+    samples: Roster, among: np.ndarray | None = None, equilibrium: bool = True
+) -> Column:
     """A struct of a variant's statistics over the samples ``among``, or over all.
 
     Missingness counts everyone. Frequency and equilibrium count founders only, since children

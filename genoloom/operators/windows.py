@@ -67,11 +67,15 @@ class Genome:
     def window_start(self) -> Column:
         """The start of the window of a row's ``chr`` and ``pos``, or null if it lies in none."""
         size = number_at((self.sizes.get(c, 0) for c in range(AUTOSOMES[-1] + 1)), "chr")
-        return F.when(F.col("pos").between(1, size), F.expr(f"pos - (pos - 1) % {self.window_size}"))
+        return F.when(
+            F.col("pos").between(1, size), F.expr(f"pos - (pos - 1) % {self.window_size}")
+        )
 
     def place(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in a window, with its ``window_start``."""
-        return rows.withColumn("window_start", self.window_start()).where("window_start is not null")
+        return rows.withColumn("window_start", self.window_start()).where(
+            "window_start is not null"
+        )
 
     def within(self, windows: Iterable[Window]) -> Column:
         """Whether a row lies in one of the given windows."""

@@ -30,7 +30,9 @@ class ProbabilityStore:
 
     def inventory(self) -> DataFrame:
         """Each site's current record in brief, with the number of versions that it has had."""
-        sites = self.imputed().per_site("chr", "pos", "chunk", summary(len(self.samples)).alias("summary"))
+        sites = self.imputed().per_site(
+            "chr", "pos", "chunk", summary(len(self.samples)).alias("summary")
+        )
         return sites.join(self._store.history(), "site_key").selectExpr(
             "site_key",
             "chr",
@@ -58,7 +60,9 @@ class ScanStore:
         return Cohort(self._store.current().drop("n_miss"), self.markers)
 
     def inventory(self) -> DataFrame:
-        """Each person's current scan in brief, with the number of their scans and the first one's time."""
+        """Each person's current scan in brief, with how many they have had, and since when."""
         history = self._store.history().toDF("person_id", "n_scans", "first_at")
-        scans = self._store.current().select("person_id", "scanned_at", "centre", "ancestry", "n_miss")
+        scans = self._store.current().select(
+            "person_id", "scanned_at", "centre", "ancestry", "n_miss"
+        )
         return scans.join(history, "person_id")

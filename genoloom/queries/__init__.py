@@ -2,5 +2,6 @@
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that also write
 files take an optional ``out_dir``, and use a new folder in the session's shared space without it.
-The ``*_sql`` modules state the same results in plain SQL; the tests hold the two against each other.
+The ``*_sql`` modules state the same results in plain SQL; the tests hold the two against each
+other.
 """

@@ -39,9 +39,11 @@ def _results(tables: Tables, formula: Formula) -> DataFrame:
 def null_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, formula: Formula = Formula()
 ) -> DataFrame:
-    """The fit of the trait on its covariates, per analysis sample. Writes who is left out, and why."""
+    """The trait's fit on its covariates, per analysis sample. Writes who is left out, and why."""
     tables = Tables(spark, data_dir)
-    people = with_phenotypes(tables.samples, tables.phenotypes, [formula.trait, *formula.covariates])
+    people = with_phenotypes(
+        tables.samples, tables.phenotypes, [formula.trait, *formula.covariates]
+    )
     reasons = reasons_left_out(people, formula)
     analysed = np.equal(reasons, None)
     left_out = people.having(reason=pa.array(reasons, pa.string())).keep(~analysed).frame()
@@ -75,7 +77,9 @@ def multi_trait_scan(
     return write_table(results, f"{out_dir or scratch_folder(spark, 'traits')}/results", ["trait"])
 
 
-def case_control_scan(spark: SparkSession, data_dir: str, formula: Formula = CASE_CONTROL) -> DataFrame:
+def case_control_scan(
+    spark: SparkSession, data_dir: str, formula: Formula = CASE_CONTROL
+) -> DataFrame:
     """The additive test of every site against a binary trait; ``beta`` is a log odds ratio."""
     tables = Tables(spark, data_dir)
     tested = association.scan(tables.imputed, _design(tables, formula).fit())
@@ -89,13 +93,15 @@ def array_association(
     tables = Tables(spark, data_dir)
     filtered = screen(tables.study, cutoffs.mind).filtered(cutoffs).where(IS_AUTOSOME)
     model = design_for(filtered.samples, tables.phenotypes, formula).fit()
-    return association.scan_calls(filtered, model).select("variant_key", "n_samples", "n_called", *_EFFECT)
+    return association.scan_calls(filtered, model).select(
+        "variant_key", "n_samples", "n_called", *_EFFECT
+    )
 
 
 def ancestry_adjusted_scan(
     spark: SparkSession, data_dir: str, formula: Formula = Formula(), components: int = 2
 ) -> DataFrame:
-    """The scan with leading principal components as covariates, so that ancestry can't confound it."""
+    """The scan with leading components as covariates, so that ancestry can't confound it."""
     tables = Tables(spark, data_dir)
     study = tables.study
     design, ancestry = together(

@@ -22,7 +22,8 @@ def token(text: str, absent: str = ".") -> str:
 
 def chromosome(name: str) -> str:
     bare = f"regexp_replace({upper(f'trim({name}, {WHITE_SPACE})')}, '^CHR', '')"
-    return f"""(case when regexp_full_match({bare}, '[01]?[0-9]|2[0-6]') then try_cast({bare} as int)
+    return f"""(case
+        when regexp_full_match({bare}, '[01]?[0-9]|2[0-6]') then try_cast({bare} as int)
         else coalesce(22 + list_position(['X', 'Y', 'XY', 'MT'], {bare}), 0) end)::int"""
 
 
@@ -34,14 +35,16 @@ def with_equilibrium(counts: str) -> str:
     """The rows of a relation that has ``n0, n1, n2``, with the exact test's ``p_value``."""
     return f"""(
         with margins as (
-            select distinct n0, n1, n2, n0 + n1 + n2 as n, n1 + 2 * least(n0, n2) as r from {counts}),
+            select distinct n0, n1, n2, n0 + n1 + n2 as n, n1 + 2 * least(n0, n2) as r
+            from {counts}),
         outcomes as (
             select *, k * ln(2) - lgamma(k + 1) - lgamma((r - k) / 2 + 1)
                 - lgamma(n - (r + k) / 2 + 1) as log_weight
             from (select *, unnest(range(r % 2, r + 1, 2)) as k from margins)),
         weights as (
             select *, exp(log_weight - max(log_weight) over split) as weight,
-                exp(max(if(k = n1, log_weight, null)) over split - max(log_weight) over split) as seen
+                exp(max(if(k = n1, log_weight, null)) over split
+                    - max(log_weight) over split) as seen
             from outcomes window split as (partition by n0, n1, n2)),
         tails as (
             select n0, n1, n2, sum(if(weight <= seen * (1 + 1e-9), weight, 0)) / sum(weight) as tail
@@ -93,7 +96,8 @@ cells as (
     join samples using (slot)),
 statistics as (from variants join {variant_statistics()} using (variant_key)),
 sample_misses as (
-    select sample_key, {tally("call is null")} as n_miss, count(*) as n_geno, n_miss / n_geno as f_miss
+    select sample_key, {tally("call is null")} as n_miss, count(*) as n_geno,
+        n_miss / n_geno as f_miss
     from cells group by sample_key)"""
 
 SITES = f"sites as (select *, {chromosome('chrom')} as chr from panel_sites)"
@@ -102,10 +106,12 @@ PANEL = f"""{SITES},
 panel_people as (select *, row_number() over (order by panel_key) as slot from panel_samples),
 panel_cells as (
     select panel_site_key, pop,
-        coalesce(haps[2 * slot - 1] = 1, false)::int + coalesce(haps[2 * slot] = 1, false)::int as call
+        coalesce(haps[2 * slot - 1] = 1, false)::int
+            + coalesce(haps[2 * slot] = 1, false)::int as call
     from sites, panel_people),
 panel_totals as (
-    select panel_site_key, count(*) as people, sum(call) as panel_copies from panel_cells group by all)"""
+    select panel_site_key, count(*) as people, sum(call) as panel_copies
+    from panel_cells group by all)"""
 
 IMPUTED = f"""
 records as (
@@ -114,7 +120,8 @@ records as (
 triples as (
     select site_key, slot, if(valid, a, 0) as p0, if(valid, b, 0) as p1, if(valid, c, 0) as p2,
         p0 + p1 + p2 > 0 as filled
-    from (select site_key, slot, probs[3 * slot - 2] as a, probs[3 * slot - 1] as b, probs[3 * slot] as c,
+    from (select site_key, slot,
+            probs[3 * slot - 2] as a, probs[3 * slot - 1] as b, probs[3 * slot] as c,
             a between 0 and 1 and b between 0 and 1 and c between 0 and 1 as valid
         from records, samples))"""
 
@@ -131,4 +138,5 @@ scans as (
     select distinct on (person_id, scanned_at) *,
         4000 - len(list_filter(calls[:4000], lambda call: call between 0 and 2)) as n_miss
     from cohort_scans),
-people as (from scans qualify row_number() over (partition by person_id order by scanned_at desc) = 1)"""
+people as (
+    from scans qualify row_number() over (partition by person_id order by scanned_at desc) = 1)"""

@@ -23,7 +23,9 @@ def maf_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
 def missingness_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative distributions of missingness among variants and among samples."""
     study = Tables(spark, data_dir).study
-    return curves.missingness_spectrum(with_statistics(study, equilibrium=False), missingness(study))
+    return curves.missingness_spectrum(
+        with_statistics(study, equilibrium=False), missingness(study)
+    )
 
 
 def hwe_qq(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,5 +22,6 @@ from items group by kind, n_miss, f_miss qualify n_miss > 0"""
 
 HWE_QQ = f"""with {STUDY}
 select row_number() over (order by p_value) as rank_no, p_value,
-    rank_no / count(*) over () as cum_share, -log10(p_value) as observed, -log10(cum_share) as expected
+    rank_no / count(*) over () as cum_share,
+    -log10(p_value) as observed, -log10(cum_share) as expected
 from statistics"""

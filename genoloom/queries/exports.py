@@ -77,7 +77,8 @@ def bgen_exchange(
 ) -> DataFrame:
     """Write the current imputed records as one .bgen file, and summarise each as it is read back.
 
-    Delivered triples needn't sum to 1, so the default layout is the one that stores all three values.
+    Delivered triples needn't sum to 1, so the default layout is the one that stores all three
+    values.
     """
     out_dir = out_dir or scratch_folder(spark, "bgen")
     paths = f"{out_dir}/study.bgen", f"{out_dir}/study.sample"
@@ -85,4 +86,6 @@ def bgen_exchange(
     loaded = read_bgen(spark, *paths)
     site = ("chr", "pos", "snp_id", "rsid", "allele_a", "allele_b")
     records = numbered(site_summaries(loaded, *site).checkpoint(), ["site_key"], "record_no").rows
-    return records.selectExpr("record_no", *site, f"{loaded.width}L as n_samples", "n_filled", *_SUMS)
+    return records.selectExpr(
+        "record_no", *site, f"{loaded.width}L as n_samples", "n_filled", *_SUMS
+    )

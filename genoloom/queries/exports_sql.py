@@ -5,7 +5,8 @@ from genoloom.queries.common_sql import IMPUTED, SAMPLES, STUDY, chromosome, spe
 BED_EXPORT = f"""with {STUDY},
 bytes as (
     select variant_key, (slot - 1) // 4 as byte_no,
-        sum((case call when 2 then 0 when 1 then 2 when 0 then 3 else 1 end) << (2 * ((slot - 1) % 4))) as bits
+        sum((case call when 2 then 0 when 1 then 2 when 0 then 3 else 1 end)
+            << (2 * ((slot - 1) % 4))) as bits
     from cells group by all)
 select variant_key, row_number() over (order by variant_key) as line_no,
     string_agg(printf('%02X', bits::int), '' order by byte_no) as bed_hex
@@ -27,7 +28,8 @@ def _is_listed(name: str) -> str:
 LIST_SUBSET = f"""with {STUDY}
 select variant_key, rsid, count(*) as n_samples, count(call) as n_called,
     coalesce(sum(call), 0)::bigint as a1_copies
-from (select variant_key, rsid from variants where {_is_listed("extract")} and not {_is_listed("exclude")})
+from (select variant_key, rsid from variants
+    where {_is_listed("extract")} and not {_is_listed("exclude")})
 join cells using (variant_key) where not listed group by all"""
 
 RANGE_EXTRACT = f"""with {STUDY},
@@ -39,7 +41,8 @@ ranges as (
         from variant_lists where list_name = 'ranges'))
 select ranges.*, count(pos) as n_variants, coalesce(sum(n_miss), 0)::bigint as n_miss,
     min(pos) as first_pos, max(pos) as last_pos
-from ranges left join statistics on statistics.chr = ranges.chr and pos between range_start and range_end
+from ranges
+left join statistics on statistics.chr = ranges.chr and pos between range_start and range_end
 where ranges.chr > 0 and range_start <= range_end group by all"""
 
 GEN_TEXT_INGEST = f"""with {SAMPLES}, {IMPUTED},

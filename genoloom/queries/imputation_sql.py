@@ -18,13 +18,14 @@ _ALIGNED = f"""
 strands as (
     select variant_key, chr, pos, [{upper("a1")}, {upper("a2")}] as given,
         if(list_has_all(['A', 'C', 'G', 'T'], given),
-            [translate(given[1], 'ACGT', 'TGCA'), translate(given[2], 'ACGT', 'TGCA')], null) as flipped
+            [translate(allele, 'ACGT', 'TGCA') for allele in given], null) as flipped
     from variants where chr between 1 and 22),
 aligned as (
     select variant_key, panel_site_key, coalesce(given = list_reverse(flipped), false) as ambiguous,
         case when panel_site_key is null then 6
             when given = alleles then 1 when given = list_reverse(alleles) then 2
-            when flipped = alleles then 3 when flipped = list_reverse(alleles) then 4 else 5 end as fit
+            when flipped = alleles then 3 when flipped = list_reverse(alleles) then 4
+            else 5 end as fit
     from strands left join (
         select panel_site_key, chr, pos, [{upper("a1")}, {upper("a0")}] as alleles from sites)
         using (chr, pos)
@@ -34,7 +35,8 @@ typed as (
     qualify variant_key = min(variant_key) over (partition by panel_site_key))"""
 
 PANEL_ALIGNMENT = f"""with {VARIANTS}, {SITES}, {_ALIGNED}
-select variant_key, ['match', 'swap', 'flip', 'flip_swap', 'mismatch', 'not_in_panel'][fit] as status,
+select variant_key,
+    ['match', 'swap', 'flip', 'flip_swap', 'mismatch', 'not_in_panel'][fit] as status,
     panel_site_key, ambiguous, fit > 2 as excluded
 from aligned"""
 
@@ -46,7 +48,8 @@ from typed join cells using (variant_key) join panel_totals using (panel_site_ke
 _IN_WINDOW = "chr = windows.chr and pos between window_start and window_end"
 
 WINDOW_COVERAGE = f"""with {VARIANTS}, {SITES}, {_ALIGNED},
-sizes as (select {chromosome("chrom")} as chr, max(size_bp) as size_bp from chrom_sizes group by all),
+sizes as (
+    select {chromosome("chrom")} as chr, max(size_bp) as size_bp from chrom_sizes group by all),
 windows as (
     select chr, window_start, least(window_start + 4999999, size_bp) as window_end
     from (select *, unnest(range(1, size_bp + 1, 5000000)) as window_start from sizes)
@@ -60,7 +63,8 @@ select *, n_panel_sites - n_typed as n_untyped, n_typed = 0 as skipped from (
 
 MAP_POSITIONS = f"""with {VARIANTS},
 points as (
-    select {chromosome("chrom")} as chr, pos, min(cm) as cm from genetic_map where isfinite(cm) group by all)
+    select {chromosome("chrom")} as chr, pos, min(cm) as cm
+    from genetic_map where isfinite(cm) group by all)
 select variant_key, v.chr, v.pos,
     coalesce(if(below.pos = v.pos, below.cm,
             below.cm + (above.cm - below.cm) * (v.pos - below.pos) / (above.pos - below.pos)),
@@ -83,7 +87,8 @@ totals as (
     from triples group by site_key),
 summaries as (
     select site_key, n_filled, sum_p0, sum_p1, sum_p2, greatest(round(n - mass, 6), 0) as null_mass,
-        least(f, 1 - f) as maf, avg_max, if(t * (1 - t) < 1e-9, 1, 1 - v / (2 * t * (1 - t))) as info
+        least(f, 1 - f) as maf, avg_max,
+        if(t * (1 - t) < 1e-9, 1, 1 - v / (2 * t * (1 - t))) as info
     from totals)"""
 
 PROBABILITY_SUMMARY = f"with {SAMPLES}, {IMPUTED}, {_SUMMARIES} from summaries"
@@ -91,7 +96,8 @@ PROBABILITY_SUMMARY = f"with {SAMPLES}, {IMPUTED}, {_SUMMARIES} from summaries"
 HARD_CALLS = f"""with {STUDY}, {IMPUTED},
 guesses as (
     select site_key, slot,
-        if(greatest(p0, p1, p2) >= 0.9, list_position([p0, p1, p2], greatest(p0, p1, p2)) - 1, null) as guess
+        greatest(p0, p1, p2) as best,
+        if(best >= 0.9, list_position([p0, p1, p2], best) - 1, null) as guess
     from triples),
 paired as (
     select site_key, variant_key, {upper("a1")} != {upper("allele_b")} as swapped
@@ -107,7 +113,8 @@ group by site_key, variant_key"""
 
 INFO_BY_FREQUENCY = f"""with {SAMPLES}, {IMPUTED}, {_SUMMARIES}, {MAF_BIN_EDGES},
 rounded as (
-    select if(snp_id = '---', 'imputed', 'typed') as source, round(maf, 9) as maf, round(info, 9) as info
+    select if(snp_id = '---', 'imputed', 'typed') as source,
+        round(maf, 9) as maf, round(info, 9) as info
     from summaries join records using (site_key))
 select origin, bin_no, count(info) as n_sites, {tally("info >= 0.4")} as n_usable,
     {tally("info >= 0.8")} as n_good, avg(info) as mean_info, median(info) as median_info

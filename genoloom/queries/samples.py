@@ -43,7 +43,15 @@ def heterozygosity_outliers(
     outliers = Roster.of(rates.where("outlier"))
     write_id_list(outliers, f"{out_dir or scratch_folder(spark, 'heterozygosity')}/het.txt")
     return rates.select(
-        "sample_key", "n_called", "o_hom", "e_hom", "f", "het_rate", "limit_low", "limit_high", "outlier"
+        "sample_key",
+        "n_called",
+        "o_hom",
+        "e_hom",
+        "f",
+        "het_rate",
+        "limit_low",
+        "limit_high",
+        "outlier",
     )
 
 
@@ -88,7 +96,9 @@ def panel_merge(
         lambda: write_table(merge.conflicts, f"{out_dir}/conflicts"),
     )
     counted = merge.pairs.withColumn("totals", totals)
-    return counted.select("variant_key", "panel_site_key", "status", "totals.n_called", "totals.a1_copies")
+    return counted.select(
+        "variant_key", "panel_site_key", "status", "totals.n_called", "totals.a1_copies"
+    )
 
 
 def panel_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,7 +107,14 @@ def panel_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     components = pca.joint_components(tables.study, tables.panel)
     people = write_components(components, out_dir or scratch_folder(spark, "components"))
     return pca.long_scores(people, components.spectrum).select(
-        "origin", "item_key", "component", "label", "label_size", "eigenvalue", "variance_pct", "score"
+        "origin",
+        "item_key",
+        "component",
+        "label",
+        "label_size",
+        "eigenvalue",
+        "variance_pct",
+        "score",
     )
 
 

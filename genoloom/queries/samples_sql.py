@@ -48,9 +48,11 @@ from vectors a join vectors b on a.sample_key <= b.sample_key"""
 PANEL_MERGE = f"""with {STUDY}, {PANEL},
 named as (
     select rsid, panel_site_key, {upper("a0")} as site_a0, {upper("a1")} as site_a1
-    from sites where rsid != '.' qualify panel_site_key = min(panel_site_key) over (partition by rsid)),
+    from sites where rsid != '.'
+    qualify panel_site_key = min(panel_site_key) over (partition by rsid)),
 own as (
-    select variant_key, count(call) as called, coalesce(sum(call), 0) as copies from cells group by all)
+    select variant_key, count(call) as called, coalesce(sum(call), 0) as copies
+    from cells group by all)
 select variant_key, panel_site_key,
     case [{upper("a1")}, {upper("a2")}] when [site_a1, site_a0] then 'match'
         when [site_a0, site_a1] then 'swap' else 'conflict' end as status,

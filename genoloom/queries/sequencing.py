@@ -36,8 +36,10 @@ def vcf_to_gen(
     return converted.select("file_id", "line_no", "gen_line")
 
 
-def vcf_likelihoods_to_gen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Convert genotype likelihoods where records have them, which keeps the caller's uncertainty."""
+def vcf_likelihoods_to_gen(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Convert genotype likelihoods where records have them, which keeps their uncertainty."""
     lines, how = Tables(spark, data_dir).vcf_lines, Conversion(likelihoods=True)
     converted = run_conversion(lines, out_dir or scratch_folder(spark, "gen"), how)
     return converted.select("file_id", "line_no", "from_gl", "gen_line")
@@ -57,8 +59,10 @@ def vcf_subset_to_gen(spark: SparkSession, data_dir: str, out_dir: str | None =
     return converted.select("file_id", "line_no", "n_samples", "gen_line")
 
 
-def vcf_variant_classes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count each file's SNPs, indels and structural variants. Writes each class to its own folder."""
+def vcf_variant_classes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Count each file's SNPs, indels and structural variants. Writes a folder for each class."""
     lines = Tables(spark, data_dir).vcf_lines
     headers = vcf.find_headers(lines).checkpoint()
     classed = vcf_summaries.by_variant_class(vcf.read_records(lines, headers))

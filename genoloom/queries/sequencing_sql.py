@@ -13,7 +13,8 @@ def triple_of(code: str) -> str:
     return f"""case when {code} in ('0/0', '0|0') then '1 0 0'
         when {code} in ('0/1', '1/0', '0|1', '1|0') then '0 1 0'
         when {code} in ('1/1', '1|1') then '0 0 1'
-        when {code} in ('.', './.', '.|.', '0/.', '1/.', '0/2', '1/2', '2/2', '0/3', '1/3', '2/3', '3/3')
+        when {code} in
+            ('.', './.', '.|.', '0/.', '1/.', '0/2', '1/2', '2/2', '0/3', '1/3', '2/3', '3/3')
         then '0.33 0.33 0.33' end"""
 
 
@@ -32,7 +33,8 @@ headers as (
     select file_id, line_no as header_line, len(field) as n_fields,
         field[:coalesce(list_position(field, 'FORMAT'), len(field))] as columns,
         field[len(columns) + 1:] as names
-    from lines where field[1] = '#CHROM' qualify line_no = min(line_no) over (partition by file_id)),
+    from lines where field[1] = '#CHROM'
+    qualify line_no = min(line_no) over (partition by file_id)),
 files as (
     select *, coalesce('missing_'
         || list_filter({_NEEDED}, lambda name: not list_contains(columns, name))[1], 'ok') as status
@@ -58,7 +60,9 @@ select file_id, coalesce(status, 'no_header') as status, header_line,
     if(files.status = 'ok', {tally("line_no > header_line")}, null) as n_records
 from lines left join files using (file_id) group by file_id, files.status, header_line, names"""
 
-VCF_REJECT_COUNTS = f"with {VCF} select file_id, reason, count(*) as n from vcf_records group by all"
+VCF_REJECT_COUNTS = (
+    f"with {VCF} select file_id, reason, count(*) as n from vcf_records group by all"
+)
 
 VCF_TO_GEN = f"""with {VCF}
 select file_id, line_no, {_gen_line("coded")} as gen_line from vcf_records where reason = 'ok'"""
@@ -101,7 +105,8 @@ VCF_VARIANT_CLASSES = f"""with {VCF},
 judged as (
     select file_id, mode, alt, case mode
         when 'snps' then {_is_base("ref")} and {_is_base("alt")}
-        when 'indels' then {_is_base("ref")} and length(alt) > 1 or length(ref) > 1 and {_is_base("alt")}
+        when 'indels' then {_is_base("ref")} and length(alt) > 1
+            or length(ref) > 1 and {_is_base("alt")}
         else '-' in (ref, alt) or length(ref) > 1 and length(alt) > 1 end as wanted
     from (select file_id, unnest(['snps', 'indels', 'svs']) as mode from files where status = 'ok')
     left join (from vcf_records where reason in ('ok', 'genotype')) using (file_id))

@@ -32,7 +32,9 @@ def variant_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 def allele_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's minor allele and its frequency among the founders."""
     variants = variant_stats.with_minor_allele(Tables(spark, data_dir).study)
-    return variants.select("variant_key", "minor_allele", "major_allele", "nchrobs", "a1_freq", "maf")
+    return variants.select(
+        "variant_key", "minor_allele", "major_allele", "nchrobs", "a1_freq", "maf"
+    )
 
 
 def hwe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +43,20 @@ def hwe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.select("variant_key", "n0", "n1", "n2", "o_het", "e_het", "p_value")
 
 
-def hwe_report_by_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hwe_report_by_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The equilibrium test on everyone, on cases and on controls, as the written report has it."""
     tables = Tables(spark, data_dir)
     affected = with_phenotypes(tables.samples, tables.phenotypes, ["affected"])["affected"]
     groups = {"ALL": tables.samples.everyone, "AFF": affected == 1, "UNAFF": affected == 0}
     path = f"{out_dir or scratch_folder(spark, 'equilibrium')}/study.hwe"
-    reports.write_equilibrium_report(variant_stats.equilibrium_by_group(tables.study, groups).checkpoint(), path)
-    return reports.read_equilibrium_report(spark, path).select("variant_key", "test", "geno", "p_value")
+    reports.write_equilibrium_report(
+        variant_stats.equilibrium_by_group(tables.study, groups).checkpoint(), path
+    )
+    return reports.read_equilibrium_report(spark, path).select(
+        "variant_key", "test", "geno", "p_value"
+    )
 
 
 def _with_missing_counts(study: Study) -> DataFrame:
@@ -56,11 +64,15 @@ def _with_missing_counts(study: Study) -> DataFrame:
     return counted.selectExpr("*", f"try_divide(n_miss, {study.width}) as f_miss")
 
 
-def duplicate_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def duplicate_positions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Probes that share a position with a better called one. Writes their names as a list."""
     variants = _with_missing_counts(Tables(spark, data_dir).study).drop("calls").checkpoint()
     surplus = duplicates.surplus_at_positions(variants).checkpoint()
-    reports.write_name_list(surplus, f"{out_dir or scratch_folder(spark, 'duplicates')}/duplicates.txt")
+    reports.write_name_list(
+        surplus, f"{out_dir or scratch_folder(spark, 'duplicates')}/duplicates.txt"
+    )
     return surplus.select("variant_key", "chr", "pos", "rsid", "f_miss", "kept_key")
 
 

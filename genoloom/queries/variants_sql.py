@@ -2,7 +2,9 @@
 
 from genoloom.queries.common_sql import STUDY, VARIANTS, VERDICT, tally, variant_statistics
 
-VARIANT_MISSINGNESS = f"with {STUDY} select variant_key, chr, rsid, n_miss, n_geno, f_miss from statistics"
+VARIANT_MISSINGNESS = (
+    f"with {STUDY} select variant_key, chr, rsid, n_miss, n_geno, f_miss from statistics"
+)
 
 ALLELE_FREQUENCY = f"""with {STUDY}
 select variant_key, if(a1_freq > 0.5, a2, a1) as minor_allele,
@@ -22,7 +24,8 @@ select variant_key, test, concat_ws('/', n2, n1, n0) as geno, p_value from (
     union all select 'AFF', *
     from {variant_statistics("sample_key in (select sample_key from status where affected = 1)")}
     union all select 'UNAFF', *
-    from {variant_statistics("sample_key in (select sample_key from status where affected = 0)")})"""
+    from {variant_statistics("sample_key in (select sample_key from status where affected = 0)")}
+    )"""
 
 _SURPLUS = """
 select variant_key, chr, pos, rsid, f_miss,
@@ -37,7 +40,8 @@ select variant_key, chr, pos, rsid, n_miss from statistics anti join ({_SURPLUS}
 VARIANT_ORDER_CHECK = f"""with {VARIANTS},
 lines as (
     select variant_key, [chr, pos] as place, lag([chr, pos]) over file as place_before,
-        lag(variant_key) over file as key_before, min(variant_key) over (partition by rsid) as namesake
+        lag(variant_key) over file as key_before,
+        min(variant_key) over (partition by rsid) as namesake
     from variants window file as (order by variant_key))
 select variant_key, 'repeated_name' as problem, namesake as other_key
 from lines where namesake != variant_key
@@ -46,12 +50,15 @@ union all select variant_key, 'unsorted', key_before from lines where place_befo
 
 
 def _after_sample_filter(cutoff: str) -> str:
-    return variant_statistics(f"sample_key in (select sample_key from sample_misses where f_miss <= {cutoff})")
+    return variant_statistics(
+        f"sample_key in (select sample_key from sample_misses where f_miss <= {cutoff})"
+    )
 
 
 SEQUENTIAL_FILTERS = f"""with {STUDY}
 select 'variant' as kind, variant_key as item_key, {VERDICT} as verdict,
-    case verdict when 'geno' then f_miss when 'maf' then maf when 'hwe' then p_value end as failed_value
+    case verdict when 'geno' then f_miss when 'maf' then maf when 'hwe' then p_value
+        end as failed_value
 from {_after_sample_filter("0.03")}
 union all
 select 'sample', sample_key, if(f_miss > 0.03, 'mind', 'kept'), if(f_miss > 0.03, f_miss, null)
@@ -84,14 +91,16 @@ vectors as (
         list(coalesce(call * call, 0)::double order by slot) as xx
     from cells where founder group by all),
 numbered as (
-    select variant_key, chr, pos, row_number() over (partition by chr order by pos, variant_key) - 1 as i
+    select variant_key, chr, pos,
+        row_number() over (partition by chr order by pos, variant_key) - 1 as i
     from variants where chr > 0),
 neighbours as (
     select a.variant_key as key_a, b.variant_key as key_b, a.chr, b.pos - a.pos as distance
     from numbered a join numbered b on a.chr = b.chr and b.i > a.i and b.i < a.i // 20 * 20 + 100),
 sums as (
     select neighbours.*, list_dot_product(a.called, b.called)::bigint as n,
-        list_dot_product(a.x, b.called)::hugeint as sx, list_dot_product(a.called, b.x)::hugeint as sy,
+        list_dot_product(a.x, b.called)::hugeint as sx,
+        list_dot_product(a.called, b.x)::hugeint as sy,
         n * list_dot_product(a.x, b.x)::hugeint - sx * sy as covariance,
         (n * list_dot_product(a.xx, b.called)::hugeint - sx * sx)
             * (n * list_dot_product(a.called, b.xx)::hugeint - sy * sy) as spread

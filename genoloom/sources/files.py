@@ -1,8 +1,8 @@
 """Writing ordered rows as single named files, which is what other genetics tools expect.
 
 Each task writes its rows to a part. On a mounted file system the parts are then copied side by side
-to their offsets in the finished file. Object stores and HDFS can't write at an offset, so there each
-file is put together by streaming its parts. A file takes its name only when it is complete.
+to their offsets in the finished file. Object stores and HDFS can't write at an offset, so there
+each file is put together by streaming its parts. A file takes its name only when it is complete.
 """
 
 from __future__ import annotations

@@ -43,7 +43,9 @@ def read_lines(spark: SparkSession, *patterns: str) -> DataFrame:
         raise InputError(f"no file matches {', '.join(patterns)}") from error
     # File listings spell a local URI with three slashes, file metadata with one.
     uris = [uri.replace(":///", ":/", 1) for uri in text.inputFiles()]
-    large = {uri: storage.size(unquote(uri)) for uri in uris if _is_large_blocked_gzip(unquote(uri))}
+    large = {
+        uri: storage.size(unquote(uri)) for uri in uris if _is_large_blocked_gzip(unquote(uri))
+    }
     lines = text.where(~F.col("_metadata.file_path").isin(list(large))).selectExpr(
         "_metadata.file_path as path", "_metadata.file_block_start as split", "value"
     )
@@ -69,7 +71,9 @@ def _blocked_lines(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (row for batch in batches for row in batch.to_pylist()):
             start = split["split"]
-            for lines in _in_batches(bgzf.lines_between(unquote(split["path"]), start, start + step)):
+            for lines in _in_batches(
+                bgzf.lines_between(unquote(split["path"]), start, start + step)
+            ):
                 place = {name: pa.repeat(value, len(lines)) for name, value in split.items()}
                 yield pa.record_batch({**place, "value": pa.array(lines, pa.binary())})
 
@@ -103,7 +107,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     shifts = splits.selectExpr("path", "split", f"{earlier} - first + 1 as shift")
     # One row per input split, which is no more than Spark itself holds to plan the scan.
     joined = pinned.join(F.broadcast(shifts), ["path", "split"])
-    return joined.withColumn("line_no", F.expr("sequence + shift")).drop("split", "sequence", "shift")
+    return joined.withColumn("line_no", F.expr("sequence + shift")).drop(
+        "split", "sequence", "shift"
+    )
 
 
 def read_chromosome_lines(spark: SparkSession, pattern: str) -> DataFrame:

@@ -48,7 +48,7 @@ class Tables:
         self.folder = folder
 
     def raw(self, name: str) -> DataFrame:
-        """A table as stored. The phenotypes bring their own columns; the others have ``SCHEMAS``."""
+        """A table as stored. Phenotypes bring their own columns; the others have ``SCHEMAS``."""
         path = f"{self.folder}/{name}.parquet"
         if not storage.exists(path):
             raise InputError(f"the table {path} is absent")

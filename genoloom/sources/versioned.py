@@ -66,7 +66,9 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, earlier: list[str], notes: dict[str, Any]) -> None:
         commit = f"commit=c{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.folder}/{commit}", partitionBy=self.partition_by)
-        manifest = {"commits": [*earlier, commit], "notes": notes, "schema": rows.schema.jsonValue()}
+        manifest = {
+            "commits": [*earlier, commit], "notes": notes, "schema": rows.schema.jsonValue()
+        }
         storage.write_bytes(self._manifest_path, json.dumps(manifest).encode())
 
 

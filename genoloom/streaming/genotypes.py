@@ -39,13 +39,19 @@ class SampleTotals(StreamJob):
             return [np.full(width, len(calls)), *(each.sum(axis=0) for each in marks)]
 
         sums = dict.fromkeys(("n_geno", "n_miss", "n_called", "n_het"), "bigint")
-        return column_sums(stream.selectExpr("calls", f"{IS_AUTOSOME} as autosomal"), width, count, **sums)
+        return column_sums(
+            stream.selectExpr("calls", f"{IS_AUTOSOME} as autosomal"), width, count, **sums
+        )
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.totals.replace(batch, batch=number)
 
     def result(self) -> DataFrame:
-        totals = self.samples.frame().select("slot", "sample_key").join(self.totals.read(), "slot", "left")
+        totals = (
+            self.samples.frame()
+            .select("slot", "sample_key")
+            .join(self.totals.read(), "slot", "left")
+        )
         rates = totals.fillna(0).selectExpr(
             "sample_key",
             "n_geno",
@@ -55,11 +61,13 @@ class SampleTotals(StreamJob):
             "n_het",
             "try_divide(n_het, n_called) as het_rate",
         )
-        return rates.withColumn("fails_mind", (F.col("f_miss") > self.cutoffs.mind).eqNullSafe(True))
+        return rates.withColumn(
+            "fails_mind", (F.col("f_miss") > self.cutoffs.mind).eqNullSafe(True)
+        )
 
 
 class VariantGate(StreamJob):
-    """Routes each variant to ``passed`` or to ``quarantine``, judging it on the samples ``among``."""
+    """Routes each variant to ``passed`` or ``quarantine``, judged on the samples ``among``."""
 
     def __init__(
         self, samples: Roster, among: np.ndarray, folder: str, cutoffs: Cutoffs = Cutoffs()

@@ -1,4 +1,4 @@
-"""Jobs on a stream of imputed records, with the columns of an ``Imputed`` data set and ``chunk``."""
+"""Jobs on a stream of imputed records, with the columns of ``Imputed`` and a ``chunk``."""
 
 from __future__ import annotations
 
@@ -27,7 +27,9 @@ class RollingScan(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         tested = stream.withColumn("test", self._test)
-        return tested.select("site_key", "chr", "pos", "written_at", "test.beta", "test.se", "test.p_value")
+        return tested.select(
+            "site_key", "chr", "pos", "written_at", "test.beta", "test.se", "test.p_value"
+        )
 
     def store(self, batch: DataFrame, number: int) -> None:
         self._results.merge(batch)
@@ -46,13 +48,17 @@ class ChunkProgress(StreamJob):
         self.runs = self.table("runs")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        records = stream.select("site_key", "written_at", "chunk", is_broken(self._width).alias("broken"))
+        records = stream.select(
+            "site_key", "written_at", "chunk", is_broken(self._width).alias("broken")
+        )
         return records.dropDuplicates(["site_key", "written_at"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         # Records within one period of the pause's length are of one run, so a busy chunk shrinks
         # to a row per period before anything is sorted by chunk.
-        periods = batch.groupBy("chunk", F.expr(f"floor(unix_micros(written_at) / {self._pause}) as period"))
+        periods = batch.groupBy(
+            "chunk", F.expr(f"floor(unix_micros(written_at) / {self._pause}) as period")
+        )
         spells = periods.agg(
             F.expr("min(written_at) as first_at"),
             F.expr("max(written_at) as last_at"),

@@ -43,7 +43,10 @@ class CentreQuality(StreamJob):
         # A stream can't count distinct values. Each scan also gives a row without a time, of which
         # one per person and week survives the removal of repeats.
         facts = scans.selectExpr(
-            "centre", "week_start", "person_id", "stack(2, scanned_at, n_miss, null, null) as (scanned_at, n_miss)"
+            "centre",
+            "week_start",
+            "person_id",
+            "stack(2, scanned_at, n_miss, null, null) as (scanned_at, n_miss)",
         ).dropDuplicates(["centre", "week_start", "person_id", "scanned_at"])
         return facts.groupBy("centre", "week_start").agg(
             F.expr("count(scanned_at) as n_scans"),

@@ -27,7 +27,9 @@ def as_table(rows: DataFrame | pd.DataFrame | pa.Table | dict) -> pa.Table:
         return rows.toArrow()
     if isinstance(rows, dict):
         return pa.table({name: pa.array(values, from_pandas=True) for name, values in rows.items()})
-    return pa.Table.from_pandas(rows, preserve_index=False) if isinstance(rows, pd.DataFrame) else rows
+    return (
+        pa.Table.from_pandas(rows, preserve_index=False) if isinstance(rows, pd.DataFrame) else rows
+    )
 
 
 def as_pandas(rows: DataFrame, *order: str) -> pd.DataFrame:
@@ -35,7 +37,7 @@ def as_pandas(rows: DataFrame, *order: str) -> pd.DataFrame:
 
 
 def assert_same(actual, expected, *key: str, rtol: float = 1e-7, atol: float = 1e-9) -> None:
-    """The same columns and rows. Without a ``key``, rows are lined up by all that isn't a fraction."""
+    """The same columns and rows. Without a ``key``, rows are lined up by all exact columns."""
     actual, expected = as_table(actual), as_table(expected)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
@@ -48,7 +50,9 @@ def assert_same(actual, expected, *key: str, rtol: float = 1e-7, atol: float = 1
         if name not in exact:
             # Tiny p-values must agree in their digits, not just in being tiny.
             slack = 0 if name.endswith(("p_value", "pvalue", "min_p")) else atol
-            np.testing.assert_allclose(np.array(found, float), np.array(wanted, float), rtol, slack, err_msg=name)
+            np.testing.assert_allclose(
+                np.array(found, float), np.array(wanted, float), rtol, slack, err_msg=name
+            )
             found, wanted = ([value is None for value in values] for values in (found, wanted))
         unlike = [(row, a, b) for row, (a, b) in enumerate(zip(found, wanted)) if a != b]
         assert not unlike, f"{name} differs in {len(unlike)} rows, first {unlike[0]}"
@@ -69,4 +73,6 @@ def assert_eigenpairs(scores: pd.DataFrame, relationships: np.ndarray, tolerance
     np.testing.assert_allclose(values, exact, rtol=tolerance)
     np.testing.assert_allclose(shares, 100 * values / values[:10].sum())
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(len(exact)), atol=1e-6)
-    assert (np.linalg.norm(relationships @ vectors - vectors * values, axis=0) <= tolerance * values).all()
+    assert (
+        np.linalg.norm(relationships @ vectors - vectors * values, axis=0) <= tolerance * values
+    ).all()

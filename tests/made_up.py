@@ -16,14 +16,43 @@ TEXT, LONG, INT, DOUBLE = pa.string(), pa.int64(), pa.int32(), pa.float64()
 BYTES, TIME = pa.list_(pa.int8()), pa.timestamp("us", "UTC")
 
 COLUMNS = {
-    "study_samples": dict(sample_key=LONG, fid=TEXT, iid=TEXT, father=TEXT, mother=TEXT, sex=INT, pheno=DOUBLE),
-    "genotypes": dict(variant_key=LONG, chrom=TEXT, rsid=TEXT, cm=DOUBLE, pos=LONG, a1=TEXT, a2=TEXT, calls=BYTES),
+    "study_samples": dict(
+        sample_key=LONG, fid=TEXT, iid=TEXT, father=TEXT, mother=TEXT, sex=INT, pheno=DOUBLE
+    ),
+    "genotypes": dict(
+        variant_key=LONG, chrom=TEXT, rsid=TEXT, cm=DOUBLE, pos=LONG, a1=TEXT, a2=TEXT, calls=BYTES
+    ),
     "panel_samples": dict(panel_key=LONG, fid=TEXT, iid=TEXT, sex=INT, pop=TEXT),
-    "panel_sites": dict(panel_site_key=LONG, chrom=TEXT, rsid=TEXT, pos=LONG, a0=TEXT, a1=TEXT, haps=BYTES),
+    "panel_sites": dict(
+        panel_site_key=LONG, chrom=TEXT, rsid=TEXT, pos=LONG, a0=TEXT, a1=TEXT, haps=BYTES
+    ),
     "genetic_map": dict(chrom=TEXT, pos=LONG, rate=DOUBLE, cm=DOUBLE),
     "chrom_sizes": dict(chrom=TEXT, size_bp=LONG),
-    "gen_records": dict(site_key=LONG, chunk=TEXT, chrom=TEXT, snp_id=TEXT, rsid=TEXT, pos=LONG, allele_a=TEXT, allele_b=TEXT, probs=pa.list_(DOUBLE), written_at=TIME),
-    "phenotypes": dict(line_no=LONG, id_1=TEXT, id_2=TEXT, missing=DOUBLE, tiv=DOUBLE, grey_vol=DOUBLE, thickness=DOUBLE, affected=INT, age=DOUBLE, height=DOUBLE, sex=TEXT),
+    "gen_records": dict(
+        site_key=LONG,
+        chunk=TEXT,
+        chrom=TEXT,
+        snp_id=TEXT,
+        rsid=TEXT,
+        pos=LONG,
+        allele_a=TEXT,
+        allele_b=TEXT,
+        probs=pa.list_(DOUBLE),
+        written_at=TIME,
+    ),
+    "phenotypes": dict(
+        line_no=LONG,
+        id_1=TEXT,
+        id_2=TEXT,
+        missing=DOUBLE,
+        tiv=DOUBLE,
+        grey_vol=DOUBLE,
+        thickness=DOUBLE,
+        affected=INT,
+        age=DOUBLE,
+        height=DOUBLE,
+        sex=TEXT,
+    ),
     "vcf_lines": dict(file_id=LONG, line_no=LONG, line=TEXT),
     "variant_lists": dict(list_name=TEXT, line=TEXT),
     "sample_lists": dict(list_name=TEXT, line=TEXT),
@@ -31,7 +60,9 @@ COLUMNS = {
 }
 
 SAMPLES, PANEL_SAMPLES, MARKERS = 171, 31, 4000
-SITES_PER_CHROMOSOME = {"1": 1100, "2": 300, "7": 900, "22": 200, "X": 150, "Y": 4, "XY": 4, "MT": 4}
+SITES_PER_CHROMOSOME = {
+    "1": 1100, "2": 300, "7": 900, "22": 200, "X": 150, "Y": 4, "XY": 4, "MT": 4
+}
 START = datetime(2024, 1, 28, 22, tzinfo=UTC)
 NAN, INFINITY = float("nan"), float("inf")
 OTHER_STRAND = str.maketrans("ACGT", "TGCA")
@@ -51,7 +82,9 @@ def study_rows(calls: np.ndarray) -> dict[str, list[tuple]]:
     """A plain study of founders on chromosome 1, from a matrix of variants by samples."""
     return {
         "study_samples": [(i, f"F{i}", f"S{i}", "0", "0", 2, -9.0) for i in range(calls.shape[1])],
-        "genotypes": [(i, "1", f"v{i}", 0.0, i + 1, "A", "G", row) for i, row in enumerate(calls.tolist())],
+        "genotypes": [
+            (i, "1", f"v{i}", 0.0, i + 1, "A", "G", row) for i, row in enumerate(calls.tolist())
+        ],
     }
 
 
@@ -73,7 +106,10 @@ class MadeUpStudy:
 
     def tables(self) -> dict[str, list[tuple]]:
         tables = {name: getattr(self, f"_{name}")() for name in COLUMNS}
-        return {name: [rows[i] for i in self.random.permutation(len(rows))] for name, rows in tables.items()}
+        return {
+            name: [rows[i] for i in self.random.permutation(len(rows))]
+            for name, rows in tables.items()
+        }
 
     def _sometimes(self, usual, *odd, chance=0.01):
         draw = int(self.random.random() / chance)
@@ -92,7 +128,9 @@ class MadeUpStudy:
             steps = self.random.choice([0, 300, 1500, 200_000], count, p=[0.01, 0.5, 0.43, 0.06])
             for pos in (1000 + np.cumsum(steps)).tolist():
                 a0, a1 = self.random.choice(list("ACGT"), 2, replace=False).tolist()
-                sites.append((chrom, pos, f"v{len(sites)}", a0, self._sometimes(a1, "AGG", a0, "ß")))
+                sites.append(
+                    (chrom, pos, f"v{len(sites)}", a0, self._sometimes(a1, "AGG", a0, "ß"))
+                )
         return sites
 
     def _draw_haplotypes(self, count: int) -> np.ndarray:
@@ -101,11 +139,17 @@ class MadeUpStudy:
             jumps = self.random.random(count) < 0.12 + abs(pos - before) / 200_000
             copied, before = np.where(jumps, self.random.integers(6, size=count), copied), pos
             drawn = (self.random.random(6) < 0.45)[copied]
-            rows.append(self._sometimes(drawn, rows[-1], ~rows[-1], chance=0.05) if not jumps.all() else drawn)
+            rows.append(
+                self._sometimes(drawn, rows[-1], ~rows[-1], chance=0.05)
+                if not jumps.all()
+                else drawn
+            )
         return np.array(rows, int)
 
     def _study_samples(self) -> list[tuple]:
-        odd_ids = {0: ("0417", "0417"), 1: ("417", "417"), 2: ("F 2", ""), 4: ("F4", "S5"), 6: ("é", "NA")}
+        odd_ids = {
+            0: ("0417", "0417"), 1: ("417", "417"), 2: ("F 2", ""), 4: ("F4", "S5"), 6: ("é", "NA")
+        }
         odd_sexes = {7: 1, 8: 0, 11: -1}
         return [
             (
@@ -125,29 +169,59 @@ class MadeUpStudy:
             for _ in range(self._sometimes(1, *[0] * 20, 2, 3)):
                 swapped = self.random.random() < 0.5
                 alleles, calls = ((a0, a1), 2 - true) if swapped else ((a1, a0), true)
-                flipped, lower = [a.translate(OTHER_STRAND) for a in alleles], [a.lower() for a in alleles]
-                alleles = self._sometimes(alleles, flipped, lower, ("I", "D"), ("", "A C"), ("SS", a0))
+                flipped, lower = (
+                    [a.translate(OTHER_STRAND) for a in alleles], [a.lower() for a in alleles]
+                )
+                alleles = self._sometimes(
+                    alleles, flipped, lower, ("I", "D"), ("", "A C"), ("SS", a0)
+                )
                 calls = self._sometimes(calls, calls * 0, calls // 2 * 2, calls * 0 + 1)
-                lost = self.random.random(SAMPLES) < self._sometimes(flaws, 0.1, 0.04, 1, chance=0.003)
-                cells = [[None, -1, 3][i % 3] if lost[i] else int(call) for i, call in enumerate(calls)]
-                place = self._sometimes((self._spelled(chrom), pos), ("0", 0), (chrom, -pos), ("27", pos), chance=0.004)
-                rsid = self._sometimes(name, ".", "v5", f"{name} b", f"{name}_{len(rows)}", "", chance=0.003)
-                rows.append((5 * len(rows) - 100, place[0], rsid, 0.0, place[1], *alleles, self._cut(cells)))
+                lost = self.random.random(SAMPLES) < self._sometimes(
+                    flaws, 0.1, 0.04, 1, chance=0.003
+                )
+                cells = [
+                    [None, -1, 3][i % 3] if lost[i] else int(call) for i, call in enumerate(calls)
+                ]
+                place = self._sometimes(
+                    (self._spelled(chrom), pos), ("0", 0), (chrom, -pos), ("27", pos), chance=0.004
+                )
+                rsid = self._sometimes(
+                    name, ".", "v5", f"{name} b", f"{name}_{len(rows)}", "", chance=0.003
+                )
+                rows.append(
+                    (5 * len(rows) - 100, place[0], rsid, 0.0, place[1], *alleles, self._cut(cells))
+                )
         return rows
 
     def _panel_samples(self) -> list[tuple]:
         odd_labels = {0: None, 1: " ", 2: "NA", 3: "far away.", 4: "Sample"}
         labels = ["AVL", "AVL\r", "BRE"]
-        return [(7 * i, "P", f"S{i}", i % 3, odd_labels.get(i, labels[i % 3])) for i in range(PANEL_SAMPLES)]
+        return [
+            (7 * i, "P", f"S{i}", i % 3, odd_labels.get(i, labels[i % 3]))
+            for i in range(PANEL_SAMPLES)
+        ]
 
     def _panel_sites(self) -> list[tuple]:
         rows = []
         for (chrom, pos, name, a0, a1), haps in zip(self.sites, self.panel_haplotypes.tolist()):
             for copy in range(self._sometimes(1, 0, 2, 2) if chrom != "Y" else 0):
-                alleles = (a1, a0) if copy and len(rows) % 2 else self._sometimes((a0, a1), (a0.lower(), a1))
+                alleles = (
+                    (a1, a0)
+                    if copy and len(rows) % 2
+                    else self._sometimes((a0, a1), (a0.lower(), a1))
+                )
                 cells = self._sometimes(haps, [h or None for h in haps], [h or 2 for h in haps])
                 rsid = self._sometimes(name, None, ".", "a\tb", "")
-                rows.append((10**15 - 3 * len(rows), self._spelled(chrom), rsid, pos, *alleles, self._cut(cells)))
+                rows.append(
+                    (
+                        10**15 - 3 * len(rows),
+                        self._spelled(chrom),
+                        rsid,
+                        pos,
+                        *alleles,
+                        self._cut(cells),
+                    )
+                )
         return rows
 
     def _genetic_map(self) -> list[tuple]:
@@ -159,13 +233,29 @@ class MadeUpStudy:
         return rows
 
     def _chrom_sizes(self) -> list[tuple]:
-        return [("1", 8_000_000), ("chr1", 12_345_678), ("2", 15_000_000), ("07", 10_000_000), ("22", 4_000_000), ("3", 0), ("X", 9_000_000)]
+        return [
+            ("1", 8_000_000),
+            ("chr1", 12_345_678),
+            ("2", 15_000_000),
+            ("07", 10_000_000),
+            ("22", 4_000_000),
+            ("3", 0),
+            ("X", 9_000_000),
+        ]
 
     def _triples(self, calls: np.ndarray) -> list | None:
         noise = self.random.dirichlet([1, 1, 1], SAMPLES)
         doubt = self.random.choice([0, 0.05, 0.3])
         triples = np.round((1 - doubt) * np.eye(3)[calls] + doubt * noise, 3).tolist()
-        odd = ([0, 0, 0], [0.33] * 3, [None, 1, 0], [1.5, 0, 0], [NAN, 0, 1], [0.9, 0.9, -0.0], [0.1, 1e-7, 0])
+        odd = (
+            [0, 0, 0],
+            [0.33] * 3,
+            [None, 1, 0],
+            [1.5, 0, 0],
+            [NAN, 0, 1],
+            [0.9, 0.9, -0.0],
+            [0.1, 1e-7, 0],
+        )
         probs = [p for triple in triples for p in self._sometimes(triple, *odd, chance=0.003)]
         return self._sometimes(probs, None, probs[:100], [*probs, 1.0], [0.0] * len(probs))
 
@@ -174,7 +264,9 @@ class MadeUpStudy:
         for key in [*range(90, 130), *range(130, len(self.sites), 9)]:
             chrom, pos, name, a0, a1 = self.sites[key]
             for version in range(self._sometimes(1, 2, 3, chance=0.1)):
-                place = self._sometimes((self._spelled(chrom), pos), ("22", 9), ("?", pos), chance=0.04)
+                place = self._sometimes(
+                    (self._spelled(chrom), pos), ("22", 9), ("?", pos), chance=0.04
+                )
                 minutes = 30 * int(self.random.integers(40)) + 1500 * version
                 described = (
                     f"chr{chrom}",
@@ -184,7 +276,12 @@ class MadeUpStudy:
                     place[1],
                     *self._sometimes((a0, a1), (a0.lower(), a1), ("", '"')),
                 )
-                row = (key - 100, *described, self._triples(self.calls[key]), START + timedelta(minutes=minutes))
+                row = (
+                    key - 100,
+                    *described,
+                    self._triples(self.calls[key]),
+                    START + timedelta(minutes=minutes),
+                )
                 rows += [row] * self._sometimes(1, 2, chance=0.05)
         return rows
 
@@ -192,14 +289,24 @@ class MadeUpStudy:
         rows = [(1, "F999", "S999", 0.0, 1.0, 1.0, 1.0, 1, 30.0, 170.0, "1")]
         for i in [*range(1, SAMPLES), 30, 31, 32]:
             age, height, noise = self.random.normal([50, 170, 0], [10, 8, 1]).tolist()
-            liability = float(2.5 * self.calls[100:112:4, i].sum() + 2 * self.calls[1507, i] + noise)
-            values = (1000 + 10 * liability + height, 600 + noise, noise / 7, int(liability + 4 * noise > 9))
+            liability = float(
+                2.5 * self.calls[100:112:4, i].sum() + 2 * self.calls[1507, i] + noise
+            )
+            values = (
+                1000 + 10 * liability + height,
+                600 + noise,
+                noise / 7,
+                int(liability + 4 * noise > 9),
+            )
             rows.append(
                 (
                     2 * len(rows) + 1,
                     *self.samples[i][1:3],
                     self._sometimes(0.0, None),
-                    *(self._sometimes(value, None, NAN, INFINITY, chance=0.005) for value in values[:3]),
+                    *(
+                        self._sometimes(value, None, NAN, INFINITY, chance=0.005)
+                        for value in values[:3]
+                    ),
                     self._sometimes(values[3], None, 2),
                     self._sometimes(round(age), None),
                     height,
@@ -213,7 +320,9 @@ class MadeUpStudy:
         layout = self._sometimes("GT", "GT:DP:GL", "GT:GL:GL", chance=0.3)
         fields = {
             "#CHROM": self._spelled(chrom),
-            "POS": self._sometimes(str(pos), f"00{pos}", "1e3", "1000000001", "9" * 19, f"{pos}\r", "٣"),
+            "POS": self._sometimes(
+                str(pos), f"00{pos}", "1e3", "1000000001", "9" * 19, f"{pos}\r", "٣"
+            ),
             "ID": self._sometimes(name, "", "a b"),
             "REF": self._sometimes(ref, ref.lower(), "ACC", "<DEL>", "-", chance=0.03),
             "ALT": self._sometimes(alt, ".", "A,C", "<DEL>", "", "TT", chance=0.03),
@@ -222,10 +331,16 @@ class MadeUpStudy:
         }
         entries = []
         for call in self.calls[site, slots]:
-            code = self._sometimes(["0/0", "1|0", "1/1"][call], ".", "./.", ".|.", "1/2", "0/1", "2/1", chance=0.006)
+            code = self._sometimes(
+                ["0/0", "1|0", "1/1"][call], ".", "./.", ".|.", "1/2", "0/1", "2/1", chance=0.006
+            )
             logs = ",".join(f"{-x:.2f}" for x in self.random.exponential(2, 3))
-            logs = self._sometimes(logs, "-400,-400,-400", "300,0,1", "301,0,0", "0,0", "1e1,0,0", chance=0.003)
-            entries.append(":".join({"GT": code, "DP": "9", "GL": logs}[key] for key in layout.split(":")))
+            logs = self._sometimes(
+                logs, "-400,-400,-400", "300,0,1", "301,0,0", "0,0", "1e1,0,0", chance=0.003
+            )
+            entries.append(
+                ":".join({"GT": code, "DP": "9", "GL": logs}[key] for key in layout.split(":"))
+            )
         line = "\t".join([*(fields.get(column, "7") for column in columns), *entries])
         return self._sometimes(line, "", f"{line}\t", line[:12], "#CHROM\tPOS")
 
@@ -244,17 +359,40 @@ class MadeUpStudy:
         for file_id, (header, slots, count) in enumerate(files, -1):
             columns = header.split()
             drawn = self.random.integers(len(self.sites), size=count)
-            lines = ["##made up", "1\t5", "\t".join([*columns, *(self.samples[i][2] for i in slots)])]
+            lines = [
+                "##made up", "1\t5", "\t".join([*columns, *(self.samples[i][2] for i in slots)])
+            ]
             lines += [self._vcf_record(site, columns, slots) for site in drawn]
-            rows += [(file_id, 2 * line_no - 3, line) for line_no, line in enumerate(lines + lines[3:5])]
+            rows += [
+                (file_id, 2 * line_no - 3, line) for line_no, line in enumerate(lines + lines[3:5])
+            ]
         return rows
 
     def _variant_lists(self) -> list[tuple]:
         names = [site[2] for site in self.sites]
-        extract = [self._sometimes(n, f" {n}\r", f"{n}\tchecked", n.upper(), None, "") for n in names[::2]]
-        ranges = [f"{self._spelled(c)}:{pos}-{pos + 3000 * (i % 90)}" for i, (c, pos, *_) in enumerate(self.sites[::50])]
-        ranges += ["1:0-999999999999999999", "chr1:0-0999", "1:0-999 again", "2:9-5", "2:9", "0:0-5", "5:1-9", None]
-        lists = {"extract": [*extract, "."], "exclude": [*names[::6], None], "ranges": ranges, "other": names[:9]}
+        extract = [
+            self._sometimes(n, f" {n}\r", f"{n}\tchecked", n.upper(), None, "") for n in names[::2]
+        ]
+        ranges = [
+            f"{self._spelled(c)}:{pos}-{pos + 3000 * (i % 90)}"
+            for i, (c, pos, *_) in enumerate(self.sites[::50])
+        ]
+        ranges += [
+            "1:0-999999999999999999",
+            "chr1:0-0999",
+            "1:0-999 again",
+            "2:9-5",
+            "2:9",
+            "0:0-5",
+            "5:1-9",
+            None,
+        ]
+        lists = {
+            "extract": [*extract, "."],
+            "exclude": [*names[::6], None],
+            "ranges": ranges,
+            "other": names[:9],
+        }
         return [(name, line) for name, lines in lists.items() for line in lines + lines[:2]]
 
     def _sample_lists(self) -> list[tuple]:
@@ -285,9 +423,13 @@ class MadeUpStudy:
         for i, calls in enumerate(self._cohort_calls().tolist()):
             time = START + timedelta(hours=13 * i)
             centre = self._sometimes(f"centre {i % 3}", None, "unknown", chance=0.1)
-            label = self._sometimes("ABCDE"[i % 5], None, " ", "ABCDE"[i % 5] + "\r", "a", chance=0.02)
+            label = self._sometimes(
+                "ABCDE"[i % 5], None, " ", "ABCDE"[i % 5] + "\r", "a", chance=0.02
+            )
             cells = {60: calls[:3950], 61: [*calls, 1], 62: []}.get(i, calls)
             rows += [(7 * i - 90, centre, time, label, cells)] * (1 + (i % 17 == 0))
             if i % 11 == 0:
-                rows.append((7 * i - 90, centre, time - timedelta(hours=3 * i + 1), "B", calls[::-1]))
+                rows.append(
+                    (7 * i - 90, centre, time - timedelta(hours=3 * i + 1), "B", calls[::-1])
+                )
         return rows

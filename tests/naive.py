@@ -66,14 +66,19 @@ def standardised(calls: np.ndarray) -> np.ndarray:
 @cache
 def equilibrium_p(n0: int, n1: int, n2: int) -> float:
     n, r = n0 + n1 + n2, n1 + 2 * min(n0, n2)
-    ways = {k: 2**k * math.comb(n, k) * math.comb(n - k, (r - k) // 2) for k in range(r % 2, r + 1, 2)}
+    ways = {
+        k: 2**k * math.comb(n, k) * math.comb(n - k, (r - k) // 2) for k in range(r % 2, r + 1, 2)
+    }
     tail = Fraction(sum(w for w in ways.values() if w <= ways[n1]), sum(ways.values()))
     return max(float(tail), 1e-300)
 
 
 def equilibrium(calls: np.ndarray, chromosomes, samples: pd.DataFrame) -> np.ndarray:
     founders, females = samples.founder.to_numpy(), (samples.sex == 2).to_numpy()
-    counted = (row[founders & (females | (c != 23)) & (c not in (24, 26))] for row, c in zip(calls, chromosomes))
+    counted = (
+        row[founders & (females | (c != 23)) & (c not in (24, 26))]
+        for row, c in zip(calls, chromosomes)
+    )
     return np.array([equilibrium_p(*(int((row == g).sum()) for g in range(3))) for row in counted])
 
 
@@ -99,7 +104,10 @@ def prune(variants: pd.DataFrame, founder_calls: np.ndarray, size: int, step: in
             others = rows[starts[0] : starts[-1] + size] if starts else rows[:0]
             both = np.isfinite(founder_calls[row] + founder_calls[others])
             x, y = (np.where(both, founder_calls[r], 0).astype(np.int64) for r in (row, others))
-            xy, xx, yy = (both.sum(1) * (a * b).sum(1) - a.sum(1) * b.sum(1) for a, b in ((x, y), (x, x), (y, y)))
+            xy, xx, yy = (
+                both.sum(1) * (a * b).sum(1) - a.sum(1) * b.sum(1)
+                for a, b in ((x, y), (x, x), (y, y))
+            )
             return others[5 * xy**2 > xx * yy]
 
         ranking = sorted(rows[frequencies[rows] > 0], key=lambda row: -frequencies[row])
@@ -116,12 +124,20 @@ def sharing(calls: np.ndarray, p: np.ndarray) -> pd.DataFrame:
         parts.append(pd.DataFrame({"a": a, "b": np.arange(a + 1, len(people)), **counts}))
     pairs, q = pd.concat(parts, ignore_index=True), 1 - p
     n = (pairs.ibs0 + pairs.ibs1 + pairs.ibs2).replace(0, np.nan)
-    terms = (2 * p**2 * q**2, 4 * p * q * (p**2 + q**2), p**4 + q**4 + 4 * p**2 * q**2, 2 * p * q, 1 - 2 * p * q)
+    terms = (
+        2 * p**2 * q**2,
+        4 * p * q * (p**2 + q**2),
+        p**4 + q**4 + 4 * p**2 * q**2,
+        2 * p * q,
+        1 - 2 * p * q,
+    )
     e00, e10, e20, e11, e21 = (n * pd.Series(term).mean() for term in terms)
     z0 = (pairs.ibs0 / e00).clip(0, 1)
     z1 = ((pairs.ibs1 - z0 * e10) / e11).clip(0, 1)
     z2 = ((pairs.ibs2 - z0 * e20 - z1 * e21) / n).clip(0, 1)
-    return pairs.assign(dst=(pairs.ibs2 + pairs.ibs1 / 2) / n, z0=z0, z1=z1, z2=z2, pi_hat=z1 / 2 + z2)
+    return pairs.assign(
+        dst=(pairs.ibs2 + pairs.ibs1 / 2) / n, z0=z0, z1=z1, z2=z2, pi_hat=z1 / 2 + z2
+    )
 
 
 def homozygosity(calls: np.ndarray, founders: np.ndarray) -> pd.DataFrame:
@@ -130,7 +146,9 @@ def homozygosity(calls: np.ndarray, founders: np.ndarray) -> pd.DataFrame:
     called = pd.Series(np.isfinite(calls).sum(axis=0)).replace(0, np.nan)
     observed = np.isin(calls, (0, 2)).sum(axis=0)
     expected = (np.isfinite(calls) * (1 - 2 * p * (1 - p))).sum(axis=0)
-    return pd.DataFrame({"f": (observed - expected) / (called - expected), "rate": 1 - observed / called})
+    return pd.DataFrame(
+        {"f": (observed - expected) / (called - expected), "rate": 1 - observed / called}
+    )
 
 
 def dosages(triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +163,9 @@ def least_squares_residuals(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return y - x @ np.linalg.lstsq(x, y)[0]
 
 
-def score_test(triples: np.ndarray, x: np.ndarray, y: np.ndarray, binary: bool = False) -> pd.DataFrame:
+def score_test(
+    triples: np.ndarray, x: np.ndarray, y: np.ndarray, binary: bool = False
+) -> pd.DataFrame:
     if binary:
         coefficients = np.zeros(x.shape[1])
         for _ in range(25):
@@ -156,12 +176,17 @@ def score_test(triples: np.ndarray, x: np.ndarray, y: np.ndarray, binary: bool =
         r, w = least_squares_residuals(x, y), np.ones(len(y))
         s = r @ r / len(y)
     e, v = dosages(triples)
-    c = v @ w + (least_squares_residuals(x * np.sqrt(w)[:, None], (e * np.sqrt(w)).T) ** 2).sum(axis=0)
+    c = (
+        v @ w
+        + (least_squares_residuals(x * np.sqrt(w)[:, None], (e * np.sqrt(w)).T) ** 2).sum(axis=0)
+    )
     j = c - v @ r**2 / s
     j = np.where((j > 1e-6) & (len(y) >= 100) & (w.min() > 1e-9), j, np.nan)
     beta, se = e @ r / j, np.sqrt(s / j)
     p_value = np.maximum([math.erfc(abs(z) / math.sqrt(2)) for z in beta / se], 1e-300)
-    return pd.DataFrame({"beta": beta, "se": se, "chi2": (beta / se) ** 2, "add_info": j / c, "p_value": p_value})
+    return pd.DataFrame(
+        {"beta": beta, "se": se, "chi2": (beta / se) ** 2, "add_info": j / c, "p_value": p_value}
+    )
 
 
 def summary(triples: np.ndarray) -> pd.DataFrame:
@@ -269,11 +294,15 @@ class Naive:
         points = self._read("genetic_map", "pos")
         return points[np.isfinite(points.cm)]
 
-    def _same_alleles(self, variants: pd.DataFrame, sites: pd.DataFrame, on: list[str]) -> pd.DataFrame:
+    def _same_alleles(
+        self, variants: pd.DataFrame, sites: pd.DataFrame, on: list[str]
+    ) -> pd.DataFrame:
         """Pairs of a ``variant`` and a ``site`` row with equal alleles, maybe ``swapped``."""
         left, right = variants.reset_index(names="variant"), sites.reset_index(names="site")
         pairs = left.merge(right, on=on, suffixes=("", "_site"))
-        a1, a2, b1, b0 = (pairs[name].map(lambda a: a.encode().upper()) for name in ("a1", "a2", "a1_site", "a0"))
+        a1, a2, b1, b0 = (
+            pairs[name].map(lambda a: a.encode().upper()) for name in ("a1", "a2", "a1_site", "a0")
+        )
         match, swap = (a1 == b1) & (a2 == b0), (a1 == b0) & (a2 == b1)
         return pairs.assign(swapped=~match)[match | swap]
 
@@ -283,15 +312,21 @@ class Naive:
         pairs = self._same_alleles(variants.query("1 <= chr <= 22"), self.sites, ["chr", "pos"])
         pairs = pairs.sort_values(["variant_key", "swapped", "panel_site_key"])
         pairs = pairs.drop_duplicates("variant").drop_duplicates("site").sort_values("site")
-        calls, own = np.full((len(self.sites), len(self.samples)), np.nan), self.calls[pairs.variant]
+        calls, own = (
+            np.full((len(self.sites), len(self.samples)), np.nan), self.calls[pairs.variant]
+        )
         calls[pairs.site] = np.where(pairs.swapped.to_numpy()[:, None], 2 - own, own)
         return pairs.set_index("site").variant_key, calls
 
     def typed_windows(self, typed: pd.Series) -> list[pd.DataFrame]:
-        sites = self.sites.assign(typed=self.sites.index.isin(typed.index)).query("window_start > 0")
+        sites = self.sites.assign(typed=self.sites.index.isin(typed.index)).query(
+            "window_start > 0"
+        )
         return [own for _, own in sites.groupby(["chr", "window_start"]) if own.typed.any()]
 
-    def independent(self, variants: pd.DataFrame, among: np.ndarray, size: int, step: int) -> list[int]:
+    def independent(
+        self, variants: pd.DataFrame, among: np.ndarray, size: int, step: int
+    ) -> list[int]:
         founder_calls = self.calls[:, among & self.samples.founder]
         verdicts = prune(variants.query("1 <= chr <= 22"), founder_calls, size, step)
         return sorted(row for row, rival in verdicts.items() if rival is None)
@@ -304,8 +339,12 @@ class Naive:
     @cached_property
     def joint_relationships(self) -> np.ndarray:
         """The matrix whose eigenvectors are the components of study and panel together."""
-        used = self.variants.loc[self.independent(self.variants, np.ones(len(self.samples), bool), 100, 20)]
-        named = self.sites.query("rsid != '.'").sort_values("panel_site_key").drop_duplicates("rsid")
+        used = self.variants.loc[
+            self.independent(self.variants, np.ones(len(self.samples), bool), 100, 20)
+        ]
+        named = (
+            self.sites.query("rsid != '.'").sort_values("panel_site_key").drop_duplicates("rsid")
+        )
         pairs = self._same_alleles(used, named, ["rsid"])
         theirs = self.panel_calls[pairs.site]
         theirs = np.where(pairs.swapped.to_numpy()[:, None], 2 - theirs, theirs)
@@ -313,27 +352,37 @@ class Naive:
         return z.T @ z / len(z)
 
     @cache
-    def quality_control(self, least_maf: float | None = 0.0001) -> tuple[pd.DataFrame, pd.DataFrame]:
+    def quality_control(
+        self, least_maf: float | None = 0.0001
+    ) -> tuple[pd.DataFrame, pd.DataFrame]:
         """The variants and the samples with a flag for each check, and their ``verdict``."""
         variants, samples, missing = self.variants.copy(), self.samples.copy(), np.isnan(self.calls)
         founders = samples.founder.to_numpy()
-        best_first = variants.assign(n_miss=missing.sum(axis=1)).sort_values(["n_miss", "variant_key"])
+        best_first = variants.assign(n_miss=missing.sum(axis=1)).sort_values(
+            ["n_miss", "variant_key"]
+        )
         variants["listed"] = best_first.duplicated(["chr", "pos"])
         variants["duplicate"] = variants.rsid.isin(variants.rsid[variants.listed])
         f_miss = missing[~variants.duplicate].mean(axis=0)
         stay = f_miss <= 0.03
         variants["geno"] = missing[:, stay].mean(axis=1) > 0.05
-        variants["maf"] = least_maf is not None and ~(maf(self.calls[:, stay & founders]) >= least_maf)
+        variants["maf"] = least_maf is not None and ~(
+            maf(self.calls[:, stay & founders]) >= least_maf
+        )
         variants["hwe"] = equilibrium(self.calls[:, stay], variants.chr, samples[stay]) < 0.00001
         variants["verdict"] = _first_true(variants[["duplicate", "geno", "maf", "hwe"]])
 
         filtered = variants.query("verdict == 'kept'")
         f = homozygosity(self.calls[variants.chr == 23], founders).f
-        rate = homozygosity(self.calls[filtered.query("1 <= chr <= 22").index], stay & founders).rate.where(stay)
+        rate = homozygosity(
+            self.calls[filtered.query("1 <= chr <= 22").index], stay & founders
+        ).rate.where(stay)
         close = self.sharing(filtered, stay).query("pi_hat > 0.1875")
         samples["mind"] = ~stay
         samples["sex"] = ~((samples.sex == 1) & (f > 0.8) | (samples.sex == 2) & (f < 0.2))
-        samples["related"] = samples.index.isin(np.where(f_miss[close.a] >= f_miss[close.b], close.a, close.b))
+        samples["related"] = samples.index.isin(
+            np.where(f_miss[close.a] >= f_miss[close.b], close.a, close.b)
+        )
         samples["het"] = (rate - rate.mean()).abs() > 3 * rate.std()
         samples["verdict"] = _first_true(samples[["mind", "sex", "related", "het"]])
         return variants, samples
@@ -342,13 +391,20 @@ class Naive:
         """The last phenotype lines of the analysis samples, indexed by sample row."""
         lines = self._read("phenotypes", "line_no").drop_duplicates(["id_1", "id_2"], keep="last")
         ids = self.samples[["sample_key", "fid", "iid"]].reset_index()
-        rows = ids.merge(lines, left_on=["fid", "iid"], right_on=["id_1", "id_2"]).set_index("index")
+        rows = ids.merge(
+            lines, left_on=["fid", "iid"], right_on=["id_1", "id_2"]
+        ).set_index("index")
         rows = rows[np.isfinite(rows[[trait, "age", "height"]]).all(axis=1) & rows.sex.notna()]
         return rows[rows.affected.isin((0, 1))] if trait == "affected" else rows
 
     def scan(self, trait: str = "tiv", people: pd.DataFrame | None = None) -> pd.DataFrame:
         people = self.analysed(trait) if people is None else people
-        tests = score_test(self.triples[:, people.index], design(people), people[trait].to_numpy(), trait == "affected")
+        tests = score_test(
+            self.triples[:, people.index],
+            design(people),
+            people[trait].to_numpy(),
+            trait == "affected",
+        )
         return self.records.join(tests).assign(n_samples=len(people))
 
 

@@ -27,14 +27,25 @@ def test_three_jobs_hand_files_to_each_other(spark, made_up_dir, tmp_path, run):
     assert {row.label for row in labels.collect()} == {"Ours", "-9", "21.5"}
 
     genome = "--sizes @sizes.txt --chromosomes 22"
-    assert run(f"impute --bed @qc/clean --panel @panel --map @map_chr{{chr}}.txt {genome} --write-bgen --out @imp") == 0
+    assert (
+        run(
+            "impute --bed @qc/clean --panel @panel --map @map_chr{chr}.txt "
+            f"{genome} --write-bgen --out @imp"
+        )
+        == 0
+    )
     names, codes, *people = lines_of(tmp_path / "imp/imputed.sample")
     rows = (f"{person} {i % 13} {i % 2}" for i, person in enumerate(people))
-    (tmp_path / "traits.sample").write_text("\n".join([f"{names} size batch", f"{codes} P D", *rows]))
+    (tmp_path / "traits.sample").write_text(
+        "\n".join([f"{names} size batch", f"{codes} P D", *rows])
+    )
 
     trait = "--sample @traits.sample --trait size --covariates batch"
     assert run(f"associate --bgen @imp/imputed.bgen {trait} {genome} --out @from_bgen") == 0
-    assert run(f"associate --store @imp/probabilities {trait} {genome} --resumable --out @from_store") == 0
+    assert (
+        run(f"associate --store @imp/probabilities {trait} {genome} --resumable --out @from_store")
+        == 0
+    )
     exchanged, direct = (
         [float(line.split()[18]) for line in lines_of(tmp_path / folder / "summary.txt.gz")[1:]]
         for folder in ("from_bgen", "from_store")
@@ -43,10 +54,18 @@ def test_three_jobs_hand_files_to_each_other(spark, made_up_dir, tmp_path, run):
 
 
 def test_the_converter(tmp_path, run):
-    records = ["#CHROM POS ID REF ALT FILTER FORMAT a b", "1 5 x A C . GT 0/1 .", "2 6 y A C . GT 1/1 0/0"]
+    records = [
+        "#CHROM POS ID REF ALT FILTER FORMAT a b", "1 5 x A C . GT 0/1 .", "2 6 y A C . GT 1/1 0/0"
+    ]
     (tmp_path / "calls.vcf").write_text("\n".join(records).replace(" ", "\t"))
     (tmp_path / "skip.txt").write_text("a\n")
-    assert run("convert --vcf @calls.vcf --chromosome 1 --exclude @skip.txt --absent-as-hom-ref --out @gen") == 0
+    assert (
+        run(
+            "convert --vcf @calls.vcf --chromosome 1 --exclude @skip.txt "
+            "--absent-as-hom-ref --out @gen"
+        )
+        == 0
+    )
     assert [lines_of(path) for path in (tmp_path / "gen").glob("*.gen.gz")] == [["1 x 5 A C 1 0 0"]]
 
 

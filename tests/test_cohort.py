@@ -35,8 +35,12 @@ def with_ids(pairs, naive, *columns):
 
 def duplicates(naive):
     calls = np.where(np.isnan(naive.scans).mean(axis=0) <= 0.03, naive.scans, np.nan)
-    pairs = brute.sharing(calls, np.array([0.5])).eval("n_compared = ibs0 + ibs1 + ibs2\nn_equal = ibs2")
-    return with_ids(pairs.query("0 < 99 * n_compared <= 100 * n_equal"), naive, "n_compared", "n_equal")
+    pairs = brute.sharing(calls, np.array([0.5])).eval(
+        "n_compared = ibs0 + ibs1 + ibs2\nn_equal = ibs2"
+    )
+    return with_ids(
+        pairs.query("0 < 99 * n_compared <= 100 * n_equal"), naive, "n_compared", "n_equal"
+    )
 
 
 def test_all_related_pairs_are_found(spark, data_dir, naive):
@@ -64,8 +68,14 @@ def test_the_most_flawed_duplicates_are_found(spark, tmp_path):
         second, flawed = first.copy(), random.permutation(4000)
         first[flawed[:120]] = second[flawed[120:240]] = -1
         second[flawed[240:277]] = (second[flawed[240:277]] + 1) % 3
-        scans += [(2 * pair + i, "c", START, None, calls.tolist()) for i, calls in enumerate((first, second))]
-    assert cohort.cohort_duplicate_search(spark, write_tables(tmp_path, cohort_scans=scans)).count() == 40
+        scans += [
+            (2 * pair + i, "c", START, None, calls.tolist())
+            for i, calls in enumerate((first, second))
+        ]
+    assert (
+        cohort.cohort_duplicate_search(spark, write_tables(tmp_path, cohort_scans=scans)).count()
+        == 40
+    )
 
 
 def test_families(spark, data_dir, naive):
@@ -80,7 +90,9 @@ def test_families(spark, data_dir, naive):
 def test_unrelated_set(spark, data_dir, naive):
     linked, ids = relatives(naive), naive.people.person_id
     ranking = np.lexsort((-ids, np.isnan(naive.scans).sum(axis=0)))
-    rivals, rank = brute.greedy(ranking, lambda row: np.flatnonzero(linked[row])), np.argsort(ranking)
+    rivals, rank = (
+        brute.greedy(ranking, lambda row: np.flatnonzero(linked[row])), np.argsort(ranking)
+    )
     expected = {
         "person_id": ids,
         "kept": [rivals[row] is None for row in ids.index],
@@ -101,8 +113,12 @@ def test_components_of_long_chains_and_a_hub(spark, monkeypatch):
 
 def test_a_chain_of_losers_is_settled_across_tasks(spark, monkeypatch):
     monkeypatch.setattr(graph, "EDGES_PER_TASK", 40)
-    edges = spark.range(99).selectExpr("id as winner", "id + 1 as loser", "id as winner_rank", "id + 1 as loser_rank")
-    assert_same(graph.greedy_losers(edges), {"loser": range(1, 100, 2), "dropped_for": range(0, 99, 2)})
+    edges = spark.range(99).selectExpr(
+        "id as winner", "id + 1 as loser", "id as winner_rank", "id + 1 as loser_rank"
+    )
+    assert_same(
+        graph.greedy_losers(edges), {"loser": range(1, 100, 2), "dropped_for": range(0, 99, 2)}
+    )
 
 
 def test_components_are_eigenvectors(spark, data_dir, naive):
@@ -123,14 +139,18 @@ def test_density_of_the_people(spark, data_dir, naive):
     f_miss = np.isnan(naive.scans).mean(axis=0)
     assert list(rows.density.notna()) == list((f_miss > 0) & (f_miss < 1))
     points = rows.dropna()
-    np.testing.assert_allclose(points.density, exact_density(points[["log_f_miss", "het_rate"]].to_numpy()), 0.02)
+    np.testing.assert_allclose(
+        points.density, exact_density(points[["log_f_miss", "het_rate"]].to_numpy()), 0.02
+    )
 
 
 def test_density_with_a_heap_of_equal_points_and_on_a_line(spark):
     points = np.random.default_rng(0).standard_t(2, (900, 2)) @ [[1, 0.8], [0, 0.1]]
     points[:300] = 0.5
     rows = spark.createDataFrame(pd.DataFrame(points, columns=["x", "y"]).reset_index(names="id"))
-    found, exact = as_pandas(with_density(rows, "id", "x", "y"), "id").density, exact_density(points)
+    found, exact = (
+        as_pandas(with_density(rows, "id", "x", "y"), "id").density, exact_density(points)
+    )
     np.testing.assert_allclose(found, exact, 0.02, 0.0005 * exact.max())
     assert with_density(rows.withColumn("y", 0.3 * F.col("x")), "id", "x", "y").dropna().isEmpty()
 
@@ -152,7 +172,10 @@ def test_a_fold_never_sees_its_own_labels(spark, made_up_dir):
 
 
 def purity(rows):
-    return rows.groupby(["cluster_id", "known"]).size().groupby("cluster_id").max().sum() / rows.known.count()
+    return (
+        rows.groupby(["cluster_id", "known"]).size().groupby("cluster_id").max().sum()
+        / rows.known.count()
+    )
 
 
 @pytest.mark.parametrize("seed_people", [cohort_structure.SEED_PEOPLE, 60])

@@ -23,7 +23,9 @@ def all_pairs(naive):
 
 def with_keys(pairs, naive):
     keys = naive.samples.sample_key.to_numpy()
-    return pairs.assign(a=keys[pairs.a], b=keys[pairs.b]).rename(columns={"a": "key_a", "b": "key_b"})
+    return pairs.assign(a=keys[pairs.a], b=keys[pairs.b]).rename(
+        columns={"a": "key_a", "b": "key_b"}
+    )
 
 
 def test_sharing_of_every_pair(spark, data_dir, naive):
@@ -40,7 +42,9 @@ def test_pairs_do_not_depend_on_the_tile_size(spark, made_up_dir, monkeypatch):
 
 def test_the_worse_called_of_each_related_pair_loses(spark, data_dir, naive, tmp_path):
     f_miss, close = np.isnan(naive.calls).mean(axis=0), all_pairs(naive).query("pi_hat > 0.1875")
-    losses = pd.Series(np.where(f_miss[close.a] >= f_miss[close.b], close.a, close.b)).value_counts()
+    losses = pd.Series(
+        np.where(f_miss[close.a] >= f_miss[close.b], close.a, close.b)
+    ).value_counts()
     losers = naive.samples.assign(f_miss=f_miss, n_lost=losses).loc[losses.index]
     expected = losers[["sample_key", "fid", "iid", "f_miss", "n_lost"]]
     assert_same(samples.related_removal(spark, data_dir, str(tmp_path)), expected)
@@ -53,7 +57,9 @@ def test_joint_components_are_eigenvectors(spark, data_dir, naive, tmp_path):
     scores = pd.concat([scores[scores.origin == origin] for origin in ("study", "panel")])
     assert_eigenpairs(scores, naive.joint_relationships, tolerance=1e-8)
 
-    labels = pd.Series([None] * len(naive.samples) + list(naive.panel_samples.known)).fillna("Sample")
+    labels = pd.Series(
+        [None] * len(naive.samples) + list(naive.panel_samples.known)
+    ).fillna("Sample")
     first = scores.query("component == 1")
     assert list(first.label) == list(labels)
     assert list(first.label_size) == list(labels.map(labels.value_counts()))
@@ -87,7 +93,9 @@ def test_a_sample_never_sees_its_own_label(spark, made_up_dir):
 
     others = tables.panel.samples["pop"][1:]
     usual, unique = own_prediction("BRE", others), own_prediction("only me", others)
-    assert (usual.predicted, usual.confidence) == (unique.predicted, pytest.approx(unique.confidence))
+    assert (usual.predicted, usual.confidence) == (
+        unique.predicted, pytest.approx(unique.confidence)
+    )
     assert own_prediction("only me", [None] * len(others)).predicted is None
 
 

@@ -17,11 +17,16 @@ def test_a_stop_leaves_the_former_table(spark, tmp_path, stop_at_commit):
     with stop_at_commit():
         write_table(spark.range(7), str(tmp_path))
     assert read_table(spark, str(tmp_path)).count() == 5
-    assert write_table(spark.range(0).selectExpr("id", "1 as chr"), str(tmp_path), ["chr"]).count() == 0
+    assert (
+        write_table(spark.range(0).selectExpr("id", "1 as chr"), str(tmp_path), ["chr"]).count()
+        == 0
+    )
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_deliveries_merge_in_any_order_and_through_compaction(spark, made_up_dir, tmp_path, monkeypatch, stop_at_commit):
+def test_deliveries_merge_in_any_order_and_through_compaction(
+    spark, made_up_dir, tmp_path, monkeypatch, stop_at_commit
+):
     monkeypatch.setattr(versioned, "MAX_DELIVERIES_BEFORE_COMPACTION", 2)
     tables, naive = Tables(spark, made_up_dir), Naive.of(made_up_dir)
     store, records = ProbabilityStore(tables.samples, str(tmp_path)), tables.imputed.records
@@ -48,7 +53,9 @@ def test_a_later_scan_replaces_an_earlier_one(spark, made_up_dir, tmp_path):
         store.merge(scans.where(delivery))
     times = as_pandas(scans, "person_id").groupby("person_id").scanned_at
     expected = naive.people[["person_id", "scanned_at", "centre", "ancestry"]].assign(
-        n_miss=np.isnan(naive.scans).sum(axis=0), n_scans=times.nunique().array, first_at=times.min().array
+        n_miss=np.isnan(naive.scans).sum(axis=0),
+        n_scans=times.nunique().array,
+        first_at=times.min().array,
     )
     assert_same(store.inventory(), expected)
     assert list(People.of(store.cohort()).counts[1]) == list((naive.scans == 1).sum(axis=1))
