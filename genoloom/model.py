@@ -53,6 +53,9 @@ class Roster:
     def __getitem__(self, column: str) -> np.ndarray:
         return vector(self.table[column])
 
+    def rows(self, *columns: str) -> dict[str, list]:
+        return self.table.select(columns).to_pydict()
+
     @property
     def everyone(self) -> np.ndarray:
         return np.ones(len(self), bool)
@@ -234,4 +237,6 @@ class Cohort:
 
 
 def on_chromosomes(numbers: Sequence[int]) -> Column:
-    return F.col("chr").isin(list(numbers))
+    return F.expr(
+        f"chr in ({', '.join(f'{number:d}' for number in numbers)})" if numbers else "false"
+    )

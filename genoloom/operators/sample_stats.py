@@ -18,6 +18,7 @@ from genoloom.functions.calls import (
 )
 from genoloom.functions.genome import CHR_X, IS_AUTOSOME
 from genoloom.model import FEMALE, MALE, Study
+from genoloom.operators.density import with_density
 from genoloom.operators.matrix import sample_sums
 from genoloom.settings import Cutoffs
 
@@ -95,3 +96,15 @@ def heterozygosity(study: Study, cutoffs: Cutoffs = Cutoffs()) -> DataFrame:
     sums = inbreeding(study.where(IS_AUTOSOME))
     rates = sums.selectExpr("*", "try_divide(n_called - o_hom, n_called) as het_rate").checkpoint()
     return rates.withColumns(Limits.of(rates, cutoffs.het_deviations).columns())
+
+
+def quality_plane(study: Study, rates: DataFrame) -> DataFrame:
+    """The rows of :func:`heterozygosity` with missingness and the ``density`` around each.
+
+    Poor DNA lowers the call rate and shifts heterozygosity, so bad samples lie apart from the
+    crowd.
+    """
+    missing = missingness(study).selectExpr("sample_key", "f_miss", "log10(f_miss) as log_f_miss")
+    described = ("sample_key", "fid", "iid", "het_rate", "limit_low", "limit_high", "outlier")
+    points = rates.select(*described).join(missing, "sample_key").checkpoint()
+    return with_density(points, "sample_key", "log_f_miss", "het_rate")

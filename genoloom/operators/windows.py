@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from genoloom.errors import InputError
 from genoloom.functions.genome import AUTOSOMES, IS_AUTOSOME
 from genoloom.functions.text import number_at
+from genoloom.model import on_chromosomes
 from genoloom.runtime import collect_bounded, local_frame
 from genoloom.settings import WINDOW_SIZE
 
@@ -77,11 +78,13 @@ class Genome:
             "window_start is not null"
         )
 
-    def within(self, windows: Iterable[Window]) -> Column:
+    def within(self, windows: Collection[Window]) -> Column:
         """Whether a row lies in one of the given windows."""
         codes = ", ".join(["0L", *(f"{w.window_start * 100 + w.chr}L" for w in windows)])
         listed = F.expr(f"(pos - (pos - 1) % {self.window_size}) * 100 + chr in ({codes})")
-        return F.when(self.window_start().isNotNull(), listed).otherwise(False)
+        inside = F.when(self.window_start().isNotNull(), listed).otherwise(False)
+        # The plain test on chr lets Spark skip the folders of other chromosomes.
+        return on_chromosomes(sorted({window.chr for window in windows})) & inside
 
 
 def coverage(genome: Genome, variants: DataFrame, sites: DataFrame) -> DataFrame:

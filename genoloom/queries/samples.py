@@ -55,6 +55,14 @@ def heterozygosity_outliers(
     )
 
 
+def missingness_vs_heterozygosity(
+    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = Cutoffs()
+) -> DataFrame:
+    """Each sample in the plane of missingness and heterozygosity, for the classic scatter plot."""
+    study = Tables(spark, data_dir).study
+    return sample_stats.quality_plane(study, sample_stats.heterozygosity(study, cutoffs))
+
+
 def ibd_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the genome each pair of samples shares, by state and by descent."""
     return relatedness.identity_by_descent(Tables(spark, data_dir).study)

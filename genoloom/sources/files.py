@@ -13,7 +13,6 @@ import shutil
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -22,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from genoloom import storage
@@ -143,19 +142,24 @@ def _writes_at_offsets(folder: str) -> bool:
 def _assemble(parts: DataFrame, headers: list[bytes], staging: str) -> None:
     tasks = task_count(parts.sparkSession)
     if _writes_at_offsets(staging):
-        copy = partial(_copy_to_offsets, headers, staging)
+        copy = _copy_to_offsets
         parts = parts.selectExpr(
             "*",
             "sum(size) over (partition by name order by task) - size as offset",
             "sum(size) over (partition by name) as total",
         ).repartition(tasks, "name", "task")
     else:
-        copy = partial(_copy_in_turn, headers, staging)
+        copy = _copy_in_turn
         parts = parts.repartition(tasks, "name").sortWithinPartitions("name", "task")
-    parts.foreachPartition(copy)
 
+    def copy_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copy(headers, staging, (Row(**part) for batch in batches for part in batch.to_pylist()))
+        yield from ()
 
-def _copy_to_offsets(headers: list[bytes], staging: str, parts: Iterable[Any]) -> None:
+    parts.mapInArrow(copy_parts, "name string").write.format("noop").mode("append").save()
+
+
+def _copy_to_offsets(headers: list[bytes], staging: str, parts: Iterable[Row]) -> None:
     for part in parts:
         header, trailer = _ends(part.name, headers[part.output])
         _, name = storage.locate(f"{staging}/whole/{part.name}")
@@ -168,7 +172,7 @@ def _copy_to_offsets(headers: list[bytes], staging: str, parts: Iterable[Any]) -
                 file.write(trailer)
 
 
-def _copy_in_turn(headers: list[bytes], staging: str, parts: Iterable[Any]) -> None:
+def _copy_in_turn(headers: list[bytes], staging: str, parts: Iterable[Row]) -> None:
     for (name, output), own_parts in groupby(parts, itemgetter("name", "output")):
         header, trailer = _ends(name, headers[output])
         with storage.create_file(f"{staging}/whole/{name}") as file:

@@ -66,7 +66,7 @@ def test_the_converter(tmp_path, run):
         )
         == 0
     )
-    assert [lines_of(path) for path in (tmp_path / "gen").glob("*.gen.gz")] == [["1 x 5 A C 1 0 0"]]
+    assert lines_of(tmp_path / "gen/calls.gen.gz") == ["1 x 5 A C 1 0 0"]
 
 
 def test_a_missing_input_is_reported(run, capsys):

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from genoloom.model import Cohort
-from genoloom.operators import cohort_relatives, cohort_structure, graph
+from genoloom.operators import cohort_structure, graph, profiles
 from genoloom.operators.ancestry import predict_ancestry
 from genoloom.operators.cohort_qc import People
 from genoloom.operators.density import with_density
-from genoloom.queries import cohort
+from genoloom.queries import cohort, samples
 from genoloom.sources.tables import Tables
 from tests import naive as brute
 from tests.compare import as_pandas, assert_eigenpairs, assert_same
@@ -54,10 +54,10 @@ def test_all_duplicates_are_found(spark, data_dir, naive):
 
 def test_pairs_do_not_depend_on_the_block_size(spark, made_up_dir, monkeypatch):
     naive = brute.Naive.of(made_up_dir)
-    monkeypatch.setattr(cohort_relatives, "PROFILES_PER_BLOCK", 17)
+    monkeypatch.setattr(profiles, "PROFILES_PER_BLOCK", 17)
     expected = with_ids(related(naive), naive, "ibs0", "ibs1", "ibs2", "pi_hat")
     assert_same(cohort.cohort_related_pairs(spark, made_up_dir), expected)
-    monkeypatch.setattr(cohort_relatives, "PROFILES_PER_BLOCK", 1)
+    monkeypatch.setattr(profiles, "PROFILES_PER_BLOCK", 1)
     assert_same(cohort.cohort_duplicate_search(spark, made_up_dir), duplicates(naive))
 
 
@@ -144,6 +144,18 @@ def test_density_of_the_people(spark, data_dir, naive):
     )
 
 
+def test_density_of_the_study_samples(spark, data_dir, naive):
+    rows = as_pandas(samples.missingness_vs_heterozygosity(spark, data_dir), "sample_key")
+    autosomal = naive.calls[naive.variants.chr.between(1, 22)]
+    np.testing.assert_allclose(rows.f_miss, np.isnan(naive.calls).mean(axis=0))
+    np.testing.assert_allclose(
+        rows.het_rate, brute.homozygosity(autosomal, naive.samples.founder).rate
+    )
+    points = rows.query("f_miss > 0")
+    exact = exact_density(points[["log_f_miss", "het_rate"]].to_numpy())
+    np.testing.assert_allclose(points.density, exact, 0.02)
+
+
 def test_density_with_a_heap_of_equal_points_and_on_a_line(spark):
     points = np.random.default_rng(0).standard_t(2, (900, 2)) @ [[1, 0.8], [0, 0.1]]
     points[:300] = 0.5
