@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,7 @@ CLUSTERS = 5
 # Starting centres are sought among this many people; everyone then takes part in refining them.
 SEED_PEOPLE = 5000
 
+_MAX_DEVIATIONS = 2
 _RESTARTS = 20
 _MAX_REFINEMENTS = 50
 _SETTLED = 1e-3
@@ -51,25 +54,40 @@ def principal_components(
 def ancestry_clusters(people: People, clusters: int = CLUSTERS) -> DataFrame:
     """Everyone with ``cluster_id``, its lowest ``person_id``, and ``cluster_size``.
 
-    k-means on the leading components, of which k populations need k - 1. One person near each
-    centre is held to it, so no cluster ends up empty.
+    This is k-means on the leading components. One person near each centre is held to it, so no
+    cluster ends up empty.
     """
-    points, spectrum = principal_components(people, max(clusters - 1, 1))
-    lengths = np.sqrt(spectrum.values)
-    drawn = points.orderBy(F.xxhash64("person_id"), "person_id").limit(SEED_PEOPLE)
-    seeds = collect_bounded(drawn.drop("ancestry"), SEED_PEOPLE, "seeds").sort_by("person_id")
-    places = list_matrix(seeds["scores"], len(lengths), 0) * lengths
+    points, axes = _places(people, 2 * clusters)
+    drawn = points.drop("ancestry").orderBy(F.xxhash64("person_id"), "person_id")
+    seeds = collect_bounded(drawn.limit(SEED_PEOPLE), SEED_PEOPLE, "seeds").sort_by("person_id")
+    places = list_matrix(seeds["place"], axes, 0)
     centres = _starting_centres(places, min(clusters, len(seeds)))
     anchors = vector(seeds["person_id"])[_anchors(places, centres)]
+    if people.size > len(seeds) and axes:
+        centres = _refined(points, centres, anchors)
 
-    coordinates = [F.expr(f"scores[{axis}] * {length}d") for axis, length in enumerate(lengths)]
-    if people.size > len(seeds) and coordinates:
-        centres = _refined(points, coordinates, centres, anchors)
-    assigned = points.withColumn("cluster", _nearest(coordinates, centres, anchors))
+    assigned = points.withColumn("cluster", _nearest(centres, anchors))
     names = assigned.groupBy("cluster").agg(
         F.expr("min(person_id) as cluster_id"), F.expr("count(*) as cluster_size")
     )
-    return assigned.join(F.broadcast(names), "cluster").drop("cluster", "scores")
+    return assigned.join(F.broadcast(names), "cluster").drop("cluster", "place")
+
+
+def _places(people: People, count: int) -> tuple[DataFrame, int]:
+    """Everyone's ``place`` in the space of the leading components, and the number of its axes.
+
+    A large family gets a component of its own, on which its few members lie very far out. Limiting
+    the scores keeps it from taking a cluster away from a population.
+    """
+    points, spectrum = principal_components(people, count, tolerance=0.1)
+    limit = _MAX_DEVIATIONS / math.sqrt(max(people.size, 1))
+    scaled = f"(score, length) -> least(greatest(score, -{limit}d), {limit}d) * length"
+    place = f"zip_with(scores, {_doubles(np.sqrt(spectrum.values))}, {scaled}) as place"
+    return points.selectExpr("person_id", "ancestry", place), len(spectrum.values)
+
+
+def _doubles(values: np.ndarray) -> str:
+    return f"cast(array({', '.join(f'{value}d' for value in values)}) as array<double>)"
 
 
 def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -108,24 +126,24 @@ def _anchors(places: np.ndarray, centres: np.ndarray) -> list[int]:
     return anchors
 
 
-def _nearest(coordinates: list[Column], centres: np.ndarray, anchors: np.ndarray) -> Column:
-    distances = []
-    for centre, anchor in zip(centres.tolist(), anchors.tolist()):
-        squared = sum(((own - at) ** 2 for own, at in zip(coordinates, centre)), F.lit(0.0))
-        distances.append(F.when(F.col("person_id") == anchor, -1.0).otherwise(squared))
-    listed = F.array(*distances).cast("array<double>")
-    return F.array_position(listed, F.array_min(listed))
+def _nearest(centres: np.ndarray, anchors: np.ndarray) -> Column:
+    def nearest_centre(person: pa.Array, place: pa.Array) -> np.ndarray:
+        distances = _squared_distances(list_matrix(place, centres.shape[1], 0), centres)
+        return np.where(vector(person)[:, None] == anchors, -1, distances).argmin(axis=1)
+
+    return batch_udf(nearest_centre, "bigint", len(centres))("person_id", "place")
 
 
-def _refined(
-    points: DataFrame, coordinates: list[Column], centres: np.ndarray, anchors: np.ndarray
-) -> np.ndarray:
+def _refined(points: DataFrame, centres: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """Lloyd's steps over everyone, each a single aggregation."""
+    count, axes = centres.shape
+    mean = F.array(*(F.expr(f"avg(place[{axis}])") for axis in range(axes))).alias("centre")
     for _ in range(_MAX_REFINEMENTS):
-        groups = points.groupBy(_nearest(coordinates, centres, anchors).alias("cluster"))
-        means = groups.agg(F.array(*map(F.avg, coordinates)).alias("centre"))
-        fetched = collect_bounded(means, len(centres), "clusters").sort_by("cluster")
-        before, centres = centres, list_matrix(fetched["centre"], len(coordinates), 0)
+        means = (
+            points.withColumn("cluster", _nearest(centres, anchors)).groupBy("cluster").agg(mean)
+        )
+        fetched = collect_bounded(means, count, "clusters").sort_by("cluster")
+        before, centres = centres, list_matrix(fetched["centre"], axes, 0)
         if np.linalg.norm(centres - before) <= _SETTLED * np.linalg.norm(centres):
             break
     return centres

@@ -112,6 +112,7 @@ def _tiled(study: Study, side: int, extra: Sequence[str]) -> DataFrame:
         local_frame(spark, blank, "variant_key bigint, calls binary"), True
     )
     if strips <= 1:
+        variants = variants.where(F.lit(strips > 0))
         return variants.selectExpr("0 as tile_a", "0 as tile_b", "calls as calls_a", *extra)
     tasks = task_count(spark)
     lanes = -(-4 * tasks // strips**2)

@@ -90,7 +90,7 @@ def _nearest(typed: DataFrame, width: int, haplotypes: int, neighbours: int) ->
         panel_calls = paired(allele_matrix(part["haps"], haplotypes)).astype(np.float32)
         gaps = np.vstack([np.abs(panel_calls - genotype) for genotype in range(3)])
         distances = []
-        for strip in spans(width, SAMPLES_PER_STRIP):
+        for strip in spans(max(width, 1), SAMPLES_PER_STRIP):
             has = np.vstack([calls[:, strip] == genotype for genotype in range(3)])
             distances.append((has.astype(np.float32).T @ gaps).astype(np.uint32).tobytes())
         window = {name: pa.repeat(part[name][0], len(distances)) for name in WINDOW_KEY}
