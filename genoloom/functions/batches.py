@@ -9,13 +9,17 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A task expands at most this many matrix cells at a time, however wide the rows are.
 CELLS_PER_SLICE = 1 << 20
 
 
+def ceil_div(total: int, size: int) -> int:
+    return -(-total // size)
+
+
 def rows_within(cells: int, width: int) -> int:
     """How many rows of a given width fit a budget of cells; one at least."""
     return max(1, cells // max(width, 1))
@@ -61,6 +65,11 @@ def batch_udf(kernel: Callable[..., Any], returns: str, width: int = 1) -> Calla
     return F.arrow_udf(run, returns)
 
 
+def fields_of(frame: DataFrame) -> str:
+    """A table's columns as DDL, for the schema of a Python step that passes them on."""
+    return frame.schema.toNullable().toDDL()
+
+
 def once(value: Column) -> Column:
     """The same value, behind a generator so that a later filter doesn't compute it again."""
     return F.explode(F.array(value))
@@ -126,6 +135,11 @@ def byte_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.frombuffer(joined_bytes(column), np.uint8).reshape(len(column), width)
 
 
+def number_matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """Binary values that each hold equally many numbers, as the rows of a matrix."""
+    return np.frombuffer(joined_bytes(column), dtype).reshape(len(column), -1)
+
+
 def joined_bytes(column: pa.Array | pa.ChunkedArray) -> pa.Buffer:
     """The bytes of all values of a binary or text column without nulls, end to end."""
     if len(column) == 0:

@@ -17,6 +17,7 @@ from genoloom.functions.batches import (
     batch_udf,
     binary_rows,
     byte_matrix,
+    ceil_div,
     is_list,
     list_matrix,
     list_rows,
@@ -38,7 +39,7 @@ _ZERO_BITS_CALL = 2
 
 
 def packed_size(width: int) -> int:
-    return -(-width // CALLS_PER_BYTE)
+    return ceil_div(width, CALLS_PER_BYTE)
 
 
 def call_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -113,7 +114,7 @@ def allele_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Haplotype rows of 0 and 1; anything but 1 counts as 0."""
     if is_list(column):
         return (list_matrix(column, width, 0) == 1).view(np.uint8)
-    return np.unpackbits(byte_matrix(column, -(-width // 8)), axis=1, count=width)
+    return np.unpackbits(byte_matrix(column, ceil_div(width, 8)), axis=1, count=width)
 
 
 def pack_alleles(alleles: np.ndarray) -> pa.Array:

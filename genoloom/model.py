@@ -207,7 +207,8 @@ class Imputed:
             return latest(results, ["site_key"], "written_at")
         # A record that doesn't meet the condition still supersedes older ones that do.
         others = self.records.where(~where.eqNullSafe(True)).select(*self.identity)
-        rivals = results.withColumn("chosen", F.lit(True)).unionByName(others, True)
+        marked = results.withColumn("chosen", F.lit(True))
+        rivals = marked.unionByName(others, allowMissingColumns=True)
         return latest(rivals, ["site_key"], "written_at").where("chosen").drop("chosen")
 
     def records_of(self, chosen: DataFrame) -> DataFrame:

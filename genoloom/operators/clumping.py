@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from genoloom.functions.batches import (
     batch_udf,
     binary_rows,
-    joined_bytes,
+    number_matrix,
     rows_within,
     runs_of,
     to_batch,
@@ -52,10 +52,8 @@ class Clumping:
         near = np.abs(vector(first["pos"])[:, None] - vector(second["pos"])) <= self.max_distance
         if near.size == 0:
             return near
-        left, right = (
-            np.frombuffer(joined_bytes(t["unit"])).reshape(len(t), -1) for t in (first, second)
-        )
-        return near & ((left @ right.T) ** 2 > self.min_r2)
+        correlation = number_matrix(first["unit"]) @ number_matrix(second["unit"]).T
+        return near & (correlation**2 > self.min_r2)
 
 
 def clump(imputed: Imputed, model: NullModel, rules: Clumping = Clumping()) -> DataFrame:

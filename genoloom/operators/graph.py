@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoloom.functions.batches import to_batch, vector
+from genoloom.functions.batches import ceil_div, to_batch, vector
 from genoloom.operators.keyed import lookup_table
 
 # A task keeps the state of the nodes of at most about this many edges in memory.
@@ -94,7 +94,7 @@ def greedy_losers(edges: DataFrame) -> DataFrame:
     """
     remaining, dropped = edges, edges.select("loser").limit(0)
     while count := remaining.count():
-        tasks = -(-count // EDGES_PER_TASK)
+        tasks = ceil_div(count, EDGES_PER_TASK)
         gone = _surely_dropped(remaining, tasks).checkpoint()
         dropped = dropped.union(gone)
         if tasks == 1:

@@ -37,6 +37,11 @@ def lookup_table(frame: DataFrame, keys: Sequence[str], *values: Column) -> Data
     return grouped.select("_key.*", *grouped.columns[1:])
 
 
+def sorted_list(*columns: str) -> Column:
+    """An aggregate: the rows as structs, sorted. Only for groups whose size is bounded."""
+    return F.expr(f"sort_array(collect_list(struct({', '.join(columns)})))")
+
+
 def broadcast_if_small(narrow: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow table of known length for broadcast if it is short; else it is shuffled."""
     return F.broadcast(narrow) if rows <= MAX_BROADCAST_ROWS else narrow.hint("merge")
@@ -57,9 +62,8 @@ def with_guides(
     """:func:`dealt` groups of rows, each with its own copy of the guides that match ``on``."""
     groups = rows.select(number, *keys).distinct()
     # The aliases make these new columns; Spark refuses to cogroup a column with itself.
-    copies = guides.join(
-        groups.selectExpr(*(f"{name} as {name}" for name in groups.columns)), list(on)
-    )
+    renamed = groups.selectExpr(*(f"{name} as {name}" for name in groups.columns))
+    copies = guides.join(renamed, list(on))
     return dealt(rows, number, *keys).cogroup(dealt(copies, number, *keys))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoloom.errors import InputError
-from genoloom.functions.batches import runs_of, to_table, vector
+from genoloom.functions.batches import ceil_div, runs_of, to_table, vector
 from genoloom.functions.calls import allele_matrix
 from genoloom.functions.copying import (
     Chain,
@@ -28,6 +28,7 @@ from genoloom.functions.copying import (
     jumps_per_cm,
     posterior_dosages,
 )
+from genoloom.operators.keyed import sorted_list
 from genoloom.operators.layout import Layout
 from genoloom.operators.windows import WINDOW_KEY, Genome
 from genoloom.runtime import task_count
@@ -73,7 +74,7 @@ def panel_self_imputation(layout: Layout, genome: Genome) -> DataFrame:
 def _lanes(layout: Layout, genome: Genome, tasks: int) -> DataFrame:
     """One row per run, lane and direction, with the run's ``sites`` in order."""
     sites = genome.place(layout.sites)
-    fewest = -(-(layout.haplotypes**2) // WEIGHTS_PER_LANE)
+    fewest = ceil_div(layout.haplotypes**2, WEIGHTS_PER_LANE)
     by_share = f"ceil(count(*) / {max(layout.n_sites // tasks, SITES_PER_RUN)})"
     windows = sites.groupBy(WINDOW_KEY).agg(
         F.expr("min(site_no) as first_site"),
@@ -83,12 +84,7 @@ def _lanes(layout: Layout, genome: Genome, tasks: int) -> DataFrame:
     return (
         sites.join(F.broadcast(windows.where("has_work")), WINDOW_KEY)
         .groupBy(*WINDOW_KEY, "lanes", F.expr(f"(site_no - first_site) div {SITES_PER_RUN} as run"))
-        .agg(
-            F.expr(
-                "sort_array(collect_list(struct(site_no, panel_site_key, cm, typed, haps))) "
-                "as sites"
-            )
-        )
+        .agg(sorted_list("site_no", "panel_site_key", "cm", "typed", "haps").alias("sites"))
         .selectExpr("*", "explode(sequence(0, lanes - 1)) as lane")
         .selectExpr("*", "explode(array(false, true)) as backward")
     )

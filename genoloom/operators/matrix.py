@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from genoloom.functions.batches import (
     CELLS_PER_SLICE,
-    joined_bytes,
+    ceil_div,
+    number_matrix,
     runs_of,
     sliced,
     spans,
@@ -104,18 +105,16 @@ def pair_sums(
 
 def _tiled(study: Study, side: int, extra: Sequence[str]) -> DataFrame:
     """Each variant's calls once per tile, with the rows of a tile together in each task."""
-    spark, strips = study.variants.sparkSession, -(-study.width // side)
+    spark, strips = study.variants.sparkSession, ceil_div(study.width, side)
     # A variant without calls adds nothing to any sum, but gives every pair a row.
-    blank = [(0, pack_calls(np.full((1, study.width), MISSING))[0].as_py())]
+    no_calls = pack_calls(np.full((1, study.width), MISSING))[0].as_py()
+    blank = local_frame(spark, [(0, no_calls)], "variant_key bigint, calls binary")
     variants = study.packed().variants.select("variant_key", "calls", *extra)
-    variants = variants.unionByName(
-        local_frame(spark, blank, "variant_key bigint, calls binary"), True
-    )
+    variants = variants.unionByName(blank, allowMissingColumns=True).where(F.lit(strips > 0))
     if strips <= 1:
-        variants = variants.where(F.lit(strips > 0))
         return variants.selectExpr("0 as tile_a", "0 as tile_b", "calls as calls_a", *extra)
     tasks = task_count(spark)
-    lanes = -(-4 * tasks // strips**2)
+    lanes = ceil_div(4 * tasks, strips**2)
     length = side // CALLS_PER_BYTE
     return (
         variants.selectExpr("*", f"explode(sequence(0, {strips - 1})) as tile_a")
@@ -165,5 +164,5 @@ def _stripe(number: int, cells: np.ndarray) -> pa.RecordBatch:
 def _add_stripes(
     key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    stacks = (np.frombuffer(joined_bytes(b["cells"])).reshape(len(b), -1) for b in batches)
+    stacks = (number_matrix(batch["cells"]) for batch in batches)
     yield _stripe(key[0].as_py(), _task_total(stack.sum(axis=0) for stack in stacks))

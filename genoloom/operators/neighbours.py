@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoloom.functions.batches import joined_bytes, rows_within, spans, to_batch, to_table
+from genoloom.functions.batches import (
+    fields_of,
+    number_matrix,
+    rows_within,
+    spans,
+    to_batch,
+    to_table,
+)
 from genoloom.functions.calls import allele_matrix, call_matrix, paired
 from genoloom.functions.triples import pack_triples, summarise
 from genoloom.model import Panel, Study
@@ -61,7 +68,7 @@ def impute_from_neighbours(
     nearest = _nearest(with_typed_calls(sites.where("typed"), study), width, haplotypes, neighbours)
     untyped = sites.where("not typed").select(*_SITE_COLUMNS, "turn", "part", "haps")
     parts = with_guides(untyped, nearest, WINDOW_KEY, *_PART_KEY)
-    site_fields = untyped.select(*_SITE_COLUMNS).schema.toNullable().toDDL()
+    site_fields = fields_of(untyped.select(*_SITE_COLUMNS))
     schema = ", ".join([site_fields, *(f"{name} double" for name in _SUMMARY), "probs binary"])
     return parts.applyInArrow(vote, schema)
 
@@ -98,15 +105,9 @@ def _nearest(typed: DataFrame, width: int, haplotypes: int, neighbours: int) ->
         return to_table(**window, strip=strips, distances=pa.array(distances, pa.binary()))
 
     def choose(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (
-            np.frombuffer(joined_bytes(batch["distances"]), np.uint32).reshape(
-                len(batch), -1, people
-            )
-            for batch in batches
-        )
-        ranked = (
-            sum(part.sum(axis=0, dtype=np.int64) for part in parts) * people + np.arange(people)
-        )
+        parts = (number_matrix(batch["distances"], np.uint32) for batch in batches)
+        distances = sum(part.sum(axis=0, dtype=np.int64) for part in parts)
+        ranked = distances.reshape(-1, people) * people + np.arange(people)
         place = {name: pa.repeat(value, 1) for name, value in zip([*WINDOW_KEY, "strip"], key)}
         yield to_batch(**place, nearest=pa.array([np.sort(ranked)[:, :neighbours].tobytes()]))
 

@@ -19,9 +19,7 @@ def allele_counts_by_population(panel: Panel) -> DataFrame:
     labels, belongs = panel.samples.groups("pop")
 
     def count_copies(haps: pa.Array) -> pa.Array:
-        copies = (
-            paired(allele_matrix(haps, haplotypes)).astype(np.float32) @ belongs.astype(np.float32)
-        )
+        copies = paired(allele_matrix(haps, haplotypes)) @ belongs.astype(np.float32)
         return list_rows(pa.array(copies.astype(np.int64).ravel()), len(haps))
 
     sizes = zip(range(len(labels)), labels.to_pylist(), (2 * belongs.sum(axis=0)).tolist())

@@ -20,11 +20,12 @@ from genoloom.functions.calls import (
     count_rows,
     genotype_counts,
     minor_frequency,
+    packed,
     recoded,
 )
 from genoloom.functions.equilibrium import exact_p_values
 from genoloom.functions.genome import CHR_MT, CHR_X, CHR_Y
-from genoloom.model import FEMALE, Roster, Study
+from genoloom.model import FEMALE, VARIANT_COLUMNS, Roster, Study
 
 _FREQUENCY = "n_miss bigint, f_miss double, nchrobs bigint, a1_freq double, maf double"
 _EQUILIBRIUM = "n0 bigint, n1 bigint, n2 bigint, o_het double, e_het double, p_value double"
@@ -81,9 +82,10 @@ def _equilibrium(n0: np.ndarray, n1: np.ndarray, n2: np.ndarray) -> dict[str, np
 def with_statistics(
     study: Study, among: np.ndarray | None = None, equilibrium: bool = True
 ) -> DataFrame:
-    """The variants with the fields of :func:`statistics` as further columns."""
-    stats = once(statistics(study.samples, among, equilibrium))
-    return study.variants.withColumn("stats", stats).select(*study.variants.columns, "stats.*")
+    """The variants with the fields of :func:`statistics`, and the packed calls that they cover."""
+    stats, calls = statistics(study.samples, among, equilibrium), packed(study.width, among)
+    measured = study.variants.withColumns({"stats": stats, "calls": calls})
+    return measured.withColumn("stats", once(F.col("stats"))).select(*VARIANT_COLUMNS, "stats.*")
 
 
 def with_minor_allele(study: Study) -> DataFrame:
@@ -98,14 +100,14 @@ def with_minor_allele(study: Study) -> DataFrame:
 
 def minor_allele_first(study: Study) -> Study:
     """The study with ``a1`` the founders' rarer allele; ``swapped`` tells where that changed it."""
-    turned = with_minor_allele(study.packed()).withColumns(
+    turned = with_minor_allele(study).withColumns(
         {
             "a1": F.col("minor_allele"),
             "a2": F.col("major_allele"),
             "calls": recoded(study.width, "swapped"),
         }
     )
-    return study.with_variants(turned.select(*study.variants.columns, "swapped"))
+    return study.with_variants(turned.select(*VARIANT_COLUMNS, "swapped"))
 
 
 def by_group(study: Study, groups: Mapping[str, np.ndarray], name: str) -> DataFrame:

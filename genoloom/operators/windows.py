@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoloom.errors import InputError
+from genoloom.functions.batches import ceil_div
 from genoloom.functions.genome import AUTOSOMES, IS_AUTOSOME
 from genoloom.functions.text import number_at
 from genoloom.model import on_chromosomes
@@ -38,7 +39,7 @@ class Genome:
     window_size: int = WINDOW_SIZE
 
     def __post_init__(self) -> None:
-        if sum(-(-size // self.window_size) for size in self.sizes.values()) > MAX_WINDOWS:
+        if sum(ceil_div(size, self.window_size) for size in self.sizes.values()) > MAX_WINDOWS:
             raise InputError(f"the chromosome sizes give more than {MAX_WINDOWS:,} windows")
 
     @classmethod
@@ -68,15 +69,12 @@ class Genome:
     def window_start(self) -> Column:
         """The start of the window of a row's ``chr`` and ``pos``, or null if it lies in none."""
         size = number_at((self.sizes.get(c, 0) for c in range(AUTOSOMES[-1] + 1)), "chr")
-        return F.when(
-            F.col("pos").between(1, size), F.expr(f"pos - (pos - 1) % {self.window_size}")
-        )
+        start = F.expr(f"pos - (pos - 1) % {self.window_size}")
+        return F.when(F.col("pos").between(1, size), start)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in a window, with its ``window_start``."""
-        return rows.withColumn("window_start", self.window_start()).where(
-            "window_start is not null"
-        )
+        return rows.withColumn("window_start", self.window_start()).dropna(subset="window_start")
 
     def within(self, windows: Collection[Window]) -> Column:
         """Whether a row lies in one of the given windows."""

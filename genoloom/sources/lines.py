@@ -70,10 +70,8 @@ def _blocked_lines(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (row for batch in batches for row in batch.to_pylist()):
-            start = split["split"]
-            for lines in _in_batches(
-                bgzf.lines_between(unquote(split["path"]), start, start + step)
-            ):
+            path, start = unquote(split["path"]), split["split"]
+            for lines in _in_batches(bgzf.lines_between(path, start, start + step)):
                 place = {name: pa.repeat(value, len(lines)) for name, value in split.items()}
                 yield pa.record_batch({**place, "value": pa.array(lines, pa.binary())})
 
@@ -107,9 +105,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     shifts = splits.selectExpr("path", "split", f"{earlier} - first + 1 as shift")
     # One row per input split, which is no more than Spark itself holds to plan the scan.
     joined = pinned.join(F.broadcast(shifts), ["path", "split"])
-    return joined.withColumn("line_no", F.expr("sequence + shift")).drop(
-        "split", "sequence", "shift"
-    )
+    return joined.selectExpr("* except (split, sequence, shift)", "sequence + shift as line_no")
 
 
 def read_chromosome_lines(spark: SparkSession, pattern: str) -> DataFrame:

@@ -124,7 +124,8 @@ class KeyedStore:
         """Rewrite the store as one commit. Of replaced rows only key and version remain."""
         stubs = self.table.read().select(*self._identity, *self.table.partition_by)
         replaced = stubs.join(latest(stubs, self.keys, self.version), self._identity, "left_anti")
-        self.table.replace(self._in_even_files(self.current().unionByName(replaced, True)))
+        rows = self.current().unionByName(replaced, allowMissingColumns=True)
+        self.table.replace(self._in_even_files(rows))
 
     def _in_even_files(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *self.table.partition_by)

@@ -28,8 +28,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from where the folder says the job was.
 
-        With an interval such as '1 minute' it keeps running; otherwise it ends once it has caught
-        up.
+        With an interval such as '1 minute' it keeps running; else it ends once it has caught up.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

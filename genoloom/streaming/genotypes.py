@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoloom.functions.batches import vector
-from genoloom.functions.calls import MISSING, call_matrix, packed
+from genoloom.functions.calls import MISSING, call_matrix
 from genoloom.functions.genome import IS_AUTOSOME
 from genoloom.model import VARIANT_COLUMNS, Roster, Study
 from genoloom.operators.filters import variant_verdict
 from genoloom.operators.matrix import column_sums
-from genoloom.operators.variant_stats import statistics
+from genoloom.operators.variant_stats import with_statistics
 from genoloom.runtime import together
 from genoloom.settings import Cutoffs
 from genoloom.streaming.base import StreamJob, append_once
@@ -77,9 +77,8 @@ class VariantGate(StreamJob):
         self.passed, self.quarantine = self.table("passed", ["chr"]), self.table("quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        stats, calls = statistics(self.samples, self.among), packed(len(self.samples), self.among)
-        measured = stream.withColumns({"stats": stats, "calls": calls})
-        variants = measured.select(*VARIANT_COLUMNS, "stats.f_miss", "stats.maf", "stats.p_value")
+        measured = with_statistics(Study(stream, self.samples), self.among)
+        variants = measured.select(*VARIANT_COLUMNS, "f_miss", "maf", "p_value")
         return variants.withColumn("verdict", variant_verdict(self.cutoffs))
 
     def store(self, batch: DataFrame, number: int) -> None:

@@ -41,9 +41,7 @@ class SequencingIntake(StreamJob):
     def quarantined_files(self) -> DataFrame:
         """``file_id, status`` of the files whose header is bad, or hasn't come so far."""
         seen = self.files.read().distinct().join(self.headers.read(), "file_id", "left")
-        return seen.selectExpr("file_id", "coalesce(status, 'no_header') as status").where(
-            "status != 'ok'"
-        )
+        return seen.select("file_id", "status").fillna("no_header").where("status != 'ok'")
 
     def result(self) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in GENOTYPE_COUNTS)

@@ -6,9 +6,11 @@ They share no code with the library, and follow the definitions as literally as
 from __future__ import annotations
 
 import math
+import operator
 import re
-from fractions import Fraction
+from decimal import Decimal
 from functools import cache, cached_property
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -65,12 +67,15 @@ def standardised(calls: np.ndarray) -> np.ndarray:
 
 @cache
 def equilibrium_p(n0: int, n1: int, n2: int) -> float:
+    """From factorials at 28 digits."""
     n, r = n0 + n1 + n2, n1 + 2 * min(n0, n2)
+    factorial = list(accumulate(range(1, n + 1), operator.mul, initial=Decimal(1)))
     ways = {
-        k: 2**k * math.comb(n, k) * math.comb(n - k, (r - k) // 2) for k in range(r % 2, r + 1, 2)
+        k: Decimal(2) ** k / (factorial[k] * factorial[(r - k) // 2] * factorial[n - (r + k) // 2])
+        for k in range(r % 2, r + 1, 2)
     }
-    tail = Fraction(sum(w for w in ways.values() if w <= ways[n1]), sum(ways.values()))
-    return max(float(tail), 1e-300)
+    as_extreme = (w for w in ways.values() if w <= ways[n1] * Decimal("1.000000001"))
+    return max(float(sum(as_extreme) / sum(ways.values())), 1e-300)
 
 
 def equilibrium(calls: np.ndarray, chromosomes, samples: pd.DataFrame) -> np.ndarray:

@@ -55,6 +55,7 @@ def test_all_duplicates_are_found(spark, data_dir, naive):
 def test_pairs_do_not_depend_on_the_block_size(spark, made_up_dir, monkeypatch):
     naive = brute.Naive.of(made_up_dir)
     monkeypatch.setattr(profiles, "PROFILES_PER_BLOCK", 17)
+    monkeypatch.setattr(profiles, "_COPIES_PER_SALT", 1)
     expected = with_ids(related(naive), naive, "ibs0", "ibs1", "ibs2", "pi_hat")
     assert_same(cohort.cohort_related_pairs(spark, made_up_dir), expected)
     monkeypatch.setattr(profiles, "PROFILES_PER_BLOCK", 1)

@@ -35,7 +35,7 @@ def test_packing_keeps_the_calls(rows, width):
 
 @REPEATABLE
 @given(st.lists(st.tuples(*[st.integers(0, 300)] * 3), min_size=1, max_size=6))
-def test_the_equilibrium_test_equals_exact_arithmetic(counts):
+def test_the_equilibrium_test_equals_its_definition(counts):
     expected = [equilibrium_p(*split) for split in counts]
     np.testing.assert_allclose(exact_p_values(*np.array(counts).T), expected, rtol=1e-9)
 
