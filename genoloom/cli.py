@@ -206,7 +206,7 @@ def _trait_options(add: Add) -> None:
 def _probability_options(add: Add) -> None:
     add("--store", metavar="FOLDER", help="the probabilities folder of an imputation run")
     add("--bgen", metavar="FILE", help="its samples are those of --sample, in order")
-    add("--gen", metavar="PATTERN", help="files with {chr} in the name; samples as for --bgen")
+    add("--gen", metavar="PATTERN", help="one file, or one per {chr}; samples as for --bgen")
     add("--resumable", action="store_true", help="store results window by window")
     add("--max-windows", type=int, help="stop after so many windows; run again to go on")
 

@@ -10,15 +10,17 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
-from typing import Literal, NamedTuple
+from typing import Any, Literal, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoloom.functions.text import number_at
 from genoloom.runtime import collect_bounded, task_count
 
-MAX_GROUPS = 1000
+# There is a stretch per task, and one row about each is fetched.
+MAX_STRETCHES = 1_000_000
 
 # monotonically_increasing_id() holds a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -65,11 +67,8 @@ def numbered(
     """
     stretches = _stretches(frame, [within, *order] if within else order)
     group = F.col(within) if within else F.lit(0)
-    counts = collect_bounded(
-        stretches.groupBy("_stretch", group.alias("group")).count(),
-        task_count(frame.sparkSession) + MAX_GROUPS,
-        "groups to number separately",
-    )
+    pieces = stretches.groupBy("_stretch", group.alias("group")).count()
+    counts = collect_bounded(pieces, MAX_STRETCHES, "stretches")
     lengths, sizes = Counter(), Counter()
     for row in counts.to_pylist():
         lengths[row["_stretch"]] += row["count"]
@@ -95,37 +94,42 @@ class Running:
     value: str
     after: bool = False
 
-    def over(self, value: str, window: str) -> str:
-        direction = "desc" if self.after else "asc"
-        frame = "rows between unbounded preceding and 1 preceding"
-        return f"{self.function}({value}) over ({window} {direction} {frame})"
+    def carried(self, totals: pa.ChunkedArray) -> pa.Array:
+        """From each stretch's own total, the total of the stretches before or after it."""
+        way = slice(None, None, -1 if self.after else 1)
+        passed = list(accumulate([None, *totals.to_pylist()[way]], self._combined))[:-1]
+        return pa.array(passed[way], totals.type)
 
-    def merged(self, first: str, second: str) -> str:
+    def _combined(self, first: Any, second: Any) -> Any:
+        if first is None or second is None:
+            return second if first is None else first
+        if self.function == "sum":
+            return first + second
+        choose = min if self.function == "min" else max
+        return choose(first, second, key=lambda v: list(v.values()) if isinstance(v, dict) else v)
+
+    def sql(self, carried: str) -> str:
+        """The aggregate within the row's stretch, merged with what is carried into it."""
+        order = f"partition by _stretch order by _place {'desc' if self.after else 'asc'}"
+        frame = "rows between unbounded preceding and 1 preceding"
+        near = f"{self.function}({self.value}) over ({order} {frame})"
         if self.function == "sum":
-            return f"coalesce({first}, 0) + coalesce({second}, 0)"
-        return f"{'least' if self.function == 'min' else 'greatest'}({first}, {second})"
+            return f"coalesce({near}, 0) + coalesce({carried}, 0)"
+        return f"{'least' if self.function == 'min' else 'greatest'}({near}, {carried})"
 
 
 def with_running(frame: DataFrame, order: Sequence[str], **aggregates: Running) -> DataFrame:
     """Add a column for each running aggregate along ``order``."""
-    stretches = _stretches(frame, order)
-    named = aggregates.items()
-    totals = stretches.groupBy("_stretch").agg(
-        *(F.expr(f"{each.function}({each.value}) as {name}") for name, each in named)
-    )
-    # One row per task, so this window and this broadcast are small at any scale.
-    outside = totals.selectExpr(
-        "_stretch",
-        *(f"{each.over(name, 'order by _stretch')} as _far_{name}" for name, each in named),
-    )
-    own_stretch = "partition by _stretch order by _place"
-    inside = stretches.repartitionById(task_count(frame.sparkSession), "_stretch").selectExpr(
-        "*", *(f"{each.over(each.value, own_stretch)} as _near_{name}" for name, each in named)
-    )
-    return inside.join(F.broadcast(outside), "_stretch").selectExpr(
-        *frame.columns,
-        *(f"{each.merged(f'_far_{name}', f'_near_{name}')} as {name}" for name, each in named),
-    )
+    spark, named = frame.sparkSession, aggregates.items()
+    stretches, tasks = _stretches(frame, order), task_count(spark)
+    own = (F.expr(f"{each.function}({each.value}) as {name}") for name, each in named)
+    totals = collect_bounded(stretches.groupBy("_stretch").agg(*own), MAX_STRETCHES, "stretches")
+    totals = totals.sort_by("_stretch")
+    carried = {f"_carried_{name}": each.carried(totals[name]) for name, each in named}
+    around = spark.createDataFrame(pa.table({"_stretch": totals["_stretch"], **carried}))
+    rows = stretches.repartitionById(tasks, "_stretch").join(F.broadcast(around), "_stretch")
+    results = (f"{each.sql(f'_carried_{name}')} as {name}" for name, each in named)
+    return rows.selectExpr(*frame.columns, *results)
 
 
 def is_middle(ranked: Numbered, rank: str, within: str | None = None) -> Column:

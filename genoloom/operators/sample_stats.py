@@ -48,7 +48,8 @@ def inbreeding(study: Study) -> DataFrame:
         p = a1_frequency(genotype_counts(calls, founders))
         calls, p = calls[is_polymorphic(p)], p[is_polymorphic(p)]
         called = calls != MISSING
-        return [called.sum(axis=0), (calls % 2 == 0).sum(axis=0), (1 - 2 * p * (1 - p)) @ called]
+        homozygous = called & (calls != 1)
+        return [called.sum(axis=0), homozygous.sum(axis=0), (1 - 2 * p * (1 - p)) @ called]
 
     calls = study.variants.select("calls")
     sums = sample_sums(

@@ -21,8 +21,13 @@ from pyspark.sql.types import DataType
 from genoloom import storage
 from genoloom.errors import InputError
 
-# Genotype files grow more than tenfold when decoded, so even small ones are worth splitting.
-_SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
+# Genotype rows are wide and grow more than tenfold when decoded, so even small files are worth
+# splitting, and batches should be shorter than usual.
+_SCAN_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -9,21 +9,26 @@ from pyspark.sql import functions as F
 
 from genoloom import storage
 from genoloom.functions import triples
+from genoloom.functions.genome import chromosome_number
 from genoloom.functions.text import field_line, words
 from genoloom.model import SITE_COLUMNS, SITE_ORDER, Imputed
 from genoloom.operators.ordering import in_order
 from genoloom.runtime import refuse
 from genoloom.sources.files import text_output, write_files
 from genoloom.sources.lines import (
+    CHROMOSOME_SLOT,
     KEY_FROM_LINE,
     chromosome_file,
     number_lines,
     read_chromosome_lines,
+    read_lines,
 )
 from genoloom.sources.phenotypes import read_sample_file, write_sample_file
 
 SITE_FIELDS = ("snp_id", "rsid", "pos", "allele_a", "allele_b")
 
+_KEY_FROM_PATH = "xxhash64(path) ^ line_no"
+
 
 def write_gen(imputed: Imputed, pattern: str, sample_path: str) -> None:
     """Write the current records in genome order, one file per ``{chr}`` of the pattern."""
@@ -36,11 +41,19 @@ def write_gen(imputed: Imputed, pattern: str, sample_path: str) -> None:
 
 
 def read_gen(spark: SparkSession, pattern: str, sample_path: str) -> Imputed:
-    """Load one file per ``{chr}`` of the pattern. The records keep their ``line_no``."""
+    """Load one file per ``{chr}`` of the pattern. The records keep their ``line_no``.
+
+    Without ``{chr}`` in the pattern, each line's first field names its chromosome, as in the files
+    that are converted from VCF.
+    """
     samples = read_sample_file(spark, sample_path)
     values, leading = 3 * len(samples), len(SITE_FIELDS)
-    lines = read_chromosome_lines(spark, pattern).withColumn("field", words("line"))
-    parsed = lines.selectExpr(
+    if CHROMOSOME_SLOT in pattern:
+        lines, key = read_chromosome_lines(spark, pattern), KEY_FROM_LINE
+    else:
+        first_field = chromosome_number("substring_index(line, ' ', 1)")
+        lines, key = read_lines(spark, pattern).withColumn("chr", first_field), _KEY_FROM_PATH
+    parsed = lines.withColumn("field", words("line")).selectExpr(
         "path",
         "split",
         "sequence",
@@ -59,5 +72,5 @@ def read_gen(spark: SparkSession, pattern: str, sample_path: str) -> Imputed:
         faults.select("line_no", "path"),
         "line {line_no} of {path} isn't a site with three probabilities per sample",
     )
-    key = f"{KEY_FROM_LINE} as site_key"
-    return Imputed(records.selectExpr(key, "line_no", *SITE_COLUMNS, "probs"), samples)
+    keyed = records.selectExpr(f"{key} as site_key", "line_no", *SITE_COLUMNS, "probs")
+    return Imputed(keyed, samples)
