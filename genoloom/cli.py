@@ -7,6 +7,9 @@ Each input can be given as files. What isn't is taken from the folder of Parquet
 from __future__ import annotations
 
 import argparse
+import inspect
+import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -39,6 +42,7 @@ from genoloom.sources.lines import read_lines
 from genoloom.sources.phenotypes import read_phenotype_file
 from genoloom.sources.tables import Tables
 from genoloom.sources.vcf import read_vcf
+from genoloom.sources.versioned import write_table
 
 
 class Inputs:
@@ -148,6 +152,15 @@ def _convert(inputs: Inputs, options: argparse.Namespace) -> None:
     )
 
 
+def _query(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Answer one ready-made query about a folder of tables, and store the table ``result``."""
+    if not options.tables:
+        raise InputError("give --tables")
+    writes_files = "out_dir" in inspect.signature(options.query).parameters
+    folders = {"out_dir": options.out} if writes_files else {}
+    write_table(options.query(inputs.spark, options.tables, **folders), f"{options.out}/result")
+
+
 Add = Callable[..., Any]
 
 
@@ -226,6 +239,16 @@ def _conversion_options(add: Add) -> None:
     add("--strict", action="store_true", help="fail on a bad header or a damaged record")
 
 
+def _query_options(add: Add) -> None:
+    def query(name: str) -> Callable[..., DataFrame]:
+        try:
+            return pkgutil.resolve_name(f"{__package__}.queries.{name}")
+        except AttributeError as error:
+            raise ValueError(name) from error
+
+    add("query", type=query, help="a function in genoloom.queries, such as variants.hwe_exact")
+
+
 _COMMANDS = {
     "qc": (_qc, [_genotype_options, _ancestry_options, _cutoff_options]),
     "impute": (_impute, [_genotype_options, _map_options, _genome_options, _imputation_options]),
@@ -234,6 +257,7 @@ _COMMANDS = {
         _study, [_genotype_options, _cutoff_options, _map_options, _genome_options, _trait_options]
     ),
     "convert": (_convert, [_conversion_options]),
+    "query": (_query, [_query_options]),
 }
 
 
@@ -252,6 +276,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"genoloom {options.command}")
     try:
         options.job(Inputs(spark, options), options)

@@ -69,6 +69,14 @@ def test_the_converter(tmp_path, run):
     assert lines_of(tmp_path / "gen/calls.gen.gz") == ["1 x 5 A C 1 0 0"]
 
 
+def test_a_ready_made_query(spark, made_up_dir, tmp_path, run):
+    assert run(f"query samples.sex_check --tables {made_up_dir} --out @sex") == 0
+    problems = read_table(spark, f"{tmp_path}/sex/result").where("status = 'PROBLEM'")
+    assert problems.count() == len(lines_of(tmp_path / "sex/sex.txt")) - 1
+    with pytest.raises(SystemExit):
+        run("query samples.shoe_size --out @sex")
+
+
 def test_a_missing_input_is_reported(run, capsys):
     assert run("qc --out @qc") == 1
     assert "--bed or --tables" in capsys.readouterr().err
