@@ -22,7 +22,9 @@ from genoloom.operators.matrix import matrix_sum
 from genoloom.runtime import collect_bounded
 
 FOLDS = 5
-MAX_LABELS = 500
+
+# Self-reported labels are free text. Only this many of the commonest can be predicted.
+MAX_LABELS = 100
 
 # The overall frequency counts as much as this many alleles, which suits an Fst of about 0.05.
 PRIOR_ALLELES = 20
@@ -80,6 +82,12 @@ def assign_populations(merged: Study) -> DataFrame:
     return merged.samples.having(**_choose(scores, belongs.sum(axis=0) - belongs, labels)).frame()
 
 
+def _commonest_labels(people: DataFrame) -> pa.Array:
+    uses = people.where("known is not null").groupBy("known").count()
+    commonest = uses.orderBy(F.desc("count"), "known").limit(MAX_LABELS)
+    return contiguous(collect_bounded(commonest, MAX_LABELS, "labels")["known"]).sort()
+
+
 def predict_ancestry(people: People, folds: int = FOLDS) -> DataFrame:
     """Everyone with ``fold``, the ``known`` label, and the one ``predicted`` by the other folds.
 
@@ -88,14 +96,12 @@ def predict_ancestry(people: People, folds: int = FOLDS) -> DataFrame:
     markers = people.markers
     fold = F.expr(f"int(pmod(person_id, {folds})) as fold")
     rows = people.rows.select("person_id", fold, label("ancestry").alias("known"), "calls")
-    names = collect_bounded(rows.select("known").dropna().distinct(), MAX_LABELS, "ancestry labels")
-    labels = contiguous(names["known"]).sort()
+    labels = _commonest_labels(rows)
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         cell = vector(batch["fold"]) * len(labels) + vector(pc.index_in(batch["known"], labels))
-        features = np.hstack(
-            [*_both_alleles(call_matrix(batch["calls"], markers)), np.ones((len(batch), 1))]
-        )
+        alleles = _both_alleles(call_matrix(batch["calls"], markers))
+        features = np.hstack([*alleles, np.ones((len(batch), 1))])
         return (np.arange(folds * len(labels))[:, None] == cell) @ features
 
     shape = (folds, len(labels), 2 * markers + 1)

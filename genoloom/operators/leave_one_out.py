@@ -8,7 +8,6 @@ interact, so a crowded window is also shared out among *lanes* of targets.
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -142,7 +141,7 @@ def _with_entry_weights(
         run = _Run.of(row, haplotypes, row["backward"][0].as_py())
         if behind is not None:
             chain = chain or behind.chain()
-            deque(chain.walk(behind.markers, behind.seen), maxlen=0)
+            chain.pass_over(behind.markers, behind.seen)
             between = jumps_per_cm(haplotypes - 2) * abs(run.cm[0] - behind.cm[-1])
             chain.move(behind.markers.jumps[-1] + between)
             chain.rescale()

@@ -21,20 +21,18 @@ from pyspark.sql.types import DataType
 from genoloom import storage
 from genoloom.errors import InputError
 
-# Genotype rows are wide and grow more than tenfold when decoded, so even small files are worth
-# splitting, and batches should be shorter than usual.
-_SCAN_DEFAULTS = {
+# Settings that any session gets unless its owner chose otherwise. Genotype rows are wide and grow
+# more than tenfold when decoded, so even small files are worth splitting, and batches stay short.
+_RUNNING_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_SESSION_DEFAULTS = {
+# Settings that can be made only when a session starts.
+_STARTING_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -46,7 +44,7 @@ _preparing = threading.Lock()
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings; ``settings`` override them."""
-    builder = SparkSession.builder.appName(name).config(map=_SESSION_DEFAULTS | (settings or {}))
+    builder = SparkSession.builder.appName(name).config(map=_STARTING_DEFAULTS | (settings or {}))
     return prepare(builder.getOrCreate())
 
 
@@ -55,7 +53,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     with _preparing:
         application = spark.sparkContext.applicationId
         if application not in _prepared_applications:
-            for key, value in _SCAN_DEFAULTS.items():
+            for key, value in _RUNNING_DEFAULTS.items():
                 if spark.conf.get(key, None) is None:
                     spark.conf.set(key, value)
             if spark.sparkContext.getCheckpointDir() is None:
