@@ -1,0 +1,37 @@
+"""Connected components of links between documents, by joins alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from genoloom.operators.keyed import lookup_table
+
+
+def least_connected(links: DataFrame) -> DataFrame:
+    """``node, root``: the least id connected to each end of the links ``a, b``, unless it is that.
+
+    In each pass a node moves from its least neighbour to that one's least neighbour, and its other
+    links are handed up to the neighbours (Liu and Tarjan 2019). Chains halve, so the number of
+    passes grows with the logarithm of the largest component. No task holds a component.
+    """
+    edges = _downward(links)
+    while not _are_stars(edges):
+        parents = lookup_table(edges, ["node"], F.min("root").alias("parent"))
+        above = parents.selectExpr("node as root", "parent as grandparent")
+        moved = edges.join(parents, "node").join(above, "root", "left")
+        ends = ("if(root = parent, node, parent) as a", "coalesce(grandparent, root) as b")
+        edges = _downward(moved.selectExpr(*ends))
+    return edges
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    ordered = links.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root")
+    return ordered.distinct().checkpoint()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one root, and no root has a root itself."""
+    roles = edges.selectExpr("stack(2, node, 1, 0, root, 0, 1) as (id, as_node, as_root)")
+    counted = roles.groupBy("id").agg((F.sum("as_node") + F.max("as_root")).alias("roles"))
+    return counted.where("roles > 1").count() == 0
