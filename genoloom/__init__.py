@@ -1,3 +1,3 @@
 """Genotype quality control, imputation and association testing on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

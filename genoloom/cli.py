@@ -40,9 +40,9 @@ from genoloom.sources.genome import read_chromosome_sizes, read_genetic_map
 from genoloom.sources.haplotypes import PanelFiles, read_panel_files
 from genoloom.sources.lines import read_lines
 from genoloom.sources.phenotypes import read_phenotype_file
+from genoloom.sources.results import write_table
 from genoloom.sources.tables import Tables
 from genoloom.sources.vcf import read_vcf
-from genoloom.sources.versioned import write_table
 
 
 class Inputs:

@@ -9,7 +9,7 @@ from genoloom.sources.bed import read_bed
 from genoloom.sources.datasets import read_panel, read_study, write_panel, write_study
 from genoloom.sources.haplotypes import PanelFiles, read_panel_files
 from genoloom.sources.phenotypes import PhenotypeFile, read_phenotype_file
-from genoloom.sources.versioned import write_table
+from genoloom.sources.results import write_table
 
 
 def ingest_bed(spark: SparkSession, prefix: str, table: str) -> Study:

@@ -18,8 +18,8 @@ from genoloom.operators.pca import joint_components
 from genoloom.operators.polygenic import cross_validated_scores
 from genoloom.runtime import scratch_folder, together
 from genoloom.settings import Cutoffs, Formula
+from genoloom.sources.results import write_table
 from genoloom.sources.tables import Tables
-from genoloom.sources.versioned import write_table
 
 QUANTITATIVE_TRAITS = ("tiv", "grey_vol", "thickness")
 CASE_CONTROL = Formula(trait="affected", binary=True)

@@ -15,8 +15,8 @@ from genoloom.sources.bed import write_bed
 from genoloom.sources.bgen import read_bgen, write_bgen
 from genoloom.sources.datasets import write_imputed, write_study
 from genoloom.sources.gen import read_gen, write_gen
+from genoloom.sources.results import write_table
 from genoloom.sources.tables import Tables
-from genoloom.sources.versioned import write_table
 
 _SUMS = ("sum_p0", "sum_p1", "sum_p2")
 

@@ -15,8 +15,8 @@ from genoloom.runtime import scratch_folder, together
 from genoloom.settings import Cutoffs
 from genoloom.sources.datasets import write_study
 from genoloom.sources.reports import write_id_list, write_sex_problems
+from genoloom.sources.results import write_table
 from genoloom.sources.tables import Tables
-from genoloom.sources.versioned import write_table
 
 
 def sample_missingness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from genoloom.operators import vcf, vcf_summaries
 from genoloom.operators.vcf import Conversion
 from genoloom.plans.conversion_job import run_conversion
 from genoloom.runtime import scratch_folder
+from genoloom.sources.results import write_table
 from genoloom.sources.tables import Tables
-from genoloom.sources.versioned import write_table
 
 
 def _records(tables: Tables) -> DataFrame:

@@ -12,8 +12,8 @@ from genoloom.runtime import scratch_folder, together
 from genoloom.settings import Cutoffs, Frames
 from genoloom.sources import reports
 from genoloom.sources.datasets import write_study
+from genoloom.sources.results import write_table
 from genoloom.sources.tables import Tables
-from genoloom.sources.versioned import write_table
 
 
 def variant_missingness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,11 @@ from genoloom.model import (
     Study,
 )
 from genoloom.operators.ordering import in_order
+from genoloom.sources.results import read_table, write_table
 from genoloom.sources.versioned import VersionedTable
 
+SAMPLES_FILE = "_samples.parquet"
+
 
 def by_chromosome(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, folder, ["chr"])
@@ -32,21 +35,26 @@ def by_chromosome(spark: SparkSession, folder: str) -> VersionedTable:
 
 def store_samples(samples: Roster, folder: str) -> dict[str, str]:
     """Write a table's samples, and return the note that ties them to the commit of its rows."""
-    name = f"samples-{uuid.uuid4().hex[:12]}.parquet"
-    with storage.create_file(f"{folder}/{name}") as file:
-        pq.write_table(samples.table, file)
+    name = f"_samples-{uuid.uuid4().hex[:12]}.parquet"
+    _write_samples(samples, f"{folder}/{name}")
     return {"samples": name}
 
 
+def _write_samples(samples: Roster, path: str) -> None:
+    with storage.create_file(path) as file:
+        pq.write_table(samples.table, file)
+
+
 def _write(rows: DataFrame, samples: Roster, order: Sequence[str], folder: str) -> None:
-    table = by_chromosome(rows.sparkSession, folder)
-    table.replace(in_order(rows, order), **store_samples(samples, folder))
+    write_table(in_order(rows, order), folder, ["chr"])
+    _write_samples(samples, f"{folder}/{SAMPLES_FILE}")
 
 
 def _read(spark: SparkSession, folder: str) -> tuple[DataFrame, Roster]:
+    """A data set that was written at once, or one that a job has committed step by step."""
     table = by_chromosome(spark, folder)
-    rows = table.read()
-    with storage.open_file(f"{folder}/{table.notes['samples']}") as file:
+    rows = table.read() if table.exists else read_table(spark, folder)
+    with storage.open_file(f"{folder}/{table.notes.get('samples', SAMPLES_FILE)}") as file:
         return rows, Roster(spark, pq.read_table(file))
 
 

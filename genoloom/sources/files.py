@@ -11,6 +11,7 @@ import os
 import posixpath
 import shutil
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -28,6 +29,7 @@ from genoloom import storage
 from genoloom.functions.batches import joined_bytes
 from genoloom.runtime import task_count
 from genoloom.sources import bgzf
+from genoloom.sources.results import draft_in, publish
 
 _PART = pa.schema(
     {"output": "int32", "name": "string", "task": "int32", "part": "string", "size": "int64"}
@@ -58,19 +60,19 @@ def write_lines(rows: DataFrame, path: str, line: Column, *header: str) -> None:
 
 
 def write_files(rows: DataFrame, folder: str, *outputs: Output) -> None:
-    """Write several files in one pass over rows that are in order across partitions."""
+    """Write several files in one pass over rows that are in order across partitions.
+
+    They replace all that the same outputs gave in this folder before.
+    """
     folder = storage.qualified(folder)
-    staging = f"{folder}/_staging-{uuid.uuid4().hex}"
-    file_system, staging_name = storage.locate(staging)
-    file_system.create_dir(f"{staging_name}/whole")
-    try:
+    with draft_in(folder) as staging:
+        file_system, whole = storage.locate(f"{staging}/whole")
+        file_system.create_dir(whole)
         _assemble(_parts(rows, outputs, staging), [o.header for o in outputs], staging)
         for output in outputs:
             _create_if_rowless(output, staging)
-        for file in file_system.get_file_info(fs.FileSelector(f"{staging_name}/whole")):
-            file_system.move(file.path, storage.locate(f"{folder}/{file.base_name}")[1])
-    finally:
-        file_system.delete_dir(staging_name)
+        names = repr([output.name for output in outputs])
+        publish(f"{staging}/whole", folder, f"{zlib.crc32(names.encode()):08x}")
 
 
 def _create_if_rowless(output: Output, staging: str) -> None:

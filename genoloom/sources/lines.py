@@ -151,10 +151,14 @@ def read_sample_rows(path: str) -> list[list[str]]:
     return [words for words in map(split_words, lines) if words]
 
 
+def sample_text(rows: Iterable[Sequence[Any]], separator: str = " ", line_end: str = "\n") -> bytes:
+    """The content of a file with about one line per sample. Fields are made safe like ``token``."""
+    blank = re.compile(f"[{WHITE_SPACE}]")
+    lines = (separator.join(blank.sub("_", str(field)) or "." for field in row) for row in rows)
+    return "".join(line + line_end for line in lines).encode()
+
+
 def write_sample_rows(
     path: str, rows: Iterable[Sequence[Any]], separator: str = " ", line_end: str = "\n"
 ) -> None:
-    """Write a file that has about one line per sample. Fields are made safe like ``token``."""
-    blank = re.compile(f"[{WHITE_SPACE}]")
-    lines = (separator.join(blank.sub("_", str(field)) or "." for field in row) for row in rows)
-    storage.write_bytes(path, "".join(line + line_end for line in lines).encode())
+    storage.write_bytes(path, sample_text(rows, separator, line_end))

@@ -1,4 +1,4 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables that change all at once or not at all, for work that must survive a stop.
 
 Spark's overwrite mode empties a folder before it writes, and its append mode shows files as they
 land, so a job that stops midway leaves a damaged table. Here each write goes to a new subfolder,
@@ -9,6 +9,7 @@ one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from typing import Any
@@ -20,9 +21,12 @@ from pyspark.sql.types import StructType
 from genoloom import storage
 from genoloom.errors import InputError
 from genoloom.operators.keyed import latest
+from genoloom.sources.results import set_aside
 
 MAX_DELIVERIES_BEFORE_COMPACTION = 16
 
+_COMMIT = re.compile("commit=c[0-9a-f]{12}/")
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -60,6 +64,12 @@ class VersionedTable:
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self._commit(rows, self.commits, notes)
 
+    def set_aside_leftovers(self) -> None:
+        """Put replaced and abandoned commits out of sight, so that plain readers don't see them."""
+        current = set(self.commits)
+        files = (name for name in storage.files_in(self.folder) if _COMMIT.match(name))
+        set_aside(self.folder, (name for name in files if name.split("/")[0] not in current))
+
     def _manifest(self) -> dict[str, Any]:
         return json.loads(storage.read_bytes(self._manifest_path)) if self.exists else {}
 
@@ -72,17 +82,6 @@ class VersionedTable:
         storage.write_bytes(self._manifest_path, json.dumps(manifest).encode())
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a table, and return its rows as stored."""
-    table = VersionedTable(rows.sparkSession, folder, partition_by)
-    table.replace(rows)
-    return table.read()
-
-
-def read_table(spark: SparkSession, folder: str) -> DataFrame:
-    return VersionedTable(spark, folder).read()
-
-
 class KeyedStore:
     """A table in which the row with the greatest ``version`` replaces the others of its key.
 

@@ -77,5 +77,22 @@ def write_bytes(path: str, content: bytes) -> None:
     draft = f"{posixpath.dirname(qualified(path))}/_draft-{uuid.uuid4().hex}"
     with create_file(draft) as file:
         file.write(content)
-    file_system, name = locate(path)
-    file_system.move(locate(draft)[1], name)
+    move(draft, path)
+
+
+def move(source: str, target: str) -> None:
+    """Give a file another name on its file system, with the folders above that."""
+    file_system, name = locate(target)
+    file_system.create_dir(posixpath.dirname(name))
+    file_system.move(locate(source)[1], name)
+
+
+def files_in(folder: str) -> list[str]:
+    """The names, relative to a folder, of all files below it but Spark's checksums and marker."""
+    file_system, name = locate(folder)
+    found = file_system.get_file_info(fs.FileSelector(name, allow_not_found=True, recursive=True))
+    return [
+        posixpath.relpath(file.path, name)
+        for file in found
+        if file.is_file and file.extension != "crc" and file.base_name != "_SUCCESS"
+    ]

@@ -5,8 +5,8 @@ import pytest
 from genoloom.cli import main
 from genoloom.sources.bed import write_bed
 from genoloom.sources.haplotypes import write_panel_files
+from genoloom.sources.results import read_table
 from genoloom.sources.tables import Tables
-from genoloom.sources.versioned import read_table
 from tests.compare import lines_of
 
 

@@ -11,8 +11,8 @@ from genoloom.operators.ancestry import assign_populations
 from genoloom.operators.merge import merge_with_panel
 from genoloom.queries import samples, samples_sql
 from genoloom.sources.datasets import read_study
+from genoloom.sources.results import read_table
 from genoloom.sources.tables import Tables
-from genoloom.sources.versioned import read_table
 from tests.compare import as_pandas, assert_eigenpairs, assert_same, lines_of, run_sql
 from tests.naive import Naive
 

@@ -1,26 +1,43 @@
 """Tables that are replaced or merged into, and what a stop leaves of them."""
 
 import numpy as np
+import pytest
 
 from genoloom.operators.cohort_qc import People
 from genoloom.plans.deliveries import ProbabilityStore, ScanStore
 from genoloom.sources import versioned
+from genoloom.sources.results import read_table, write_table
 from genoloom.sources.tables import Tables
-from genoloom.sources.versioned import read_table, write_table
+from genoloom.sources.versioned import VersionedTable
 from tests.compare import as_pandas, assert_same
 from tests.naive import Naive
 
 
 def test_a_stop_leaves_the_former_table(spark, tmp_path, stop_at_commit):
-    (tmp_path / "notes.txt").write_text("someone else's file")
-    write_table(spark.range(5), str(tmp_path))
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(spark.range(5))
     with stop_at_commit():
-        write_table(spark.range(7), str(tmp_path))
-    assert read_table(spark, str(tmp_path)).count() == 5
-    assert (
-        write_table(spark.range(0).selectExpr("id", "1 as chr"), str(tmp_path), ["chr"]).count()
-        == 0
-    )
+        table.replace(spark.range(7))
+    assert table.read().count() == 5
+    table.set_aside_leftovers()
+    assert spark.read.parquet(str(tmp_path)).count() == 5
+
+
+def test_a_rerun_replaces_a_result_and_nothing_else(spark, tmp_path):
+    def rows(count, value="id"):
+        return spark.range(count).selectExpr(f"{value} as id", "int(id % 3) as chr")
+
+    folder = str(tmp_path)
+    write_table(rows(9), folder, ["chr"])
+    write_table(rows(2), folder, ["chr"])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        write_table(rows(1, "bigint(raise_error('stopped on purpose'))"), folder, ["chr"])
+    assert_same(spark.read.parquet(folder), rows(2))
+    write_table(rows(0), folder, ["chr"])
+    assert_same(read_table(spark, folder), rows(0))
+
+    (tmp_path / "notes.txt").write_text("someone else's file")
+    write_table(rows(1), folder)
     assert (tmp_path / "notes.txt").exists()
 
 
