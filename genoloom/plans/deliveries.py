@@ -16,7 +16,9 @@ class ProbabilityStore:
 
     def __init__(self, samples: Roster, folder: str) -> None:
         self.samples = samples
-        self._store = KeyedStore(samples.spark, folder, ["site_key"], "written_at", ["chr"])
+        self._store = KeyedStore(
+            samples.spark, folder, ["site_key"], "written_at", ["chr"], lasting=["chunk", "broken"]
+        )
 
     def merge(self, records: DataFrame) -> None:
         self._store.merge(records.withColumn("broken", is_broken(len(self.samples))))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from genoloom.errors import InputError
 from genoloom.operators.keyed import latest
 from genoloom.sources.results import set_aside
 
-MAX_DELIVERIES_BEFORE_COMPACTION = 16
+COMMITS_PER_GENERATION = 16
 
 _COMMIT = re.compile("commit=c[0-9a-f]{12}/")
 
@@ -49,20 +49,34 @@ class VersionedTable:
         """What the last writer recorded together with its rows."""
         return self._manifest().get("notes", {})
 
-    def read(self) -> DataFrame:
+    def read(self, commits: Sequence[str] | None = None) -> DataFrame:
         manifest = self._manifest()
         if not manifest:
             raise InputError(f"the table {self.folder} is absent")
         schema = StructType.fromJson(manifest["schema"])
-        folders = [f"{self.folder}/{commit}" for commit in manifest["commits"]]
+        folders = [f"{self.folder}/{commit}" for commit in commits or manifest["commits"]]
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*folders).to(schema.toNullable())
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(rows, [], notes)
+        self._commit(rows, [], notes, appends=1)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(rows, self.commits, notes)
+        self._commit(rows, self.commits, notes, self._manifest().get("appends", 0) + 1)
+
+    def compact(self, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """After an append, join the last commits if enough of one generation have gathered.
+
+        Generations carry like the digits of a counter, so a row is rewritten a logarithmic number
+        of times, and the older commits are left alone.
+        """
+        appends, count = self._manifest()["appends"], 1
+        left = appends
+        while left % COMMITS_PER_GENERATION == 0:
+            left, count = left // COMMITS_PER_GENERATION, count + COMMITS_PER_GENERATION - 1
+        if count > 1:
+            rows = shrink(self.read(self.commits[-count:])).hint("rebalance", *self.partition_by)
+            self._commit(rows, self.commits[:-count], self.notes, appends)
 
     def set_aside_leftovers(self) -> None:
         """Put replaced and abandoned commits out of sight, so that plain readers don't see them."""
@@ -73,20 +87,23 @@ class VersionedTable:
     def _manifest(self) -> dict[str, Any]:
         return json.loads(storage.read_bytes(self._manifest_path)) if self.exists else {}
 
-    def _commit(self, rows: DataFrame, earlier: list[str], notes: dict[str, Any]) -> None:
+    def _commit(
+        self, rows: DataFrame, earlier: list[str], notes: dict[str, Any], appends: int
+    ) -> None:
         commit = f"commit=c{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.folder}/{commit}", partitionBy=self.partition_by)
-        manifest = {
-            "commits": [*earlier, commit], "notes": notes, "schema": rows.schema.jsonValue()
-        }
+        manifest = {"commits": [*earlier, commit], "appends": appends, "notes": notes}
+        manifest["schema"] = rows.schema.jsonValue()
         storage.write_bytes(self._manifest_path, json.dumps(manifest).encode())
 
 
 class KeyedStore:
-    """A table in which the row with the greatest ``version`` replaces the others of its key.
+    """A table in which the row with the latest time ``version`` replaces the others of its key.
 
-    A merge writes only the versions that the store hasn't seen, so its cost follows the delivery
-    and not the store, and neither the order of deliveries nor merging one twice matters.
+    A merge reads only the stored versions within the delivery's own span, and writes only those
+    that the store hasn't seen. So its cost follows the delivery and not the store, and neither the
+    order of deliveries nor merging one twice matters. Compaction reduces a replaced row to its key,
+    its version and the ``lasting`` columns.
     """
 
     def __init__(
@@ -96,20 +113,21 @@ class KeyedStore:
         keys: Sequence[str],
         version: str,
         partition_by: Sequence[str] = (),
+        lasting: Sequence[str] = (),
     ) -> None:
         self.table = VersionedTable(spark, folder, partition_by)
         self.keys = list(keys)
         self.version = version
         self._identity = [*keys, version]
+        self._stub = [*self._identity, *partition_by, *lasting]
 
     def merge(self, delivery: DataFrame) -> None:
         unseen = latest(delivery, self._identity, self.version)
         if self.table.exists:
-            seen = self.table.read().select(self._identity)
-            unseen = unseen.join(seen, self._identity, "left_anti").select(delivery.columns)
-        self.table.append(self._in_even_files(unseen))
-        if len(self.table.commits) > MAX_DELIVERIES_BEFORE_COMPACTION:
-            self.compact()
+            unseen = unseen.join(self._seen_during(delivery), self._identity, "left_anti")
+        rows = unseen.select(delivery.columns)
+        self.table.append(rows.hint("rebalance", *self.table.partition_by))
+        self.table.compact(self._with_stubs)
 
     def current(self) -> DataFrame:
         return latest(self.table.read(), self.keys, self.version)
@@ -119,12 +137,14 @@ class KeyedStore:
         counted = F.count("*").alias("n_versions"), F.min(self.version).alias("first_version")
         return self.table.read().groupBy(self.keys).agg(*counted)
 
-    def compact(self) -> None:
-        """Rewrite the store as one commit. Of replaced rows only key and version remain."""
-        stubs = self.table.read().select(*self._identity, *self.table.partition_by)
-        replaced = stubs.join(latest(stubs, self.keys, self.version), self._identity, "left_anti")
-        rows = self.current().unionByName(replaced, allowMissingColumns=True)
-        self.table.replace(self._in_even_files(rows))
+    def _seen_during(self, delivery: DataFrame) -> DataFrame:
+        """The span is given as constants, so that Parquet's statistics skip the other commits."""
+        time = F.unix_micros(self.version)
+        ends = delivery.agg(F.min(time), F.max(time)).first()
+        span = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)
+        return self.table.read().where(F.col(self.version).between(*span)).select(self._identity)
 
-    def _in_even_files(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *self.table.partition_by)
+    def _with_stubs(self, rows: DataFrame) -> DataFrame:
+        stubs = rows.select(self._stub)
+        replaced = stubs.join(latest(stubs, self.keys, self.version), self._identity, "left_anti")
+        return latest(rows, self.keys, self.version).unionByName(replaced, allowMissingColumns=True)

@@ -2,7 +2,8 @@
 
 After a stop, Spark hands the last unfinished batch to the job again under the same number. Each
 table notes the number of the batch that it took last, in the same commit as the rows, and ignores a
-batch that it already has. No job uses a watermark, so no row is ever dropped for being late.
+batch that it already has. No job uses a watermark, so no row is ever dropped for being late. The
+state that this takes is kept on disk by RocksDB, unless the session names another state store.
 """
 
 from __future__ import annotations
@@ -63,3 +64,4 @@ def has_batch(table: VersionedTable, number: int) -> bool:
 def append_once(table: VersionedTable, rows: DataFrame, number: int) -> None:
     if not has_batch(table, number):
         table.append(rows.hint("rebalance", *table.partition_by), batch=number)
+        table.compact()

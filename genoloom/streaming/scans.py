@@ -16,7 +16,7 @@ _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(scanned_at) / 86400)))"
 class CentreQuality(StreamJob):
     """Scan quality per centre and UTC week, to spot a failing laboratory.
 
-    The state has an entry for every scan seen; for a large cohort use the RocksDB state store.
+    The state has an entry for every scan seen; a repeat is recognised however late it comes.
     """
 
     output_mode = "complete"

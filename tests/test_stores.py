@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from genoloom.operators.cohort_qc import People
+from genoloom.operators.probabilities import is_broken
 from genoloom.plans.deliveries import ProbabilityStore, ScanStore
 from genoloom.sources import versioned
 from genoloom.sources.results import read_table, write_table
@@ -44,7 +46,7 @@ def test_a_rerun_replaces_a_result_and_nothing_else(spark, tmp_path):
 def test_deliveries_merge_in_any_order_and_through_compaction(
     spark, made_up_dir, tmp_path, monkeypatch, stop_at_commit
 ):
-    monkeypatch.setattr(versioned, "MAX_DELIVERIES_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(versioned, "COMMITS_PER_GENERATION", 2)
     tables, naive = Tables(spark, made_up_dir), Naive.of(made_up_dir)
     store, records = ProbabilityStore(tables.samples, str(tmp_path)), tables.imputed.records
     store.merge(records.where("day(written_at) > 29"))
@@ -60,7 +62,23 @@ def test_deliveries_merge_in_any_order_and_through_compaction(
         dosage_sum=(naive.triples @ [0, 1, 2]).sum(axis=1),
     )
     assert_same(store.inventory(), expected)
-    assert not store.broken_records().isEmpty()
+    broken = records.where(is_broken(len(tables.samples))).select("site_key", "written_at", "chunk")
+    assert_same(store.broken_records(), broken.distinct())
+
+
+def test_compaction_keeps_the_report_and_spares_older_commits(
+    spark, made_up_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "COMMITS_PER_GENERATION", 2)
+    tables = Tables(spark, made_up_dir)
+    store, record = ProbabilityStore(tables.samples, str(tmp_path)), tables.imputed.records.limit(1)
+    record, commits = record.withColumn("probs", F.slice("probs", 1, 2)).checkpoint(), []
+    for number in range(1, 7):
+        store.merge(record.withColumn("written_at", F.timestamp_seconds(F.lit(number))))
+        commits.append(VersionedTable(spark, str(tmp_path)).commits)
+        assert store.broken_records().dropna().count() == number
+    assert [len(each) for each in commits] == [1, 1, 2, 1, 2, 2]
+    assert commits[5][0] == commits[3][0]
 
 
 def test_a_later_scan_replaces_an_earlier_one(spark, made_up_dir, tmp_path):
