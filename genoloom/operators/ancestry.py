@@ -7,24 +7,25 @@ overfitted. It is trained by counting, so leaving people out means subtracting t
 
 from __future__ import annotations
 
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoloom.functions.batches import batch_udf, contiguous, vector
+from genoloom.functions.batches import batch_udf, vector
 from genoloom.functions.calls import MISSING, call_matrix, dosages
 from genoloom.functions.text import label
 from genoloom.model import Study
 from genoloom.operators.cohort_qc import People
 from genoloom.operators.matrix import matrix_sum
-from genoloom.runtime import collect_bounded
 
 FOLDS = 5
 
-# Self-reported labels are free text. Only this many of the commonest can be predicted.
-MAX_LABELS = 100
+# The models of this many labels are sent to the tasks at a time.
+LABELS_PER_BLOCK = 64
 
 # The overall frequency counts as much as this many alleles, which suits an Fst of about 0.05.
 PRIOR_ALLELES = 20
@@ -82,21 +83,41 @@ def assign_populations(merged: Study) -> DataFrame:
     return merged.samples.having(**_choose(scores, belongs.sum(axis=0) - belongs, labels)).frame()
 
 
-def _commonest_labels(people: DataFrame) -> pa.Array:
-    uses = people.where("known is not null").groupBy("known").count()
-    commonest = uses.orderBy(F.desc("count"), "known").limit(MAX_LABELS)
-    return contiguous(collect_bounded(commonest, MAX_LABELS, "labels")["known"]).sort()
-
-
 def predict_ancestry(people: People, folds: int = FOLDS) -> DataFrame:
     """Everyone with ``fold``, the ``known`` label, and the one ``predicted`` by the other folds.
 
-    ``doubtful`` marks people whose own label disagrees.
+    ``doubtful`` marks people whose own label disagrees. Labels are free text and may be many, so
+    they are modelled a block at a time, and each person carries their best guess so far.
     """
-    markers = people.markers
     fold = F.expr(f"int(pmod(person_id, {folds})) as fold")
     rows = people.rows.select("person_id", fold, label("ancestry").alias("known"), "calls")
-    labels = _commonest_labels(rows)
+    labelled = rows.where("known is not null")
+    anyone = labelled.withColumn("known", F.lit(""))
+    first, second, _ = _training_counts(anyone, pa.array([""]), people.markers, folds)
+    overall = (first + 1) / (first + second + 2)
+
+    names = labelled.select("known").distinct().orderBy("known").toLocalIterator()
+    nothing = "struct(string(null) as label, double('-inf') as best, double('-inf') as total)"
+    guessed = rows.withColumn("guess", F.expr(nothing))
+    for number, block in enumerate(batched((row.known for row in names), LABELS_PER_BLOCK)):
+        own, labels = labelled.where(F.col("known").isin(*block)), pa.array(block)
+        counts = _training_counts(own, labels, people.markers, folds)
+        guessed = guessed.checkpoint() if number else guessed
+        guessed = guessed.withColumn("guess", _better_guess(labels, counts, overall))
+    return guessed.selectExpr(
+        "person_id",
+        "fold",
+        "known",
+        "guess.label as predicted",
+        "if(guess.label is null, 0, exp(guess.best - guess.total)) as confidence",
+        "coalesce(known != guess.label, false) as doubtful",
+    )
+
+
+def _training_counts(
+    rows: DataFrame, labels: pa.Array, markers: int, folds: int
+) -> list[np.ndarray]:
+    """By fold and label, over the other folds: the copies of either allele, and the people."""
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         cell = vector(batch["fold"]) * len(labels) + vector(pc.index_in(batch["known"], labels))
@@ -104,19 +125,29 @@ def predict_ancestry(people: People, folds: int = FOLDS) -> DataFrame:
         features = np.hstack([*alleles, np.ones((len(batch), 1))])
         return (np.arange(folds * len(labels))[:, None] == cell) @ features
 
-    shape = (folds, len(labels), 2 * markers + 1)
-    in_fold = matrix_sum(rows.where("known is not null"), 4 * markers, count, shape)
-    first, second, sizes = np.split(in_fold.sum(axis=0) - in_fold, [markers, 2 * markers], axis=2)
-    overall = (first.sum(axis=1) + 1) / ((first + second).sum(axis=1) + 2)
-    weights = np.concatenate(_log_frequencies(first, first + second, overall[:, None]), axis=2)
+    in_fold = matrix_sum(rows, 4 * markers, count, (folds, len(labels), 2 * markers + 1))
+    return np.split(in_fold.sum(axis=0) - in_fold, [markers, 2 * markers], axis=2)
+
 
-    def predict(column: pa.Array, own_fold: pa.Array) -> dict[str, object]:
+def _better_guess(labels: pa.Array, counts: list[np.ndarray], overall: np.ndarray) -> Column:
+    """``guess`` after more labels: the likeliest, its log posterior, and that of all together."""
+    (first, second, sizes), markers = counts, overall.shape[-1]
+    weights = np.concatenate(_log_frequencies(first, first + second, overall), axis=2)
+    with np.errstate(divide="ignore"):
+        priors = np.log(sizes[:, :, 0])
+
+    def predict(column: pa.Array, own_fold: pa.Array, guess: pa.StructArray) -> dict[str, object]:
         features, fold_of = np.hstack(_both_alleles(call_matrix(column, markers))), vector(own_fold)
-        scores = np.empty((len(features), len(labels)))
+        scores = priors[fold_of]
         for number, model in enumerate(weights):
-            scores[fold_of == number] = features[fold_of == number] @ model.T
-        return _choose(scores, sizes[fold_of, :, 0], labels)
+            scores[fold_of == number] += features[fold_of == number] @ model.T
+        name, best, total = guess.flatten()
+        better = scores.max(axis=1) > vector(best)
+        return {
+            "label": pc.if_else(better, labels.take(scores.argmax(axis=1)), name),
+            "best": np.maximum(scores.max(axis=1), vector(best)),
+            "total": np.logaddexp(np.logaddexp.reduce(scores, axis=1), vector(total)),
+        }
 
-    guess = batch_udf(predict, "predicted string, confidence double", 2 * markers)("calls", "fold")
-    guessed = rows.withColumn("guess", guess).select("person_id", "fold", "known", "guess.*")
-    return guessed.selectExpr("*", "coalesce(known != predicted, false) as doubtful")
+    fields = "label string, best double, total double"
+    return batch_udf(predict, fields, 2 * markers)("calls", "fold", "guess")

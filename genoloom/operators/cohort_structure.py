@@ -17,9 +17,8 @@ from genoloom.runtime import collect_bounded
 
 CLUSTERS = 5
 
-# Starting centres are sought among this many people; everyone then takes part in refining them.
-SEED_PEOPLE = 5000
-
+_DRAWING_PASSES = 3
+_CANDIDATES_PER_CLUSTER = 8
 _MAX_DEVIATIONS = 2
 _RESTARTS = 20
 _MAX_REFINEMENTS = 50
@@ -54,16 +53,16 @@ def principal_components(
 def ancestry_clusters(people: People, clusters: int = CLUSTERS) -> DataFrame:
     """Everyone with ``cluster_id``, its lowest ``person_id``, and ``cluster_size``.
 
-    This is k-means on the leading components. One person near each centre is held to it, so no
-    cluster ends up empty.
+    This is k-means|| on the leading components (Bahmani et al. 2012). One person near each centre
+    is held to it, so no cluster ends up empty.
     """
     points, axes = _places(people, 2 * clusters)
-    drawn = points.drop("ancestry").orderBy(F.xxhash64("person_id"), "person_id")
-    seeds = collect_bounded(drawn.limit(SEED_PEOPLE), SEED_PEOPLE, "seeds").sort_by("person_id")
-    places = list_matrix(seeds["place"], axes, 0)
-    centres = _starting_centres(places, min(clusters, len(seeds)))
-    anchors = vector(seeds["person_id"])[_anchors(places, centres)]
-    if people.size > len(seeds) and axes:
+    ids, places = _candidates(points, axes, _CANDIDATES_PER_CLUSTER * clusters)
+    followers = points.groupBy(_nearest(places, ids).alias("candidate")).count()
+    weights = collect_bounded(followers, len(ids), "candidates").sort_by("candidate")["count"]
+    centres = _starting_centres(places, vector(weights), min(clusters, len(ids)))
+    anchors = ids[_anchors(places, centres)]
+    if axes:
         centres = _refined(points, centres, anchors)
 
     assigned = points.withColumn("cluster", _nearest(centres, anchors))
@@ -95,22 +94,46 @@ def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(squares - 2 * places @ centres.T, 0)
 
 
-def _starting_centres(places: np.ndarray, count: int) -> np.ndarray:
-    """The best of several k-means++ runs (Arthur and Vassilvitskii 2007)."""
+def _candidates(points: DataFrame, axes: int, per_pass: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and places of people drawn from everyone, by their squared distance from those before."""
+    ids, places = np.empty(0, np.int64), np.empty((0, axes))
+    for number in range(_DRAWING_PASSES):
+        uniform = (F.shiftrightunsigned(F.xxhash64("person_id", F.lit(number)), 12) + 0.5) / 2**52
+        others = points.where(~F.col("person_id").isin(ids.tolist())).select("person_id", "place")
+        racing = others.withColumn("speed", _gap_to(places) / -F.log(uniform))
+        fastest = racing.orderBy(F.desc("speed"), "person_id").limit(per_pass)
+        drawn = collect_bounded(fastest, per_pass, "candidates").sort_by("person_id")
+        ids = np.append(ids, vector(drawn["person_id"]))
+        places = np.vstack([places, list_matrix(drawn["place"], axes, 0)])
+    return ids, places
+
+
+def _gap_to(places: np.ndarray) -> Column:
+    def squared_gap(place: pa.Array) -> np.ndarray:
+        return _squared_distances(list_matrix(place, places.shape[1], 0), places).min(axis=1)
+
+    return batch_udf(squared_gap, "double", len(places))("place") if len(places) else F.lit(1.0)
+
+
+def _starting_centres(places: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """The best of several weighted k-means++ runs (Arthur and Vassilvitskii 2007)."""
     if count == 0:
         return places
     random = np.random.default_rng(0)
-    runs = [_one_run(places, count, random) for _ in range(_RESTARTS)]
-    return min(runs, key=lambda centres: _squared_distances(places, centres).min(axis=1).sum())
+    runs = [_one_run(places, weights, count, random) for _ in range(_RESTARTS)]
+    return min(runs, key=lambda centres: _squared_distances(places, centres).min(axis=1) @ weights)
 
 
-def _one_run(places: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    centres = places[[random.integers(len(places))]]
+def _one_run(
+    places: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> np.ndarray:
+    centres = places[[random.choice(len(places), p=weights / weights.sum())]]
     while len(centres) < count:
-        far = _squared_distances(places, centres).min(axis=1) + np.finfo(float).tiny
+        far = _squared_distances(places, centres).min(axis=1) * weights + np.finfo(float).tiny
         centres = np.vstack([centres, places[random.choice(len(places), p=far / far.sum())]])
     for _ in range(_MAX_REFINEMENTS):
-        members = _squared_distances(places, centres).argmin(axis=1) == np.arange(count)[:, None]
+        nearest = _squared_distances(places, centres).argmin(axis=1)
+        members = (nearest == np.arange(count)[:, None]) * weights
         sizes = members.sum(axis=1, keepdims=True)
         before, centres = centres, np.where(sizes, members @ places / np.maximum(sizes, 1), centres)
         if np.array_equal(before, centres):

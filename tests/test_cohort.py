@@ -11,6 +11,7 @@ from genoloom.operators.ancestry import predict_ancestry
 from genoloom.operators.cohort_qc import People
 from genoloom.operators.density import with_density
 from genoloom.queries import cohort, samples
+from genoloom.runtime import local_frame
 from genoloom.sources.tables import Tables
 from tests import naive as brute
 from tests.compare import as_pandas, assert_eigenpairs, assert_same
@@ -191,9 +192,39 @@ def purity(rows):
     )
 
 
-@pytest.mark.parametrize("seed_people", [cohort_structure.SEED_PEOPLE, 60])
-def test_clusters_follow_ancestry(spark, larger_dir, monkeypatch, seed_people):
-    monkeypatch.setattr(cohort_structure, "SEED_PEOPLE", seed_people)
+def populations(spark, count, size, markers=300):
+    """Made-up scans of well separated populations, each person labelled with their own."""
+    random = np.random.default_rng(5)
+    home = np.arange(count * size) // size
+    calls = random.binomial(2, random.uniform(0.05, 0.95, (count, markers))[home])
+    rows = ((person, START, f"P{home[person]}", own) for person, own in enumerate(calls.tolist()))
+    schema = "person_id bigint, scanned_at timestamp, ancestry string, calls array<tinyint>"
+    return People.of(Cohort(local_frame(spark, rows, schema), markers))
+
+
+def test_every_one_of_many_labels_is_learnt(spark):
+    rows = as_pandas(predict_ancestry(populations(spark, 140, 10)), "person_id")
+    assert rows.predicted.nunique() == 140 and (rows.predicted == rows.known).mean() >= 0.99
+    assert rows.confidence.between(0, 1).all()
+
+
+def test_clusters_of_a_thousand_people_ignore_labels_and_row_order(spark):
+    people = populations(spark, 5, 220)
+    rows = as_pandas(cohort_structure.ancestry_clusters(people), "person_id")
+    assert purity(rows.rename(columns={"ancestry": "known"})) >= 0.99
+    relabelled = people.rows.withColumn("ancestry", F.expr("string(person_id % 7)")).repartition(3)
+    again = cohort_structure.ancestry_clusters(People(relabelled, people.markers))
+    assert rows.cluster_id.equals(as_pandas(again, "person_id").cluster_id)
+
+
+def test_ancestry_of_over_a_thousand_people(spark, larger_dir):
+    folder = larger_dir.replace("sf0.01", "sf0.1")
+    labelled = as_pandas(cohort.cohort_ancestry_model(spark, folder), "person_id").dropna()
+    assert len(labelled) >= 1000 and (labelled.predicted == labelled.known).mean() >= 0.9
+    assert purity(as_pandas(cohort.cohort_ancestry_clusters(spark, folder), "person_id")) >= 0.8
+
+
+def test_clusters_follow_ancestry(spark, larger_dir):
     rows = as_pandas(cohort.cohort_ancestry_clusters(spark, larger_dir), "person_id")
     members = rows.groupby("cluster_id").person_id
     assert members.ngroups == 5 and purity(rows) >= 0.75

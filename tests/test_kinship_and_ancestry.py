@@ -66,8 +66,8 @@ def test_joint_components_are_eigenvectors(spark, data_dir, naive, tmp_path):
     assert read_table(spark, f"{tmp_path}/scatter").count() == len(labels)
 
 
-def test_many_samples_are_decomposed_by_iteration(spark, made_up_dir, monkeypatch):
-    monkeypatch.setattr(pca, "MAX_EXACT_WIDTH", 10)
+def test_small_blocks_of_directions_converge_too(spark, made_up_dir, monkeypatch):
+    monkeypatch.setattr(pca, "CELLS_PER_BLOCK", 10)
     monkeypatch.setattr(matrix, "MAX_FETCHED_BYTES", 0)
     scores = as_pandas(samples.panel_pca(spark, made_up_dir), "item_key", "component")
     scores = pd.concat([scores[scores.origin == origin] for origin in ("study", "panel")])
