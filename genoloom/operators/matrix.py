@@ -13,31 +13,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoloom.functions.batches import (
-    CELLS_PER_SLICE,
-    ceil_div,
-    number_matrix,
-    runs_of,
-    sliced,
-    spans,
-    to_batch,
-)
-from genoloom.functions.calls import CALLS_PER_BYTE, MISSING, call_matrix, pack_calls
-from genoloom.model import Roster, Study
-from genoloom.runtime import local_frame, task_count
-
-# Pairs of samples are worked on in squares of this side. A multiple of ``CALLS_PER_BYTE``.
-SAMPLES_PER_TILE = 1024
+from genoloom.functions.batches import CELLS_PER_SLICE, number_matrix, sliced, spans, to_batch
+from genoloom.model import Roster
+from genoloom.runtime import task_count
 
 # Partial matrices are fetched as they are while all of them together stay below this size.
 MAX_FETCHED_BYTES = 128 << 20
 _CELLS_PER_STRIPE = 1 << 16
 
 Kernel = Callable[[pa.RecordBatch], Sequence[np.ndarray] | np.ndarray]
-PairKernel = Callable[[np.ndarray, np.ndarray, pa.RecordBatch], Sequence[np.ndarray]]
 
 
-def _task_total(terms: Iterator[Sequence[np.ndarray] | np.ndarray]) -> np.ndarray | None:
+def task_total(terms: Iterator[Sequence[np.ndarray] | np.ndarray]) -> np.ndarray | None:
     total = None
     for term in terms:
         if total is None:
@@ -58,7 +45,7 @@ def column_sums(rows: DataFrame, width: int, kernel: Kernel, **sums: str) -> Dat
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = _task_total(map(kernel, sliced(batches, width)))
+        total = task_total(map(kernel, sliced(batches, width)))
         if total is not None:
             yield to_batch(slot=np.arange(width, dtype=np.int32), **dict(zip(sums, total)))
 
@@ -72,66 +59,6 @@ def sample_sums(rows: DataFrame, samples: Roster, kernel: Kernel, **sums: str) -
     return samples.frame().join(F.broadcast(totals), "slot", "left").fillna(0, list(sums))
 
 
-def pair_sums(
-    study: Study, kernel: PairKernel, extra: Sequence[str] = (), **sums: str
-) -> DataFrame:
-    """One row per pair of samples ``key_a <= key_b`` with the named sums over all variants.
-
-    ``kernel`` gets the calls of two strips of samples, and the batch with the ``extra`` columns. It
-    gives a matrix for each sum. A task holds the sums of one tile at a time.
-    """
-    width, side, keys = study.width, SAMPLES_PER_TILE, study.samples["sample_key"]
-
-    def products(batch: pa.RecordBatch, tile_a: int, tile_b: int) -> Sequence[np.ndarray]:
-        first = call_matrix(batch["calls_a"], min(side, width - tile_a * side))
-        if tile_a == tile_b:
-            return kernel(first, first, batch)
-        return kernel(first, call_matrix(batch["calls_b"], min(side, width - tile_b * side)), batch)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (tile_a, tile_b), tile in runs_of(batches, ["tile_a", "tile_b"]):
-            pieces = sliced(tile, min(side, width))
-            total = _task_total(products(piece, tile_a, tile_b) for piece in pieces)
-            row, column = np.indices(total.shape[1:])
-            key_a, key_b = keys[row + tile_a * side], keys[column + tile_b * side]
-            upper = key_a <= key_b
-            values = dict(zip(sums, total[:, upper]))
-            yield to_batch(key_a=key_a[upper], key_b=key_b[upper], **values)
-
-    schema = ", ".join(["key_a bigint", "key_b bigint", *(f"{name} double" for name in sums)])
-    partial = _tiled(study, side, extra).mapInArrow(add_up, schema)
-    return partial.groupBy("key_a", "key_b").agg(*_totals(sums))
-
-
-def _tiled(study: Study, side: int, extra: Sequence[str]) -> DataFrame:
-    """Each variant's calls once per tile, with the rows of a tile together in each task."""
-    spark, strips = study.variants.sparkSession, ceil_div(study.width, side)
-    # A variant without calls adds nothing to any sum, but gives every pair a row.
-    no_calls = pack_calls(np.full((1, study.width), MISSING))[0].as_py()
-    blank = local_frame(spark, [(0, no_calls)], "variant_key bigint, calls binary")
-    variants = study.packed().variants.select("variant_key", "calls", *extra)
-    variants = variants.unionByName(blank, allowMissingColumns=True).where(F.lit(strips > 0))
-    if strips <= 1:
-        return variants.selectExpr("0 as tile_a", "0 as tile_b", "calls as calls_a", *extra)
-    tasks = task_count(spark)
-    lanes = ceil_div(4 * tasks, strips**2)
-    length = side // CALLS_PER_BYTE
-    return (
-        variants.selectExpr("*", f"explode(sequence(0, {strips - 1})) as tile_a")
-        .selectExpr("*", f"explode(sequence(tile_a, {strips - 1})) as tile_b")
-        .selectExpr(
-            "tile_a",
-            "tile_b",
-            f"pmod(xxhash64(variant_key), {lanes}) as lane",
-            f"substring(calls, tile_a * {length} + 1, {length}) as calls_a",
-            f"substring(if(tile_a < tile_b, calls, null), tile_b * {length} + 1, {length}) calls_b",
-            *extra,
-        )
-        .repartition(tasks, "tile_a", "tile_b", "lane")
-        .sortWithinPartitions("tile_a", "tile_b")
-    )
-
-
 def matrix_sum(rows: DataFrame, width: int, kernel: Kernel, shape: tuple[int, ...]) -> np.ndarray:
     """The sum of ``kernel`` over all batches, for a result whose ``shape`` the caller has bounded.
 
@@ -141,7 +68,7 @@ def matrix_sum(rows: DataFrame, width: int, kernel: Kernel, shape: tuple[int, ..
     schema = "stripe int, cells binary"
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = _task_total(map(kernel, sliced(batches, width, 4 * CELLS_PER_SLICE)))
+        total = task_total(map(kernel, sliced(batches, width, 4 * CELLS_PER_SLICE)))
         if total is not None:
             for stripe, span in enumerate(spans(total.size, _CELLS_PER_STRIPE)):
                 yield _stripe(stripe, total.ravel()[span])
@@ -165,4 +92,4 @@ def _add_stripes(
     key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     stacks = (number_matrix(batch["cells"]) for batch in batches)
-    yield _stripe(key[0].as_py(), _task_total(stack.sum(axis=0) for stack in stacks))
+    yield _stripe(key[0].as_py(), task_total(stack.sum(axis=0) for stack in stacks))

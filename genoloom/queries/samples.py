@@ -74,10 +74,10 @@ def related_removal(
     """The worse called sample of each related pair, since the tests assume unrelated people."""
     study = Tables(spark, data_dir).study
     pairs, samples = together(
-        lambda: relatedness.identity_by_descent(study),
+        lambda: relatedness.identity_by_descent(study, above=cutoffs.pi_hat),
         lambda: Roster.of(sample_stats.missingness(study)),
     )
-    losers = relatedness.related_losers(pairs, samples, cutoffs.pi_hat).checkpoint()
+    losers = relatedness.related_losers(pairs, samples).checkpoint()
     path = f"{out_dir or scratch_folder(spark, 'related')}/related.txt"
     write_id_list(Roster.of(losers, "sample_key"), path)
     return losers

@@ -1,5 +1,7 @@
 """Relatedness, principal components and population assignment of the study's samples."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,14 +9,17 @@ import pytest
 from genoloom.errors import InputError
 from genoloom.model import Panel
 from genoloom.operators import matrix, pca
+from genoloom.operators import pairs as pair_tiles
 from genoloom.operators.ancestry import assign_populations
 from genoloom.operators.merge import merge_with_panel
+from genoloom.operators.relatedness import identity_by_descent
 from genoloom.queries import samples, samples_sql
 from genoloom.sources.datasets import read_study
 from genoloom.sources.results import read_table
 from genoloom.sources.tables import Tables
 from tests.compare import as_pandas, assert_eigenpairs, assert_same, lines_of, run_sql
-from tests.naive import Naive
+from tests.made_up import study_rows, write_tables
+from tests.naive import Naive, sharing
 
 
 def all_pairs(naive):
@@ -32,14 +37,29 @@ def test_sharing_of_every_pair(spark, data_dir, naive):
     assert_same(samples.ibd_pairs(spark, data_dir), with_keys(all_pairs(naive), naive))
 
 
-def test_pairs_do_not_depend_on_the_tile_size(spark, made_up_dir, monkeypatch):
-    monkeypatch.setattr(matrix, "SAMPLES_PER_TILE", 48)
+@pytest.mark.parametrize("side", [12, 48])
+def test_pairs_do_not_depend_on_the_tile_size(spark, made_up_dir, monkeypatch, side):
+    monkeypatch.setattr(pair_tiles, "SAMPLES_PER_TILE", side)
     naive = Naive.of(made_up_dir)
     assert_same(samples.ibd_pairs(spark, made_up_dir), with_keys(all_pairs(naive), naive))
     expected = run_sql(samples_sql.RELATIONSHIP_MATRIX, made_up_dir)
     assert_same(samples.relationship_matrix(spark, made_up_dir), expected)
 
 
+def test_only_related_pairs_of_a_wide_study_become_rows(spark, tmp_path, capsys):
+    random = np.random.default_rng(4)
+    calls = random.binomial(2, 0.5, (60, 3000))
+    calls[:, 2900:] = calls[:, 7:2907:29]
+    study = Tables(spark, write_tables(tmp_path, **study_rows(calls))).study
+    found = identity_by_descent(study, above=0.7)
+    expected = sharing(calls.astype(float), calls.mean(axis=1) / 2).query("pi_hat > 0.7")
+    assert len(expected) >= 100
+    assert_same(found, expected.rename(columns={"a": "key_a", "b": "key_b"}))
+    found.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and "key_a" not in "".join(shuffled)
+
+
 def test_the_worse_called_of_each_related_pair_loses(spark, data_dir, naive, tmp_path):
     f_miss, close = np.isnan(naive.calls).mean(axis=0), all_pairs(naive).query("pi_hat > 0.1875")
     losses = pd.Series(
