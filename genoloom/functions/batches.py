@@ -118,9 +118,10 @@ def list_matrix(column: pa.Array | pa.ChunkedArray, width: int, fill: float) ->
     if (lengths == width).all():
         return values.reshape(len(column), width)
     matrix = np.full((len(column), width), fill, values.dtype)
-    starts = np.cumsum(lengths) - lengths
-    for row, start, length in zip(matrix, starts.tolist(), np.minimum(lengths, width).tolist()):
-        row[:length] = values[start : start + length]
+    used = np.minimum(lengths, width)
+    shares = np.column_stack([used, lengths - used]).ravel()
+    within_width = np.tile([True, False], len(used)).repeat(shares)
+    matrix[np.arange(width) < used[:, None]] = values[within_width]
     return matrix
 
 
