@@ -226,7 +226,7 @@ def _probability_options(add: Add) -> None:
 
 def _conversion_options(add: Add) -> None:
     add("--vcf", metavar="PATTERN", nargs="+", help="plain or gzipped files")
-    add("--chromosome", help="only records with this first field")
+    add("--chromosome", help="only records with this first field; default: all")
     add("--start", type=int, default=Conversion.start, help="the first position")
     add("--end", type=int, default=Conversion.end, help="the last position")
     add("--variant-class", choices=VARIANT_CLASSES)

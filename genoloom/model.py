@@ -149,7 +149,8 @@ class Panel:
 
     Attributes:
         sites: ``panel_site_key, chr, rsid, pos, a0, a1, haps``, with two alleles per sample;
-            1 stands for ``a1``.
+            1 stands for ``a1``. An unphased panel, which serves only for merging, has packed
+            ``calls`` in place of ``haps``.
         samples: ``panel_key, fid, iid, sex, pop``; ``pop`` is trimmed, and null if unknown.
     """
 
@@ -161,11 +162,15 @@ class Panel:
         """The number of haplotypes."""
         return 2 * len(self.samples)
 
+    @property
+    def is_phased(self) -> bool:
+        return "haps" in self.sites.columns
+
     def where(self, condition: Column | str) -> Panel:
         return replace(self, sites=self.sites.where(condition))
 
     def packed(self) -> Panel:
-        if is_packed(self.sites, "haps"):
+        if not self.is_phased or is_packed(self.sites, "haps"):
             return self
         return replace(self, sites=self.sites.withColumn("haps", calls.packed_alleles(self.width)))
 

@@ -67,7 +67,8 @@ def read_gen(spark: SparkSession, pattern: str, sample_path: str) -> Imputed:
         f"try_cast(slice(field, {leading + 1}, {values}) as array<double>) as probs",
     )
     records = number_lines(parsed)
-    faults = records.where(f"n_fields != {leading + values} or pos is null")
+    not_numbers = f"size(array_compact(probs)) != {values} or isnan(array_max(probs))"
+    faults = records.where(f"n_fields != {leading + values} or pos is null or {not_numbers}")
     refuse(
         faults.select("line_no", "path"),
         "line {line_no} of {path} isn't a site with three probabilities per sample",

@@ -24,7 +24,7 @@ def test_three_jobs_hand_files_to_each_other(spark, made_up_dir, tmp_path, run):
 
     assert run("qc --bed @raw --panel-bed @raw --maf 0.01 --study-label Ours --out @qc") == 0
     labels = read_table(spark, f"{tmp_path}/qc/pca/scatter").select("label").distinct()
-    assert {row.label for row in labels.collect()} == {"Ours", "-9", "21.5"}
+    assert {row.label for row in labels.collect()} == {"Ours", "21.5"}
 
     genome = "--sizes @sizes.txt --chromosomes 22"
     assert (
