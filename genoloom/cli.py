@@ -13,7 +13,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,14 +73,16 @@ class Inputs:
     def study(self) -> Study:
         return self._open("study", bed=read_bed)
 
-    def panel(self) -> Panel:
+    def panel(self, chromosomes: Sequence[int] | None = None) -> Panel:
         def read_files(spark: SparkSession, folder: str) -> Panel:
-            return read_panel_files(spark, folder, self.settings(PanelFiles, "panel_"))
+            files = self.settings(PanelFiles, "panel_")
+            return read_panel_files(spark, folder, files, chromosomes)
 
         return self._open("panel", panel=read_files, panel_bed=read_labelled_bed)
 
     def genetic_map(self) -> DataFrame:
-        return self._open("genetic_map", map=read_genetic_map)
+        listed = partial(read_genetic_map, chromosomes=self.given["chromosomes"])
+        return self._open("genetic_map", map=listed)
 
     def genome(self) -> Genome:
         return self._open("genome", sizes=read_chromosome_sizes)
@@ -114,7 +116,8 @@ def _qc(inputs: Inputs, options: argparse.Namespace) -> None:
 
 def _impute(inputs: Inputs, options: argparse.Namespace) -> None:
     """Impute a study from a panel of haplotypes."""
-    sources = inputs.study(), inputs.panel(), inputs.genetic_map(), inputs.genome()
+    panel = inputs.panel(options.chromosomes)
+    sources = inputs.study(), panel, inputs.genetic_map(), inputs.genome()
     imputed = run_imputation(*sources, options.out, options.chromosomes, options.max_windows)
     if options.write_bgen:
         write_bgen(imputed, f"{options.out}/imputed.bgen", f"{options.out}/imputed.sample")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoloom.functions.calls import tally
+from genoloom.functions.genome import CHR_X
 from genoloom.model import Roster
 from genoloom.operators import pca, relatedness, sample_stats
 from genoloom.operators.ancestry import assign_populations
@@ -30,7 +31,7 @@ def sex_check(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoffs: Cutoffs = Cutoffs()
 ) -> DataFrame:
     """Recorded against genetic sex, which exposes mixed-up samples. Writes the problems."""
-    checks = sample_stats.sex_check(Tables(spark, data_dir).study, cutoffs).checkpoint()
+    checks = sample_stats.sex_check(Tables(spark, data_dir, [CHR_X]).study, cutoffs).checkpoint()
     write_sex_problems(Roster.of(checks), f"{out_dir or scratch_folder(spark, 'sex')}/sex.txt")
     return checks.select("sample_key", "pedsex", "snpsex", "status", "n_called", "f")
 

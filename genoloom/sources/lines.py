@@ -30,6 +30,7 @@ CHROMOSOME_SLOT = "{chr}"
 KEY_FROM_LINE = "shiftleft(bigint(chr), 48) + line_no"
 
 _BATCH_BYTES = 16 << 20
+_LINES = "path string, split bigint, sequence bigint, line string"
 
 
 def read_lines(spark: SparkSession, *patterns: str) -> DataFrame:
@@ -108,18 +109,39 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return joined.selectExpr("* except (split, sequence, shift)", "sequence + shift as line_no")
 
 
-def read_chromosome_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """The lines of all files whose paths fit a pattern with ``{chr}`` in it, with that ``chr``."""
+def read_chromosome_lines(
+    spark: SparkSession, pattern: str, chromosomes: Sequence[int] | None = None
+) -> DataFrame:
+    """The lines of the files whose paths fit a pattern with ``{chr}`` in it, with that ``chr``.
+
+    Given ``chromosomes``, no other file is opened, and those without a file have no lines.
+    """
     before, slot, after = pattern.rpartition(CHROMOSOME_SLOT)
     if not slot:
         raise InputError(f"the pattern {pattern} lacks {CHROMOSOME_SLOT}")
     in_path = f"/{re.escape(before.rpartition('/')[2])}([^/]*){re.escape(after)}$"
+    spellings = ["*"] if chromosomes is None else _spellings(spark, pattern, in_path, chromosomes)
+    if not spellings:
+        return local_frame(spark, [], f"{_LINES}, chr int")
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    lines = read_lines(spark, pattern.replace(CHROMOSOME_SLOT, "*"))
+    lines = read_lines(spark, *(pattern.replace(CHROMOSOME_SLOT, each) for each in spellings))
     named = lines.withColumn("chr", F.regexp_extract(path, in_path, 1))
     return named.withColumn("chr", chromosome_number("chr"))
 
 
+def _spellings(
+    spark: SparkSession, pattern: str, in_path: str, chromosomes: Sequence[int]
+) -> list[str]:
+    """How the names of the existing files spell these chromosomes, from a listing alone."""
+    try:
+        listed = prepare(spark).read.text(pattern.replace(CHROMOSOME_SLOT, "*")).inputFiles()
+    except AnalysisException:
+        return []
+    names = {found.groups() for uri in listed if (found := re.search(in_path, unquote(uri)))}
+    wanted = chromosome_number("name").isin(list(chromosomes))
+    return [row.name for row in local_frame(spark, names, "name string").where(wanted).collect()]
+
+
 def chromosome_file(pattern: str) -> Column:
     """The file name that a pattern gives for a row's ``chr``."""
     return F.replace(F.lit(pattern), F.lit(CHROMOSOME_SLOT), F.col("chr").cast("string"))

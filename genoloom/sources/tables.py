@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from genoloom.model import Cohort, Imputed, Panel, Roster, Study
 from genoloom.operators.windows import Genome
 from genoloom.runtime import prepare
 
+MAX_SPELLINGS = 100_000
+
 SCHEMAS = {
     "study_samples": "sample_key bigint, fid string, iid string, father string, mother string, "
     "sex int, pheno double",
@@ -41,11 +44,14 @@ def with_chromosome_number(rows: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """Opens the tables of one folder as the library's data sets."""
+    """Opens the tables of one folder as the library's data sets, or only some ``chromosomes``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, chromosomes: Sequence[int] | None = None
+    ) -> None:
         self.spark = prepare(spark)
         self.folder = folder
+        self.chromosomes = chromosomes
 
     def raw(self, name: str) -> DataFrame:
         """A table as stored. Phenotypes bring their own columns; the others have ``SCHEMAS``."""
@@ -55,13 +61,22 @@ class Tables:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(path)
 
+    def _placed(self, name: str) -> DataFrame:
+        """A filter on the computed ``chr`` can't reach the scan, but one on its spellings does."""
+        rows = self.raw(name)
+        if self.chromosomes is not None:
+            wanted = rows.where(chromosome_number("chrom").isin(list(self.chromosomes)))
+            found = collect_bounded(wanted.select("chrom").distinct(), MAX_SPELLINGS, "spellings")
+            rows = rows.where(F.col("chrom").isin(found["chrom"].to_pylist()))
+        return with_chromosome_number(rows)
+
     @cached_property
     def samples(self) -> Roster:
         return Roster.of(self.raw("study_samples"), "sample_key")
 
     @cached_property
     def variants(self) -> DataFrame:
-        return with_chromosome_number(self.raw("genotypes"))
+        return self._placed("genotypes")
 
     @cached_property
     def study(self) -> Study:
@@ -69,7 +84,7 @@ class Tables:
 
     @cached_property
     def panel_sites(self) -> DataFrame:
-        return with_chromosome_number(self.raw("panel_sites"))
+        return self._placed("panel_sites")
 
     @cached_property
     def panel(self) -> Panel:
@@ -78,7 +93,7 @@ class Tables:
 
     @cached_property
     def genetic_map(self) -> DataFrame:
-        return with_chromosome_number(self.raw("genetic_map"))
+        return self._placed("genetic_map")
 
     @cached_property
     def genome(self) -> Genome:

@@ -129,3 +129,9 @@ def test_a_stored_chromosome_is_read_without_the_others(spark, made_up_dir, tmp_
     write_study(Tables(spark, made_up_dir).study, str(tmp_path))
     plan = plan_of(read_study(spark, str(tmp_path)).where("chr = 22").variants)
     assert re.search(r"PartitionFilters: .*= 22", plan)
+
+
+def test_a_raw_chromosome_is_filtered_in_the_scan(spark, made_up_dir, plan_of):
+    only_x, whole = Tables(spark, made_up_dir, [23]).variants, Tables(spark, made_up_dir).variants
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(chrom", plan_of(only_x))
+    assert only_x.count() == whole.where("chr = 23").count() > 0
