@@ -27,7 +27,7 @@ from genoloom.operators.vcf import VARIANT_CLASSES, Conversion
 from genoloom.operators.windows import Genome
 from genoloom.plans.association_job import run_association, run_association_by_window
 from genoloom.plans.conversion_job import run_conversion
-from genoloom.plans.imputation_job import run_imputation
+from genoloom.plans.imputation_job import WINDOWS_PER_COMMIT, run_imputation
 from genoloom.plans.qc_job import run_qc
 from genoloom.plans.study_job import StudyInputs, run_study
 from genoloom.runtime import build_session
@@ -118,7 +118,8 @@ def _impute(inputs: Inputs, options: argparse.Namespace) -> None:
     """Impute a study from a panel of haplotypes."""
     panel = inputs.panel(options.chromosomes)
     sources = inputs.study(), panel, inputs.genetic_map(), inputs.genome()
-    imputed = run_imputation(*sources, options.out, options.chromosomes, options.max_windows)
+    pace = options.max_windows, options.windows_per_commit
+    imputed = run_imputation(*sources, options.out, options.chromosomes, *pace)
     if options.write_bgen:
         write_bgen(imputed, f"{options.out}/imputed.bgen", f"{options.out}/imputed.sample")
 
@@ -209,6 +210,7 @@ def _map_options(add: Add) -> None:
 
 def _imputation_options(add: Add) -> None:
     add("--max-windows", type=int, help="stop after so many windows; run again to go on")
+    add("--windows-per-commit", type=int, default=WINDOWS_PER_COMMIT, help="the most a stop loses")
     add("--write-bgen", action="store_true", help="also write imputed.bgen and imputed.sample")
 
 

@@ -47,24 +47,25 @@ def broadcast_if_small(narrow: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(narrow) if rows <= MAX_BROADCAST_ROWS else narrow.hint("merge")
 
 
-def dealt(frame: DataFrame, number: str, *keys: str) -> GroupedData:
+def dealt(frame: DataFrame, number: str, *keys: str, tasks: int | None = None) -> GroupedData:
     """Group by an int ``number`` and further keys, dealing the numbers to the tasks in turn.
 
     For groups that are heavy to compute: hashing would load some tasks with several times their
     share, and adaptive execution would merge the tasks because the groups are small in bytes.
     """
-    return frame.repartitionById(task_count(frame.sparkSession), number).groupBy(number, *keys)
+    spread = frame.repartitionById(tasks or task_count(frame.sparkSession), number)
+    return spread.groupBy(number, *keys)
 
 
 def with_guides(
-    rows: DataFrame, guides: DataFrame, on: Sequence[str], number: str, *keys: str
+    rows: DataFrame, guides: DataFrame, on: Sequence[str], number: str, *keys: str, **how: int
 ) -> PandasCogroupedOps:
     """:func:`dealt` groups of rows, each with its own copy of the guides that match ``on``."""
     groups = rows.select(number, *keys).distinct()
     # The aliases make these new columns; Spark refuses to cogroup a column with itself.
     renamed = groups.selectExpr(*(f"{name} as {name}" for name in groups.columns))
     copies = guides.join(renamed, list(on))
-    return dealt(rows, number, *keys).cogroup(dealt(copies, number, *keys))
+    return dealt(rows, number, *keys, **how).cogroup(dealt(copies, number, *keys, **how))
 
 
 def blocks_around(place: str, size: int, before: int, after: int, total: int = 1 << 62) -> Column:

@@ -52,3 +52,17 @@ class Formula:
     trait: str = "tiv"
     covariates: tuple[str, ...] = ("age", "height", "sex")
     binary: bool = False
+
+
+@dataclass(frozen=True)
+class Context:
+    """How far along a chromosome the copying model carries what it has seen.
+
+    Attributes:
+        flank_sites: how many typed sites beyond each of its ends a segment is imputed from.
+        max_jumps: the most expected changes of donor in one gap. A map is smooth where real
+            haplotypes break abruptly, so no gap is taken as no link at all.
+    """
+
+    flank_sites: int = 24
+    max_jumps: float = 2.3
