@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoloom.functions import triples
-from genoloom.functions.batches import batch_udf
+from genoloom.functions.batches import batch_udf, ratio, to_table, vector
 from genoloom.functions.calls import MISSING, call_matrix, count_rows, dosages
 from genoloom.functions.distributions import chi_square_tail
 from genoloom.model import SITE_COLUMNS, Imputed, Study
-from genoloom.operators.null_model import NullModel
+from genoloom.operators.matrix import matrix_sum
+from genoloom.operators.null_model import MIN_SAMPLES, NullModel
+from genoloom.operators.regression import LinearFit
 
 MIN_INFORMATION = 1e-6
 
@@ -102,7 +104,44 @@ def scan_calls(study: Study, model: NullModel) -> DataFrame:
     return tested.selectExpr("variant_key", f"{len(model.slots)}L as n_samples", "test.*")
 
 
-def summary_table(imputed: Imputed, model: NullModel, where: Column) -> DataFrame:
+def scan_people(people: DataFrame, markers: int, fit: LinearFit) -> DataFrame:
+    """The test of :func:`scan_calls` per ``marker_no``, where the rows are people.
+
+    They have ``calls``, the covariates and their ``residual``. All that the test needs of them are
+    sums, so one pass does, and the mean that fills a missing call is put in afterwards.
+    """
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        calls, residuals = call_matrix(batch["calls"], markers), vector(batch["residual"])
+        terms = np.vstack([np.ones(len(batch)), residuals, residuals**2, fit.basis(batch).T])
+        return np.stack([terms @ (calls == call) for call in (1, 2, MISSING)])
+
+    shape = (3, 3 + len(fit.loadings), markers)
+    ones, twos, gaps = matrix_sum(people, 2 * markers, products, shape)
+    called, copies = fit.size - gaps[0], ones + 2 * twos
+    mean = copies[0] / called.clip(1)
+    dosage, variance = copies + mean * gaps, mean * (1 - mean / 2) * gaps
+    squares = ones[0] + 4 * twos[0] + mean**2 * gaps[0]
+    dispersion = people.agg(F.avg(F.col("residual") ** 2)).first()[0] or 0.0
+
+    complete = variance[0] + squares - (dosage[3:] ** 2).sum(axis=0)
+    observed = complete - variance[2] / (dispersion or 1)
+    testable = (observed > MIN_INFORMATION) & (fit.size >= MIN_SAMPLES) & (dispersion > 0)
+    observed = np.where(testable, observed, np.nan)
+    beta, se = dosage[1] / observed, np.sqrt(dispersion / observed)
+    results = to_table(
+        marker_no=np.arange(1, markers + 1, dtype=np.int32),
+        n_people=np.full(markers, fit.size),
+        n_called=called.astype(np.int64),
+        a1_freq=ratio(copies[0], 2 * called),
+        beta=beta,
+        se=se,
+        p_value=chi_square_tail((beta / se) ** 2),
+    )
+    return people.sparkSession.createDataFrame(results)
+
+
+def summary_table(imputed: Imputed, model: NullModel, where: Column, *columns: str) -> DataFrame:
     """The current records that meet ``where``, with summary, test and a ``comment`` if untestable.
 
     Everything is over the model's analysis samples.
@@ -112,10 +151,9 @@ def summary_table(imputed: Imputed, model: NullModel, where: Column) -> DataFram
     why = (
         f"'{model.obstacle}'" if model.obstacle else "if(n_filled = 0, 'no_data', 'no_information')"
     )
+    site = (*SITE_COLUMNS, *columns)
     return (
-        imputed.per_site(*SITE_COLUMNS, summary, test, where=where)
-        .selectExpr(
-            "site_key", *SITE_COLUMNS, f"{len(model.slots)}L as n_samples", "summary.*", "test.*"
-        )
+        imputed.per_site(*site, summary, test, where=where)
+        .selectExpr("site_key", *site, f"{len(model.slots)}L as n_samples", "summary.*", "test.*")
         .selectExpr("*", f"if(p_value is null, {why}, null) as comment")
     )

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -20,28 +20,50 @@ from genoloom.functions.distributions import logistic
 from genoloom.functions.text import finite, quoted
 from genoloom.model import Roster
 from genoloom.operators.keyed import latest
+from genoloom.operators.regression import ZERO_RESIDUAL, fit_linear
 from genoloom.settings import Formula
 
 MIN_SAMPLES = 100
-ZERO_RESIDUAL = 1e-6
 
 _RANK_TOLERANCE = 1e-10
 _MAX_NEWTON_STEPS = 30
 
 
-def with_phenotypes(samples: Roster, phenotypes: DataFrame, columns: Iterable[str]) -> Roster:
-    """The samples' ids with ``line_no`` and ``columns`` of their last phenotype line, or nulls."""
+def phenotype_values(phenotypes: DataFrame, columns: Iterable[str]) -> list[Column]:
+    """The named columns; numbers are doubles, with null for those that aren't finite."""
     columns = list(dict.fromkeys(columns))
     if absent := [name for name in columns if name not in phenotypes.columns]:
         raise InputError(f"the phenotypes have no column {absent[0]}")
     numeric = {field.name for field in phenotypes.schema if isinstance(field.dataType, NumericType)}
-    values = [
+    return [
         (finite(name) if name in numeric else F.col(quoted(name))).alias(name) for name in columns
     ]
+
+
+def match_phenotypes(people: DataFrame, phenotypes: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The people's ids with ``line_no`` and ``columns`` of their last phenotype line, or nulls."""
+    values = phenotype_values(phenotypes, columns)
     lines = phenotypes.select(F.expr("id_1 as fid"), F.expr("id_2 as iid"), "line_no", *values)
-    people = samples.frame().select("slot", "sample_key", "fid", "iid")
-    matched = people.join(latest(lines, ["fid", "iid"], "line_no"), ["fid", "iid"], "left")
-    return Roster.of(matched)
+    ids = people.select(people.colRegex("`slot|sample_key|fid|iid`"))
+    return ids.join(latest(lines, ["fid", "iid"], "line_no"), ["fid", "iid"], "left")
+
+
+def with_phenotypes(samples: Roster, phenotypes: DataFrame, columns: Iterable[str]) -> Roster:
+    return Roster.of(match_phenotypes(samples.frame(), phenotypes, columns))
+
+
+def fit_trait(people: DataFrame, phenotypes: DataFrame, formula: Formula) -> tuple[DataFrame, ...]:
+    """The analysed people with ``fitted`` and ``residual``, and the others with their ``reason``.
+
+    This is for a quantitative trait, and needs no roster.
+    """
+    names = [formula.trait, *formula.covariates]
+    lacks = (F.when(F.isnull(quoted(name)), f"no {name}") for name in names)
+    reason = F.coalesce(F.when(F.isnull("line_no"), "no phenotype line"), *lacks)
+    matched = match_phenotypes(people, phenotypes, names).withColumn("reason", reason).checkpoint()
+    analysed = matched.where("reason is null")
+    fit = fit_linear(analysed, formula.trait, formula.covariates)
+    return fit.applied_to(analysed), matched.where("reason is not null")
 
 
 def reasons_left_out(people: Roster, formula: Formula) -> np.ndarray:

@@ -18,8 +18,9 @@ from genoloom.functions.calls import (
 )
 from genoloom.functions.genome import CHR_X, IS_AUTOSOME
 from genoloom.model import FEMALE, MALE, Study
-from genoloom.operators.density import with_density
+from genoloom.operators.density import density_curve, with_density, with_line_density
 from genoloom.operators.matrix import sample_sums
+from genoloom.runtime import together
 from genoloom.settings import Cutoffs
 
 
@@ -103,9 +104,19 @@ def quality_plane(study: Study, rates: DataFrame) -> DataFrame:
     """The rows of :func:`heterozygosity` with missingness and the ``density`` around each.
 
     Poor DNA lowers the call rate and shifts heterozygosity, so bad samples lie apart from the
-    crowd.
+    crowd. If no call is missing there is no plane, and the density is that of heterozygosity alone.
     """
     missing = missingness(study).selectExpr("sample_key", "f_miss", "log10(f_miss) as log_f_miss")
     described = ("sample_key", "fid", "iid", "het_rate", "limit_low", "limit_high", "outlier")
     points = rates.select(*described).join(missing, "sample_key").checkpoint()
+    if points.where("f_miss > 0").isEmpty():
+        return with_line_density(points, "sample_key", "het_rate")
     return with_density(points, "sample_key", "log_f_miss", "het_rate")
+
+
+def heterozygosity_curve(study: Study, points: int = 100) -> DataFrame:
+    """The smoothed distribution of ``het_rate``, and whether the study has ``nothing_missing``."""
+    rates, complete = together(
+        lambda: heterozygosity(study), lambda: missingness(study).where("n_miss > 0").isEmpty()
+    )
+    return density_curve(rates, "het_rate", points).withColumn("nothing_missing", F.lit(complete))

@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from genoloom.functions.genome import IS_AUTOSOME
 from genoloom.operators import association, significance
 from genoloom.operators.clumping import Clumping, clump
 from genoloom.operators.filters import screen
-from genoloom.operators.null_model import Design, design_for, reasons_left_out, with_phenotypes
+from genoloom.operators.null_model import Design, design_for, fit_trait, with_phenotypes
 from genoloom.operators.pca import joint_components
 from genoloom.operators.polygenic import cross_validated_scores
 from genoloom.runtime import scratch_folder, together
@@ -39,18 +37,11 @@ def _results(tables: Tables, formula: Formula) -> DataFrame:
 def null_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, formula: Formula = Formula()
 ) -> DataFrame:
-    """The trait's fit on its covariates, per analysis sample. Writes who is left out, and why."""
+    """A quantitative trait's fit on its covariates, per sample. Writes who is left out."""
     tables = Tables(spark, data_dir)
-    people = with_phenotypes(
-        tables.samples, tables.phenotypes, [formula.trait, *formula.covariates]
-    )
-    reasons = reasons_left_out(people, formula)
-    analysed = np.equal(reasons, None)
-    left_out = people.having(reason=pa.array(reasons, pa.string())).keep(~analysed).frame()
-    report = left_out.select("sample_key", "fid", "iid", "reason").coalesce(1)
+    fits, left_out = fit_trait(tables.raw("study_samples"), tables.phenotypes, formula)
+    report = left_out.select("sample_key", "fid", "iid", "reason")
     write_table(report, f"{out_dir or scratch_folder(spark, 'null-model')}/left_out")
-    model = Design.of(people, formula).fit()
-    fits = people.keep(analysed).having(fitted=model.fitted, residual=model.residuals).frame()
     return fits.select("sample_key", "line_no", formula.trait, "fitted", "residual")
 
 

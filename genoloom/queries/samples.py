@@ -64,6 +64,11 @@ def missingness_vs_heterozygosity(
     return sample_stats.quality_plane(study, sample_stats.heterozygosity(study, cutoffs))
 
 
+def heterozygosity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smoothed distribution of the samples' heterozygosity, for a violin plot."""
+    return sample_stats.heterozygosity_curve(Tables(spark, data_dir).study)
+
+
 def ibd_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the genome each pair of samples shares, by state and by descent."""
     return relatedness.identity_by_descent(Tables(spark, data_dir).study)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from genoloom.functions.calls import as_text
 from genoloom.operators import vcf, vcf_summaries
 from genoloom.operators.vcf import Conversion
 from genoloom.plans.conversion_job import run_conversion
+from genoloom.plans.merge_job import run_merge
 from genoloom.runtime import scratch_folder
 from genoloom.sources.results import write_table
 from genoloom.sources.tables import Tables
@@ -82,3 +84,12 @@ def vcf_array_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
 def vcf_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct sites in all files together, to size a merged data set."""
     return vcf_summaries.distinct_sites(_records(Tables(spark, data_dir)))
+
+
+def vcf_merge_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge all files into one .bed set; return each site's calls and how many were in conflict."""
+    merged = run_merge(Tables(spark, data_dir).vcf_lines, out_dir or scratch_folder(spark, "merge"))
+    return merged.variants.withColumn("calls", as_text(merged.width)).selectExpr(
+        *("chr", "pos", "a2 as ref", "a1 as alt"),
+        *("n_files", "bigint(size(conflicts)) as n_conflicts", "calls"),
+    )

@@ -132,3 +132,27 @@ compared as (
 select sample_key, count(differs) as n_compared, {tally("differs")} as n_discordant,
     n_discordant / nullif(n_compared, 0) as discordance
 from samples left join compared using (sample_key) group by sample_key"""
+
+
+_SITES = f"""sites as (
+    select file_id, names, codes, {chromosome("field[1]")} as chr, pos::bigint as pos,
+        {upper("ref")} as ref, {upper("alt")} as alt
+    from vcf_records where reason = 'ok')"""
+
+EXACT_DISTINCT_SITES = f"""with {VCF}, {_SITES}
+select coalesce(chr, -1) as chr, count(*) as n_records,
+    count(distinct (sites.chr, pos, ref, alt)) as n_sites
+from sites group by rollup (sites.chr)"""
+
+VCF_MERGE_RUN = f"""with {VCF}, {_SITES},
+everyone as (select distinct unnest(names) as name from files where status = 'ok'),
+readings as (
+    select chr, pos, ref, alt, name, list(distinct code[1]::int + code[3]::int) as seen
+    from (select *, unnest(names) as name, unnest(codes) as code from sites)
+    where regexp_full_match(code, '[01][/|][01]') group by all),
+cells as (
+    select * from everyone,
+        (select chr, pos, ref, alt, count(distinct file_id) as n_files from sites group by all))
+select chr, pos, ref, alt, n_files, {tally("len(seen) > 1")} as n_conflicts,
+    string_agg(if(len(seen) = 1, seen[1]::text, '.'), '' order by encode(name)) as calls
+from cells left join readings using (chr, pos, ref, alt, name) where chr > 0 group by all"""

@@ -14,7 +14,7 @@ from genoloom.functions.genome import chromosome_number
 from genoloom.functions.text import label
 from genoloom.model import Cohort, Imputed, Panel, Roster, Study
 from genoloom.operators.windows import Genome
-from genoloom.runtime import prepare
+from genoloom.runtime import collect_bounded, prepare
 
 MAX_SPELLINGS = 100_000
 

@@ -5,17 +5,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from genoloom.functions.calls import as_text
 from genoloom.model import Cohort
 from genoloom.operators import cohort_structure, graph, profiles
 from genoloom.operators.ancestry import predict_ancestry
 from genoloom.operators.cohort_qc import People
 from genoloom.operators.density import with_density
-from genoloom.queries import cohort, samples
+from genoloom.plans.cohort_jobs import run_cohort_association
+from genoloom.queries import cohort, cohort_sql, samples
 from genoloom.runtime import local_frame
+from genoloom.sources import bed
 from genoloom.sources.tables import Tables
 from tests import naive as brute
-from tests.compare import as_pandas, assert_eigenpairs, assert_same
-from tests.made_up import START, write_tables
+from tests.compare import as_pandas, as_table, assert_eigenpairs, assert_same, lines_of, run_sql
+from tests.made_up import START, study_rows, write_tables
 
 
 def related(naive):
@@ -237,3 +240,75 @@ def test_no_cluster_is_empty_even_if_all_scans_are_equal(spark, tmp_path, people
     scans = [(person, "c", START, None, [0, 1, 2]) for person in range(people)]
     rows = cohort.cohort_ancestry_clusters(spark, write_tables(tmp_path, cohort_scans=scans))
     assert rows.select("cluster_id").distinct().count() == min(people, 5)
+
+
+def test_the_cohort_job_writes_exactly_what_it_keeps(spark, data_dir, naive, tmp_path, monkeypatch):
+    monkeypatch.setattr(bed, "PEOPLE_PER_STRIP", 8)
+    rows = as_pandas(cohort.cohort_qc_run(spark, data_dir, str(tmp_path)), "item_key")
+    people, markers = (rows[rows.kind == kind] for kind in ("person", "marker"))
+    judged = run_sql(cohort_sql.COHORT_MARKER_QC, data_dir).sort_by("marker_no")
+    assert list(markers.verdict) == judged["verdict"].to_pylist()
+
+    gaps, good = np.isnan(naive.scans).sum(axis=0), (markers.verdict == "kept").to_numpy()
+    left = np.flatnonzero(gaps <= 0.03 * 4000)
+    filtered = naive.scans[good][:, left]
+    used = filtered[brute.maf(filtered) > 0]
+    a, b = left[brute.sharing(used, brute.frequency(used)).query("pi_hat > 0.1875")[["a", "b"]]].T
+    rate = brute.homozygosity(filtered, np.ones(len(left), bool)).rate
+    failed = {
+        "mind": gaps > 0.03 * 4000,
+        "related": naive.people.index.isin(np.where(gaps[a] >= gaps[b], a, b)),
+        "het": naive.people.index.isin(left[(rate - rate.mean()).abs() > 3 * rate.std()]),
+    }
+    assert list(people.verdict) == list(np.select(list(failed.values()), list(failed), "kept"))
+    for check, marks in failed.items():
+        listed = (f"{person}\t{person}" for person in naive.people.person_id[marks])
+        assert lines_of(tmp_path / f"lists/{check}.txt") == ["FID\tIID", *listed]
+
+    kept = (people.verdict == "kept").to_numpy()
+    clean, written = naive.scans[good][:, kept], bed.read_bed(spark, f"{tmp_path}/clean")
+    calls = as_pandas(written.variants.withColumn("calls", as_text(written.width)), "variant_key")
+    np.testing.assert_array_equal(brute.digits(calls.calls), clean)
+    assert list(written.samples["iid"]) == list(map(str, naive.people.person_id[kept]))
+    assert list(people.n_miss.dropna()) == list(np.isnan(clean).sum(axis=0))
+    assert list(markers.n_miss.dropna()) == list(np.isnan(clean).sum(axis=1))
+
+
+def test_the_cohort_scan_is_the_score_test(spark, larger_dir, tmp_path):
+    naive, random = brute.Naive.of(larger_dir), np.random.default_rng(6)
+    people = naive.people[["person_id", "ancestry"]].iloc[1:]
+    people = people.assign(age=random.normal(50, 9, len(people)), y=random.normal(size=len(people)))
+    people = people.assign(twice=2 * people.age, y=people.y.mask(people.index == 1))
+    phenotypes = spark.createDataFrame(as_table(people))
+    scans, covariates = Tables(spark, larger_dir).cohort, ["age", "twice", "ancestry"]
+    found = run_cohort_association(scans, phenotypes, "y", covariates, str(tmp_path))
+
+    reasons = dict(spark.read.parquet(f"{tmp_path}/left_out").collect())
+    assert {"no phenotype line", "no y", "mind"} <= set(reasons.values())
+    analysed, rows = people[~people.person_id.isin(reasons)], as_pandas(found, "marker_no")
+    design = np.column_stack([pd.get_dummies(analysed.ancestry, dummy_na=True), analysed.age])
+    calls = naive.scans[rows.marker_no - 1][:, analysed.index]
+    expected = brute.score_test(brute.certain(calls), design, analysed.y.to_numpy())
+    effect = ["beta", "se", "p_value"]
+    assert rows.p_value.notna().mean() > 0.9
+    np.testing.assert_allclose(rows[effect], expected[effect], rtol=1e-6)
+    np.testing.assert_allclose(rows.a1_freq, brute.frequency(calls))
+
+
+def test_heterozygosity_alone_when_no_call_is_missing(spark, tmp_path):
+    calls = np.random.default_rng(7).binomial(2, 0.4, (200, 60))
+    folder, rates = write_tables(tmp_path, **study_rows(calls)), (calls == 1).mean(axis=0)
+
+    def exact(points):
+        width = rates.std(ddof=1) * len(rates) ** -0.2
+        kernel = np.exp(-(((points[:, None] - rates) / width) ** 2) / 2)
+        return kernel.mean(axis=1) / width / np.sqrt(2 * np.pi)
+
+    plane = as_pandas(samples.missingness_vs_heterozygosity(spark, folder), "sample_key")
+    np.testing.assert_allclose(plane.density, exact(rates), 0.02)
+    steps = np.linspace(rates.min(), rates.max(), 100)
+    curve = pd.DataFrame({"point_no": range(1, 101), "het_rate": steps, "density": exact(steps)})
+    expected = curve.assign(n_samples=60, nothing_missing=True)
+    assert_same(samples.heterozygosity_distribution(spark, folder), expected)
+    alike = write_tables(tmp_path / "alike", **study_rows(np.ones((3, 4), int)))
+    assert samples.heterozygosity_distribution(spark, alike).isEmpty()
