@@ -8,7 +8,7 @@ import numpy as np
 
 _BATCH = 128
 _LEARNING_RATE = 3e-3
-_WEIGHT_DECAY = 1e-3
+_WEIGHT_DECAY = 1e-4
 _TEMPERATURES = np.geomspace(0.1, 10, 201)
 
 
@@ -38,11 +38,17 @@ class Network:
 
 
 def fit_network(
-    features: np.ndarray, labels: np.ndarray, hidden: int = 32, steps: int = 4000, seed: int = 0
+    features: np.ndarray,
+    labels: np.ndarray,
+    emphasis: np.ndarray | float = 1.0,
+    hidden: int = 32,
+    steps: int = 4000,
+    seed: int = 0,
 ) -> Network:
     """Train on four fifths of each class and choose the temperature on the rest.
 
-    Unless both labels occur, every input gets the smoothed share of the label 1.
+    ``emphasis`` is the standard deviation that each feature is scaled to. Unless both labels occur,
+    every input gets the smoothed share of the label 1.
     """
     width, ones = features.shape[1], int(labels.sum())
     if ones in (0, len(labels)):
@@ -51,7 +57,10 @@ def fit_network(
         return Network(np.zeros(width), np.ones(width), *nothing, odds)
     rank_in_class = np.where(labels == 1, np.cumsum(labels == 1), np.cumsum(labels == 0))
     aside = rank_in_class % 5 == 0
-    network = _train(features[~aside], labels[~aside], hidden, steps, np.random.default_rng(seed))
+    centre = features.mean(axis=0, dtype=float)
+    scale = (features.std(axis=0, dtype=float) + 1e-6) / emphasis
+    inputs, random = (features[~aside] - centre) / scale, np.random.default_rng(seed)
+    network = Network(centre, scale, *_train(inputs, labels[~aside], hidden, steps, random))
     if not aside.any():
         return network
     temperature = fit_temperature(network.logits(features[aside]), labels[aside])
@@ -70,11 +79,10 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 
 def _train(
-    features: np.ndarray, labels: np.ndarray, units: int, steps: int, random: np.random.Generator
-) -> Network:
+    inputs: np.ndarray, labels: np.ndarray, units: int, steps: int, random: np.random.Generator
+) -> list[np.ndarray]:
     """Adam on the cross-entropy of random minibatches, with a learning rate that falls to zero."""
-    centre, scale = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 1e-6
-    inputs, width = (features - centre) / scale, features.shape[1]
+    width = inputs.shape[1]
     parameters = [
         random.normal(0, width**-0.5, (width, units)),
         np.zeros(units),
@@ -99,4 +107,4 @@ def _train(
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             value -= rate * mean / (np.sqrt(square) + 1e-8)
-    return Network(centre, scale, *parameters)
+    return parameters

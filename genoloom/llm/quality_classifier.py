@@ -40,8 +40,9 @@ def fit_quality_model(
     shared.destroy()
     ordered = fetched.sort_by([("version", "ascending"), ("label", "ascending")])
     features = np.frombuffer(joined_bytes(ordered["features"]), np.float32)
-    features = features.reshape(-1, vectors.pooled_width)
-    return QualityModel(vectors, fit_network(features, vector(ordered["label"]), seed=seed))
+    features = features.reshape(-1, len(vectors.emphasis))
+    network = fit_network(features, vector(ordered["label"]), vectors.emphasis, seed=seed)
+    return QualityModel(vectors, network)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, cutoff: float = 0.3) -> DataFrame:

@@ -34,8 +34,10 @@ class WordVectors:
     table: np.ndarray
 
     @property
-    def pooled_width(self) -> int:
-        return 2 * self.table.shape[1] + len(LAGS) + 2
+    def emphasis(self) -> np.ndarray:
+        """A weight per pooled value, by which a whole vector counts as much as a single number."""
+        dimensions = self.table.shape[1]
+        return np.repeat([dimensions**-0.5, 1], [2 * dimensions, len(LAGS) + 2])
 
     def pooled(self, texts: pa.Array) -> np.ndarray:
         """Per text: the vectors' mean, spread, likeness at each lag and overall, and number."""
