@@ -220,11 +220,11 @@ def test_clusters_of_a_thousand_people_ignore_labels_and_row_order(spark):
     assert rows.cluster_id.equals(as_pandas(again, "person_id").cluster_id)
 
 
-def test_ancestry_of_over_a_thousand_people(spark, larger_dir):
-    folder = larger_dir.replace("sf0.01", "sf0.1")
-    labelled = as_pandas(cohort.cohort_ancestry_model(spark, folder), "person_id").dropna()
+def test_ancestry_of_over_a_thousand_people(spark, largest_dir):
+    labelled = as_pandas(cohort.cohort_ancestry_model(spark, largest_dir), "person_id").dropna()
     assert len(labelled) >= 1000 and (labelled.predicted == labelled.known).mean() >= 0.9
-    assert purity(as_pandas(cohort.cohort_ancestry_clusters(spark, folder), "person_id")) >= 0.8
+    clustered = as_pandas(cohort.cohort_ancestry_clusters(spark, largest_dir), "person_id")
+    assert purity(clustered) >= 0.8
 
 
 def test_clusters_follow_ancestry(spark, larger_dir):
