@@ -8,6 +8,8 @@ cut short and none is expanded into its pairs:
    near copies of any size in linear work.
 2. The buckets that one class leads form a pool. Only if a pool still holds several classes are the
    documents outside its largest class verified against the whole pool, in tiles of bounded size.
+   A crowded pool, such as a common passage makes, first loses the texts that have too many shingles
+   of their own to be similar to any other.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from genoloom.functions.batches import list_rows, rows_within, runs_of, to_batch
 from genoloom.llm.bagminhash import Bags, band_keys, shingle_bags, signatures
 from genoloom.llm.components import least_connected
 from genoloom.llm.corpus import keyed_texts
-from genoloom.llm.tokens import GOLDEN, ranges, run_starts, slices_of, text_udf
+from genoloom.llm.tokens import GOLDEN, offsets_of, ranges, run_starts, slices_of, text_udf
 from genoloom.operators.keyed import lookup_table
 from genoloom.runtime import task_count
 
@@ -32,6 +34,9 @@ from genoloom.runtime import task_count
 STRIP_DOCUMENTS = 256
 STRIP_SHINGLES = 250_000
 
+# With more strips of probes than this, counting a pool's shingles costs less than its tiles.
+CROWDED_STRIPS = 8
+
 _MATRIX_CELLS = 1 << 22
 
 
@@ -69,7 +74,12 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     exact = copies.selectExpr("doc_id as a", "first as b")
     roots = least_connected(_verified_links(stars, candidates, similarity).union(exact))
     pools = _open_pools(follows, roots).checkpoint()
-    if pools.count():
+    probes = lookup_table(pools, ["pool"], F.count_if("probe").alias("probes"))
+    if most := probes.agg(F.max("probes")).first()[0]:
+        if most > (limit := CROWDED_STRIPS * STRIP_DOCUMENTS):
+            crowded = pools.join(probes.where(F.col("probes") > limit), "pool")
+            loners = _loners(crowded.select("pool", "doc_id"), candidates, similarity)
+            pools = pools.join(loners, ["pool", "doc_id"], "left_anti").checkpoint()
         further = _verified_links(pools, candidates, similarity)
         roots = least_connected(further.union(roots.toDF("a", "b")))
 
@@ -128,6 +138,23 @@ def _open_pools(follows: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
+def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share too little with all the rest of their pool to resemble any of it."""
+
+    def shingles(column: pa.Array) -> pa.Array:
+        return _numbered(shingle_bags(column, similarity.shingle_words))
+
+    own = members.join(keyed_texts(texts), "doc_id")
+    key = [*members.columns, "version"]
+    listed = own.select(*key, text_udf(shingles, "array<long>")("text").alias("tokens"))
+    held = listed.selectExpr(*key, "size(tokens) as size", "explode(tokens) as token")
+    holder = (F.min(name).alias(name) for name in ("doc_id", "version", "size"))
+    private = held.groupBy("pool", "token").agg(F.count("*").alias("n"), *holder).where("n = 1")
+    shared = (F.col("size") - F.col("count")) / F.col("size")
+    alone = private.groupBy(*key, "size").count().where(shared < similarity.threshold)
+    return members.join(own.join(alone, key, "left_anti"), members.columns, "left_anti")
+
+
 def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``a, b``: enough links between labels to connect each probe with all like it in its pool."""
 
@@ -145,7 +172,8 @@ def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity
     )
     strip = "if(probe, pmod(xxhash64(doc_id), probing), probing + pmod(xxhash64(doc_id), other))"
     partners = "explode(sequence(0, probing + if(probe, other, 0) - 1)) as partner"
-    met = members.join(shapes, "pool").selectExpr("*", f"{strip} as strip", partners)
+    met = members.join(shapes.where("probes > 0"), "pool")
+    met = met.selectExpr("*", f"{strip} as strip", partners)
     tile = "xxhash64(pool, least(strip, partner), greatest(strip, partner)) as tile"
     placed = met.where("strip != partner or probes > 1").selectExpr(
         "doc_id", "label", tile, "strip <= partner as is_row", "strip >= partner as is_column"
@@ -176,7 +204,8 @@ def _numbered(bags: Bags) -> pa.Array:
     """Each bag as a set with the same overlaps: the occurrences of an element are told apart."""
     repeats = ranges(0, bags.weights).view(np.uint64)
     tokens = np.repeat(bags.elements, bags.weights) + repeats * GOLDEN
-    return pa.LargeListArray.from_arrays(np.append(0, bags.totals().cumsum()), tokens)
+    offsets = offsets_of(bags.totals()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, tokens.view(np.int64))
 
 
 def _similar_pairs(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:

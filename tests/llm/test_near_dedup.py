@@ -90,10 +90,21 @@ def corpus():
 @pytest.mark.parametrize("strip", [near_dedup.STRIP_DOCUMENTS, 7])
 def test_classes_agree_with_all_pairs(spark, monkeypatch, strip):
     monkeypatch.setattr(near_dedup, "STRIP_DOCUMENTS", strip)
+    monkeypatch.setattr(near_dedup, "CROWDED_STRIPS", 1)
     classes = duplicate_classes(documents(spark, corpus()))
     assert by_id(classes, "class_id") == brute_force(corpus())
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark):
+    writer = Writer(14)
+    passage = writer.prose(5)
+    texts = [f"{passage} {writer.line(30)}" for _ in range(50)]
+    docs = documents(spark, enumerate([*texts, f"{texts[7]} more"]))
+    members = docs.selectExpr("0L as pool", "doc_id")
+    loners = near_dedup._loners(members, docs, near_dedup.Similarity())
+    assert set(by_id(loners, "pool")) == set(range(50)) - {7}
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     docs = documents(spark, ODD_ROWS).selectExpr("'mine' as class_id", "*", "1 as weight")
     kept = drop_near_duplicates(docs)
