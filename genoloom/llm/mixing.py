@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoloom.errors import InputError
+from genoloom.functions.text import finite
 from genoloom.llm.corpus import WORD, unused_name, whole_text
 from genoloom.runtime import task_count
 
@@ -48,7 +49,7 @@ def source_rates(
     if budget < 0 or max_repeats < 0:
         raise InputError("the budget and max_repeats can't be negative")
     sized = docs.select("source", word_count().alias("size"))
-    stated = weights.select("source", F.col("weight").cast("double"))
+    stated = weights.select("source", finite("weight").alias("weight"))
     both = sized.unionByName(stated, allowMissingColumns=True).groupBy("source")
     weight = F.greatest(F.max("weight"), F.lit(0.0))
     totals = both.agg(F.sum("size").alias("source_size"), weight.alias("weight"))
