@@ -48,14 +48,19 @@ def duplicate_pairs(people: People, max_missing: float = Cutoffs.mind) -> DataFr
 
 
 def _draw_bands(people: People, max_missing: float) -> np.ndarray:
-    """Rows of markers: so long that strangers differ, and so many that duplicates agree on one."""
+    """Rows of markers: so long that strangers differ, and so many that duplicates agree on one.
+
+    A marker is drawn as often as strangers differ at it, so rare ones don't use up a band's length.
+    """
     shares = people.counts[:MISSING] / np.maximum(people.counts[:MISSING].sum(axis=0), 1)
-    by_chance = np.clip((shares**2).sum(axis=0).mean(), 1 / 3, 0.99)
+    telling = (shares * (1 - shares)).sum(axis=0) + np.finfo(float).eps
+    chances = telling / telling.sum()
+    by_chance = np.clip(1 - chances @ telling, 1 / 3, 0.99)
     length = math.log(_CHANCE_PARTNERS_PER_BAND / max(people.size, 1), by_chance)
     length = min(math.ceil(length), _MAX_BAND_LENGTH)
     flawless = (MIN_EQUAL_SHARE * (1 - 2 * max_missing)) ** length
     count = math.ceil(math.log(MISSED_SHARE) / math.log1p(-flawless))
-    return np.random.default_rng(0).integers(people.markers, size=(count, length))
+    return np.random.default_rng(0).choice(people.markers, (count, length), p=chances)
 
 
 def _band_collisions(profiles: DataFrame, people: People, max_missing: float) -> DataFrame:
