@@ -3,6 +3,9 @@
 Every stage is a function of ``(spark, docs, data_dir)``. All but the last return the columns that
 they were given, and take an empty table to an empty table. ``data_dir`` holds the Parquet tables
 ``documents``, ``labels`` and ``benchmark``.
+
+No stage cuts a long text short, and columns of any name pass through. Of documents that tie, the
+one with the least id wins.
 """
 
 from __future__ import annotations
@@ -21,13 +24,20 @@ from genoloom.runtime import prepare, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Each row is judged by its text alone, a null one as if it were empty.
+    """
     model = fit_quality_model(docs, load_labels(spark, data_dir, "quality"))
     return score_quality(_set_aside(docs), model).where("accepted").select("given.*")
 
 
 def cut_copied_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the blocks of lines that earlier documents have, and drop a text left without words."""
+    """Cut the blocks of lines that earlier documents have, and drop a text left without words.
+
+    Null and empty texts and rows without an id stay as they are, and repeated rows take nothing
+    from each other. ``n_chars`` follows a text that is cut.
+    """
     prepare(spark)
     cleaned = remove_aligned_lines(_set_aside(docs))
     untouched = F.col("n_removed_lines") == 0
@@ -40,19 +50,26 @@ def cut_copied_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
+    """Keep the first document of each class of near duplicates.
+
+    A repeated row stays once, as does one of all texts without words. Rows without an id stay.
+    """
     prepare(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Null and empty texts stay."""
     flagged = flag_contamination(_set_aside(docs), load(spark, data_dir, "benchmark"))
     return flagged.where("not contaminated").select("given.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their targets; adds ``copy``."""
+    """Repeat or leave out documents so that the sources reach their targets; adds ``copy``.
+
+    The null source is a source, a null text has no words, and repeated rows are drawn alike. A
+    column that is already named ``copy`` is replaced.
+    """
     prepare(spark)
     mixed = mix_sources(_set_aside(docs, "source"), standard_rates(docs))
     numbered = F.col("given").withField("copy", F.col("copy"))
