@@ -27,6 +27,9 @@ COMMITS_PER_GENERATION = 16
 
 _COMMIT = re.compile("commit=c[0-9a-f]{12}/")
 
+# The version once more as a number, since Spark writes times without statistics.
+_MICROS = "version_micros"
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -119,18 +122,18 @@ class KeyedStore:
         self.keys = list(keys)
         self.version = version
         self._identity = [*keys, version]
-        self._stub = [*self._identity, *partition_by, *lasting]
+        self._stub = [*self._identity, _MICROS, *partition_by, *lasting]
 
     def merge(self, delivery: DataFrame) -> None:
         unseen = latest(delivery, self._identity, self.version)
         if self.table.exists:
             unseen = unseen.join(self._seen_during(delivery), self._identity, "left_anti")
-        rows = unseen.select(delivery.columns)
+        rows = unseen.select(*delivery.columns, F.unix_micros(self.version).alias(_MICROS))
         self.table.append(rows.hint("rebalance", *self.table.partition_by))
         self.table.compact(self._with_stubs)
 
     def current(self) -> DataFrame:
-        return latest(self.table.read(), self.keys, self.version)
+        return latest(self.table.read(), self.keys, self.version).drop(_MICROS)
 
     def history(self) -> DataFrame:
         """Per key: ``n_versions`` ever merged, and the ``first_version`` of them."""
@@ -140,9 +143,8 @@ class KeyedStore:
     def _seen_during(self, delivery: DataFrame) -> DataFrame:
         """The span is given as constants, so that Parquet's statistics skip the other commits."""
         time = F.unix_micros(self.version)
-        ends = delivery.agg(F.min(time), F.max(time)).first()
-        span = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)
-        return self.table.read().where(F.col(self.version).between(*span)).select(self._identity)
+        span = delivery.agg(F.min(time), F.max(time)).first()
+        return self.table.read().where(F.col(_MICROS).between(*span)).select(self._identity)
 
     def _with_stubs(self, rows: DataFrame) -> DataFrame:
         stubs = rows.select(self._stub)
