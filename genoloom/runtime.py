@@ -42,6 +42,8 @@ _STARTING_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+PIECES_PER_TASK = 8
+
 _prepared_applications: set[str] = set()
 _preparing = threading.Lock()
 
@@ -96,11 +98,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks share a step that is heavy on computation however few bytes it moves."""
+def task_count(spark: SparkSession, pieces: int = 0) -> int:
+    """How many tasks share a step that is heavy on computation however few bytes it moves.
+
+    Given the number of bounded ``pieces`` of work, there are enough for each to get only a few.
+    """
     setting = "spark.sql.shuffle.partitions"
     configured = spark.conf.get(setting, "1") if _is_local(spark) else spark.conf.get(setting)
-    return max(spark.sparkContext.defaultParallelism, int(configured))
+    return max(spark.sparkContext.defaultParallelism, int(configured), pieces // PIECES_PER_TASK)
 
 
 def _is_local(spark: SparkSession) -> bool:
