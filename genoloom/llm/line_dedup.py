@@ -51,15 +51,17 @@ def remove_aligned_lines(docs: DataFrame, min_block_bytes: int = 50) -> DataFram
     """
     lines = _hashed_lines(docs).checkpoint()
     total = lines.agg(F.sum(F.size("hashes"))).first()[0] or 0
-    batches = max(task_count(docs.sparkSession), ceil_div(total, LINES_PER_BATCH))
-    batch = f"int(pmod(xxhash64(doc_id), {batches})) as batch"
+    batches = ceil_div(total, LINES_PER_BATCH)
+    tasks = task_count(docs.sparkSession, batches)
+    batch = f"int(pmod(xxhash64(doc_id), {max(batches, tasks)})) as batch"
     pairs = _overlapping_pairs(lines).checkpoint()
 
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "partner", "named_by")))
     later = pairs.groupBy(*KEY).agg(rarest_first.alias("partners")).join(lines, KEY)
     wanted = pairs.selectExpr(batch, "partner.*").distinct()
     earlier = wanted.join(lines.select(*KEY, "hashes"), KEY)
-    both = dealt(later.selectExpr("*", batch), "batch").cogroup(dealt(earlier, "batch"))
+    sides = [dealt(side, "batch", tasks=tasks) for side in (later.selectExpr("*", batch), earlier)]
+    both = sides[0].cogroup(sides[1])
     deletions = both.applyInArrow(lambda own, rest: _align(own, rest, min_block_bytes), _DELETIONS)
     return with_results(docs, deletions, _without_blocks)
 
