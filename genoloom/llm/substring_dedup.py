@@ -9,8 +9,9 @@ A *window* is a string of ``min_length`` bytes. All copies of a window must meet
    segments that have it, so that a copied passage goes to one home in one piece.
 3. Homes are packed into shards. In a shard's suffix array the copies of a window are neighbours
    with a long common prefix, and all but those of the first document are repeats.
-4. The home of a very common anchor is salted. Each salt then reports its own first copies, and
-   these few are compared across the salts.
+4. The more segments have an anchor, the shorter the stretch of text that its home stands for, which
+   keeps the home's size. Only where that isn't enough is the home salted. Each salt then reports
+   its own first copies, and these are compared across the salts.
 
 Hashes only choose the shard: what is removed has been compared byte by byte.
 """
@@ -43,9 +44,13 @@ from genoloom.llm.tokens import (
 )
 from genoloom.runtime import task_count
 
-# A home gets at most this many segments per anchor, each of at most this many windows.
+# A home holds this many whole segments, or more copies of a part of one.
 SEGMENTS_PER_HOME = 512
 SEGMENT_BYTES = 4096
+PARTS_PER_SEGMENT = 64
+
+# To keep tasks even, an anchor in more than this share of the documents is salted in any case.
+MAX_UNSALTED_SHARE = 1 / 32
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 8
@@ -81,10 +86,12 @@ def remove_repeated_substrings(
     if min_length < 1:
         raise InputError("min_length must be at least 1")
     texts = keyed_texts(docs)
-    size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+    count, size = texts.selectExpr("count(*)", "ifnull(sum(octet_length(text) + 64), 0)").first()
     tasks = max(task_count(docs.sparkSession), ceil_div(size, BLOCK_BYTES * BLOCKS_PER_TASK))
-    router = _Router(min_length, max(tasks, ceil_div(size, BLOCK_BYTES)), segments_per_home)
-    block = F.pmod(F.xxhash64(*KEY), F.lit(router.buckets)).cast("int")
+    unsalted = min(count * MAX_UNSALTED_SHARE, segments_per_home * PARTS_PER_SEGMENT)
+    buckets = max(tasks, ceil_div(size, BLOCK_BYTES))
+    router = _Router(min_length, buckets, segments_per_home, unsalted)
+    block = F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int")
     blocks = texts.withColumn("block", block).repartitionById(tasks, "block").groupBy("block")
 
     tallies = blocks.applyInArrow(lambda rows: router.tally(rows), _PARCELS)
@@ -107,6 +114,11 @@ class _Runs:
     stops: np.ndarray
     anchors: np.ndarray
     segments: np.ndarray
+    parts: np.ndarray
+
+    def homes(self) -> np.ndarray:
+        """The name of each one's segment, ending in the number of its part of that."""
+        return self.segments.astype(np.uint32) // PARTS_PER_SEGMENT * PARTS_PER_SEGMENT + self.parts
 
 
 @dataclass(frozen=True)
@@ -116,6 +128,7 @@ class _Router:
     length: int
     buckets: int
     segments_per_home: int
+    max_unsalted: float
 
     def tally(self, rows: pa.Table) -> pa.Table:
         """A block's distinct anchors, in one parcel per bucket."""
@@ -128,7 +141,7 @@ class _Router:
         firsts = run_starts(anchors)
         records = np.empty(len(firsts), _TALLY)
         records["mark"] = anchors[firsts]
-        records["home"] = np.minimum.reduceat(segments.astype(np.uint32), firsts)
+        records["home"] = np.minimum.reduceat(runs.homes()[order[distinct]], firsts)
         records["segments"] = np.diff(firsts, append=len(anchors)).clip(max=0xFFFF)
         blocks = np.repeat(vector(rows["block"])[:1], len(records))
         return _parcels(blocks, anchors[firsts] >> np.uint64(32), records)
@@ -142,8 +155,12 @@ class _Router:
         segments = np.bincount(numbers, tallies["segments"])[numbers]
         shared = np.flatnonzero(segments > 1)
         records = np.empty(len(shared), _ROUTE)
-        records["mark"], records["home"] = marks[numbers[shared]], homes[numbers[shared]]
-        records["salt_bits"] = np.ceil(np.log2(segments[shared] / self.segments_per_home)).clip(0)
+        numbers, segments = numbers[shared], segments[shared]
+        halvings = np.ceil(np.log2(segments / self.segments_per_home)).clip(0).astype(np.int64)
+        salted = segments > self.max_unsalted
+        parts = PARTS_PER_SEGMENT >> halvings * ~salted
+        records["mark"], records["home"] = marks[numbers], homes[numbers] // parts * parts
+        records["salt_bits"] = halvings * salted
         blocks, buckets = (vector(parcels[name])[owners[shared]] for name in ("block", "bucket"))
         return _parcels(blocks, buckets, records)
 
@@ -192,9 +209,10 @@ class _Router:
         first = edges.searchsorted(begins)
         per_segment = edges.searchsorted(ends) - first
         inside = ranges(first, per_segment)
-        hashes = mix(least[edges[inside]])
-        anchors = hashes % np.uint64(self.buckets << 32)
-        return _Runs(edges[inside], edges[inside + 1], anchors, np.repeat(names, per_segment))
+        starts, segments = edges[inside], np.repeat(names, per_segment)
+        anchors = mix(least[starts]) % np.uint64(self.buckets << 32)
+        parts = (starts - np.repeat(begins, per_segment)) * PARTS_PER_SEGMENT // SEGMENT_BYTES
+        return _Runs(starts, edges[inside + 1], anchors, segments, parts.astype(np.uint32))
 
 
 def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:

@@ -65,8 +65,12 @@ def corpus():
     return [*enumerate(texts, -3), *ODD_ROWS, (None, passage), (500, tied), (500, tied + "!")]
 
 
-@pytest.mark.parametrize(("length", "per_home"), [(50, 512), (50, 2), (13, 4), (5, 512)])
-def test_removal_agrees_with_brute_force(spark, length, per_home):
+@pytest.mark.parametrize(
+    ("length", "per_home", "unsalted"),
+    [(50, 512, 0.03), (50, 2, 0.03), (50, 2, 1), (13, 4, 0.03), (5, 512, 0.03)],
+)
+def test_removal_agrees_with_brute_force(spark, monkeypatch, length, per_home, unsalted):
+    monkeypatch.setattr(substring_dedup, "MAX_UNSALTED_SHARE", unsalted)
     docs = documents(spark, corpus()).selectExpr("*", "1 as block", "2 as spans", "3 as version")
     found = Counter(
         (r["doc_id"], r["n_bytes"], tuple(tuple(s.values()) for s in r["spans"]), r["kept_bytes"])
@@ -89,7 +93,6 @@ def test_shards_hold_whole_homes(monkeypatch):
     assert [shard["home"].to_pylist() for shard in shards] == [homes[:7], [3, 4, 5], [6, 6]]
 
 
-def test_the_query_agrees_with_its_statement(spark, larger_dir):
-    folder = larger_dir.replace("sf0.01", "sf0.001")
-    result = queries.repeated_substrings(spark, folder).drop("kept_sha256")
-    assert_same(result, run_sql(queries_sql.REPEATED_BYTES, folder, "documents"))
+def test_the_query_agrees_with_its_statement(spark, smallest_dir):
+    result = queries.repeated_substrings(spark, smallest_dir).drop("kept_sha256")
+    assert_same(result, run_sql(queries_sql.REPEATED_BYTES, smallest_dir, "documents"))
