@@ -40,6 +40,9 @@ from genoloom.runtime import task_count
 INDEX = "offset long, length long, record_type string, record_id string, url string"
 INDEX_SUFFIX = ".idx"
 
+# While the table of repeated payloads takes no more than this, the pages aren't shuffled.
+MAX_BROADCAST_BYTES = 32 << 20
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _GZIP_BITS = 31
@@ -73,6 +76,9 @@ def write_archives(
     identity = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "url")
     summary = F.min(identity).alias("first"), F.count("*").alias("copies")
     firsts = lookup_table(rows, ["content"], *summary).where("copies > 1").drop("copies")
+    firsts = firsts.checkpoint()
+    size = firsts.selectExpr("ifnull(sum(ifnull(octet_length(first.url), 0) + 128), 0)").first()[0]
+    firsts = F.broadcast(firsts) if size <= MAX_BROADCAST_BYTES else firsts.hint("merge")
     marked = rows.join(firsts, "content", "left")
 
     root, date = storage.qualified(folder), f"{fetched_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -264,8 +270,7 @@ def _replacing(path: str) -> Iterator[pa.NativeFile]:
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
     with closing(pa.BufferedOutputStream(storage.create_file(draft), 1 << 20)) as file:
         yield file
-    file_system, name = storage.locate(path)
-    file_system.move(storage.locate(draft)[1], name)
+    storage.move(draft, path)
 
 
 def _map_rows(frame: DataFrame, produce: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
