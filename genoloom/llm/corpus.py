@@ -47,12 +47,14 @@ def with_results(docs: DataFrame, results: DataFrame, outputs: Outputs) -> DataF
 
     ``results`` has at most one row per :data:`KEY`. It is passed as a struct, null if absent.
     """
-    name = unused_name(docs)
-    found = F.col(name)
+    # Hashing before the join lets Spark leave the text behind where nothing later needs it.
+    version = unused_name(docs)
+    keyed = docs.withColumn(version, F.xxhash64(whole_text()))
+    name = unused_name(keyed)
+    found, packed = F.col(name), results.select(F.struct(*results.columns).alias(name))
     same_id = F.col("doc_id").cast("long").eqNullSafe(found["doc_id"])
-    same_text = F.xxhash64(whole_text()) == found["version"]
-    packed = results.select(F.struct(*results.columns).alias(name))
-    return docs.join(packed, same_id & same_text, "left").withColumns(outputs(found)).drop(name)
+    joined = keyed.join(packed, same_id & (F.col(version) == found["version"]), "left")
+    return joined.withColumns(outputs(found)).drop(name, version)
 
 
 def held_out() -> Column:
