@@ -15,13 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from genoloom.errors import InputError
-from genoloom.functions.batches import joined_bytes, rows_within, spans, vector
+from genoloom.functions.batches import joined_bytes, spans, vector
 from genoloom.llm.tokens import offsets_of, ranges
 
 MAX_EDITS = 2
 MAX_TERM_LETTERS = 60
 
-_CELLS = 1 << 18
+_DISTANCES = range(MAX_EDITS + 1)
+_WORDS_AT_ONCE = 2048
 _ONE = np.uint64(1)
 
 
@@ -56,7 +57,7 @@ class Trie:
         nothing = (MAX_EDITS + 1) * count
         best = np.full(len(words), nothing)
         possible = np.flatnonzero(self.lengths[0] >> lengths.clip(max=63).astype(np.uint64) & _ONE)
-        for span in spans(len(possible), rows_within(_CELLS, len(self.alphabet))):
+        for span in spans(len(possible), _WORDS_AT_ONCE):
             chosen = possible[span]
             for rows, terms, distances in self._walk(words.take(chosen), lengths[chosen]):
                 np.minimum.at(best, chosen[rows], distances * count + terms)
@@ -65,24 +66,27 @@ class Trie:
 
     def _walk(self, words: pa.Array, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Level by level, the words that accept a term, with that term and their distance."""
-        places, final = self._places_of_letters(words, lengths), _ONE << lengths.astype(np.uint64)
+        places = self._places_of_letters(words, lengths).ravel()
+        final = _ONE << lengths.astype(np.uint64)
         rows, nodes = np.arange(len(words)), np.zeros(len(words), np.int64)
-        states = [np.full(len(words), (2 << d) - 1, np.uint64) for d in range(MAX_EDITS + 1)]
+        states = np.array([np.full(len(words), (2 << d) - 1, np.uint64) for d in _DISTANCES])
         while len(rows):
-            counts = self.children[nodes]
+            counts = self.children.take(nodes)
             came = np.repeat(np.arange(len(rows)), counts)
-            nodes = ranges(self.first_child[nodes], counts)
-            fitting = np.flatnonzero(self.lengths[nodes] & final[rows][came] != 0)
-            came, nodes = came[fitting], nodes[fitting]
-            rows = rows[came]
-            states = _step([state[came] for state in states], places[rows, self.letters[nodes]])
-
-            within = np.choose(self.edits[nodes], states) & (final[rows] << _ONE) - _ONE
-            alive = np.flatnonzero(within != 0)
-            rows, nodes, states = rows[alive], nodes[alive], [state[alive] for state in states]
-            ends = np.flatnonzero(self.ending[nodes] >= 0)
+            nodes = ranges(self.first_child.take(nodes), counts)
+            own_length = final.take(rows).repeat(counts)
+            fitting = np.flatnonzero(self.lengths.take(nodes) & own_length != 0)
+            came, nodes = came.take(fitting), nodes.take(fitting)
+            rows = rows.take(came)
+            letters = places.take(rows * len(self.alphabet) + self.letters.take(nodes))
+            states = _step(states.take(came, axis=1), letters)
+
+            allowed = states.take(self.edits.take(nodes) * len(rows) + np.arange(len(rows)))
+            alive = np.flatnonzero(allowed != 0)
+            rows, nodes, states = rows.take(alive), nodes.take(alive), states.take(alive, axis=1)
+            ends = np.flatnonzero(self.ending.take(nodes) >= 0)
             terms = self.ending[nodes[ends]]
-            distances = sum(state[ends] & final[rows[ends]] == 0 for state in states)
+            distances = (states[:, ends] & final[rows[ends]] == 0).sum(axis=0)
             accepted = distances <= self.term_edits[terms]
             yield rows[ends[accepted]], terms[accepted], distances[accepted]
 
@@ -97,9 +101,9 @@ class Trie:
         return places
 
 
-def _step(states: list[np.ndarray], places: np.ndarray) -> list[np.ndarray]:
+def _step(states: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Read one letter: match it, or spend an edit on inserting, replacing or skipping a letter."""
-    after = [states[0] << _ONE & places]
-    for fewer, same in zip(states, states[1:]):
-        after.append(same << _ONE & places | fewer | (fewer | after[-1]) << _ONE)
+    after = states << _ONE & places
+    for edits in _DISTANCES[1:]:
+        after[edits] |= states[edits - 1] | (states[edits - 1] | after[edits - 1]) << _ONE
     return after

@@ -17,8 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoloom.functions.batches import binary_rows, joined_bytes, to_arrow, to_batch, vector
+from genoloom.functions.batches import (
+    binary_rows,
+    joined_bytes,
+    list_rows,
+    to_arrow,
+    to_batch,
+    vector,
+)
 from genoloom.llm.abuse_context import abuse_shares
+from genoloom.llm.bagminhash import shingle_bags, signatures
 from genoloom.llm.corpus import labelled_examples, whole_text, with_value
 from genoloom.llm.lexicon import MAX_EDITS, MAX_TERM_LETTERS, Trie
 from genoloom.llm.network import sigmoid
@@ -44,6 +52,10 @@ _MISSPELLING_ODDS = np.array([np.inf, 1.5, 0.0])
 # The weights of a constant, the amount of abuse, its density, and the amount of mention.
 _PRIOR_WEIGHTS = np.array([-3.5, 2.5, 2.0, 0.3])
 
+# However rare toxic documents are, a single one can't tell which of its words is the term.
+_MIN_TOXIC_DOCUMENTS = 2
+
+_SKETCH_SIZE = 11
 _SLICE_BYTES = 2 << 20
 _HIT = "struct<place: long, word: string, term: string, edits: long, abuse: double>"
 
@@ -112,13 +124,14 @@ def fit_toxicity_model(
     max_examples: int = 30_000,
     max_terms: int = 500,
 ) -> ToxicityModel:
-    """Learn from at most ``max_examples`` distinct texts with ``labels`` (``doc_id, label``).
+    """Learn from at most ``max_examples`` unlike texts with ``labels`` (``doc_id, label``).
 
     The lexicon has the lower-case ``seed_terms`` and at most ``max_terms`` learned ones. Null
     labels are ignored; without any labels the seeds and the prior weights make the model.
     """
     examples = labelled_examples(docs, labels, max_examples)
     examples = examples.withColumn("text", F.make_valid_utf8("text")).checkpoint()
+    examples = _without_near_copies(examples)
     odds, evidence = _term_odds(examples, seed_terms, max_terms)
     terms = sorted(odds, key=lambda term: (-odds[term], term))
     trie = Trie(terms, [tolerated_edits(term) * (odds[term] > 0) for term in terms])
@@ -178,6 +191,23 @@ def _words(texts: pa.Array) -> tuple[Texts, Tokens, pa.DictionaryArray]:
     return source, tokens, tokens.strings().dictionary_encode()
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Those that are the first to have most of their MinHash values.
+
+    Every word of a toxic text with many near copies would otherwise pass for a term.
+    """
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        values = signatures(shingle_bags(texts, width=3), _SKETCH_SIZE)
+        return list_rows(pa.array(values.ravel()), len(texts))
+
+    value = F.explode(text_udf(sketch, "array<long>")("text"))
+    firsts = examples.select("version", "label", value).groupBy("label", "col").min("version")
+    votes = firsts.groupBy("label", F.col("min(version)").alias("version")).count()
+    originals = votes.where(F.col("count") > _SKETCH_SIZE / 2).checkpoint()
+    return examples.join(F.broadcast(originals), ["version", "label"], "left_semi")
+
+
 def _term_odds(
     examples: DataFrame, seeds: Sequence[str], limit: int
 ) -> tuple[dict[str, float], np.ndarray]:
@@ -195,6 +225,7 @@ def _term_odds(
     scored = words.withColumn("odds", prior + words.clean * evidence[0] + words.toxic * evidence[1])
     # Doubtful words stay in, as one clean document fewer would have made them terms.
     credible = (F.col("odds") > evidence[0] - 1) & (F.length("word") <= MAX_TERM_LETTERS)
+    credible &= F.col("toxic") >= _MIN_TOXIC_DOCUMENTS
     best = scored.where(is_seed | credible).orderBy(is_seed.desc(), F.desc("odds"), "word")
     learned = dict(best.select("word", "odds").limit(limit + len(seeds)).collect())
     return dict.fromkeys(seeds, _SEED_ODDS) | learned, np.array(evidence)
