@@ -67,8 +67,19 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     return labels.where(~held_out()).select("doc_id", F.col(column).alias("label"))
 
 
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows with the least hashes.
+
+    They are thinned by hash first, or every task would send its own ``limit`` rows to one place.
+    """
+    pinned = rows.checkpoint()
+    draw = F.shiftrightunsigned(F.xxhash64(*pinned.columns), 11) / 2.0**53
+    thinned = pinned.where(draw * pinned.count() < 2 * limit + 100)
+    return thinned.orderBy(draw).limit(limit)
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """``version, text, label`` of at most ``limit`` labelled texts, drawn by the hash of the text.
+    """``version, text, label`` of at most ``limit`` labelled texts, drawn by hash.
 
     Copies of a text count once per label, so that a large group of them can't swamp the sample.
     Labels other than 0 and 1, and labels of null or unknown ids, are ignored.
@@ -77,5 +88,5 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFra
     texts = keyed_texts(docs)
     labelled = texts.select(*KEY).join(known.where("label in (0, 1)"), "doc_id")
     distinct = labelled.groupBy("version", "label").agg(F.min("doc_id").alias("doc_id"))
-    drawn = distinct.orderBy("version", "label").limit(limit)
+    drawn = bounded_sample(distinct, limit)
     return texts.join(F.broadcast(drawn), KEY).select("version", "text", "label").distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoloom.functions.batches import once
-from genoloom.llm.corpus import KEY, keyed_texts, whole_text
+from genoloom.llm.corpus import KEY, bounded_sample, keyed_texts, whole_text
 from genoloom.llm.forest import Tree, fit_forest, forest_sql
 
 # A candidate is a value after "=" or ":", the head of a private key, or any long token.
@@ -50,6 +50,8 @@ SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.(ya?ml|ini|p
 
 CONTEXT_CHARS = 32
 
+_DESCRIBING_TASKS = 8
+
 
 @dataclass(frozen=True)
 class SecretModel:
@@ -91,7 +93,8 @@ def common_words(docs: DataFrame, count: int = 1000) -> list[str]:
     """A dictionary in the corpus's own languages: the words that most of its documents have."""
     found = F.regexp_extract_all(whole_text(), F.lit(r" ([a-z]{4,12}+)(?= )"), 1)
     holders = docs.select(F.explode(F.array_distinct(found)).alias("word")).groupBy("word").count()
-    return [row.word for row in holders.orderBy(F.desc("count"), "word").limit(count).collect()]
+    commonest = holders.orderBy(F.desc("count"), "word").limit(count)
+    return commonest.agg(F.sort_array(F.collect_list("word"))).first()[0]
 
 
 def fit_secret_model(
@@ -104,7 +107,7 @@ def fit_secret_model(
     """
     described = findings.select("path", "value", "before", "after", F.col("label").cast("int"))
     known = described.where("label in (0, 1) and value != ''").distinct()
-    drawn = known.orderBy(F.xxhash64(*known.columns)).limit(max_examples)
+    drawn = bounded_sample(known, max_examples).repartition(_DESCRIBING_TASKS)
     features = _features(dictionary)
     rows = sorted(drawn.select("label", *features).collect())
     table = np.array(rows, float).reshape(-1, 1 + len(features))

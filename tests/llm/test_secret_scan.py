@@ -76,4 +76,4 @@ def test_without_findings_every_candidate_is_kept(spark):
 
 def test_the_dictionary_has_the_words_of_most_documents(spark):
     texts = ["a tree and rock .", "a tree and rock .", "a tree moss moss moss moss .", None]
-    assert common_words(documents(spark, enumerate(texts)), 2) == ["tree", "rock"]
+    assert common_words(documents(spark, enumerate(texts)), 2) == ["rock", "tree"]
