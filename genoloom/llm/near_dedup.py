@@ -65,8 +65,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     signed = texts.select("doc_id", _signature(similarity).alias("signed"), _digest())
     signed = signed.select("doc_id", "digest", "signed.*").checkpoint()
     firsts = lookup_table(signed, ["digest"], F.min("doc_id").alias("first"))
-    copies = signed.select("doc_id", "digest").join(firsts, "digest").where("doc_id > first")
-    originals = signed.join(firsts.withColumnRenamed("first", "doc_id"), ["doc_id", "digest"])
+    signed = signed.join(firsts, "digest").drop("digest").checkpoint()
+    originals, copies = signed.where("doc_id = first"), signed.where("doc_id > first")
     candidates = _with_leaders(originals).join(texts, "doc_id").checkpoint()
     follows = candidates.selectExpr("doc_id", "weight", "explode(leaders) as leader")
 
@@ -74,13 +74,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     exact = copies.selectExpr("doc_id as a", "first as b")
     roots = least_connected(_verified_links(stars, candidates, similarity).union(exact))
     pools = _open_pools(follows, roots).checkpoint()
-    probes = lookup_table(pools, ["pool"], F.count_if("probe").alias("probes"))
-    if most := probes.agg(F.max("probes")).first()[0]:
-        if most > (limit := CROWDED_STRIPS * STRIP_DOCUMENTS):
-            crowded = pools.join(probes.where(F.col("probes") > limit), "pool")
-            loners = _loners(crowded.select("pool", "doc_id"), candidates, similarity)
-            pools = pools.join(loners, ["pool", "doc_id"], "left_anti").checkpoint()
-        further = _verified_links(pools, candidates, similarity)
+    if pools.count():
+        further = _verified_links(_thinned(pools, candidates, similarity), candidates, similarity)
         roots = least_connected(further.union(roots.toDF("a", "b")))
 
     ids = signed.select("doc_id").distinct()
@@ -138,6 +133,16 @@ def _open_pools(follows: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
+def _thinned(pools: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pools' members without the loners of crowded pools."""
+    probes = lookup_table(pools, ["pool"], F.count_if("probe").alias("probes"))
+    crowded = probes.where(F.col("probes") > CROWDED_STRIPS * STRIP_DOCUMENTS)
+    if not crowded.count():
+        return pools
+    loners = _loners(pools.join(crowded, "pool").select("pool", "doc_id"), texts, similarity)
+    return pools.join(loners, ["pool", "doc_id"], "left_anti").checkpoint()
+
+
 def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that share too little with all the rest of their pool to resemble any of it."""
 
@@ -172,14 +177,20 @@ def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity
     )
     strip = "if(probe, pmod(xxhash64(doc_id), probing), probing + pmod(xxhash64(doc_id), other))"
     partners = "explode(sequence(0, probing + if(probe, other, 0) - 1)) as partner"
-    met = members.join(shapes.where("probes > 0"), "pool")
-    met = met.selectExpr("*", f"{strip} as strip", partners)
-    tile = "xxhash64(pool, least(strip, partner), greatest(strip, partner)) as tile"
+    shaped = members.join(shapes.where("probes > 0"), "pool")
+    met = shaped.selectExpr("*", f"{strip} as strip", partners)
+    number = "least(strip, partner) * (probing + other) + greatest(strip, partner)"
     placed = met.where("strip != partner or probes > 1").selectExpr(
-        "doc_id", "label", tile, "strip <= partner as is_row", "strip >= partner as is_column"
+        "doc_id",
+        "label",
+        f"shiftrightunsigned(xxhash64(pool), 2) + {number} as tile",
+        "strip <= partner as is_row",
+        "strip >= partner as is_column",
     )
     tiles = placed.join(texts.select("doc_id", "text"), "doc_id")
-    ordered = tiles.repartition(task_count(tiles.sparkSession), "tile").sortWithinPartitions("tile")
+    tasks = task_count(tiles.sparkSession)
+    in_turn = tiles.repartitionById(tasks, F.expr(f"int(tile % {tasks})"))
+    ordered = in_turn.sortWithinPartitions("tile")
     return ordered.mapInArrow(lambda batches: _link_tiles(batches, similarity), "a long, b long")
 
 
