@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoloom.errors import InputError
-from genoloom.functions.batches import ceil_div, contiguous, joined_bytes, to_table, vector
+from genoloom.functions.batches import contiguous, joined_bytes, to_table, vector
 from genoloom.llm.corpus import KEY, keyed_texts
 from genoloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 from genoloom.llm.tokens import (
@@ -53,7 +53,6 @@ PARTS_PER_SEGMENT = 64
 MAX_UNSALTED_SHARE = 1 / 32
 
 BLOCK_BYTES = 4 << 20
-BLOCKS_PER_TASK = 8
 SHARD_BYTES = 1 << 20
 
 _HASHED_AT_ONCE = 1 << 15
@@ -87,9 +86,9 @@ def remove_repeated_substrings(
         raise InputError("min_length must be at least 1")
     texts = keyed_texts(docs)
     count, size = texts.selectExpr("count(*)", "ifnull(sum(octet_length(text) + 64), 0)").first()
-    tasks = max(task_count(docs.sparkSession), ceil_div(size, BLOCK_BYTES * BLOCKS_PER_TASK))
+    tasks = task_count(docs.sparkSession, size // BLOCK_BYTES)
     unsalted = min(count * MAX_UNSALTED_SHARE, segments_per_home * PARTS_PER_SEGMENT)
-    buckets = max(tasks, ceil_div(size, BLOCK_BYTES))
+    buckets = tasks * (size // (tasks * BLOCK_BYTES) + 1)
     router = _Router(min_length, buckets, segments_per_home, unsalted)
     block = F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int")
     blocks = texts.withColumn("block", block).repartitionById(tasks, "block").groupBy("block")
