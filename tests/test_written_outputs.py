@@ -51,6 +51,11 @@ def test_the_merged_files_hold_the_returned_calls(spark, made_up_dir, tmp_path,
     assert_same(conflicts, counted.select(conflicts.columns))
 
 
+def test_rejected_records_by_reason(made_up_dir, run, table):
+    run(sequencing.vcf_to_gen)
+    assert_same(table("rejects"), run_sql(sequencing_sql.VCF_REJECT_COUNTS, made_up_dir))
+
+
 def test_records_by_variant_class(run, table):
     counts = run(sequencing.vcf_variant_classes).where("n_kept > 0")
     written = table("records").groupBy("file_id", "mode").count()
