@@ -69,7 +69,8 @@ def benchmark_overlaps(
         {"place": "item_place", "n_words": "item_words", "context": "item_context"}
     )
     wanted = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tested))
-    hits = _seeds(keyed_texts(docs), matching, wanted).join(tested, "seed")
+    # Verifying in a stage of its own evens out common seeds, and needs one Python worker per task.
+    hits = _seeds(keyed_texts(docs), matching, wanted).join(tested, "seed").hint("rebalance")
 
     def verify(own: pa.Array, theirs: pa.Array, item_words: pa.Array) -> dict:
         contexts = (number_matrix(side, np.uint32) for side in (own, theirs))
