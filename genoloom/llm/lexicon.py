@@ -4,6 +4,8 @@ Each word has a Levenshtein automaton, kept as one bit set per number of edits (
 bit ``i`` of set ``d`` says that the letters read so far are within ``d`` edits of the word's first
 ``i`` letters. The automata of many words descend the lexicon's trie together, level by level. A
 branch is left as soon as the automaton has no state in it.
+
+A term that ends in ``*`` is a *stem*: its last edge takes whatever is left of a word.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ from genoloom.llm.tokens import offsets_of, ranges
 
 MAX_EDITS = 2
 MAX_TERM_LETTERS = 60
+ANY_ENDING = "*"
+
+# The letter on a stem's last edge. Unlike the asterisk, it is found within no word.
+_REST = " "
 
 _DISTANCES = range(MAX_EDITS + 1)
 _WORDS_AT_ONCE = 2048
@@ -32,6 +38,7 @@ class Trie:
     def __init__(self, terms: Sequence[str], edits: Sequence[int]) -> None:
         if any(not 0 < len(term) <= MAX_TERM_LETTERS for term in terms):
             raise InputError(f"a term has from 1 to {MAX_TERM_LETTERS} letters")
+        terms = [term[:-1] + _REST if term.endswith(ANY_ENDING) else term for term in terms]
         prefixes = {term[:length] for term in terms for length in range(len(term) + 1)} | {""}
         ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: node for node, prefix in enumerate(ordered)}
@@ -42,6 +49,7 @@ class Trie:
         self.first_child = offsets_of(self.children)[:-1] + 1
         self.term_edits = np.array(edits, np.int64).clip(0, MAX_EDITS)
         self.ending = np.full(len(nodes), -1)
+        self.takes_rest = np.zeros(len(nodes), bool)
         # The most edits, and as a bit set the lengths of word, that some term below could accept.
         self.edits = np.zeros(len(nodes), np.int64)
         self.lengths = np.zeros(len(nodes), np.uint64)
@@ -49,7 +57,10 @@ class Trie:
             path = [nodes[term[:length]] for length in range(len(term) + 1)]
             self.ending[path[-1]] = number
             self.edits[path] = self.edits[path].clip(allowed)
-            self.lengths[path] |= np.uint64((2 << 2 * allowed) - 1 << len(term) >> allowed)
+            self.takes_rest[path[-1]] = is_stem = term.endswith(_REST)
+            shortest = max(len(term) - is_stem - allowed, 0)
+            longest = (MAX_TERM_LETTERS if is_stem else len(term)) + allowed
+            self.lengths[path] |= np.uint64((2 << longest) - (1 << shortest))
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's nearest term, the earliest of equals, and its distance; -1 for none."""
@@ -79,7 +90,10 @@ class Trie:
             came, nodes = came.take(fitting), nodes.take(fitting)
             rows = rows.take(came)
             letters = places.take(rows * len(self.alphabet) + self.letters.take(nodes))
+            stems = np.flatnonzero(self.takes_rest.take(nodes))
+            finished = (states[:, came[stems]] != 0) * final[rows[stems]]
             states = _step(states.take(came, axis=1), letters)
+            states[:, stems] = finished
 
             allowed = states.take(self.edits.take(nodes) * len(rows) + np.arange(len(rows)))
             alive = np.flatnonzero(allowed != 0)

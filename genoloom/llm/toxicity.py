@@ -1,8 +1,9 @@
 """Scoring documents for abuse from a lexicon, its misspellings, and the words around each hit.
 
-The lexicon is a short seed list plus the words that labelled documents show to be abusive. Each hit
-has a *strength*, the belief that the word as spelled is such a term, and a context score that
-divides it between *abuse* and mere *mention*. A logistic model turns the sums into a probability.
+The lexicon is a short seed list plus the words and stems that labelled documents show to be
+abusive. Each hit has a *strength*, the belief that the word as spelled is such a term, and a
+context score that divides it between *abuse* and mere *mention*. A logistic model turns the sums
+into a probability.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from genoloom.functions.batches import (
 from genoloom.llm.abuse_context import abuse_shares
 from genoloom.llm.bagminhash import shingle_bags, signatures
 from genoloom.llm.corpus import labelled_examples, whole_text, with_value
-from genoloom.llm.lexicon import MAX_EDITS, MAX_TERM_LETTERS, Trie
+from genoloom.llm.lexicon import ANY_ENDING, MAX_EDITS, MAX_TERM_LETTERS, Trie
 from genoloom.llm.network import sigmoid
 from genoloom.llm.tokens import Texts, Tokens, text_slices, text_udf
 
@@ -41,6 +42,9 @@ SEED_TERMS = (
 # Signs that stand in for a letter within a word.
 DISGUISES = b"*!@$"
 
+# The lengths of the stems under which the inflected forms of a term pool their evidence.
+STEM_LETTERS = range(4, 11)
+
 # Beliefs before any label is seen: the log odds that a seed is a term, how many terms a vocabulary
 # has, the share of toxic documents among those with a term, and by distance the log odds that a
 # word near a term is a misspelling of it.
@@ -126,8 +130,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` unlike texts with ``labels`` (``doc_id, label``).
 
-    The lexicon has the lower-case ``seed_terms`` and at most ``max_terms`` learned ones. Null
-    labels are ignored; without any labels the seeds and the prior weights make the model.
+    The lexicon has the lower-case ``seed_terms`` and at most ``max_terms`` learned ones; one that
+    ends in ``*`` matches with any ending. Null labels are ignored; without any labels the seeds and
+    the prior weights make the model.
     """
     examples = labelled_examples(docs, labels, max_examples)
     examples = examples.withColumn("text", F.make_valid_utf8("text")).checkpoint()
@@ -181,8 +186,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
 
 
 def tolerated_edits(term: str) -> int:
-    """Short terms must match exactly, since nearly every change makes them another word."""
-    return min((len(term) - 1) // 4, MAX_EDITS)
+    """Stems and short terms must match exactly: nearly every change makes them another word."""
+    return 0 if term.endswith(ANY_ENDING) else min((len(term) - 1) // 4, MAX_EDITS)
 
 
 def _words(texts: pa.Array) -> tuple[Texts, Tokens, pa.DictionaryArray]:
@@ -219,6 +224,7 @@ def _term_odds(
     usual = min((toxic + 1) / (clean + toxic + 2), _TOXIC_SHARE)
     evidence = [math.log((1 - _TOXIC_SHARE) / (1 - usual)), math.log(_TOXIC_SHARE / usual)]
 
+    words = words.unionByName(_stems(words))
     is_seed = F.col("word").isin(list(seeds))
     rarity = math.log(_EXPECTED_TERMS / (vocabulary + 100 * _EXPECTED_TERMS))
     prior = F.when(is_seed, _SEED_ODDS).otherwise(rarity)
@@ -231,6 +237,24 @@ def _term_odds(
     return dict.fromkeys(seeds, _SEED_ODDS) | learned, np.array(evidence)
 
 
+def _stems(words: DataFrame) -> DataFrame:
+    """Each family of words that begin alike, under its longest stem, with its summed holders.
+
+    The form with the most toxic holders doesn't speak for its family, or every beginning of a term
+    would be a stem.
+    """
+    beginnings = F.array_distinct(F.array(*(F.left("word", F.lit(n)) for n in STEM_LETTERS)))
+    members = words.withColumn("stem", F.explode(beginnings))
+    families = members.groupBy("stem").agg(
+        F.sum("clean").alias("clean"),
+        (F.sum("toxic") - F.max("toxic")).alias("toxic"),
+        F.bit_xor(F.xxhash64("word")).alias("family"),
+    )
+    attested = families.where(F.col("toxic") >= _MIN_TOXIC_DOCUMENTS)
+    stem = F.concat(F.max("stem"), F.lit(ANY_ENDING)).alias("word")
+    return attested.groupBy("family", "clean", "toxic").agg(stem).drop("family")
+
+
 def _holders_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
         _, tokens, words = _words(batch["text"])
