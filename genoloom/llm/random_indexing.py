@@ -23,6 +23,12 @@ from genoloom.runtime import task_count
 # Pooling also reports how alike tokens are at these distances, which tells repetition from prose.
 LAGS = (1, 2, 3)
 
+# Each task sends a whole table of sums, so it takes several pieces of this many documents.
+DOCUMENTS_PER_PIECE = 25_000
+
+# A token adds at most 2 to a sum, so 32 bits hold this many tokens with room to spare.
+TOKENS_PER_TABLE = 1 << 28
+
 _STRIPES = 256
 _TOKENS_AT_ONCE = 1 << 13
 
@@ -66,9 +72,10 @@ class WordVectors:
 
 def learn_word_vectors(docs: DataFrame, rows: int = 1 << 16, dimensions: int = 48) -> WordVectors:
     """Sum the contexts of all tokens of all documents. ``rows`` is a multiple of 256."""
-    texts = keyed_texts(docs).select("text").coalesce(task_count(docs.sparkSession))
-    schema = "stripe long, sums binary"
-    partial = texts.mapInArrow(lambda batches: _context_sums(batches, rows, dimensions), schema)
+    tasks = task_count(docs.sparkSession, docs.count() // DOCUMENTS_PER_PIECE)
+    texts = keyed_texts(docs).select("text").coalesce(tasks)
+    schema, capacity = "stripe long, sums binary", TOKENS_PER_TABLE
+    partial = texts.mapInArrow(lambda own: _context_sums(own, rows, dimensions, capacity), schema)
     by_stripe = partial.repartition("stripe").sortWithinPartitions("stripe")
     stripes = by_stripe.mapInArrow(lambda batches: _unit_rows(batches, dimensions), schema)
     fetched = stripes.toArrow()
@@ -83,10 +90,13 @@ def _slots(hashes: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _context_sums(
-    batches: Iterator[pa.RecordBatch], rows: int, dimensions: int
+    batches: Iterator[pa.RecordBatch], rows: int, dimensions: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    """A task's sums. They are whole numbers, so the order of adding them up doesn't matter."""
-    sums = np.zeros(rows * dimensions, np.int32)
+    """A task's sums, sent on whenever they hold ``capacity`` tokens.
+
+    They are whole numbers, so the order of adding them up doesn't matter.
+    """
+    sums, held = np.zeros(rows * dimensions, np.int32), 0
     for batch in text_slices(batches):
         tokens = Texts.of(batch["text"]).terms_and_marks()
         hashes, owners = tokens.hashes(), tokens.rows()
@@ -97,8 +107,16 @@ def _context_sums(
         for sign, as_left, as_right in ((adjacent, *places[:2]), (-adjacent, *places[2:])):
             np.add.at(sums, cells[1:] + as_left[:-1], sign)
             np.add.at(sums, cells[:-1] + as_right[1:], sign)
-    if sums.any():
-        yield to_batch(stripe=np.arange(_STRIPES), sums=binary_rows(sums.reshape(_STRIPES, -1)))
+        held += len(hashes)
+        if held >= capacity:
+            yield _in_stripes(sums)
+            sums, held = np.zeros_like(sums), 0
+    if held:
+        yield _in_stripes(sums)
+
+
+def _in_stripes(sums: np.ndarray) -> pa.RecordBatch:
+    return to_batch(stripe=np.arange(_STRIPES), sums=binary_rows(sums.reshape(_STRIPES, -1)))
 
 
 def _unit_rows(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:

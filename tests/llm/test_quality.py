@@ -57,6 +57,15 @@ def test_words_with_like_neighbours_get_like_vectors(spark):
     np.testing.assert_allclose(together[2], vectors.pooled(pa.array([long]))[0], atol=1e-4)
 
 
+def test_the_vectors_are_the_same_however_the_sums_are_split(graded, monkeypatch):
+    docs = graded[0].repartition(12)
+    expected = random_indexing.learn_word_vectors(docs, rows=1024).table
+    monkeypatch.setattr(random_indexing, "DOCUMENTS_PER_PIECE", 1)
+    monkeypatch.setattr(random_indexing, "TOKENS_PER_TABLE", 1)
+    for split in (docs, docs.coalesce(1)):
+        assert (random_indexing.learn_word_vectors(split, rows=1024).table == expected).all()
+
+
 def test_the_classifier_tells_unseen_junk_from_prose(graded):
     docs, known = graded
     scored = rows_of(score_quality(docs, fit_quality_model(docs, known)))
