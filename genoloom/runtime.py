@@ -7,7 +7,8 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
@@ -153,3 +154,15 @@ def together(*steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def staggered(action: Callable[[Any], Any], items: Iterable[Any], at_once: int) -> Iterator[Any]:
+    """The results of a Spark action on each item, in order, with the next ones already running."""
+    inherited = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(at_once) as pool:
+        running = deque()
+        for item in items:
+            running.append(pool.submit(inherited(action), item))
+            if len(running) == at_once:
+                yield running.popleft().result()
+        yield from (step.result() for step in running)

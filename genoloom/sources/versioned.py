@@ -12,7 +12,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +25,26 @@ from genoloom.sources.results import set_aside
 
 COMMITS_PER_GENERATION = 16
 
-_COMMIT = re.compile("commit=c[0-9a-f]{12}/")
+_COMMIT = re.compile("commit=c[0-9a-f]{12}")
 
 # The version once more as a number, since Spark writes times without statistics.
 _MICROS = "version_micros"
 
 
+class Draft(NamedTuple):
+    """Rows that are written to a table's folder, but aren't yet part of the table."""
+
+    commit: str
+    schema: StructType
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.folder = storage.qualified(folder)
         self.partition_by = list(partition_by)
         self._manifest_path = f"{self.folder}/_manifest.json"
+        self._drafts: set[str] = set()
 
     @property
     def exists(self) -> bool:
@@ -61,10 +69,17 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*folders).to(schema.toNullable())
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows for a later commit. Several drafts can be written side by side."""
+        commit = f"commit=c{uuid.uuid4().hex[:12]}"
+        self._drafts.add(commit)
+        rows.write.parquet(f"{self.folder}/{commit}", partitionBy=self.partition_by)
+        return Draft(commit, rows.schema)
+
+    def replace(self, rows: DataFrame | Draft, **notes: Any) -> None:
         self._commit(rows, [], notes, appends=1)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
+    def append(self, rows: DataFrame | Draft, **notes: Any) -> None:
         self._commit(rows, self.commits, notes, self._manifest().get("appends", 0) + 1)
 
     def compact(self, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
@@ -83,20 +98,21 @@ class VersionedTable:
 
     def set_aside_leftovers(self) -> None:
         """Put replaced and abandoned commits out of sight, so that plain readers don't see them."""
-        current = set(self.commits)
-        files = (name for name in storage.files_in(self.folder) if _COMMIT.match(name))
-        set_aside(self.folder, (name for name in files if name.split("/")[0] not in current))
+        present = set(filter(_COMMIT.fullmatch, storage.names_in(self.folder)))
+        for commit in present.difference(self.commits, self._drafts):
+            files = storage.files_in(f"{self.folder}/{commit}")
+            set_aside(self.folder, (f"{commit}/{name}" for name in files))
 
     def _manifest(self) -> dict[str, Any]:
         return json.loads(storage.read_bytes(self._manifest_path)) if self.exists else {}
 
     def _commit(
-        self, rows: DataFrame, earlier: list[str], notes: dict[str, Any], appends: int
+        self, rows: DataFrame | Draft, earlier: list[str], notes: dict[str, Any], appends: int
     ) -> None:
-        commit = f"commit=c{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.folder}/{commit}", partitionBy=self.partition_by)
+        commit, schema = rows if isinstance(rows, Draft) else self.draft(rows)
+        self._drafts.remove(commit)
         manifest = {"commits": [*earlier, commit], "appends": appends, "notes": notes}
-        manifest["schema"] = rows.schema.jsonValue()
+        manifest["schema"] = schema.jsonValue()
         storage.write_bytes(self._manifest_path, json.dumps(manifest).encode())
 
 

@@ -87,6 +87,13 @@ def move(source: str, target: str) -> None:
     file_system.move(locate(source)[1], name)
 
 
+def names_in(folder: str) -> list[str]:
+    """The names of the files and folders directly within a folder."""
+    file_system, name = locate(folder)
+    found = file_system.get_file_info(fs.FileSelector(name, allow_not_found=True))
+    return [entry.base_name for entry in found]
+
+
 def files_in(folder: str) -> list[str]:
     """The names, relative to a folder, of all files below it but Spark's checksums and marker."""
     file_system, name = locate(folder)

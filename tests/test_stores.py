@@ -1,12 +1,17 @@
 """Tables that are replaced or merged into, and what a stop leaves of them."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from genoloom.operators.cohort_qc import People
 from genoloom.operators.probabilities import is_broken
+from genoloom.operators.windows import Window
 from genoloom.plans.deliveries import ProbabilityStore, ScanStore
+from genoloom.plans.restart import WindowLedger
+from genoloom.runtime import local_frame
 from genoloom.sources import versioned
 from genoloom.sources.results import read_table, write_table
 from genoloom.sources.tables import Tables
@@ -25,6 +30,28 @@ def test_a_stop_leaves_the_former_table(spark, tmp_path, stop_at_commit):
     assert spark.read.parquet(str(tmp_path)).count() == 5
 
 
+def test_overlapping_steps_are_committed_in_order_up_to_a_failure(spark, tmp_path):
+    windows, later_step_began = [Window(1, start) for start in range(1, 7)], threading.Event()
+
+    def rows_of(step):
+        return local_frame(spark, step, "chr int, window_start bigint")
+
+    def slow_then_failing(step):
+        if windows[0] in step:
+            assert later_step_began.wait(60)
+        later_step_began.set()
+        if windows[3] in step:
+            raise RuntimeError("stopped on purpose")
+        return rows_of(step)
+
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        WindowLedger(spark, str(tmp_path), "same").fill(windows, 1, slow_then_failing)
+    restarted = WindowLedger(spark, str(tmp_path), "same")
+    assert restarted.finished == windows[:3] and restarted.table.read().count() == 3
+    restarted.fill(restarted.pending(windows), 1, rows_of)
+    assert sorted(spark.read.parquet(str(tmp_path)).select(*Window._fields).collect()) == windows
+
+
 def test_a_rerun_replaces_a_result_and_nothing_else(spark, tmp_path):
     def rows(count, value="id"):
         return spark.range(count).selectExpr(f"{value} as id", "int(id % 3) as chr")
