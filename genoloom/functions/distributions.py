@@ -17,14 +17,24 @@ CHI_SQUARE_MEDIAN = 0.4549364
 _MAX_NEWTON_STEPS = 60
 _MAX_FRACTION_TERMS = 100_000
 
-_erfc = np.vectorize(math.erfc, otypes=[float])
+_STEP = 0.5
+_SQUARED_NODES = (_STEP * (np.arange(14) + 0.5)) ** 2
+
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
 def chi_square_tail(statistic: np.ndarray) -> np.ndarray:
-    """The upper tail with one degree of freedom, at least ``MIN_P_VALUE``."""
+    """The upper tail with one degree of freedom, at least ``MIN_P_VALUE``.
+
+    This is erfc by the midpoint rule, which with a term for the integrand's pole reaches double
+    precision (Al Azah and Chandler-Wilde 2021).
+    """
+    square = np.minimum(statistic / 2, -math.log(MIN_P_VALUE), dtype=float)
     with np.errstate(invalid="ignore"):
-        return np.maximum(_erfc(np.sqrt(statistic / 2)), MIN_P_VALUE)
+        x = np.sqrt(square)
+        pole = np.where(x < math.pi / _STEP, 2 / (1 + np.exp(2 * math.pi / _STEP * x)), 0)
+    total = sum(math.exp(-node) / (square + node) for node in _SQUARED_NODES)
+    return np.clip(2 * _STEP / math.pi * x * np.exp(-square) * total + pole, MIN_P_VALUE, 1)
 
 
 def six_digits(p_value: Column | str) -> Column:

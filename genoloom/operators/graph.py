@@ -52,22 +52,25 @@ def _contracted(links: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _label_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
+    if ends := [np.stack([vector(batch["a"]), vector(batch["b"])]) for batch in batches]:
+        nodes, numbers = np.unique(np.hstack(ends, dtype=np.int64), return_inverse=True)
+        roots = least_linked(len(nodes), *numbers.reshape(2, -1))
+        yield to_batch(node=nodes, component=nodes[roots])
 
-    def root(node: int) -> int:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = parent[above]
-            node = above
-        return node
 
-    for batch in batches:
-        for a, b in zip(vector(batch["a"]).tolist(), vector(batch["b"]).tolist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    nodes = list(parent)
-    yield to_batch(
-        node=np.array(nodes, np.int64), component=np.array([root(n) for n in nodes], np.int64)
-    )
+def least_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes, the least one that the edges ``a, b`` connect it with.
+
+    In each pass every tree hooks onto the least of its neighbours, and the trees are flattened.
+    """
+    roots = np.arange(count)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+        a, b = roots[a], roots[b]
+    return roots
 
 
 def settle(losers: np.ndarray, winners: np.ndarray, state: np.ndarray) -> None:
