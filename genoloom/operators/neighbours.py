@@ -27,6 +27,7 @@ from genoloom.model import Panel, Study
 from genoloom.operators.alignment import typed_links, with_links, with_typed_calls
 from genoloom.operators.keyed import dealt, with_guides
 from genoloom.operators.windows import WINDOW_KEY, Genome
+from genoloom.runtime import task_count
 
 NEIGHBOURS = 10
 SITES_PER_PART = 2048
@@ -64,18 +65,20 @@ def impute_from_neighbours(
         )
 
     links = typed_links(study.variants, panel.sites)
-    sites = _salted(with_links(genome.place(panel.packed().sites), links).checkpoint(), width)
-    nearest = _nearest(with_typed_calls(sites.where("typed"), study), width, haplotypes, neighbours)
+    linked = with_links(genome.place(panel.packed().sites), links).checkpoint()
+    size = min(SITES_PER_PART, rows_within(_CELLS_PER_PART, width))
+    sites, tasks = _salted(linked, size), task_count(linked.sparkSession, linked.count() // size)
+    typed = with_typed_calls(sites.where("typed"), study)
+    nearest = _nearest(typed, width, haplotypes, neighbours, tasks)
     untyped = sites.where("not typed").select(*_SITE_COLUMNS, "turn", "part", "haps")
-    parts = with_guides(untyped, nearest, WINDOW_KEY, *_PART_KEY)
+    parts = with_guides(untyped, nearest, WINDOW_KEY, *_PART_KEY, tasks=tasks)
     site_fields = fields_of(untyped.select(*_SITE_COLUMNS))
     schema = ", ".join([site_fields, *(f"{name} double" for name in _SUMMARY), "probs binary"])
     return parts.applyInArrow(vote, schema)
 
 
-def _salted(sites: DataFrame, width: int) -> DataFrame:
-    """The sites of windows that hold typed ones, each in a ``part`` of bounded size."""
-    size = min(SITES_PER_PART, rows_within(_CELLS_PER_PART, width))
+def _salted(sites: DataFrame, size: int) -> DataFrame:
+    """The sites of windows that hold typed ones, each in a ``part`` of about ``size`` at most."""
     windows = sites.groupBy(WINDOW_KEY).agg(
         F.expr(f"ceil(count(*) / {size}) as parts"),
         F.expr("any(typed) as has_typed"),
@@ -88,7 +91,9 @@ def _salted(sites: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _nearest(typed: DataFrame, width: int, haplotypes: int, neighbours: int) -> DataFrame:
+def _nearest(
+    typed: DataFrame, width: int, haplotypes: int, neighbours: int, tasks: int
+) -> DataFrame:
     """Per window and strip of samples, their ``nearest`` as ``distance * panel size + slot``."""
     people = haplotypes // 2
 
@@ -113,7 +118,7 @@ def _nearest(typed: DataFrame, width: int, haplotypes: int, neighbours: int) ->
 
     fields = "chr int, window_start bigint, strip bigint"
     return (
-        dealt(typed.select(*_PART_KEY, "calls", "haps"), *_PART_KEY)
+        dealt(typed.select(*_PART_KEY, "calls", "haps"), *_PART_KEY, tasks=tasks)
         .applyInArrow(measure, f"{fields}, distances binary")
         .groupBy(*WINDOW_KEY, "strip")
         .applyInArrow(choose, f"{fields}, nearest binary")
