@@ -27,6 +27,7 @@ from genoloom.llm.bagminhash import Bags, band_keys, shingle_bags, signatures
 from genoloom.llm.components import least_connected
 from genoloom.llm.corpus import keyed_texts
 from genoloom.llm.tokens import GOLDEN, offsets_of, ranges, run_starts, slices_of, text_udf
+from genoloom.operators.graph import least_linked
 from genoloom.operators.keyed import lookup_table
 from genoloom.runtime import task_count
 
@@ -208,7 +209,7 @@ def _link_tiles(
         rows, columns = _similar_pairs(tile, similarity.threshold)
         if len(rows):
             labels = vector(tile["label"])
-            yield to_batch(a=labels, b=labels[_local_roots(len(labels), rows, columns)])
+            yield to_batch(a=labels, b=labels[least_linked(len(labels), rows, columns)])
 
 
 def _numbered(bags: Bags) -> pa.Array:
@@ -240,14 +241,3 @@ def _similar_pairs(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray,
         common += has[rows] @ has[columns].T
     left, right = np.nonzero(common / (sizes[rows, None] + sizes[columns] - common) >= threshold)
     return rows[left], columns[right]
-
-
-def _local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The least member of each one's component within a tile."""
-    roots = np.arange(count)
-    while (roots[left] != roots[right]).any():
-        lower = np.minimum(roots[left], roots[right])
-        np.minimum.at(roots, left, lower)
-        np.minimum.at(roots, right, lower)
-        roots = roots[roots]
-    return roots
