@@ -186,8 +186,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
 
 
 def tolerated_edits(term: str) -> int:
-    """Stems and short terms must match exactly: nearly every change makes them another word."""
-    return 0 if term.endswith(ANY_ENDING) else min((len(term) - 1) // 4, MAX_EDITS)
+    """Short terms must match exactly, since nearly every change makes them another word."""
+    return min((len(term.removesuffix(ANY_ENDING)) - 1) // 4, MAX_EDITS)
 
 
 def _words(texts: pa.Array) -> tuple[Texts, Tokens, pa.DictionaryArray]:
@@ -234,7 +234,14 @@ def _term_odds(
     credible &= F.col("toxic") >= _MIN_TOXIC_DOCUMENTS
     best = scored.where(is_seed | credible).orderBy(is_seed.desc(), F.desc("odds"), "word")
     learned = dict(best.select("word", "odds").limit(limit + len(seeds)).collect())
-    return dict.fromkeys(seeds, _SEED_ODDS) | learned, np.array(evidence)
+    needed = {t: odds for t, odds in learned.items() if t in seeds or not _is_covered(t, learned)}
+    return dict.fromkeys(seeds, _SEED_ODDS) | needed, np.array(evidence)
+
+
+def _is_covered(term: str, odds: dict[str, float]) -> bool:
+    """Whether a likelier stem already matches all that a term does."""
+    stems = (term[:length] + ANY_ENDING for length in STEM_LETTERS)
+    return any(odds.get(stem, -math.inf) > odds[term] for stem in stems)
 
 
 def _stems(words: DataFrame) -> DataFrame:
