@@ -53,6 +53,7 @@ class Trie:
         # The most edits, and as a bit set the lengths of word, that some term below could accept.
         self.edits = np.zeros(len(nodes), np.int64)
         self.lengths = np.zeros(len(nodes), np.uint64)
+        self.outlines = set()
         for number, (term, allowed) in enumerate(zip(terms, self.term_edits.tolist())):
             path = [nodes[term[:length]] for length in range(len(term) + 1)]
             self.ending[path[-1]] = number
@@ -61,13 +62,15 @@ class Trie:
             shortest = max(len(term) - is_stem - allowed, 0)
             longest = (MAX_TERM_LETTERS if is_stem else len(term)) + allowed
             self.lengths[path] |= np.uint64((2 << longest) - (1 << shortest))
+            letter_set = np.uint64(sum({1 << ord(letter) % 64 for letter in term.rstrip(_REST)}))
+            self.outlines.add((letter_set, allowed, shortest, longest))
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's nearest term, the earliest of equals, and its distance; -1 for none."""
         lengths, count = vector(pc.utf8_length(words)), max(len(self.term_edits), 1)
         nothing = (MAX_EDITS + 1) * count
         best = np.full(len(words), nothing)
-        possible = np.flatnonzero(self.lengths[0] >> lengths.clip(max=63).astype(np.uint64) & _ONE)
+        possible = np.flatnonzero(self._may_match(words, lengths))
         for span in spans(len(possible), _WORDS_AT_ONCE):
             chosen = possible[span]
             for rows, terms, distances in self._walk(words.take(chosen), lengths[chosen]):
@@ -75,6 +78,16 @@ class Trie:
         found = best < nothing
         return np.where(found, best % count, -1), np.where(found, best // count, -1)
 
+    def _may_match(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
+        """Each letter of a term that a word lacks costs an edit, which rules most words out."""
+        bits = _ONE << np.append(_code_points(words) % 64, 0).astype(np.uint64)
+        lacking = ~np.bitwise_or.reduceat(bits, offsets_of(lengths)[:-1])
+        sizes, possible = lengths.clip(max=255).astype(np.uint8), np.zeros(len(words), bool)
+        for letter_set, allowed, shortest, longest in self.outlines:
+            fitting = (sizes >= shortest) & (sizes <= longest)
+            possible |= fitting & (np.bitwise_count(lacking & letter_set) <= allowed)
+        return possible
+
     def _walk(self, words: pa.Array, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Level by level, the words that accept a term, with that term and their distance."""
         places = self._places_of_letters(words, lengths).ravel()
@@ -106,7 +119,7 @@ class Trie:
 
     def _places_of_letters(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """For each word and letter of the trie, the bit set of the letter's places, from 1."""
-        points = np.frombuffer(str(joined_bytes(words), "utf-8").encode("utf-32-le"), np.uint32)
+        points = _code_points(words)
         letters = self.alphabet.searchsorted(points).clip(max=len(self.alphabet) - 1)
         bits = (self.alphabet[letters] == points) * (_ONE << ranges(1, lengths).view(np.uint64))
         places = np.zeros((len(words), len(self.alphabet)), np.uint64)
@@ -115,6 +128,10 @@ class Trie:
         return places
 
 
+def _code_points(words: pa.Array) -> np.ndarray:
+    return np.frombuffer(str(joined_bytes(words), "utf-8").encode("utf-32-le"), np.uint32)
+
+
 def _step(states: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Read one letter: match it, or spend an edit on inserting, replacing or skipping a letter."""
     after = states << _ONE & places
