@@ -1,26 +1,33 @@
 """Deleting from each document the blocks of lines that align with an earlier document.
 
-Every shared line names one partner for the documents that have it: the first of them. So there are
-never more pairs than lines, however many documents have a line. A document takes its partners in
-the order of their rarest line, since that points at the text it was copied from rather than at a
-stranger with the same footer. A partner is passed over once the lines that named it are deleted.
-No line is too common to be looked at.
+A *run* is a shortest stretch of lines that is long enough to be a block, and every block is covered
+by the runs within it. Each shared run names one partner for the documents that have it: the first of
+them. That one has the whole run, so the other holders could take nothing more, and the number of
+pairs follows the number of lines, however many documents have a run.
+
+A document takes its partners in the order of their rarest run, since that points at the text it was
+copied from rather than at a stranger with the same footer. Patience diff aligns the two. What it
+leaves of the runs that named the partner, because they were moved or repeated, is aligned again
+with the run as the anchor. No line is too common to be looked at.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, cached_property
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoloom.functions.batches import ceil_div
+from genoloom.functions.batches import ceil_div, to_arrow, vector
 from genoloom.llm.corpus import KEY, keyed_texts, with_results
 from genoloom.llm.patience import patience_matches
+from genoloom.llm.tokens import GOLDEN, mix, offsets_of
 from genoloom.operators.keyed import dealt, lookup_table
 from genoloom.runtime import task_count
 
@@ -40,11 +47,12 @@ Places = dict[int, list[int]]
 def remove_aligned_lines(docs: DataFrame, min_block_bytes: int = 50) -> DataFrame:
     """Cut the copied blocks from ``text``, and add ``n_removed_lines`` and ``removed_blocks``.
 
-    Lines end at a line feed and are compared without the white space around them. A block is a run
-    of lines that patience diff aligns with a run in the input text of a document with a smaller id.
-    It is deleted if it has ``min_block_bytes``, so short lines that agree by chance stay. Blank
-    lines aren't aligned; they go only from within a block. ``removed_blocks`` gives each block's
-    lines, from 0 and without ``stop``, and the partner; blocks of two partners may overlap.
+    Lines end at a line feed and are compared without the white space around them. A block is a
+    stretch of lines that also follow each other in the input text of a document with a smaller id,
+    wherever they stand there. Every block that has ``min_block_bytes`` is deleted, so short lines
+    that agree by chance stay. Blank lines aren't aligned; they go only from within a block.
+    ``removed_blocks`` gives each block's lines, from 0 and without ``stop``, and the partner;
+    blocks may overlap.
 
     Every row stays, if need be with an empty text; a null text stays null. Rows with one id take
     nothing from each other, and a row without an id neither loses nor takes anything.
@@ -54,12 +62,12 @@ def remove_aligned_lines(docs: DataFrame, min_block_bytes: int = 50) -> DataFram
     batches = ceil_div(total, LINES_PER_BATCH)
     tasks = task_count(docs.sparkSession, batches)
     batch = f"int(pmod(xxhash64(doc_id), {max(batches, tasks)})) as batch"
-    pairs = _overlapping_pairs(lines).checkpoint()
+    pairs = _overlapping_pairs(lines, min_block_bytes).checkpoint()
 
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "partner", "named_by")))
     later = pairs.groupBy(*KEY).agg(rarest_first.alias("partners")).join(lines, KEY)
     wanted = pairs.selectExpr(batch, "partner.*").distinct()
-    earlier = wanted.join(lines.select(*KEY, "hashes"), KEY)
+    earlier = wanted.join(lines, KEY)
     sides = [dealt(side, "batch", tasks=tasks) for side in (later.selectExpr("*", batch), earlier)]
     both = sides[0].cogroup(sides[1])
     deletions = both.applyInArrow(lambda own, rest: _align(own, rest, min_block_bytes), _DELETIONS)
@@ -78,48 +86,148 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     return hashed.dropDuplicates(KEY)
 
 
-def _overlapping_pairs(lines: DataFrame) -> DataFrame:
-    """Each text with each ``partner``, the lines that name it, and the rarest's ``holders``."""
-    held = lines.select(*KEY, F.explode(F.array_distinct("hashes")).alias("line"))
+def _shortest_runs(sizes: pa.Array, hashes: pa.Array, min_bytes: int) -> pa.ListArray:
+    """Per text, each run's hash, ``start`` and ``stop``, counted in the lines that aren't blank.
+
+    One run begins at each line. One ends at each, to cover the short lines that close a block, and
+    one reaches from each to the next, to cover the blank lines that a copy may have between them.
+    """
+    lines = vector(pc.list_flatten(hashes)).view(np.uint64)
+    bounds = offsets_of(vector(pc.list_value_length(hashes)))
+    all_sizes = vector(pc.list_flatten(sizes))
+    numbers = np.flatnonzero(all_sizes)
+    before, enough = offsets_of(all_sizes[numbers]), max(min_bytes, 1)
+    onward = before.searchsorted(before[:-1] + enough)
+    backward = before.searchsorted(before[1:] - enough, "right") - 1
+    each = np.arange(len(lines))
+    starts = np.concatenate([each, backward, each])
+    stops = np.concatenate([onward, each + 1, np.maximum(onward, each + 2)])
+    in_one_text = bounds.searchsorted(starts, "right") == bounds.searchsorted(stops)
+    starts, stops = np.divmod(np.unique((starts << 32 | stops)[in_one_text]), 1 << 32)
+
+    runs, longer = np.zeros(len(starts), np.uint64), np.arange(len(starts))
+    for step in range((stops - starts).max(initial=0)):
+        longer = longer[starts[longer] + step < stops[longer]]
+        runs[longer] = mix(runs[longer] * GOLDEN + lines[starts[longer] + step])
+    tops = bounds[bounds.searchsorted(starts, "right") - 1]
+    found = to_arrow({"run": runs.view(np.int64), "start": starts - tops, "stop": stops - tops})
+    return pa.ListArray.from_arrays(starts.searchsorted(bounds).astype(np.int32), found)
+
+
+def _overlapping_pairs(lines: DataFrame, min_bytes: int) -> DataFrame:
+    """Each text with each ``partner``, the runs that name it, and the rarest's ``holders``."""
+
+    def run_hashes(sizes: pa.Array, hashes: pa.Array) -> pa.Array:
+        runs = _shortest_runs(sizes, hashes, min_bytes)
+        return pa.ListArray.from_arrays(runs.offsets, runs.values.field("run"))
+
+    hashed = F.arrow_udf(run_hashes, "array<long>")("sizes", "hashes")
+    held = lines.select(*KEY, hashed.alias("runs")).selectExpr(
+        *KEY, "explode(array_distinct(runs)) as run"
+    )
     counted = lookup_table(
         held,
-        ["line"],
+        ["run"],
         F.count("*").alias("holders"),
         F.min("doc_id").alias("first"),
         F.min_by("version", "doc_id").alias("its_version"),
     )
     partner = F.struct(F.col("first").alias("doc_id"), F.col("its_version").alias("version"))
-    named = held.join(counted.where("holders > 1"), "line").where("first < doc_id")
+    named = held.join(counted.where("holders > 1"), "run").where("first < doc_id")
     return named.groupBy(*KEY, partner.alias("partner")).agg(
-        F.min("holders").alias("holders"), F.collect_list("line").alias("named_by")
+        F.min("holders").alias("holders"), F.collect_list("run").alias("named_by")
     )
 
 
+class _Text:
+    """The lines of a text that aren't blank, and where each line and each run stands in them."""
+
+    def __init__(self, hashes: pa.ListScalar, runs: pa.ListScalar) -> None:
+        self.lines = hashes.values.to_numpy().tolist()
+        self.places = _places(self.lines)
+        self._runs = runs
+
+    @cached_property
+    def spans(self) -> dict[int, list[tuple[int, int]]]:
+        spans = defaultdict(list)
+        fields = (field.to_numpy().tolist() for field in self._runs.values.flatten())
+        for run, start, stop in zip(*fields):
+            spans[run].append((start, stop))
+        return spans
+
+
 def _align(documents: pa.Table, partners: pa.Table, min_bytes: int) -> pa.Table:
     rows = {key: row for row, key in enumerate(zip(*(partners[name].to_pylist() for name in KEY)))}
+    own_runs, their_runs = (
+        _shortest_runs(side["sizes"], side["hashes"], min_bytes) for side in (documents, partners)
+    )
 
     @cache
-    def places_in(doc_id: int, version: int) -> Places:
-        return _places(partners["hashes"][rows[doc_id, version]].values.to_numpy().tolist())
+    def partner(doc_id: int, version: int) -> _Text:
+        row = rows[doc_id, version]
+        return _Text(partners["hashes"][row], their_runs[row])
 
     deletions = []
-    for document in documents.to_pylist():
-        sizes, own = document["sizes"], _places(document["hashes"])
-        numbers = [number for number, size in enumerate(sizes) if size]
-        keep, blocks = [True] * len(sizes), []
-        for named in document["partners"]:
-            if not any(keep[numbers[i]] for line in named["named_by"] for i in own[line]):
-                continue
-            for first, last in _common_blocks(own, places_in(**named["partner"])):
-                start, stop = numbers[first], numbers[last] + 1
-                if sum(sizes[start:stop]) >= min_bytes and any(keep[start:stop]):
-                    keep[start:stop] = [False] * (stop - start)
-                    blocks.append((start, stop, named["partner"]["doc_id"]))
+    texts = map(_Text, documents["hashes"], own_runs)
+    for document, own in zip(documents.drop_columns("hashes").to_pylist(), texts):
+        blocks, keep = _copied_blocks(document, own, partner, min_bytes)
         if blocks:
             deletions.append(document | {"blocks": sorted(blocks), "keep": keep})
     return pa.Table.from_pylist(deletions, _DELETION_TYPES)
 
 
+def _copied_blocks(
+    document: dict, own: _Text, partner: Callable[..., _Text], min_bytes: int
+) -> tuple[list[tuple[int, int, int]], list[bool]]:
+    """The blocks that a document loses to its partners, and which of its lines stay."""
+    sizes = document["sizes"]
+    numbers = [number for number, size in enumerate(sizes) if size]
+    keep, blocks = [True] * len(sizes), []
+
+    def is_left(first: int, last: int) -> bool:
+        return any(keep[numbers[first] : numbers[last] + 1])
+
+    def delete(first: int, last: int, partner_id: int) -> None:
+        start, stop = numbers[first], numbers[last] + 1
+        if sum(sizes[start:stop]) >= min_bytes and is_left(first, last):
+            keep[start:stop] = [False] * (stop - start)
+            blocks.append((start, stop, partner_id))
+
+    for named in document["partners"]:
+        runs = [(at, stop - 1, run) for run in named["named_by"] for at, stop in own.spans[run]]
+        if not any(is_left(first, last) for first, last, _ in runs):
+            continue
+        other, partner_id = partner(**named["partner"]), named["partner"]["doc_id"]
+        for first, last in _common_blocks(own.places, other.places):
+            delete(first, last, partner_id)
+        for first, last, run in sorted(runs):
+            if is_left(first, last):
+                shift = other.spans[run][0][0] - first
+                delete(*_widened(first, last, own.lines, other.lines, shift, is_left), partner_id)
+    return blocks, keep
+
+
+def _widened(
+    first: int,
+    last: int,
+    own: list[int],
+    other: list[int],
+    shift: int,
+    is_left: Callable[[int, int], bool],
+) -> tuple[int, int]:
+    """A run that stands ``shift`` lines later in ``other``, with the kept lines that agree too."""
+    overlap = range(max(-shift, 0), min(len(own), len(other) - shift))
+
+    def agrees(place: int) -> bool:
+        return place in overlap and own[place] == other[place + shift] and is_left(place, place)
+
+    while agrees(first - 1):
+        first -= 1
+    while agrees(last + 1):
+        last += 1
+    return first, last
+
+
 def _places(hashes: list[int]) -> Places:
     places = defaultdict(list)
     for place, line in enumerate(hashes):

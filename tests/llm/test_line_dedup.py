@@ -1,7 +1,9 @@
 """Patience diff, and the deletion of aligned blocks."""
 
+from collections import defaultdict
 from itertools import combinations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -77,14 +79,71 @@ def test_odd_rows_pass_through(spark):
     assert remove_aligned_lines(docs.limit(0)).count() == 0
 
 
+def test_passages_go_whatever_their_order_in_the_first_holder(spark):
+    writer = Writer(17)
+    p, q, own = writer.lines(3), writer.lines(2), writer.lines(4)
+    texts = [[*p, *q], *([line, *q, *p] for line in own)]
+    assert cleaned(spark, texts) == [texts[0], *([line] for line in own)]
+
+
+def test_a_block_goes_though_its_holder_is_first_for_none_of_its_lines(spark):
+    a, b, long = "a" * 30, "b" * 30, "c" * 60
+    texts = [[a], [b], [long], [a, b], [a, b, "one"], [long, a], [long, a, "two"]]
+    assert cleaned(spark, texts) == [*texts[:4], ["one"], [a], ["two"]]
+
+
+def test_a_passage_goes_as_often_as_it_is_repeated(spark):
+    passage = Writer(18).lines(2)
+    texts = [passage, [*passage, "one", *passage, "two", *passage]]
+    assert cleaned(spark, texts) == [passage, ["one", "two"]]
+
+
+def aligned_with_all_earlier(texts, min_bytes=50):
+    """What stays when each text is laid against every earlier one at every shift."""
+    earlier, left = defaultdict(list), {}
+    for doc_id, text in sorted(texts.items()):
+        raw = text.split("\n")
+        lines = [(n, line) for n, each in enumerate(raw) if (line := each.encode().strip())]
+        gone, reaching = set(), {}
+        for number, line in lines:
+            before, reaching = reaching, {}
+            for other, place in earlier[line]:
+                start, size = before.get((other, place - 1), (number, 0))
+                reaching[other, place] = start, size + len(line)
+            starts = [start for start, size in reaching.values() if size >= min_bytes]
+            gone.update(range(min(starts, default=number + 1), number + 1))
+        left[doc_id] = "\n".join(line for n, line in enumerate(raw) if n not in gone)
+        for place, (_, line) in enumerate(lines):
+            earlier[line].append((doc_id, place))
+    return left
+
+
+@pytest.mark.parametrize("min_bytes", [0, 50, 130])
+def test_shuffled_lines_agree_with_aligning_all_earlier_documents(spark, min_bytes):
+    writer = Writer(19)
+    pool = ["", " ", *(writer.line(count) for count in (1, 1, 2, 3, 4, 5, 6, 7, 12, 14))]
+    texts = {n: "\n".join(writer.choices(pool, k=writer.randint(0, 16))) for n in range(300)}
+    result = rows_of(remove_aligned_lines(documents(spark, texts.items()), min_bytes))
+    after = {row["doc_id"]: row["text"] for row in result}
+    assert after == aligned_with_all_earlier(texts, min_bytes)
+
+    def solid(lines):
+        return "".join(f"<{line}>" for line in lines if line.strip())
+
+    for row in result:
+        for block in row["removed_blocks"]:
+            lines = texts[row["doc_id"]].split("\n")[block["start"] : block["stop"]]
+            assert block["partner_id"] < row["doc_id"]
+            assert solid(lines) in solid(texts[block["partner_id"]].split("\n"))
+
+
 def test_every_deleted_line_survives_in_an_earlier_document(spark, larger_dir):
     before = by_id(queries.load(spark, larger_dir, "documents"), "text")
     after = by_id(queries.aligned_line_removal(spark, larger_dir), "text")
-    seen, copied, left = set(), 0, 0
+    seen = set()
     for doc_id in sorted(before):
         had, has = ({line.strip() for line in side[doc_id].split("\n")} for side in (before, after))
         assert had - has <= seen
-        copied += sum(len(line) >= 50 for line in had & seen)
-        left += sum(len(line) >= 50 for line in has & seen)
+        assert all(len(line) < 50 for line in has & seen)
         seen |= has
-    assert left < 0.02 * copied
+    assert before != after == aligned_with_all_earlier(before)
