@@ -2,8 +2,9 @@
 
 A *spaced seed* is a hash of a few nearby words in which a fixed mask ignores some positions (Ma,
 Tromp and Li 2002). The masks are chosen so that however the allowed substitutions fall in a window,
-one mask can be placed to miss them all. The seeds of the documents are joined with those of the
-benchmark, and the words around each hit are then compared one by one.
+one mask can be placed to miss them all. An item too short for that gets a mask that fits it. The
+seeds of the documents are joined with those of the benchmark, and the words around each hit are
+then compared one by one.
 
 A Bloom filter of fixed size keeps nearly all seeds of the documents out of the shuffle. A larger
 benchmark lets more of them through to the join, and loses none.
@@ -11,9 +12,9 @@ benchmark lets more of them through to the join, and loses none.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from genoloom.errors import InputError
 from genoloom.functions.batches import batch_udf, binary_rows, number_matrix, once, to_batch, vector
 from genoloom.llm.corpus import KEY, keyed_texts, whole_text, with_results
-from genoloom.llm.tokens import GOLDEN, Texts, mix, text_slices
+from genoloom.llm.tokens import GOLDEN, Texts, Tokens, mix, text_slices, text_udf
 
 FILTER_WORDS = 1 << 20
 
@@ -42,17 +43,43 @@ class Matching:
     masks: tuple[str, ...] = ("1111011", "111010011")
 
     def __post_init__(self) -> None:
+        if not 0 <= self.substitutions < self.window:
+            raise InputError("substitutions must be from 0 to one less than the window")
+        for length in range(self.window, 0, -1):
+            if (replaced := self._missed(self.masks_for(length), length)) is not None:
+                raise InputError(f"the masks miss {length} words of which {replaced} are replaced")
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """The masks that find an item of ``length`` words.
+
+        Where ``masks`` could miss it, this is the piece of one of them, or the solid mask, that
+        keeps the most words and can't.
+        """
+        if length >= self.window or self._missed(self.masks, length) is None:
+            return self.masks
+        pieces = {
+            mask[first : last + 1]
+            for mask in (*self.masks, "1" * length)
+            for first, last in combinations_with_replacement(_kept_places(mask), 2)
+        }
+        heaviest_first = sorted(pieces, key=lambda mask: (-mask.count("1"), len(mask), mask))
+        return next((mask,) for mask in heaviest_first if self._missed([mask], length) is None)
+
+    def _missed(self, masks: Iterable[str], length: int) -> tuple[int, ...] | None:
+        """Allowed substitutions among ``length`` words that no placement of a mask avoids."""
         placements = [
             {shift + place for place in kept}
-            for kept in self.kept_places()
-            for shift in range(self.window - kept[-1])
+            for kept in map(_kept_places, masks)
+            for shift in range(length - kept[-1])
         ]
-        for replaced in combinations(range(self.window), self.substitutions):
+        for replaced in combinations(range(length), length * self.substitutions // self.window):
             if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise InputError(f"the masks miss a window whose words {replaced} are replaced")
+                return replaced
+        return None
 
-    def kept_places(self) -> list[list[int]]:
-        return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
+
+def _kept_places(mask: str) -> list[int]:
+    return [place for place, bit in enumerate(mask) if bit == "1"]
 
 
 def benchmark_overlaps(
@@ -62,15 +89,18 @@ def benchmark_overlaps(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in any case.
     An item shorter than the window must match as a whole, with fewer substitutions in proportion.
-    One shorter than every mask, or null, is too short to tell and matches nothing.
+    That holds down to a single word, so leave out items too plain to be evidence of a leak. One
+    without words, or null, matches nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    tested = _seeds(items, matching).withColumnsRenamed(
+    masks = _needed_masks(items, matching)
+    tested = _seeds(items, matching.window, masks).withColumnsRenamed(
         {"place": "item_place", "n_words": "item_words", "context": "item_context"}
     )
     wanted = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tested))
+    offered = _seeds(keyed_texts(docs), matching.window, masks, wanted)
     # Verifying in a stage of its own evens out common seeds, and needs one Python worker per task.
-    hits = _seeds(keyed_texts(docs), matching, wanted).join(tested, "seed").hint("rebalance")
+    hits = offered.join(tested, "seed").hint("rebalance")
 
     def verify(own: pa.Array, theirs: pa.Array, item_words: pa.Array) -> dict:
         contexts = (number_matrix(side, np.uint32) for side in (own, theirs))
@@ -107,16 +137,37 @@ def flag_contamination(
     return with_results(docs, results, verdict)
 
 
-def _seeds(texts: DataFrame, matching: Matching, wanted: Broadcast | None = None) -> DataFrame:
-    """The other columns of ``texts`` with each seed, and hashes of the words around its place."""
+def _words(texts: pa.Array) -> Tokens:
+    return Texts.of(pc.utf8_lower(texts)).terms()
+
+
+def _needed_masks(items: DataFrame, matching: Matching) -> dict[str, list[int]]:
+    """Each mask that some item needs, with the lengths of those items, cut to the window."""
+    count = text_udf(lambda texts: _words(texts).counts.clip(max=matching.window), "long")
+    lengths = items.select(count(F.make_valid_utf8("text"))).distinct().collect()
+    masks: dict[str, list[int]] = {}
+    for length in sorted(length for (length,) in lengths if length):
+        for mask in matching.masks_for(length):
+            masks.setdefault(mask, []).append(length)
+    return masks
+
+
+def _seeds(
+    texts: DataFrame, window: int, masks: dict[str, list[int]], wanted: Broadcast | None = None
+) -> DataFrame:
+    """The other columns of ``texts`` with each seed, and hashes of the words around its place.
+
+    Items give the seeds of the masks for their length; documents give all that are ``wanted``.
+    """
     keys = texts.drop("text")
-    around = np.arange(1 - matching.window, matching.window)
+    around = np.arange(1 - window, window)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = Texts.of(pc.utf8_lower(batch["text"])).terms()
+            words = _words(batch["text"])
             hashes = words.hashes()
-            for number, kept in enumerate(matching.kept_places()):
+            for number, (mask, lengths) in enumerate(masks.items()):
+                kept = _kept_places(mask)
                 seeds = np.full(max(len(hashes) - kept[-1], 0), number, np.uint64)
                 for place in kept:
                     seeds = seeds * GOLDEN + hashes[place : place + len(seeds)]
@@ -124,6 +175,8 @@ def _seeds(texts: DataFrame, matching: Matching, wanted: Broadcast | None = None
                 places = _passing(wanted.value, seeds) if wanted else np.arange(len(seeds))
                 rows = words.offsets.searchsorted(places, "right") - 1
                 whole = places + kept[-1] < words.offsets[rows + 1]
+                if not wanted:
+                    whole &= np.isin(words.counts[rows].clip(max=window), lengths)
                 places, rows = places[whole], rows[whole]
                 near, first = places[:, None] + around, words.offsets[rows, None]
                 inside = (near >= first) & (near < first + words.counts[rows, None])
