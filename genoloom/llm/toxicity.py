@@ -32,6 +32,7 @@ from genoloom.llm.corpus import labelled_examples, whole_text, with_value
 from genoloom.llm.lexicon import ANY_ENDING, MAX_EDITS, MAX_TERM_LETTERS, Trie
 from genoloom.llm.network import sigmoid
 from genoloom.llm.tokens import Texts, Tokens, text_slices, text_udf
+from genoloom.runtime import collect_bounded
 
 # Common English insults, which count as terms unless the labels speak against them.
 SEED_TERMS = (
@@ -126,13 +127,14 @@ def fit_toxicity_model(
     labels: DataFrame,
     seed_terms: Sequence[str] = SEED_TERMS,
     max_examples: int = 30_000,
-    max_terms: int = 500,
+    max_terms: int = 100_000,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` unlike texts with ``labels`` (``doc_id, label``).
 
-    The lexicon has the lower-case ``seed_terms`` and at most ``max_terms`` learned ones; one that
-    ends in ``*`` matches with any ending. Null labels are ignored; without any labels the seeds and
-    the prior weights make the model.
+    The lexicon has the lower-case ``seed_terms`` and every credible learned one; one that ends in
+    ``*`` matches with any ending. Each task holds it whole, so more than ``max_terms`` learned
+    terms are refused. Null labels are ignored; without any labels the seeds and the prior weights
+    make the model.
     """
     examples = labelled_examples(docs, labels, max_examples)
     examples = examples.withColumn("text", F.make_valid_utf8("text")).checkpoint()
@@ -216,7 +218,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 def _term_odds(
     examples: DataFrame, seeds: Sequence[str], limit: int
 ) -> tuple[dict[str, float], np.ndarray]:
-    """The log odds of the likeliest terms, and what one document of each label adds to them."""
+    """The log odds of the credible terms, and what one document of each label adds to them."""
     counts = examples.mapInArrow(_holders_of_words, "word string, clean long, toxic long")
     sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
     words = counts.groupBy("word").agg(*sums).checkpoint()
@@ -232,16 +234,19 @@ def _term_odds(
     # Doubtful words stay in, as one clean document fewer would have made them terms.
     credible = (F.col("odds") > evidence[0] - 1) & (F.length("word") <= MAX_TERM_LETTERS)
     credible &= F.col("toxic") >= _MIN_TOXIC_DOCUMENTS
-    best = scored.where(is_seed | credible).orderBy(is_seed.desc(), F.desc("odds"), "word")
-    learned = dict(best.select("word", "odds").limit(limit + len(seeds)).collect())
-    needed = {t: odds for t, odds in learned.items() if t in seeds or not _is_covered(t, learned)}
-    return dict.fromkeys(seeds, _SEED_ODDS) | needed, np.array(evidence)
-
-
-def _is_covered(term: str, odds: dict[str, float]) -> bool:
-    """Whether a likelier stem already matches all that a term does."""
-    stems = (term[:length] + ANY_ENDING for length in STEM_LETTERS)
-    return any(odds.get(stem, -math.inf) > odds[term] for stem in stems)
+    candidates = scored.where(is_seed | credible).select("word", "odds").checkpoint()
+    needed = candidates.where(~is_seed).join(_covered(candidates), "word", "left_anti")
+    learned = collect_bounded(needed, limit, "learned terms").to_pydict()
+    odds = dict.fromkeys(seeds, _SEED_ODDS) | dict(candidates.where(is_seed).collect())
+    return odds | dict(zip(learned["word"], learned["odds"])), np.array(evidence)
+
+
+def _covered(terms: DataFrame) -> DataFrame:
+    """Each ``word`` for which a likelier stem already matches all that it does."""
+    stems = terms.where(F.col("word").endswith(ANY_ENDING)).toDF("stem", "stem_odds")
+    own = (F.concat(F.left("word", F.lit(n)), F.lit(ANY_ENDING)) for n in STEM_LETTERS)
+    paired = terms.withColumn("stem", F.explode(F.array(*own))).join(stems, "stem")
+    return paired.where("stem_odds > odds").select("word")
 
 
 def _stems(words: DataFrame) -> DataFrame:
