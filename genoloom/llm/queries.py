@@ -1,7 +1,7 @@
 """Each operator applied to a folder of Parquet tables, as a function of ``(spark, data_dir)``.
 
-The tables are ``documents`` (``doc_id, text, source``), ``labels`` (``doc_id, quality, toxic``),
-``benchmark`` (``item_id, text``) and ``pages`` (``page_id, url, html``).
+The tables are ``documents`` (``doc_id, text, lang, source, n_chars``), ``labels`` (``doc_id,
+quality, toxic``), ``benchmark`` (``item_id, text``) and ``pages`` (``page_id, url, html``).
 """
 
 from __future__ import annotations
@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from genoloom.llm import warc
 from genoloom.llm.corpus import held_out, training_labels
 from genoloom.llm.decontamination import flag_contamination
+from genoloom.llm.html_extraction import extract_main_text, fit_block_labeller
 from genoloom.llm.line_dedup import remove_aligned_lines
+from genoloom.llm.merkle import build_manifest, inclusion_proofs, proof_digest
 from genoloom.llm.mixing import rotating_weights, source_rates, with_copies
 from genoloom.llm.near_dedup import duplicate_classes
 from genoloom.llm.quality_classifier import fit_quality_model, score_quality
 from genoloom.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from genoloom.llm.substring_dedup import remove_repeated_substrings
+from genoloom.llm.token_alignment import link_counts, outline_alignments, with_link_support
 from genoloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from genoloom.llm.vocabularies import TokenizerPair
 from genoloom.runtime import prepare, scratch_folder
 
 # The standard mix: the weights that sources take in turn, its size, and the most repeats.
@@ -116,6 +120,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's digest, the roots of its language and of all, and a digest of its proof."""
+    proofs = inclusion_proofs(build_manifest(load(spark, data_dir, "documents")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"))
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens of each document line up, and how usual its linked pairs are."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    tokenizers = TokenizerPair.load(folder=tokenizer_dir)
+    outlines = outline_alignments(docs, tokenizers).drop("text").checkpoint()
+    return with_link_support(outlines, link_counts(outlines, tokenizers), tokenizers).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what surrounds it."""
+    pages = load(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, fit_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def _predictions(scored: DataFrame, score: str, verdict: str) -> DataFrame:
     return scored.select(
         "doc_id",
