@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from genoloom.functions.calls import as_text, tally
@@ -10,6 +12,7 @@ from genoloom.operators import subsets
 from genoloom.operators.ordering import numbered
 from genoloom.operators.probabilities import site_summaries
 from genoloom.operators.variant_stats import minor_allele_first
+from genoloom.plans.release_job import run_release
 from genoloom.runtime import scratch_folder, together
 from genoloom.sources.bed import write_bed
 from genoloom.sources.bgen import read_bgen, write_bgen
@@ -89,3 +92,20 @@ def bgen_exchange(
     return records.selectExpr(
         "record_no", *site, f"{loaded.width}L as n_samples", "n_filled", *_SUMS
     )
+
+
+def sharded_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish genotypes, probabilities and results per chromosome; read each record back."""
+    tables, out_dir = Tables(spark, data_dir), out_dir or scratch_folder(spark, "release")
+    release = run_release(tables.study, tables.imputed, tables.phenotypes, tables.genome, out_dir)
+    study, imputed, summary = together(release.genotypes, release.probabilities, release.summary)
+    site = "chr", "record_no", "pos", "rsid"
+    tests = summary.withColumnsRenamed({"chromosome": "chr", "position": "pos"})
+    kinds = (
+        study.variants.selectExpr("'bed' as kind", *site, "hex(calls) as bed_hex"),
+        site_summaries(imputed, *site).selectExpr(
+            "'bgen' as kind", *site, "sum_p1 + 2 * sum_p2 as dosage_sum"
+        ),
+        tests.selectExpr("'summary' as kind", *site, "frequentist_add_pvalue as p_value"),
+    )
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), kinds)

@@ -5,6 +5,7 @@ Any gzip reader accepts it, but its blocks stand alone, so many tasks can write
 
 from __future__ import annotations
 
+import gzip
 import re
 import struct
 import zlib
@@ -39,8 +40,18 @@ def is_blocked(path: str) -> bool:
     return _ANY_HEADER.match(storage.read_bytes(path, len(_HEADER))) is not None
 
 
-def _blocks_from(path: str, start: int) -> Iterator[tuple[int, bytes]]:
-    """The offset and payload of each block that begins at or after a byte."""
+def reblock(source: str, target: str) -> None:
+    """Copy any gzip file as blocked gzip, a few blocks at a time."""
+    with storage.open_file(
+        source
+    ) as raw, gzip.open(raw) as text, storage.replacing(target) as copy:
+        while content := text.read(64 * _PAYLOAD_BYTES):
+            copy.write(compress(content))
+        copy.write(END_OF_FILE)
+
+
+def blocks_from(path: str, start: int) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, size and payload of each block that begins at or after a byte."""
     with storage.open_file(path) as file:
         file.seek(start)
         found = _ANY_HEADER.search(file.read(_MAX_BLOCK_BYTES + len(_HEADER)))
@@ -49,14 +60,14 @@ def _blocks_from(path: str, start: int) -> Iterator[tuple[int, bytes]]:
         offset = file.seek(start + found.start())
         while head := file.read(len(_HEADER) + 2):
             block = head + file.read(int.from_bytes(head[-2:], "little") + 1 - len(head))
-            yield offset, zlib.decompress(block, 16 + zlib.MAX_WBITS)
+            yield offset, len(block), zlib.decompress(block, 16 + zlib.MAX_WBITS)
             offset += len(block)
 
 
 def lines_between(path: str, start: int, end: int) -> Iterator[bytes]:
     """One task's share of a file's lines: those that follow a line end in the blocks it owns."""
     unfinished = b"" if start == 0 else None
-    for offset, payload in _blocks_from(path, start):
+    for offset, _, payload in blocks_from(path, start):
         first, *others = payload.split(b"\n")
         if unfinished is not None:
             unfinished += first

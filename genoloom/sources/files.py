@@ -3,6 +3,7 @@
 Each task writes its rows to a part. On a mounted file system the parts are then copied side by side
 to their offsets in the finished file. Object stores and HDFS can't write at an offset, so there
 each file is put together by streaming its parts. A file takes its name only when it is complete.
+Large data sets are better written as bounded shards, which are never copied; see ``shards``.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ import posixpath
 import shutil
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -59,16 +61,23 @@ def write_lines(rows: DataFrame, path: str, line: Column, *header: str) -> None:
     write_files(rows, folder, text_output(name, line, *header))
 
 
-def write_files(rows: DataFrame, folder: str, *outputs: Output) -> None:
+def write_files(rows: DataFrame, folder: str, *outputs: Output, whole: bool = False) -> None:
     """Write several files in one pass over rows that are in order across partitions.
 
-    They replace all that the same outputs gave in this folder before.
+    They replace all that the same outputs gave in this folder before. ``whole`` promises that all
+    rows of a file are in one partition, whose task then writes the finished file.
     """
     folder = storage.qualified(folder)
     with draft_in(folder) as staging:
-        file_system, whole = storage.locate(f"{staging}/whole")
-        file_system.create_dir(whole)
-        _assemble(_parts(rows, outputs, staging), [o.header for o in outputs], staging)
+        file_system, finished = storage.locate(f"{staging}/whole")
+        file_system.create_dir(finished)
+        headers = [output.header for output in outputs]
+        if whole:
+            _run(_parts(rows, outputs, partial(_FileWriter, staging=staging, headers=headers)))
+        else:
+            _assemble(
+                _parts(rows, outputs, partial(_PartWriter, staging=staging)), headers, staging
+            )
         for output in outputs:
             _create_if_rowless(output, staging)
         names = repr([output.name for output in outputs])
@@ -119,11 +128,36 @@ class _PartWriter:
             self._file.close()
 
 
-def _parts(rows: DataFrame, outputs: Sequence[Output], staging: str) -> DataFrame:
+class _FileWriter(_PartWriter):
+    """For parts that are whole files: each gets its header and its end, and then its name."""
+
+    def __init__(self, output: int, staging: str, headers: list[bytes]) -> None:
+        super().__init__(output, staging)
+        self._header = headers[output]
+
+    def _start(self, name: str) -> None:
+        super()._start(name)
+        self._file.write(_ends(name, self._header)[0])
+
+    def close(self) -> None:
+        if self._file is not None:
+            name, part = itemgetter("name", "part")(self.parts[-1])
+            self._file.write(_ends(name, b"")[1])
+            self._file.close()
+            storage.move(part, f"{self._staging}/whole/{name}")
+
+
+def _run(work: DataFrame) -> None:
+    work.write.format("noop").mode("append").save()
+
+
+def _parts(
+    rows: DataFrame, outputs: Sequence[Output], writer_of: Callable[[int], _PartWriter]
+) -> DataFrame:
     count = len(outputs)
 
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writers = [_PartWriter(output, staging) for output in range(count)]
+        writers = [writer_of(output) for output in range(count)]
         for batch in batches:
             for output, writer in enumerate(writers):
                 writer.write(batch[f"name_{output}"], batch[f"content_{output}"])
@@ -158,7 +192,7 @@ def _assemble(parts: DataFrame, headers: list[bytes], staging: str) -> None:
         copy(headers, staging, (Row(**part) for batch in batches for part in batch.to_pylist()))
         yield from ()
 
-    parts.mapInArrow(copy_parts, "name string").write.format("noop").mode("append").save()
+    _run(parts.mapInArrow(copy_parts, "name string"))
 
 
 def _copy_to_offsets(headers: list[bytes], staging: str, parts: Iterable[Row]) -> None:

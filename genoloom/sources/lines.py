@@ -29,6 +29,8 @@ CHROMOSOME_SLOT = "{chr}"
 # A key for the rows of per-chromosome files that rises with chromosome and line.
 KEY_FROM_LINE = "shiftleft(bigint(chr), 48) + line_no"
 
+WITHOUT_CR = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+
 _BATCH_BYTES = 16 << 20
 _LINES = "path string, split bigint, sequence bigint, line string"
 
@@ -38,12 +40,7 @@ def read_lines(spark: SparkSession, *patterns: str) -> DataFrame:
 
     Spark would give a whole gzipped file to one task; large blocked ones are split here instead.
     """
-    try:
-        text = prepare(spark).read.text(list(patterns), lineSep="\n")
-    except AnalysisException as error:
-        raise InputError(f"no file matches {', '.join(patterns)}") from error
-    # File listings spell a local URI with three slashes, file metadata with one.
-    uris = [uri.replace(":///", ":/", 1) for uri in text.inputFiles()]
+    text, uris = _open_text(spark, patterns)
     large = {
         uri: storage.size(unquote(uri)) for uri in uris if _is_large_blocked_gzip(unquote(uri))
     }
@@ -56,17 +53,35 @@ def read_lines(spark: SparkSession, *patterns: str) -> DataFrame:
         "path",
         "split",
         "monotonically_increasing_id() as sequence",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) as line",
+        f"{WITHOUT_CR} as line",
     )
 
 
+def list_files(spark: SparkSession, *patterns: str) -> list[str]:
+    """The qualified paths of the files that :func:`read_lines` would read."""
+    return sorted(set(map(unquote, _open_text(spark, patterns)[1])))
+
+
+def _open_text(spark: SparkSession, patterns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    try:
+        text = prepare(spark).read.text(list(patterns), lineSep="\n")
+    except AnalysisException as error:
+        raise InputError(f"no file matches {', '.join(patterns)}") from error
+    # File listings spell a local URI with three slashes, file metadata with one.
+    return text, [uri.replace(":///", ":/", 1) for uri in text.inputFiles()]
+
+
+def split_size(spark: SparkSession, total: int) -> int:
+    """How many of ``total`` stored bytes one piece of work reads."""
+    return min(max(total // (4 * task_count(spark)), MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
+
+
 def _is_large_blocked_gzip(path: str) -> bool:
     return path.endswith(".gz") and storage.size(path) > MIN_SPLIT_BYTES and bgzf.is_blocked(path)
 
 
 def _blocked_lines(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
-    share = sum(sizes.values()) // (4 * task_count(spark))
-    step = min(max(share, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
+    step = split_size(spark, sum(sizes.values()))
     splits = [(uri, start) for uri, size in sizes.items() for start in range(0, size, step)]
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

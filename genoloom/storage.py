@@ -9,6 +9,9 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,6 +19,11 @@ from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
 
+_REQUESTS_AT_ONCE = 8
+
+# Spans with at most so many bytes between them are fetched together, up to a length.
+_GAP_BYTES, _FETCH_BYTES = 256, 8 << 20
+
 
 def qualified(path: str) -> str:
     """The path as a URI; one without a scheme lies on the cluster's default file system."""
@@ -72,14 +80,43 @@ def read_bytes(path: str, limit: int | None = None) -> bytes:
         return file.read(limit)
 
 
-def write_bytes(path: str, content: bytes) -> None:
-    """Write a small file so that readers see either its former content or all of the new."""
+def read_spans(file: pa.NativeFile, spans: Iterable[tuple[int, int]]) -> Iterator[bytes]:
+    """The bytes at each offset and length. Neighbours in ascending order cost one request."""
+    group, first, stop = [], 0, 0
+
+    def fetched() -> list[bytes]:
+        content = file.read_at(stop - first, first) if group else b""
+        return [content[at - first : at - first + length] for at, length in group]
+
+    for offset, length in spans:
+        if not group or not first <= offset <= min(stop + _GAP_BYTES, first + _FETCH_BYTES):
+            yield from fetched()
+            group, first, stop = [], offset, offset
+        group.append((offset, length))
+        stop = max(stop, offset + length)
+    yield from fetched()
+
+
+def for_each[T, R](request: Callable[[T], R], files: Iterable[T]) -> list[R]:
+    """The results of a short request about each of some qualified paths, several at a time."""
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return list(pool.map(request, files))
+
+
+@contextmanager
+def replacing(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file so that readers see either its former content or all of the new."""
     draft = f"{posixpath.dirname(qualified(path))}/_draft-{uuid.uuid4().hex}"
     with create_file(draft) as file:
-        file.write(content)
+        yield file
     move(draft, path)
 
 
+def write_bytes(path: str, content: bytes) -> None:
+    with replacing(path) as file:
+        file.write(content)
+
+
 def move(source: str, target: str) -> None:
     """Give a file another name on its file system, with the folders above that."""
     file_system, name = locate(target)
