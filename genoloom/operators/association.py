@@ -6,7 +6,7 @@ its results.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +14,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoloom.functions import triples
-from genoloom.functions.batches import batch_udf, ratio, to_table, vector
+from genoloom.functions.batches import (
+    batch_udf,
+    binary_rows,
+    number_matrix,
+    ratio,
+    sliced,
+    to_batch,
+    to_table,
+    vector,
+)
 from genoloom.functions.calls import MISSING, call_matrix, count_rows, dosages
 from genoloom.functions.distributions import chi_square_tail
+from genoloom.functions.text import quoted
 from genoloom.model import SITE_COLUMNS, Imputed, Study
-from genoloom.operators.matrix import matrix_sum
+from genoloom.operators.matrix import add_by, matrix_sum
 from genoloom.operators.null_model import MIN_SAMPLES, NullModel
-from genoloom.operators.regression import LinearFit
+from genoloom.operators.ordering import in_order
+from genoloom.operators.regression import Fit
 
 MIN_INFORMATION = 1e-6
 
@@ -41,8 +52,7 @@ def analysis_dosages(probs: pa.Array, width: int, model: NullModel) -> np.ndarra
 def _score(model: NullModel, filled: np.ndarray, *moments: np.ndarray) -> dict[str, np.ndarray]:
     """The observed information is that of complete data, less what uncertain genotypes cost."""
     dosage, variance = _filled_in(filled, *moments)
-    weighted = dosage * np.sqrt(model.weights)
-    unexplained = weighted - (weighted @ model.basis) @ model.basis.T
+    unexplained = model.unexplained(dosage)
     complete = variance @ model.weights + np.einsum("ij,ij->i", unexplained, unexplained)
     observed = complete - variance @ model.residuals**2 / (model.dispersion or 1)
     observed = np.where((observed > MIN_INFORMATION) & (model.obstacle is None), observed, np.nan)
@@ -104,11 +114,12 @@ def scan_calls(study: Study, model: NullModel) -> DataFrame:
     return tested.selectExpr("variant_key", f"{len(model.slots)}L as n_samples", "test.*")
 
 
-def scan_people(people: DataFrame, markers: int, fit: LinearFit) -> DataFrame:
+def scan_people(people: DataFrame, markers: int, fit: Fit) -> DataFrame:
     """The test of :func:`scan_calls` per ``marker_no``, where the rows are people.
 
-    They have ``calls``, the covariates and their ``residual``. All that the test needs of them are
-    sums, so one pass does, and the mean that fills a missing call is put in afterwards.
+    They have ``person_id, calls``, the covariates and their ``residual``. All that the test needs
+    of them are sums. In those over everyone, the mean that fills a missing call is put in
+    afterwards; a second pass gives those within the groups of the absorbed covariate.
     """
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
@@ -116,7 +127,7 @@ def scan_people(people: DataFrame, markers: int, fit: LinearFit) -> DataFrame:
         terms = np.vstack([np.ones(len(batch)), residuals, residuals**2, fit.basis(batch).T])
         return np.stack([terms @ (calls == call) for call in (1, 2, MISSING)])
 
-    shape = (3, 3 + len(fit.loadings), markers)
+    shape = (3, 3 + fit.rotation.shape[1], markers)
     ones, twos, gaps = matrix_sum(people, 2 * markers, products, shape)
     called, copies = fit.size - gaps[0], ones + 2 * twos
     mean = copies[0] / called.clip(1)
@@ -124,7 +135,8 @@ def scan_people(people: DataFrame, markers: int, fit: LinearFit) -> DataFrame:
     squares = ones[0] + 4 * twos[0] + mean**2 * gaps[0]
     dispersion = people.agg(F.avg(F.col("residual") ** 2)).first()[0] or 0.0
 
-    complete = variance[0] + squares - (dosage[3:] ** 2).sum(axis=0)
+    explained = _between_groups(people, fit, mean) + (dosage[3:] ** 2).sum(axis=0)
+    complete = variance[0] + squares - explained
     observed = complete - variance[2] / (dispersion or 1)
     testable = (observed > MIN_INFORMATION) & (fit.size >= MIN_SAMPLES) & (dispersion > 0)
     observed = np.where(testable, observed, np.nan)
@@ -141,6 +153,29 @@ def scan_people(people: DataFrame, markers: int, fit: LinearFit) -> DataFrame:
     return people.sparkSession.createDataFrame(results)
 
 
+def _between_groups(people: DataFrame, fit: Fit, mean: np.ndarray) -> np.ndarray:
+    """Per marker, the sum of squares of the groups' mean dosages, each counted once per member."""
+    markers = len(mean)
+
+    def group_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, markers):
+            calls, groups = call_matrix(batch["calls"], markers), fit.coding.group_of(batch)
+            starts = np.flatnonzero(np.diff(groups, prepend=-1))
+            sums = np.add.reduceat(np.where(calls == MISSING, mean, calls), starts)
+            yield to_batch(group=groups[starts], cells=binary_rows(sums))
+
+    def squares(batch: pa.RecordBatch) -> np.ndarray:
+        return 1 / fit.group_weights[vector(batch["group"])] @ number_matrix(batch["cells"]) ** 2
+
+    rows = people.select("calls")
+    if fit.coding.absorbed is not None:
+        # Sorting brings a small group's packed calls together, and shares out those of a large one.
+        order = [quoted(fit.coding.absorbed), "person_id"]
+        rows = in_order(people.select("calls", *order), order)
+    totals = add_by(rows.mapInArrow(group_sums, "group int, cells binary"), "group")
+    return matrix_sum(totals, markers, squares, (markers,))
+
+
 def summary_table(imputed: Imputed, model: NullModel, where: Column, *columns: str) -> DataFrame:
     """The current records that meet ``where``, with summary, test and a ``comment`` if untestable.
 

@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoloom.functions.batches import CELLS_PER_SLICE, number_matrix, sliced, spans, to_batch
+from genoloom.functions.batches import (
+    CELLS_PER_SLICE,
+    fields_of,
+    number_matrix,
+    sliced,
+    spans,
+    to_batch,
+)
 from genoloom.model import Roster
 from genoloom.runtime import task_count
 
@@ -76,7 +83,7 @@ def matrix_sum(rows: DataFrame, width: int, kernel: Kernel, shape: tuple[int, ..
     stripes = rows.coalesce(tasks).mapInArrow(add_up, schema)
     total = np.zeros(int(np.prod(shape)))
     if tasks * total.nbytes > MAX_FETCHED_BYTES:
-        stripes = stripes.groupBy("stripe").applyInArrow(_add_stripes, schema)
+        stripes = add_by(stripes, "stripe")
     fetched = stripes.toArrow()
     for stripe, cells in zip(fetched["stripe"].to_pylist(), fetched["cells"]):
         values = np.frombuffer(cells.as_buffer())
@@ -88,8 +95,15 @@ def _stripe(number: int, cells: np.ndarray) -> pa.RecordBatch:
     return to_batch(stripe=pa.array([number], pa.int32()), cells=pa.array([cells.tobytes()]))
 
 
-def _add_stripes(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    stacks = (number_matrix(batch["cells"]) for batch in batches)
-    yield _stripe(key[0].as_py(), task_total(stack.sum(axis=0) for stack in stacks))
+def add_by(partial: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the sum of the packed doubles ``cells``. No group is held whole."""
+
+    def add(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        total = task_total(number_matrix(batch["cells"]).sum(axis=0) for batch in batches)
+        names = {name: pa.repeat(value, 1) for name, value in zip(keys, key)}
+        yield to_batch(**names, cells=pa.array([total.tobytes()]))
+
+    rows = partial.select(*keys, "cells")
+    return rows.groupBy(*keys).applyInArrow(add, fields_of(rows))

@@ -1,33 +1,32 @@
 """Matching phenotypes to samples, and fitting a trait on its covariates.
 
-Every task needs the fit to test its sites, and it has a few numbers per sample, so it is kept with
-the roster.
+The fit is made from sums over a table of people. Every task needs its outcome to test its sites,
+and that has a few numbers per sample, so it is then kept with the roster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from genoloom.errors import InputError
-from genoloom.functions.batches import vector
-from genoloom.functions.distributions import logistic
+from genoloom.functions.batches import joined_bytes, to_table, vector
 from genoloom.functions.text import finite, quoted
-from genoloom.model import Roster
+from genoloom.model import MAX_SAMPLES, Roster
 from genoloom.operators.keyed import latest
-from genoloom.operators.regression import ZERO_RESIDUAL, fit_linear
+from genoloom.operators.regression import Fit, fit_linear, fit_logistic
+from genoloom.runtime import collect_bounded
 from genoloom.settings import Formula
 
 MIN_SAMPLES = 100
 
-_RANK_TOLERANCE = 1e-10
-_MAX_NEWTON_STEPS = 30
-
 
 def phenotype_values(phenotypes: DataFrame, columns: Iterable[str]) -> list[Column]:
     """The named columns; numbers are doubles, with null for those that aren't finite."""
@@ -52,28 +51,27 @@ def with_phenotypes(samples: Roster, phenotypes: DataFrame, columns: Iterable[st
     return Roster.of(match_phenotypes(samples.frame(), phenotypes, columns))
 
 
-def fit_trait(people: DataFrame, phenotypes: DataFrame, formula: Formula) -> tuple[DataFrame, ...]:
-    """The analysed people with ``fitted`` and ``residual``, and the others with their ``reason``.
+def _reason_left_out(formula: Formula) -> Column:
+    """Why a person can't be analysed, or null."""
+    faults = {"no phenotype line": F.isnull("line_no")}
+    faults |= {f"no {name}": F.isnull(quoted(name)) for name in formula.columns}
+    if formula.binary:
+        faults[f"{formula.trait} is neither 0 nor 1"] = ~F.col(quoted(formula.trait)).isin(0, 1)
+    return F.coalesce(*(F.when(holds, reason) for reason, holds in faults.items()))
 
-    This is for a quantitative trait, and needs no roster.
-    """
-    names = [formula.trait, *formula.covariates]
-    lacks = (F.when(F.isnull(quoted(name)), f"no {name}") for name in names)
-    reason = F.coalesce(F.when(F.isnull("line_no"), "no phenotype line"), *lacks)
-    matched = match_phenotypes(people, phenotypes, names).withColumn("reason", reason).checkpoint()
+
+def fit_trait(people: DataFrame, phenotypes: DataFrame, formula: Formula) -> tuple[DataFrame, ...]:
+    """The analysed people with ``fitted`` and ``residual``, and the others with a ``reason``."""
+    matched = match_phenotypes(people, phenotypes, formula.columns)
+    matched = matched.withColumn("reason", _reason_left_out(formula)).checkpoint()
     analysed = matched.where("reason is null")
-    fit = fit_linear(analysed, formula.trait, formula.covariates)
-    return fit.applied_to(analysed), matched.where("reason is not null")
+    return _regression(analysed, formula).applied_to(analysed), matched.where("reason is not null")
 
 
-def reasons_left_out(people: Roster, formula: Formula) -> np.ndarray:
-    """Why each sample can't be analysed, or None if it can."""
-    faults = {"no phenotype line": vector(people.table["line_no"].is_null())}
-    for name in (formula.trait, *formula.covariates):
-        faults[f"no {name}"] = vector(people.table[name].is_null())
-    if formula.binary:
-        faults[f"{formula.trait} is neither 0 nor 1"] = ~np.isin(people[formula.trait], (0, 1))
-    return np.select(list(faults.values()), list(faults), None)
+def _regression(people: DataFrame, formula: Formula) -> Fit:
+    return (
+        fit_logistic if formula.binary else fit_linear
+    )(people, formula.trait, formula.covariates)
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,7 +81,9 @@ class NullModel:
     Attributes:
         slots: the analysis samples' places in the roster.
         weights: 1 for a quantitative trait; for a binary one, each sample's variance.
-        basis: orthonormal columns that span the design after scaling rows by ``sqrt(weights)``.
+        groups: each sample's level of the absorbed covariate, numbered from 0.
+        basis: orthonormal columns that span what the groups leave of the design, after scaling its
+            rows by ``sqrt(weights)``.
         dispersion: the residual variance; 1 for a binary trait.
         obstacle: why no site can be tested, if so.
     """
@@ -92,80 +92,83 @@ class NullModel:
     fitted: np.ndarray
     residuals: np.ndarray
     weights: np.ndarray
+    groups: np.ndarray
     basis: np.ndarray
     dispersion: float
     obstacle: str | None
 
+    @cached_property
+    def _by_group(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The samples in order of group, where each group begins, and the groups' weights."""
+        order = self.groups.argsort(kind="stable")
+        starts = np.flatnonzero(np.diff(self.groups[order], prepend=-1))
+        return order, starts, np.bincount(self.groups, self.weights)
+
+    def unexplained(self, rows: np.ndarray) -> np.ndarray:
+        """Each row's weighted least-squares residuals on the design, times ``sqrt(weights)``."""
+        order, starts, totals = self._by_group
+        means = np.add.reduceat((rows * self.weights).take(order, axis=1), starts, axis=1) / totals
+        centred = (rows - means.take(self.groups, axis=1)) * np.sqrt(self.weights)
+        return centred - (centred @ self.basis) @ self.basis.T
+
+    def design(self) -> np.ndarray:
+        """Independent columns that span a quantitative trait's whole design."""
+        return np.hstack([self.groups[:, None] == np.unique(self.groups), self.basis])
+
 
 @dataclass(frozen=True, eq=False)
 class Design:
-    """The trait and covariate values of the analysis samples. Text covariates become indicators."""
+    """The analysis samples, each with its ``slot`` in the roster and the formula's columns."""
 
-    slots: np.ndarray
-    trait: np.ndarray
-    covariates: np.ndarray
-    binary: bool
+    people: DataFrame
+    formula: Formula
 
     @classmethod
-    def of(cls, people: Roster, formula: Formula) -> Design:
-        """From the result of :func:`with_phenotypes`."""
-        slots = np.flatnonzero(np.equal(reasons_left_out(people, formula), None))
-        columns = [np.empty((len(slots), 0))]
-        for name in formula.covariates:
-            values = people[name][slots, None]
-            columns.append(values == np.unique(values)[1:] if values.dtype == object else values)
-        return cls(slots, people[formula.trait][slots], np.hstack(columns), formula.binary)
+    def of(cls, people: DataFrame, formula: Formula) -> Design:
+        """From a row per sample with ``slot``, ``line_no`` and :func:`phenotype_values`."""
+        analysed = people.where(_reason_left_out(formula).isNull())
+        rows = analysed.select("slot", *map(quoted, formula.columns)).hint("rebalance")
+        return cls(rows.checkpoint(), formula)
+
+    @cached_property
+    def slots(self) -> np.ndarray:
+        return np.sort(
+            vector(collect_bounded(self.people.select("slot"), MAX_SAMPLES, "samples")[0])
+        )
 
     def subset(self, marks: np.ndarray) -> Design:
-        return Design(self.slots[marks], self.trait[marks], self.covariates[marks], self.binary)
+        return self._joined(to_table(slot=self.slots[marks]))
 
     def adjusted_for(self, further: np.ndarray) -> Design:
         """With more covariates, given as a matrix with a row for each sample of the roster."""
-        return replace(self, covariates=np.hstack([self.covariates, further[self.slots]]))
+        columns = {f"_further_{number}": values for number, values in enumerate(further.T)}
+        return self._joined(to_table(slot=np.arange(len(further)), **columns))
+
+    def _joined(self, by_slot: pa.Table) -> Design:
+        people = self.people.join(self.people.sparkSession.createDataFrame(by_slot), "slot")
+        covariates = (*self.formula.covariates, *by_slot.column_names[1:])
+        return Design(people.checkpoint(), replace(self.formula, covariates=covariates))
 
     def fit(self) -> NullModel:
-        basis = _orthonormal_design(self.covariates)
-        model = self._logistic(basis) if self.binary else self._linear(basis)
-        if len(self.slots) < MIN_SAMPLES:
-            return replace(model, obstacle=f"fewer_than_{MIN_SAMPLES}_samples")
-        return model
-
-    def _linear(self, basis: np.ndarray) -> NullModel:
-        fitted = basis @ (basis.T @ self.trait)
-        residuals = np.where(np.abs(self.trait - fitted) < ZERO_RESIDUAL, 0.0, self.trait - fitted)
-        variance = float(residuals @ residuals) / max(len(residuals), 1)
-        obstacle = None if variance > 0 else "covariates_explain_the_trait"
-        return NullModel(
-            self.slots, fitted, residuals, np.ones(len(fitted)), basis, variance, obstacle
+        fit = _regression(self.people, self.formula)
+        names = "slot", "fitted", "residual", "weight", "group"
+        rows = fit.applied_to(self.people, "weight", "group", "basis").select(*names, "basis")
+        # The fit has counted these rows, and a roster bounds them.
+        fetched = rows.toArrow().sort_by("slot")
+        slots, fitted, residuals, weights, groups = (vector(fetched[name]) for name in names)
+        basis = np.frombuffer(joined_bytes(fetched["basis"])).reshape(
+            fit.size, fit.rotation.shape[1]
         )
-
-    def _logistic(self, basis: np.ndarray) -> NullModel:
-        """Newton's method. If the covariates separate the cases, its steps never shrink."""
-        logit, obstacle = np.zeros(len(self.slots)), "no_finite_logistic_fit"
-        for _ in range(_MAX_NEWTON_STEPS):
-            case, control = logistic(logit), logistic(-logit)
-            residuals, weights = np.where(self.trait == 1, control, -case), case * control
-            if obstacle is None:
-                break
-            curvature = basis.T @ (basis * weights[:, None])
-            step = basis @ np.linalg.lstsq(curvature, basis.T @ residuals, rcond=1e-30)[0]
-            logit += step
-            if np.abs(step).max(initial=0) < 1e-7 and weights.any():
-                obstacle = None
-        weighted = np.linalg.qr(basis * np.sqrt(weights)[:, None]).Q
-        return NullModel(self.slots, case, residuals, weights, weighted, 1.0, obstacle)
-
-
-def _orthonormal_design(covariates: np.ndarray) -> np.ndarray:
-    """Orthonormal columns that span a constant and the covariates, redundant ones or not."""
-    if len(covariates) == 0:
-        return np.empty((0, 0))
-    varying = covariates[:, np.ptp(covariates, axis=0) > 0]
-    standard = (varying - varying.mean(axis=0)) / varying.std(axis=0)
-    directions, lengths, _ = np.linalg.svd(np.c_[np.ones(len(standard)), standard], False)
-    return directions[:, lengths > _RANK_TOLERANCE * lengths[0]]
+        dispersion = 1.0 if fit.binary else float(residuals @ residuals) / max(fit.size, 1)
+        obstacles = {
+            f"fewer_than_{MIN_SAMPLES}_samples": fit.size < MIN_SAMPLES,
+            "no_finite_logistic_fit": not fit.is_finite,
+            "covariates_explain_the_trait": dispersion == 0,
+        }
+        obstacle = next((name for name, holds in obstacles.items() if holds), None)
+        scaled = basis * np.sqrt(weights)[:, None]
+        return NullModel(slots, fitted, residuals, weights, groups, scaled, dispersion, obstacle)
 
 
 def design_for(samples: Roster, phenotypes: DataFrame, formula: Formula = Formula()) -> Design:
-    people = with_phenotypes(samples, phenotypes, [formula.trait, *formula.covariates])
-    return Design.of(people, formula)
+    return Design.of(match_phenotypes(samples.frame(), phenotypes, formula.columns), formula)

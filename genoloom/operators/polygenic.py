@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,9 @@ from genoloom.functions.distributions import six_digits
 from genoloom.model import Imputed
 from genoloom.operators.association import scan_several
 from genoloom.operators.matrix import sample_sums
-from genoloom.operators.null_model import Design
+from genoloom.operators.null_model import Design, NullModel
 from genoloom.operators.windows import WINDOW_KEY, Genome
+from genoloom.runtime import together
 
 FOLDS = 5
 MAX_P_VALUE = 0.0001
@@ -47,7 +49,10 @@ def cross_validated_scores(
         dosage = np.where(filled, dosage, trained_mean[:, None])
         return [scored.sum(axis=0), vector(batch["beta"]) @ (dosage * scored)]
 
-    models = {fold: design.subset(fold_of != fold).fit() for fold in range(folds)}
+    def fit_without(fold: int) -> NullModel:
+        return design.subset(fold_of != fold).fit()
+
+    models = dict(enumerate(together(*(partial(fit_without, fold) for fold in range(folds)))))
     described = [*imputed.identity, "pos", "rsid", "allele_b", "beta", "p_value"]
     tested = scan_several(imputed, models, "fold", "chr", "pos", "rsid", "allele_b")
     best = F.min_by(F.struct(*described), F.struct(six_digits("p_value"), "site_key"))

@@ -1,12 +1,18 @@
-"""Least squares for a table with a row per person, however many people there are.
+"""Linear and logistic regression for a table with a row per person, however many there are.
 
-The tasks add up X'X and X'y; only that small system is solved in the application.
+A step of reweighted least squares is one aggregation, and only its small system is solved in the
+application. A linear fit is the first such step.
+
+The discrete covariate with the most levels, a centre or a plate, is *absorbed*: the other columns
+are taken as deviations from their means within its levels, the *groups*. That gives the same fit
+as an indicator per level (Lovell 1963), at a cost that is linear in their number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,92 +21,210 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from genoloom.functions.batches import batch_udf, contiguous, vector
+from genoloom.errors import InputError
+from genoloom.functions.batches import batch_udf, binary_rows, contiguous, vector
+from genoloom.functions.distributions import logistic
 from genoloom.functions.text import quoted
 from genoloom.operators.matrix import matrix_sum
-from genoloom.runtime import collect_bounded
+from genoloom.runtime import collect_bounded, together
 
 ZERO_RESIDUAL = 1e-6
 
-# A discrete covariate with more levels is refused; this bounds the system that is solved.
-MAX_LEVELS = 1000
+# Larger designs are refused: more levels in a covariate, more columns beside the absorbed one, or
+# more means of such columns within groups.
+MAX_LEVELS = 1_000_000
+MAX_COLUMNS = 2000
+MAX_GROUP_MEANS = 1 << 24
 
 _RANK_TOLERANCE = 1e-12
+_VANISHED_WEIGHT = 1e-11
+_SETTLED_STEP = 1e-9
+_MAX_STEPS = 30
+_TERMS = "fitted double, residual double, weight double, group int, basis binary"
 
 
 @dataclass(frozen=True, eq=False)
 class Coding:
-    """How covariates become columns: numbers are standardised, and each level has an indicator."""
+    """How covariates become columns: numbers are standardised, and each level has an indicator.
+
+    The ``absorbed`` covariate has no columns. Without a discrete one, everyone is in one group.
+    """
 
     scales: dict[str, tuple[float, float]]
     levels: dict[str, pa.Array]
+    absorbed: str | None
 
     @classmethod
     def of(cls, people: DataFrame, covariates: Sequence[str]) -> Coding:
-        scales, levels = {}, {}
-        for name in covariates:
-            column = F.col(quoted(name))
-            if isinstance(people.schema[name].dataType, NumericType):
-                mean, spread = people.agg(F.avg(column), F.stddev_pop(column)).first()
-                scales[name] = mean or 0.0, spread or 1.0
-            else:
-                found = collect_bounded(people.select(column).distinct(), MAX_LEVELS, f"{name}s")
-                levels[name] = contiguous(found[name]).sort()
-        return cls(scales, levels)
+        def scale(name: str) -> tuple[float, float]:
+            mean, spread = people.agg(F.avg(quoted(name)), F.stddev_pop(quoted(name))).first()
+            return mean or 0.0, spread or 1.0
+
+        def distinct(name: str) -> pa.Array:
+            found = collect_bounded(people.select(quoted(name)).distinct(), MAX_LEVELS, "levels")
+            return contiguous(found[name]).sort()
+
+        numeric = {f.name for f in people.schema if isinstance(f.dataType, NumericType)}
+        found = together(*(partial(scale if c in numeric else distinct, c) for c in covariates))
+        scales = {name: facts for name, facts in zip(covariates, found) if name in numeric}
+        levels = {name: facts for name, facts in zip(covariates, found) if name not in numeric}
+        coding = cls(scales, levels, max(levels, key=lambda name: len(levels[name]), default=None))
+        if coding.width > MAX_COLUMNS or coding.width * coding.groups > MAX_GROUP_MEANS:
+            raise InputError(f"{coding.width:,} columns in {coding.groups:,} groups are too many")
+        return coding
+
+    @property
+    def groups(self) -> int:
+        return 1 if self.absorbed is None else len(self.levels[self.absorbed])
 
     @property
     def width(self) -> int:
-        return 1 + len(self.scales) + sum(map(len, self.levels.values()))
+        coded = (len(levels) for name, levels in self.levels.items() if name != self.absorbed)
+        return len(self.scales) + sum(coded)
+
+    def group_of(self, people: pa.RecordBatch) -> np.ndarray:
+        if self.absorbed is None:
+            return np.zeros(len(people), np.int32)
+        return vector(pc.index_in(people[self.absorbed], self.levels[self.absorbed]))
 
     def matrix(self, people: pa.RecordBatch) -> np.ndarray:
         numbers = [(vector(people[name]) - at) / by for name, (at, by) in self.scales.items()]
         indicators = [
             vector(pc.index_in(people[name], levels))[:, None] == np.arange(len(levels))
             for name, levels in self.levels.items()
+            if name != self.absorbed
         ]
-        return np.column_stack([np.ones(len(people)), *numbers, *indicators])
+        return np.column_stack([np.empty((len(people), 0)), *numbers, *indicators])
 
 
 @dataclass(frozen=True, eq=False)
-class LinearFit:
-    """A trait's fit, in terms of columns that span the design and are orthonormal over everyone."""
+class Fit:
+    """A trait's fit.
+
+    Attributes:
+        effects, slopes: each group's constant, and the coefficients of the columns.
+        group_weights, group_means: each group's summed weights, and its weighted column means.
+        rotation: turns deviations from those means into columns, orthonormal in the weights.
+        size: the number of people.
+        is_finite: false if the covariates separate cases from controls, so that no best fit exists.
+    """
 
     trait: str
+    binary: bool
     coding: Coding
-    rotation: np.ndarray
-    loadings: np.ndarray
-    size: int
+    effects: np.ndarray
+    slopes: np.ndarray
+    group_weights: np.ndarray | None = None
+    group_means: np.ndarray | None = None
+    rotation: np.ndarray | None = None
+    size: int = 0
+    is_finite: bool = True
+
+    @property
+    def columns(self) -> list[str]:
+        return list(dict.fromkeys([self.trait, *self.coding.scales, *self.coding.levels]))
+
+    def terms(self, people: pa.RecordBatch) -> dict[str, np.ndarray]:
+        """``fitted, residual, weight, group``."""
+        trait, group = vector(people[self.trait]), self.coding.group_of(people)
+        linear = self.effects[group] + self.coding.matrix(people) @ self.slopes
+        if not self.binary:
+            return dict(
+                fitted=linear, residual=trait - linear, weight=np.ones(len(group)), group=group
+            )
+        case, control = logistic(linear), logistic(-linear)
+        residual = np.where(trait == 1, control, -case)
+        return dict(fitted=case, residual=residual, weight=case * control, group=group)
 
     def basis(self, people: pa.RecordBatch) -> np.ndarray:
-        return self.coding.matrix(people) @ self.rotation
+        centred = self.coding.matrix(people) - self.group_means[self.coding.group_of(people)]
+        return centred @ self.rotation
 
-    def applied_to(self, people: DataFrame) -> DataFrame:
-        """Add ``fitted`` and ``residual``; a residual that is mere rounding is 0."""
-        names = list(dict.fromkeys([self.trait, *self.coding.scales, *self.coding.levels]))
+    def applied_to(self, people: DataFrame, *further: str) -> DataFrame:
+        """Add ``fitted`` and ``residual``, and any ``further`` terms or the packed ``basis``.
 
-        def fitted(*columns: pa.Array) -> np.ndarray:
-            return self.basis(pa.record_batch(list(columns), names=names)) @ self.loadings
+        A quantitative trait's residual is 0 if it is mere rounding.
+        """
 
-        rest = F.col(quoted(self.trait)) - F.col("fitted")
-        values = batch_udf(fitted, "double", self.coding.width)(*map(quoted, names))
-        residual = F.when(F.abs(rest) < ZERO_RESIDUAL, 0.0).otherwise(rest)
-        return people.withColumn("fitted", values).withColumn("residual", residual)
+        def describe(*columns: pa.Array) -> dict:
+            batch = pa.record_batch(list(columns), names=self.columns)
+            terms = self.terms(batch) | {"basis": binary_rows(self.basis(batch))}
+            if not self.binary:
+                terms["residual"][np.abs(terms["residual"]) < ZERO_RESIDUAL] = 0
+            return terms
 
+        terms = batch_udf(describe, _TERMS, self.coding.width)(*map(quoted, self.columns))
+        return people.withColumns({name: terms[name] for name in ("fitted", "residual", *further)})
 
-def fit_linear(people: DataFrame, trait: str, covariates: Sequence[str]) -> LinearFit:
+
+def fit_linear(people: DataFrame, trait: str, covariates: Sequence[str]) -> Fit:
     """Fit on a constant and the covariates; redundant ones change nothing.
 
     No number may be null. In a discrete covariate, null is a level like any other.
     """
+    return _step(people, _blank(people, trait, covariates, binary=False))[0]
+
+
+def fit_logistic(people: DataFrame, trait: str, covariates: Sequence[str]) -> Fit:
+    """Like :func:`fit_linear` for a trait of 0 and 1, by maximum likelihood.
+
+    Where the covariates separate the cases, the weights along that direction vanish and the steps
+    never shrink.
+    """
+    first, _ = _step(people, _blank(people, trait, covariates, binary=True))
+    fit = first
+    for _ in range(_MAX_STEPS):
+        fit, length = _step(people, fit, first)
+        if not fit.is_finite or length < _SETTLED_STEP:
+            return fit
+    return replace(fit, is_finite=False)
+
+
+def _blank(people: DataFrame, trait: str, covariates: Sequence[str], binary: bool) -> Fit:
     coding = Coding.of(people, covariates)
+    return Fit(trait, binary, coding, np.zeros(coding.groups), np.zeros(coding.width))
+
 
-    def cross_products(batch: pa.RecordBatch) -> np.ndarray:
-        design = coding.matrix(batch)
-        return design.T @ np.column_stack([design, vector(batch[trait])])
+def _sums(people: DataFrame, fit: Fit) -> tuple[np.ndarray, np.ndarray]:
+    """Per group its people, weights, residuals and weighted columns; and X'WX beside X'r."""
+    groups, width = fit.coding.groups, fit.coding.width
 
-    columns = people.select(*map(quoted, dict.fromkeys([trait, *covariates])))
-    sums = matrix_sum(columns, coding.width, cross_products, (coding.width, coding.width + 1))
-    squares, directions = np.linalg.eigh(sums[:, :-1])
-    solid = squares > _RANK_TOLERANCE * squares.max()
-    rotation = directions[:, solid] / np.sqrt(squares[solid])
-    return LinearFit(trait, coding, rotation, sums[:, -1] @ rotation, round(sums[0, 0]))
+    def add_up(batch: pa.RecordBatch) -> np.ndarray:
+        design, terms = fit.coding.matrix(batch), fit.terms(batch)
+        weighted = np.column_stack([terms["residual"], design * terms["weight"][:, None]])
+        by_group = (
+            np.bincount(terms["group"], each, groups)
+            for each in (None, terms["weight"], *weighted.T)
+        )
+        return np.concatenate([*by_group, (weighted.T @ design).ravel()])
+
+    cut = (width + 3) * groups
+    rows = people.select(*map(quoted, fit.columns))
+    total = matrix_sum(rows, width, add_up, (cut + (width + 1) * width,))
+    return total[:cut].reshape(width + 3, groups), total[cut:].reshape(width + 1, width)
+
+
+def _step(people: DataFrame, fit: Fit, first: Fit | None = None) -> tuple[Fit, float]:
+    """The fit after one more step of Newton's method, and about how far that moved anyone's value.
+
+    The first step finds which directions of the design aren't redundant; the others stay in those.
+    """
+    by_group, products = _sums(people, fit)
+    (sizes, weights, residuals), totals = by_group[:3], by_group[3:]
+    weights = np.where(sizes > 0, weights, 1)
+    if first and (weights < _VANISHED_WEIGHT * first.group_weights).any():
+        return replace(fit, is_finite=False), np.inf
+    means, axes = (totals / weights).T, first.rotation if first else np.eye(len(totals))
+    squares, directions = np.linalg.eigh(axes.T @ (products[1:] - totals @ means) @ axes)
+    solid = squares > (_VANISHED_WEIGHT if first else _RANK_TOLERANCE * weights.sum())
+    if first and not solid.all():
+        return replace(fit, is_finite=False), np.inf
+
+    whitening = directions[:, solid] / np.sqrt(squares[solid])
+    along_axes = whitening @ (whitening.T @ axes.T @ (products[0] - residuals @ means))
+    slopes, shifts, size = axes @ along_axes, residuals / weights, round(sizes.sum())
+    moved = fit.effects + shifts - means @ slopes, fit.slopes + slopes
+    length = np.abs(shifts).max(initial=0) + np.linalg.norm(along_axes) / np.sqrt(max(size, 1))
+    return Fit(
+        fit.trait, fit.binary, fit.coding, *moved, weights, means, axes @ whitening, size
+    ), length

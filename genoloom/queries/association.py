@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,11 @@ from genoloom.functions.genome import IS_AUTOSOME
 from genoloom.operators import association, significance
 from genoloom.operators.clumping import Clumping, clump
 from genoloom.operators.filters import screen
-from genoloom.operators.null_model import Design, design_for, fit_trait, with_phenotypes
+from genoloom.operators.null_model import Design, design_for, fit_trait
 from genoloom.operators.pca import joint_components
+from genoloom.operators.permutation import PERMUTATIONS, permutation_test
 from genoloom.operators.polygenic import cross_validated_scores
+from genoloom.plans.association_job import run_mixed_model
 from genoloom.runtime import scratch_folder, together
 from genoloom.settings import Cutoffs, Formula
 from genoloom.sources.results import write_table
@@ -61,8 +64,8 @@ def multi_trait_scan(
 ) -> DataFrame:
     """Test every site against several traits in one pass. Writes a folder of results per trait."""
     tables = Tables(spark, data_dir)
-    people = with_phenotypes(tables.samples, tables.phenotypes, [*traits, *formula.covariates])
-    models = {trait: Design.of(people, replace(formula, trait=trait)).fit() for trait in traits}
+    designs = together(*(partial(_design, tables, replace(formula, trait=t)) for t in traits))
+    models = dict(zip(traits, together(*(design.fit for design in designs))))
     tested = association.scan_several(tables.imputed, models, "trait")
     results = tested.select("site_key", "trait", "n_samples", *_EFFECT)
     return write_table(results, f"{out_dir or scratch_folder(spark, 'traits')}/results", ["trait"])
@@ -103,6 +106,33 @@ def ancestry_adjusted_scan(
     return tested.select("site_key", "n_samples", *_EFFECT)
 
 
+def mixed_model_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, formula: Formula = Formula()
+) -> DataFrame:
+    """The scan with a random effect that follows the samples' relationships, so relatives stay."""
+    tables, out_dir = Tables(spark, data_dir), out_dir or scratch_folder(spark, "mixed-model")
+    results = run_mixed_model(tables.study, tables.imputed, tables.phenotypes, out_dir, formula)
+    return results.select("site_key", "chr", "heritability", *_EFFECT)
+
+
+def permutation_threshold(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    formula: Formula = Formula(),
+    permutations: int = PERMUTATIONS,
+) -> DataFrame:
+    """The study's own genome-wide threshold, and p-values corrected for all sites.
+
+    Writes each permutation's greatest statistic.
+    """
+    tables, out_dir = Tables(spark, data_dir), out_dir or scratch_folder(spark, "permutations")
+    model, in_a_window = _design(tables, formula).fit(), tables.genome.window_start().isNotNull()
+    permuted = permutation_test(tables.imputed, model, in_a_window, permutations)
+    write_table(permuted.maxima.coalesce(1), f"{out_dir}/maxima")
+    return permuted.sites
+
+
 def top_hits(spark: SparkSession, data_dir: str, formula: Formula = Formula()) -> DataFrame:
     """The hundred strongest associations, with their quality and the nearest array variant."""
     tables = Tables(spark, data_dir)

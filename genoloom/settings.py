@@ -53,16 +53,30 @@ class Formula:
     covariates: tuple[str, ...] = ("age", "height", "sex")
     binary: bool = False
 
+    @property
+    def columns(self) -> list[str]:
+        return list(dict.fromkeys([self.trait, *self.covariates]))
+
 
 @dataclass(frozen=True)
 class Context:
-    """How far along a chromosome the copying model carries what it has seen.
+    """What the copying model draws on, and how far along a chromosome it carries what it has seen.
 
     Attributes:
         flank_sites: how many typed sites beyond each of its ends a segment is imputed from.
         max_jumps: the most expected changes of donor in one gap. A map is smooth where real
             haplotypes break abruptly, so no gap is taken as no link at all.
+        donors: how many haplotypes a positional index picks for each one that is imputed. With
+            None all of the panel's are weighed, at a cost in proportion to their number.
+        phasing_rounds: how often the samples are phased from the panel and from one another, with
+            ``phasing_donors`` each. With 0, a single pass weighs the whole panel and nobody else.
     """
 
     flank_sites: int = 24
     max_jumps: float = 2.3
+    donors: int | None = 32
+    phasing_rounds: int = 0
+    phasing_donors: int = 64
+
+
+JOINT_PHASING = Context(phasing_rounds=12)

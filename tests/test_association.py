@@ -105,10 +105,14 @@ def test_components_as_covariates(spark, data_dir, naive):
         (np.arange(120) % 3 == 0, True, None),
     ],
 )
-def test_models_that_cannot_test(trait, binary, obstacle):
+def test_models_that_cannot_test(spark, trait, binary, obstacle):
     slots = np.arange(len(trait))
     covariates = np.column_stack([slots, 2 * slots, slots * 0, slots % 40 == 0]).astype(float)
-    assert Design(slots, trait.astype(float), covariates, binary).fit().obstacle == obstacle
+    people = pd.DataFrame(covariates, columns=list("abcd")).assign(
+        slot=slots, y=trait.astype(float)
+    )
+    design = Design(spark.createDataFrame(people).coalesce(2), Formula("y", tuple("abcd"), binary))
+    assert design.fit().obstacle == obstacle
 
 
 def test_summary_table(spark, data_dir, naive, tmp_path):
