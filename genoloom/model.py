@@ -143,6 +143,27 @@ class Study:
         return Study(narrowed, self.samples.keep(marks))
 
 
+@dataclass(frozen=True, eq=False)
+class PhasedStudy:
+    """A study whose calls are split into haplotypes.
+
+    Attributes:
+        variants: ``variant_key, chr, rsid, pos, a1, a2, phased``, with two packed alleles per
+            sample; 1 stands for ``a1``.
+        samples: ``sample_key, fid, iid`` at least.
+    """
+
+    variants: DataFrame
+    samples: Roster
+
+    @property
+    def width(self) -> int:
+        return len(self.samples)
+
+    def where(self, condition: Column | str) -> PhasedStudy:
+        return replace(self, variants=self.variants.where(condition))
+
+
 @dataclass(frozen=True, eq=False)
 class Panel:
     """Phased haplotypes of people of known population.

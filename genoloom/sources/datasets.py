@@ -46,7 +46,7 @@ def _write_samples(samples: Roster, path: str) -> None:
 
 
 def _write(rows: DataFrame, samples: Roster, order: Sequence[str], folder: str) -> None:
-    write_table(in_order(rows, order), folder, ["chr"])
+    write_table(in_order(rows, order) if order else rows, folder, ["chr"])
     _write_samples(samples, f"{folder}/{SAMPLES_FILE}")
 
 
@@ -74,8 +74,8 @@ def read_panel(spark: SparkSession, folder: str) -> Panel:
     return Panel(*_read(spark, folder))
 
 
-def write_imputed(imputed: Imputed, folder: str) -> None:
-    _write(imputed.records, imputed.samples, SITE_ORDER, folder)
+def write_imputed(imputed: Imputed, folder: str, is_sorted: bool = False) -> None:
+    _write(imputed.records, imputed.samples, () if is_sorted else SITE_ORDER, folder)
 
 
 def read_imputed(spark: SparkSession, folder: str) -> Imputed:
