@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoloom.functions.calls import tally
-from genoloom.functions.genome import CHR_X
+from genoloom.functions.genome import CHR_X, IS_AUTOSOME
 from genoloom.model import Roster
 from genoloom.operators import pca, relatedness, sample_stats
 from genoloom.operators.ancestry import assign_populations
 from genoloom.operators.merge import Merge, merge_with_panel
+from genoloom.operators.pruning import independent_variants
+from genoloom.operators.strip_pca import SAMPLES_PER_STRIP
 from genoloom.plans.qc_job import write_components
 from genoloom.runtime import scratch_folder, together
-from genoloom.settings import Cutoffs
+from genoloom.settings import Cutoffs, Frames
 from genoloom.sources.datasets import write_study
 from genoloom.sources.reports import write_id_list, write_sex_problems
 from genoloom.sources.results import write_table
@@ -132,6 +134,18 @@ def panel_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     )
 
 
+def study_pca(
+    spark: SparkSession, data_dir: str, samples_per_strip: int = SAMPLES_PER_STRIP
+) -> DataFrame:
+    """Principal components of the study alone, however wide, as covariates for its scans."""
+    study = independent_variants(Tables(spark, data_dir).study.where(IS_AUTOSOME), Frames())
+    scores, spectrum = pca.scores_by_strips(study, side=samples_per_strip)
+    people = study.samples.frame().join(scores, "slot")
+    return pca.long_scores(people, spectrum).select(
+        "sample_key", "component", "eigenvalue", "variance_pct", "score"
+    )
+
+
 def ancestry_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel population that fits each study and panel sample best."""
     tables = Tables(spark, data_dir)
