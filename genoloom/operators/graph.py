@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from genoloom.functions.batches import ceil_div, to_batch, vector
 from genoloom.operators.keyed import lookup_table
+from genoloom.runtime import task_count
 
 # A task keeps the state of the nodes of at most about this many edges in memory.
 EDGES_PER_TASK = 2_000_000
@@ -20,42 +21,40 @@ KEPT, DROPPED, OPEN = range(3)
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for the ends of the edges ``a, b``; connected nodes share the label.
+    """``node, component`` for the ends of the edges ``a, b``; the label is the least node."""
+    links = edges.select("a", "b").checkpoint()
+    nodes = links.selectExpr("explode(array(a, b)) as node").distinct()
+    labels = nodes.join(least_connected(links), "node", "left")
+    return labels.selectExpr("node", "coalesce(root, node) as component").checkpoint()
 
-    While the graph is large, every node merges into whichever of itself and its neighbours has the
-    lowest hash (Lacki, Mirrokni and Wlodarczyk 2018). That shrinks it by a constant factor each
-    time, however long its chains are. What fits one task is finished there.
-    """
-    links = edges.selectExpr("a", "b").checkpoint()
-    merges = []
-    while links.count() > EDGES_PER_TASK:
-        merges.append(_merge_targets(links, seed=len(merges)).checkpoint())
-        links = _contracted(links, merges[-1]).checkpoint()
-    labels = links.coalesce(1).mapInArrow(_label_locally, "node bigint, component bigint")
-    for targets in reversed(merges):
-        found = targets.join(labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = found.selectExpr("node", "coalesce(component, target) as component")
-    return labels.checkpoint()
 
+def least_connected(links: DataFrame) -> DataFrame:
+    """``node, root``: the least id connected to each end of the links ``a, b``, unless it is that.
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    choices = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, other)")
-    lowest = f"min_by(other, xxhash64(other, {seed})) as target"
-    return choices.groupBy("node").agg(F.expr(lowest))
+    In each pass a node moves from its least neighbour to that one's least neighbour, and its other
+    links are handed up to the neighbours (Liu and Tarjan 2019). Chains halve, so the number of
+    passes grows with the logarithm of the largest component. No task holds a component.
+    """
+    edges = _downward(links)
+    while not _are_stars(edges):
+        parents = lookup_table(edges, ["node"], F.min("root").alias("parent"))
+        above = parents.selectExpr("node as root", "parent as grandparent")
+        moved = edges.join(parents, "node").join(above, "root", "left")
+        ends = ("if(root = parent, node, parent) as a", "coalesce(grandparent, root) as b")
+        edges = _downward(moved.selectExpr(*ends))
+    return edges
 
 
-def _contracted(links: DataFrame, targets: DataFrame) -> DataFrame:
-    moved = links.join(targets.selectExpr("node as a", "target as to_a"), "a")
-    moved = moved.join(targets.selectExpr("node as b", "target as to_b"), "b")
-    apart = moved.where("to_a != to_b")
-    return apart.selectExpr("least(to_a, to_b) as a", "greatest(to_a, to_b) as b").distinct()
+def _downward(links: DataFrame) -> DataFrame:
+    ordered = links.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root")
+    return ordered.distinct().checkpoint()
 
 
-def _label_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if ends := [np.stack([vector(batch["a"]), vector(batch["b"])]) for batch in batches]:
-        nodes, numbers = np.unique(np.hstack(ends, dtype=np.int64), return_inverse=True)
-        roots = least_linked(len(nodes), *numbers.reshape(2, -1))
-        yield to_batch(node=nodes, component=nodes[roots])
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one root, and no root has a root itself."""
+    roles = edges.selectExpr("stack(2, node, 1, 0, root, 0, 1) as (id, as_node, as_root)")
+    counted = roles.groupBy("id").agg((F.sum("as_node") + F.max("as_root")).alias("roles"))
+    return counted.where("roles > 1").count() == 0
 
 
 def least_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -97,11 +96,9 @@ def greedy_losers(edges: DataFrame) -> DataFrame:
     """
     remaining, dropped = edges, edges.select("loser").limit(0)
     while count := remaining.count():
-        tasks = ceil_div(count, EDGES_PER_TASK)
+        tasks = max(ceil_div(count, EDGES_PER_TASK), task_count(edges.sparkSession))
         gone = _surely_dropped(remaining, tasks).checkpoint()
         dropped = dropped.union(gone)
-        if tasks == 1:
-            break
         alive = remaining.join(gone, "loser", "left_anti")
         remaining = alive.join(gone.toDF("winner"), "winner", "left_anti").checkpoint()
     lost_to_kept = edges.join(dropped.toDF("winner"), "winner", "left_anti")

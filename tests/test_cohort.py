@@ -107,8 +107,7 @@ def test_unrelated_set(spark, data_dir, naive):
     assert_same(cohort.cohort_unrelated_set(spark, data_dir), expected)
 
 
-def test_components_of_long_chains_and_a_hub(spark, monkeypatch):
-    monkeypatch.setattr(graph, "EDGES_PER_TASK", 150)
+def test_components_of_long_chains_and_a_hub(spark):
     chains = spark.range(900).where("id % 300 != 299").selectExpr("id as a", "id + 1 as b")
     hub = spark.range(900, 1200).selectExpr("1000L as a", "id as b")
     labels = as_pandas(graph.components(chains.union(hub)), "node")
