@@ -23,26 +23,37 @@ from genoloom.functions.genome import AUTOSOMES
 from genoloom.model import Imputed, Panel, Study
 from genoloom.operators.filters import NO_CUTOFF
 from genoloom.operators.pca import STUDY_LABEL
+from genoloom.operators.subsets import parse_ranges
 from genoloom.operators.vcf import VARIANT_CLASSES, Conversion
 from genoloom.operators.windows import Genome
-from genoloom.plans.association_job import run_association, run_association_by_window
-from genoloom.plans.conversion_job import run_conversion
-from genoloom.plans.imputation_job import WINDOWS_PER_COMMIT, run_imputation
+from genoloom.plans.association_job import (
+    run_association,
+    run_association_by_window,
+    run_mixed_model,
+)
+from genoloom.plans.conversion_job import convert_regions, run_conversion
+from genoloom.plans.imputation_job import (
+    WINDOWS_PER_COMMIT,
+    run_imputation,
+    run_imputation_of_phased,
+)
+from genoloom.plans.phasing_job import run_phasing
 from genoloom.plans.qc_job import run_qc
+from genoloom.plans.release_job import MARGIN, Release, run_lookup, run_release
 from genoloom.plans.study_job import StudyInputs, run_study
 from genoloom.runtime import build_session
-from genoloom.settings import Cutoffs, Formula
+from genoloom.settings import JOINT_PHASING, Context, Cutoffs, Formula
 from genoloom.sources.bed import read_bed, read_labelled_bed
-from genoloom.sources.bgen import read_bgen, write_bgen
+from genoloom.sources.bgen import read_bgen, read_bgen_shards, write_bgen, write_bgen_shards
 from genoloom.sources.datasets import read_imputed
 from genoloom.sources.gen import read_gen
 from genoloom.sources.genome import read_chromosome_sizes, read_genetic_map
-from genoloom.sources.haplotypes import PanelFiles, read_panel_files
+from genoloom.sources.haplotypes import PanelFiles, read_panel_files, read_phased
 from genoloom.sources.lines import read_lines
 from genoloom.sources.phenotypes import read_phenotype_file
 from genoloom.sources.results import write_table
 from genoloom.sources.tables import Tables
-from genoloom.sources.vcf import read_vcf
+from genoloom.sources.vcf import IndexedVcf, read_vcf
 
 
 class Inputs:
@@ -96,12 +107,23 @@ class Inputs:
         return self._open(
             "imputed",
             store=read_imputed,
+            bgen_shards=read_bgen_shards,
             bgen=lambda *source: read_bgen(*source, self.given["sample"]),
             gen=lambda *source: read_gen(*source, self.given["sample"]),
         )
 
     def vcf_lines(self) -> DataFrame:
-        return self._open("vcf_lines", vcf=lambda spark, patterns: read_vcf(spark, *patterns))
+        def read_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+            if self.given["index"]:
+                return IndexedVcf.open(
+                    spark, patterns, self.given["index"]
+                ).lines().drop("chr", "pos")
+            return read_vcf(spark, *patterns)
+
+        return self._open("vcf_lines", vcf=read_files)
+
+    def context(self) -> Context:
+        return Context(donors=self.given.get("donors") or None, phasing_rounds=self.given["rounds"])
 
     def names(self, option: str) -> DataFrame | None:
         return read_lines(self.spark, self.given[option]) if self.given[option] else None
@@ -109,17 +131,28 @@ class Inputs:
 
 def _qc(inputs: Inputs, options: argparse.Namespace) -> None:
     """Clean array genotypes, and report on them."""
-    run_qc(
-        inputs.study(), inputs.panel(), options.out, inputs.settings(Cutoffs), options.study_label
-    )
+    settings = inputs.settings(Cutoffs), options.study_label, options.shard_records
+    run_qc(inputs.study(), inputs.panel(), options.out, *settings)
+
+
+def _phase(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Split a study into haplotypes, from a panel and from its own samples."""
+    sources = inputs.study(), inputs.panel(options.chromosomes), inputs.genetic_map()
+    run_phasing(*sources, options.out, options.chromosomes, inputs.context())
 
 
 def _impute(inputs: Inputs, options: argparse.Namespace) -> None:
     """Impute a study from a panel of haplotypes."""
-    panel = inputs.panel(options.chromosomes)
-    sources = inputs.study(), panel, inputs.genetic_map(), inputs.genome()
-    pace = options.max_windows, options.windows_per_commit
-    imputed = run_imputation(*sources, options.out, options.chromosomes, *pace)
+    guides = inputs.panel(options.chromosomes), inputs.genetic_map(), inputs.genome()
+    job = (*guides, options.out, options.chromosomes)
+    if options.phased:
+        study = read_phased(inputs.spark, options.phased, options.chromosomes)
+        imputed = run_imputation_of_phased(study, *job, inputs.context())
+    else:
+        pace = options.max_windows, options.windows_per_commit
+        imputed = run_imputation(inputs.study(), *job, *pace, inputs.context())
+    if options.shard_records:
+        write_bgen_shards(imputed, f"{options.out}/bgen", max_records=options.shard_records)
     if options.write_bgen:
         write_bgen(imputed, f"{options.out}/imputed.bgen", f"{options.out}/imputed.sample")
 
@@ -128,10 +161,31 @@ def _associate(inputs: Inputs, options: argparse.Namespace) -> None:
     """Test imputed sites against a trait."""
     sources = inputs.imputed(), inputs.phenotypes(), inputs.genome()
     job = (*sources, options.out, inputs.settings(Formula), options.chromosomes)
-    if options.resumable or options.max_windows is not None:
-        run_association_by_window(*job, options.max_windows)
+    if not options.resumable and options.max_windows is None:
+        run_association(*job, options.shard_records)
+    elif options.shard_records:
+        raise InputError("a resumable scan writes one summary file; leave --shard-records out")
     else:
-        run_association(*job)
+        run_association_by_window(*job, options.max_windows)
+
+
+def _mixed_model(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Test imputed sites against a trait, allowing for the samples' relationships."""
+    sources = inputs.study(), inputs.imputed(), inputs.phenotypes()
+    run_mixed_model(*sources, options.out, inputs.settings(Formula))
+
+
+def _release(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Publish genotypes, probabilities and association results as files per chromosome."""
+    sources = inputs.study(), inputs.imputed(), inputs.phenotypes(), inputs.genome()
+    settings = options.chromosomes, inputs.settings(Formula), options.shard_records
+    run_release(*sources, options.out, *settings)
+
+
+def _lookup(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Look genome regions up in a release, with each site's linkage to the region's lead."""
+    release = Release(inputs.spark, options.release, options.index)
+    run_lookup(release, inputs.names("ranges"), options.out, options.margin)
 
 
 def _study(inputs: Inputs, options: argparse.Namespace) -> None:
@@ -145,15 +199,20 @@ def _study(inputs: Inputs, options: argparse.Namespace) -> None:
 
 def _convert(inputs: Inputs, options: argparse.Namespace) -> None:
     """Convert VCF files to .gen text."""
-    run_conversion(
-        inputs.vcf_lines(),
-        options.out,
-        inputs.settings(Conversion),
+    settings = dict(
+        how=inputs.settings(Conversion),
         include=inputs.names("include"),
         exclude=inputs.names("exclude"),
         sample_format=options.sample_format,
         strict=options.strict,
     )
+    if not options.ranges:
+        run_conversion(inputs.vcf_lines(), options.out, **settings)
+    elif options.vcf:
+        ranges = parse_ranges(inputs.names("ranges")).where("valid")
+        convert_regions(inputs.spark, options.vcf, ranges, options.out, options.index, **settings)
+    else:
+        raise InputError("--ranges needs --vcf")
 
 
 def _query(inputs: Inputs, options: argparse.Namespace) -> None:
@@ -168,8 +227,16 @@ def _query(inputs: Inputs, options: argparse.Namespace) -> None:
 Add = Callable[..., Any]
 
 
+def _study_options(add: Add) -> None:
+    add("--bed", metavar="PREFIX", help="the study's .bed, .bim and .fam, or a folder of shards")
+
+
+def _shard_options(add: Add) -> None:
+    add("--shard-records", type=int, help="write the large output as shards of at most so many")
+
+
 def _genotype_options(add: Add) -> None:
-    add("--bed", metavar="PREFIX", help="the study's .bed, .bim and .fam")
+    _study_options(add)
     add("--panel", metavar="FOLDER", help="the panel's legend, haplotype and sample files")
     for field in fields(PanelFiles):
         add(
@@ -199,16 +266,30 @@ def _ancestry_options(add: Add) -> None:
     add("--study-label", default=STUDY_LABEL, help="what the components call the study's samples")
 
 
-def _genome_options(add: Add) -> None:
+def _genome_options(add: Add, default: Sequence[int] | None = AUTOSOMES) -> None:
+    taken = "1 to 22" if default else "all"
     add("--sizes", metavar="FILE", help="each chromosome's name and length")
-    add("--chromosomes", type=int, nargs="+", default=AUTOSOMES, help="default: 1 to 22")
+    add("--chromosomes", type=int, nargs="+", default=default, help=f"default: {taken}")
 
 
 def _map_options(add: Add) -> None:
     add("--map", metavar="PATTERN", help="genetic map files, with {chr} in the name")
 
 
+def _phasing_options(add: Add, default: int = JOINT_PHASING.phasing_rounds) -> None:
+    purpose = "rounds of phasing the samples from one another; default: %(default)s"
+    add("--rounds", type=int, default=default, help=purpose)
+
+
 def _imputation_options(add: Add) -> None:
+    _phasing_options(add, Context.phasing_rounds)
+    add("--phased", metavar="FOLDER", help="a phased study's haplotypes, in place of --bed")
+    add(
+        "--donors",
+        type=int,
+        default=Context.donors,
+        help="0 is the whole panel; default: %(default)s",
+    )
     add("--max-windows", type=int, help="stop after so many windows; run again to go on")
     add("--windows-per-commit", type=int, default=WINDOWS_PER_COMMIT, help="the most a stop loses")
     add("--write-bgen", action="store_true", help="also write imputed.bgen and imputed.sample")
@@ -225,11 +306,27 @@ def _probability_options(add: Add) -> None:
     add("--store", metavar="FOLDER", help="the probabilities folder of an imputation run")
     add("--bgen", metavar="FILE", help="its samples are those of --sample, in order")
     add("--gen", metavar="PATTERN", help="one file, or one per {chr}; samples as for --bgen")
+    add("--bgen-shards", metavar="FOLDER", help="shards, which name their own samples")
+
+
+def _resuming_options(add: Add) -> None:
     add("--resumable", action="store_true", help="store results window by window")
     add("--max-windows", type=int, help="stop after so many windows; run again to go on")
 
 
+def _region_options(add: Add, required: bool = False) -> None:
+    add("--ranges", metavar="FILE", required=required, help="a chrom:start-end on each line")
+    add("--index", metavar="FOLDER", help="where position indexes are kept between runs")
+
+
+def _lookup_options(add: Add) -> None:
+    _region_options(add, required=True)
+    add("--release", metavar="FOLDER", required=True, help="what the job release wrote")
+    add("--margin", type=int, default=MARGIN, help="bases on both sides; default: %(default)s")
+
+
 def _conversion_options(add: Add) -> None:
+    _region_options(add)
     add("--vcf", metavar="PATTERN", nargs="+", help="plain or gzipped files")
     add("--chromosome", help="only records with this first field; default: all")
     add("--start", type=int, default=Conversion.start, help="the first position")
@@ -254,10 +351,19 @@ def _query_options(add: Add) -> None:
     add("query", type=query, help="a function in genoloom.queries, such as variants.hwe_exact")
 
 
+_SCAN_OPTIONS = [_probability_options, _trait_options]
+_PANEL_OPTIONS = [_genotype_options, _map_options, _genome_options]
 _COMMANDS = {
-    "qc": (_qc, [_genotype_options, _ancestry_options, _cutoff_options]),
-    "impute": (_impute, [_genotype_options, _map_options, _genome_options, _imputation_options]),
-    "associate": (_associate, [_probability_options, _trait_options, _genome_options]),
+    "qc": (_qc, [_genotype_options, _ancestry_options, _cutoff_options, _shard_options]),
+    "phase": (_phase, [*_PANEL_OPTIONS, _phasing_options]),
+    "impute": (_impute, [*_PANEL_OPTIONS, _imputation_options, _shard_options]),
+    "associate": (_associate, [*_SCAN_OPTIONS, _genome_options, _resuming_options, _shard_options]),
+    "mixed-model": (_mixed_model, [_study_options, *_SCAN_OPTIONS]),
+    "release": (
+        _release,
+        [_study_options, *_SCAN_OPTIONS, partial(_genome_options, default=None), _shard_options],
+    ),
+    "lookup": (_lookup, [_lookup_options]),
     "study": (
         _study, [_genotype_options, _cutoff_options, _map_options, _genome_options, _trait_options]
     ),
