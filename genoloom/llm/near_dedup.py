@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from genoloom.functions.batches import list_rows, rows_within, runs_of, to_batch, vector
 from genoloom.llm.bagminhash import Bags, band_keys, shingle_bags, signatures
-from genoloom.llm.components import least_connected
 from genoloom.llm.corpus import keyed_texts
 from genoloom.llm.tokens import GOLDEN, offsets_of, ranges, run_starts, slices_of, text_udf
-from genoloom.operators.graph import least_linked
+from genoloom.operators.graph import least_connected, least_linked
 from genoloom.operators.keyed import lookup_table
 from genoloom.runtime import task_count
 

@@ -9,10 +9,10 @@ import pytest
 
 from genoloom.llm import near_dedup
 from genoloom.llm.bagminhash import NEVER, Bags, signatures
-from genoloom.llm.components import least_connected
 from genoloom.llm.corpus import WORD
 from genoloom.llm.near_dedup import drop_near_duplicates, duplicate_classes
 from genoloom.llm.tokens import offsets_of
+from genoloom.operators.graph import least_connected
 from genoloom.runtime import local_frame
 from tests.llm.made_up import ODD_ROWS, Writer, by_id, documents, rows_of
 
