@@ -48,38 +48,46 @@ def first_match(rules: Sequence[Rule], features: Mapping[str, Column]) -> Column
     return chain
 
 
-def learn_rules(
-    examples: Examples,
-    wanted: np.ndarray,
-    max_rules: int = 12,
-    max_conditions: int = 4,
-    min_precision: float = 0.8,
-) -> list[Rule]:
+def learn_rules(examples: Examples, wanted: np.ndarray, min_precision: float = 0.8) -> list[Rule]:
     """Rules that cover the ``wanted`` examples, in the order in which they apply.
 
     Each rule is grown on two thirds of the examples that are still uncovered and pruned on the
-    others. The list ends with the first rule that is too imprecise or covers a single example.
+    others. The list ends when a rule, pruned or not, is too imprecise or takes more bits to state
+    than it saves in stating the labels. Nothing else limits the rules or their conditions.
     """
     rules: list[Rule] = []
     uncovered = np.ones(len(wanted), bool)
-    while len(rules) < max_rules and (uncovered & wanted).any():
+    # Half the bits that name a feature, a side and a cut, since many such choices are alike.
+    condition_bits = np.log2(2 * len(examples) * len(wanted) + 1) / 2
+
+    def pays(rule: Rule) -> bool:
+        holds = rule.holds(examples)
+        inside, outside = wanted[uncovered & holds], wanted[uncovered & ~holds]
+        saved = _bits(wanted[uncovered]) - _bits(inside) - _bits(outside)
+        is_precise = inside.sum() >= max(2, min_precision * len(inside))
+        return is_precise and saved > condition_bits * len(rule.conditions)
+
+    while (uncovered & wanted).any():
         rank = np.where(wanted, np.cumsum(uncovered & wanted), np.cumsum(uncovered & ~wanted))
         pruning = uncovered & (rank % 3 == 0)
-        grown = _grow(examples, wanted, uncovered & ~pruning, max_conditions)
-        if not grown:
-            break
-        rule = _prune(grown, examples, wanted, pruning)
-        covered = uncovered & rule.holds(examples)
-        if wanted[covered].sum() < 2 or wanted[covered].mean() < min_precision:
+        grown = _grow(examples, wanted, uncovered & ~pruning)
+        forms = (_prune(grown, examples, wanted, pruning), Rule(tuple(grown))) if grown else ()
+        if (rule := next(filter(pays, forms), None)) is None:
             break
         rules.append(rule)
-        uncovered &= ~covered
+        uncovered &= ~rule.holds(examples)
     return rules
 
 
-def _grow(examples: Examples, wanted: np.ndarray, rows: np.ndarray, limit: int) -> list[Condition]:
+def _bits(labels: np.ndarray) -> float:
+    """The length of the labels in a code that knows their shares."""
+    counts = np.bincount(labels)
+    return float(counts @ np.log2(max(len(labels), 1) / counts.clip(1)))
+
+
+def _grow(examples: Examples, wanted: np.ndarray, rows: np.ndarray) -> list[Condition]:
     conditions: list[Condition] = []
-    while len(conditions) < limit and not wanted[rows].all():
+    while not wanted[rows].all():
         tests = [_best_test(name, values[rows], wanted[rows]) for name, values in examples.items()]
         (gain, _), condition = max(tests, key=lambda test: test[0])
         if gain <= 0:

@@ -8,7 +8,12 @@ from genoloom.llm import queries, queries_sql, random_indexing
 from genoloom.llm.decision_list import learn_rules
 from genoloom.llm.network import fit_network, fit_temperature, sigmoid
 from genoloom.llm.quality_classifier import fit_quality_model, score_quality
-from genoloom.llm.quality_rules import apply_quality_rules, fit_quality_rules, with_text_statistics
+from genoloom.llm.quality_rules import (
+    FEATURES,
+    apply_quality_rules,
+    fit_quality_rules,
+    with_text_statistics,
+)
 from tests.compare import assert_same
 from tests.llm.made_up import (
     ODD_ROWS,
@@ -98,9 +103,27 @@ def test_covering_recovers_a_noisy_list_of_conjunctions():
     assert sum(len(rule.conditions) for rule in rules) <= 12
 
 
+def test_covering_learns_as_many_rules_and_conditions_as_the_labels_need():
+    random = np.random.default_rng(3)
+    train, test = (random.random((22, 8000)) for _ in range(2))
+
+    def truth(x):
+        return (x[:16] > 0.98).any(axis=0) | (x[16:] > 0.25).all(axis=0)
+
+    rules = learn_rules(dict(enumerate(train)), truth(train))
+    assert len(rules) >= 17 and max(len(rule.conditions) for rule in rules) >= 6
+    assert (np.any([rule.holds(test) for rule in rules], axis=0) == truth(test)).mean() > 0.99
+
+
 def test_the_rules_reject_unseen_junk_without_python(graded):
     docs, known = graded
-    judged = apply_quality_rules(docs, fit_quality_rules(docs, known))
+    rules = fit_quality_rules(docs, known)
+    judged = apply_quality_rules(docs, rules)
+    described = judged.selectExpr(
+        "base_failed", "kept", *(f"{sql} as {name}" for name, sql in FEATURES.items())
+    )
+    for row in rows_of(described):
+        assert row["kept"] != (row["base_failed"] or any(rule.holds(row) for rule in rules))
     kept = by_id(judged, "kept")
     assert np.mean([kept[n] == (n % 4 > 0) for n in range(400, 600)]) >= 0.99
     assert not any(kept[doc_id] for doc_id, _ in ODD_ROWS)
