@@ -89,8 +89,7 @@ def benchmark_overlaps(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in any case.
     An item shorter than the window must match as a whole, with fewer substitutions in proportion.
-    That holds down to a single word, so leave out items too plain to be evidence of a leak. One
-    without words, or null, matches nothing.
+    That holds down to a single word. One without words, or null, matches nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     masks = _needed_masks(items, matching)
@@ -119,10 +118,13 @@ def benchmark_overlaps(
 
 
 def flag_contamination(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), min_words: int = 5
 ) -> DataFrame:
     """Add whether each document is ``contaminated``, and its :func:`benchmark_overlaps` in order.
 
+    An overlap of fewer than ``min_words``, which only so short an item can give, is listed but is
+    no evidence of a leak: unrelated texts share a few words by chance.
+
     Each row is judged by its own text, whatever its id. A null or empty text is clean, and so is
     every text if the benchmark is empty.
     """
@@ -132,7 +134,9 @@ def flag_contamination(
 
     def verdict(found: Column) -> dict[str, Column]:
         listed = F.coalesce(found["overlaps"], F.array().cast(f"array<{_OVERLAP}>"))
-        return {"contaminated": found.isNotNull(), "overlaps": listed}
+        enough = min(min_words, matching.window)
+        leaks = F.exists(listed, lambda each: each["stop"] - each["start"] >= enough)
+        return {"contaminated": leaks, "overlaps": listed}
 
     return with_results(docs, results, verdict)
 
