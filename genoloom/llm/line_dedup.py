@@ -1,14 +1,14 @@
 """Deleting from each document the blocks of lines that align with an earlier document.
 
 A *run* is a shortest stretch of lines that is long enough to be a block, and every block is covered
-by the runs within it. Each shared run names one partner for the documents that have it: the first of
-them. That one has the whole run, so the other holders could take nothing more, and the number of
+by the runs within it. Each shared run names one partner for the documents that have it: the first
+of them. That one has the whole run, so the other holders could take nothing more, and the number of
 pairs follows the number of lines, however many documents have a run.
 
 A document takes its partners in the order of their rarest run, since that points at the text it was
 copied from rather than at a stranger with the same footer. Patience diff aligns the two. What it
 leaves of the runs that named the partner, because they were moved or repeated, is aligned again
-with the run as the anchor. No line is too common to be looked at.
+from that run on. No line is too common to be looked at.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ from genoloom.runtime import task_count
 # Documents are aligned in batches of about this many lines; a partner is sent once per batch.
 LINES_PER_BATCH = 50_000
 
+# A moved run is aligned again with so many lines after it; a longer block takes several turns.
+LINES_AFTER_RUN = 32
+
 _BLOCK = "struct<start: int, stop: int, partner_id: long>"
 _DELETIONS = f"doc_id long, version long, blocks array<{_BLOCK}>, keep array<boolean>"
 _BLOCK_TYPE = pa.struct({"start": pa.int32(), "stop": pa.int32(), "partner_id": pa.int64()})
@@ -202,32 +205,14 @@ def _copied_blocks(
             delete(first, last, partner_id)
         for first, last, run in sorted(runs):
             if is_left(first, last):
-                shift = other.spans[run][0][0] - first
-                delete(*_widened(first, last, own.lines, other.lines, shift, is_left), partner_id)
+                # Both windows begin with the run, so it aligns whatever else they hold.
+                there, length = other.spans[run][0][0], last + 1 - first + LINES_AFTER_RUN
+                windows = own.lines[first : first + length], other.lines[there : there + length]
+                for start, end in _common_blocks(*map(_places, windows)):
+                    delete(first + start, first + end, partner_id)
     return blocks, keep
 
 
-def _widened(
-    first: int,
-    last: int,
-    own: list[int],
-    other: list[int],
-    shift: int,
-    is_left: Callable[[int, int], bool],
-) -> tuple[int, int]:
-    """A run that stands ``shift`` lines later in ``other``, with the kept lines that agree too."""
-    overlap = range(max(-shift, 0), min(len(own), len(other) - shift))
-
-    def agrees(place: int) -> bool:
-        return place in overlap and own[place] == other[place + shift] and is_left(place, place)
-
-    while agrees(first - 1):
-        first -= 1
-    while agrees(last + 1):
-        last += 1
-    return first, last
-
-
 def _places(hashes: list[int]) -> Places:
     places = defaultdict(list)
     for place, line in enumerate(hashes):

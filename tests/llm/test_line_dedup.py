@@ -3,11 +3,12 @@
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from genoloom.llm import queries
+from genoloom.llm import line_dedup, queries
 from genoloom.llm.line_dedup import remove_aligned_lines
 from genoloom.llm.patience import patience_matches
 from tests.llm.made_up import ODD_ROWS, Writer, by_id, documents, rows_of
@@ -147,3 +148,14 @@ def test_every_deleted_line_survives_in_an_earlier_document(spark, larger_dir):
         assert all(len(line) < 50 for line in has & seen)
         seen |= has
     assert before != after == aligned_with_all_earlier(before)
+
+
+def test_only_what_patience_diff_aligns_is_deleted(monkeypatch):
+    earlier = pa.table({"doc_id": [1], "version": [0], "sizes": [[60] * 3], "hashes": [[1, 2, 3]]})
+    runs = line_dedup._shortest_runs(earlier["sizes"], earlier["hashes"], 50).values.field("run")
+    named = {"partner": {"doc_id": 1, "version": 0}, "named_by": runs.to_pylist()}
+    reversed_copy = {"doc_id": 2, "hashes": [3, 2, 1], "partners": [named]}
+    later = pa.Table.from_pylist([earlier.to_pylist()[0] | reversed_copy])
+    assert line_dedup._align(later, earlier, 50)["keep"].to_pylist() == [[False] * 3]
+    monkeypatch.setattr(line_dedup, "patience_matches", lambda *_: [])
+    assert len(line_dedup._align(later, earlier, 50)) == 0
