@@ -27,7 +27,12 @@ QUOTE_WINDOW = 30
 # Log odds of abuse: of a bare term, and the changes that each kind of context makes.
 _BARE, _ADDRESSED, _REPORTED, _QUOTED = 2.0, 2.0, -4.0, -3.5
 
-_QUOTATION_MARK = re.compile('"|“|”|„|«|»'.encode())
+# A term is aimed at someone who is addressed at most so many words before it.
+AIMING_WINDOW = 4
+
+# A single mark between two letters is an apostrophe.
+_QUOTATION_MARK = re.compile(r"""\"|“|”|„|«|»|‘|'(?:(?<!\w')|(?!\w))|’(?!\w)""".encode())
+_CLAUSE_ENDS = np.frombuffer(b".,;!\r\n", np.uint8)
 _BEFORE_OPENING = np.frombuffer(b" \t\r\n([:", np.uint8)
 
 
@@ -56,6 +61,19 @@ def abuse_shares(
     return sigmoid(_BARE + setting + _REPORTED * nearest(REPORTING))
 
 
+def is_name_calling(
+    texts: Texts, tokens: Tokens, words: pa.DictionaryArray, hits: np.ndarray
+) -> np.ndarray:
+    """Whether each hit ends a clause that addresses someone, as in "you are such a ...!"."""
+    rows = tokens.offsets.searchsorted(hits, "right") - 1
+    before = hits[:, None] - 1 - np.arange(AIMING_WINDOW)
+    addresses = vector(pc.is_in(words.dictionary, pa.array(ADDRESSING)))
+    aimed = addresses[vector(words.indices).take(before, mode="clip")]
+    ends = np.isin(texts.data.take(tokens.stops[hits], mode="clip"), _CLAUSE_ENDS)
+    is_last = hits + 1 == tokens.offsets[rows + 1]
+    return (aimed & (before >= tokens.offsets[rows, None])).any(axis=1) & (ends | is_last)
+
+
 def _last_opening(texts: Texts, places: np.ndarray) -> np.ndarray:
     """Where the last quotation mark before each place stands, or -1 if it closes or is absent."""
     marks = np.array([mark.start() for mark in _QUOTATION_MARK.finditer(texts.data.data)], np.int64)

@@ -5,7 +5,8 @@ bit ``i`` of set ``d`` says that the letters read so far are within ``d`` edits
 ``i`` letters. The automata of many words descend the lexicon's trie together, level by level. A
 branch is left as soon as the automaton has no state in it.
 
-A term that ends in ``*`` is a *stem*: its last edge takes whatever is left of a word.
+A term that ends in ``*`` is a *stem*: its last edge takes whatever is left of a word. One that is
+too long for the bit sets is matched exactly.
 """
 
 from __future__ import annotations
@@ -36,10 +37,15 @@ class Trie:
     """The terms, each with the number of edits that it tolerates, in arrays by level."""
 
     def __init__(self, terms: Sequence[str], edits: Sequence[int]) -> None:
-        if any(not 0 < len(term) <= MAX_TERM_LETTERS for term in terms):
-            raise InputError(f"a term has from 1 to {MAX_TERM_LETTERS} letters")
-        terms = [term[:-1] + _REST if term.endswith(ANY_ENDING) else term for term in terms]
-        prefixes = {term[:length] for term in terms for length in range(len(term) + 1)} | {""}
+        if not all(terms):
+            raise InputError("a term has at least one letter")
+        self.long_terms = {term: n for n, term in enumerate(terms) if len(term) > MAX_TERM_LETTERS}
+        spelled = {
+            number: term[:-1] + _REST if term.endswith(ANY_ENDING) else term
+            for number, term in enumerate(terms)
+            if term not in self.long_terms
+        }
+        prefixes = {term[:n] for term in spelled.values() for n in range(len(term) + 1)} | {""}
         ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: node for node, prefix in enumerate(ordered)}
         last_letters = np.array([ord(prefix[-1:] or "\0") for prefix in ordered], np.uint32)
@@ -54,7 +60,8 @@ class Trie:
         self.edits = np.zeros(len(nodes), np.int64)
         self.lengths = np.zeros(len(nodes), np.uint64)
         self.outlines = set()
-        for number, (term, allowed) in enumerate(zip(terms, self.term_edits.tolist())):
+        for number, term in spelled.items():
+            allowed = int(self.term_edits[number])
             path = [nodes[term[:length]] for length in range(len(term) + 1)]
             self.ending[path[-1]] = number
             self.edits[path] = self.edits[path].clip(allowed)
@@ -75,6 +82,8 @@ class Trie:
             chosen = possible[span]
             for rows, terms, distances in self._walk(words.take(chosen), lengths[chosen]):
                 np.minimum.at(best, chosen[rows], distances * count + terms)
+        for row in np.flatnonzero(lengths > MAX_TERM_LETTERS) if self.long_terms else ():
+            best[row] = min(best[row], self.long_terms.get(words[row].as_py(), nothing))
         found = best < nothing
         return np.where(found, best % count, -1), np.where(found, best // count, -1)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,10 @@ from genoloom.functions.batches import (
     to_batch,
     vector,
 )
-from genoloom.llm.abuse_context import abuse_shares
+from genoloom.llm.abuse_context import abuse_shares, is_name_calling
 from genoloom.llm.bagminhash import shingle_bags, signatures
 from genoloom.llm.corpus import labelled_examples, whole_text, with_value
-from genoloom.llm.lexicon import ANY_ENDING, MAX_EDITS, MAX_TERM_LETTERS, Trie
+from genoloom.llm.lexicon import ANY_ENDING, MAX_EDITS, Trie
 from genoloom.llm.network import sigmoid
 from genoloom.llm.tokens import Texts, Tokens, text_slices, text_udf
 from genoloom.runtime import collect_bounded
@@ -54,6 +55,11 @@ _EXPECTED_TERMS = 100
 _TOXIC_SHARE = 0.9
 _MISSPELLING_ODDS = np.array([np.inf, 1.5, 0.0])
 
+# Ordinary words lie within an edit of a term of up to so many letters: "laser", "lower", "batch".
+# Such a word loses log odds unless it looks disguised or is used to call someone a name.
+_SHORT_TERM_LETTERS = 6
+_ORDINARY_ODDS = -6.0
+
 # The weights of a constant, the amount of abuse, its density, and the amount of mention.
 _PRIOR_WEIGHTS = np.array([-3.5, 2.5, 2.0, 0.3])
 
@@ -75,6 +81,7 @@ class _Hits:
     terms: np.ndarray
     edits: np.ndarray
     abuse: np.ndarray
+    ordinary: np.ndarray
     lengths: np.ndarray
 
     def features(self, strengths: np.ndarray) -> np.ndarray:
@@ -105,6 +112,9 @@ class ToxicityModel:
         numbers = vector(words.indices)
         found = np.flatnonzero((terms >= 0)[numbers])
         rows = tokens.offsets.searchsorted(found, "right") - 1
+        near, ordinary = np.flatnonzero(edits > 0), np.zeros(len(edits), bool)
+        pairs = zip(words.dictionary.take(near).to_pylist(), terms[near])
+        ordinary[near] = [_looks_ordinary(word, self.terms[term]) for word, term in pairs]
         return _Hits(
             rows,
             found - tokens.offsets[rows],
@@ -112,6 +122,7 @@ class ToxicityModel:
             terms[numbers[found]],
             edits[numbers[found]],
             abuse_shares(source, tokens, words, found),
+            ordinary[numbers[found]] & ~is_name_calling(source, tokens, words, found),
             tokens.counts,
         )
 
@@ -119,7 +130,8 @@ class ToxicityModel:
         """The belief in each hit, without the evidence ``discount`` that its own document gave."""
         exact = hits.edits == 0
         term = sigmoid(self.odds[hits.terms, 0] - discount * exact)
-        return term * np.where(exact, 1, sigmoid(self.odds[hits.terms, hits.edits] - discount))
+        spelling = self.odds[hits.terms, hits.edits] + _ORDINARY_ODDS * hits.ordinary
+        return term * np.where(exact, 1, sigmoid(spelling - discount))
 
 
 def fit_toxicity_model(
@@ -192,6 +204,12 @@ def tolerated_edits(term: str) -> int:
     return min((len(term.removesuffix(ANY_ENDING)) - 1) // 4, MAX_EDITS)
 
 
+def _looks_ordinary(word: str, term: str) -> bool:
+    """Whether a word near a term has only letters, and doesn't merely draw one of them out."""
+    is_drawn_out = [key for key, _ in groupby(word)] == [key for key, _ in groupby(term)]
+    return len(term) <= _SHORT_TERM_LETTERS and word.isalpha() and not is_drawn_out
+
+
 def _words(texts: pa.Array) -> tuple[Texts, Tokens, pa.DictionaryArray]:
     source = Texts.of(pc.utf8_lower(texts))
     tokens = source.terms(inner=DISGUISES)
@@ -232,8 +250,7 @@ def _term_odds(
     prior = F.when(is_seed, _SEED_ODDS).otherwise(rarity)
     scored = words.withColumn("odds", prior + words.clean * evidence[0] + words.toxic * evidence[1])
     # Doubtful words stay in, as one clean document fewer would have made them terms.
-    credible = (F.col("odds") > evidence[0] - 1) & (F.length("word") <= MAX_TERM_LETTERS)
-    credible &= F.col("toxic") >= _MIN_TOXIC_DOCUMENTS
+    credible = (F.col("odds") > evidence[0] - 1) & (F.col("toxic") >= _MIN_TOXIC_DOCUMENTS)
     candidates = scored.where(is_seed | credible).select("word", "odds").checkpoint()
     needed = candidates.where(~is_seed).join(_covered(candidates), "word", "left_anti")
     learned = collect_bounded(needed, limit, "learned terms").to_pydict()
