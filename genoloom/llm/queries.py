@@ -19,6 +19,7 @@ from genoloom.llm.mixing import rotating_weights, source_rates, with_copies
 from genoloom.llm.near_dedup import duplicate_classes
 from genoloom.llm.quality_classifier import fit_quality_model, score_quality
 from genoloom.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from genoloom.llm.secret_scan import common_words, fit_secret_model, scan_secrets
 from genoloom.llm.substring_dedup import remove_repeated_substrings
 from genoloom.llm.token_alignment import link_counts, outline_alignments, with_link_support
 from genoloom.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -44,6 +45,19 @@ def standard_rates(docs: DataFrame) -> DataFrame:
     return source_rates(docs, rotating_weights(docs, MIX_WEIGHTS), MIX_BUDGET, MIX_MAX_REPEATS)
 
 
+def secret_findings(
+    spark: SparkSession, data_dir: str, reviewed: DataFrame | None = None
+) -> DataFrame:
+    """Every candidate credential in the documents, with the verdict of a forest.
+
+    That learns from ``reviewed`` findings (``path, value, before, after, label``), or else from the
+    folder's table ``findings``.
+    """
+    docs = load(spark, data_dir, "documents")
+    reviewed = load(spark, data_dir, "findings") if reviewed is None else reviewed
+    return scan_secrets(docs, fit_secret_model(reviewed, common_words(docs)))
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
     return remove_repeated_substrings(load(spark, data_dir, "documents")).selectExpr(

@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 from genoloom.functions.batches import once
 from genoloom.llm.corpus import KEY, bounded_sample, keyed_texts, whole_text
 from genoloom.llm.forest import Tree, fit_forest, forest_sql
+from genoloom.operators.keyed import lookup_table
+from genoloom.runtime import local_frame
 
-# A candidate is a value after "=" or ":", the head of a private key, or any long token.
+# A candidate is a value after "=" or ":", the head of a private key, or any long token. An "="
+# after a long token is its padding, unless a value follows.
 _ASSIGNS = r"""[=:][ \t]{0,3}["']?"""
+_ASSIGNED = _ASSIGNS + r"""(?!//)[^\s"',;@]{6,}+"""
 CANDIDATE = "|".join(
     [
-        _ASSIGNS + r"""(?!//)[^\s"',;@]{6,}+""",
+        _ASSIGNED,
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
-        r"(?<![\w+/-])[\w+/-]{20,}+={0,2}",
+        r"(?<![\w+/-])[\w+/-]{20,}+" + f"(?:(?!{_ASSIGNED})==?)?",
     ]
 )
 
@@ -50,12 +54,16 @@ SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.(ya?ml|ini|p
 
 CONTEXT_CHARS = 32
 
+# The lengths of the words in a dictionary.
+WORD_LETTERS = range(4, 13)
+
+_SHORTEST_MATCH = 7
 _DESCRIBING_TASKS = 8
 
 
 @dataclass(frozen=True)
 class SecretModel:
-    dictionary: Sequence[str]
+    dictionary: DataFrame
     forest: Sequence[Tree]
 
 
@@ -63,16 +71,20 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """``doc_id, path, start, value, before, after``: every candidate, with the text around it.
 
     ``start`` counts code points from 0, and ``path`` names the column that says where a document
-    came from. A null text has no candidates, and repeated rows give theirs once.
+    came from. Texts of any length are searched whole. A null text has no candidates, and repeated
+    rows give theirs once.
     """
     texts = keyed_texts(docs, F.col(path).cast("string").alias("path"))
     matched = texts.withColumn("matches", once(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)))
     cut = matched.where("size(matches) > 0").withColumn("gaps", once(F.split("text", CANDIDATE)))
+    earlier = f"sequence(greatest(i - {CONTEXT_CHARS // _SHORTEST_MATCH + 1}, 0), i)"
+    stretch = "k -> concat(gaps[k], if(k < i, matches[k], ''))"
+    passed = f"array_join(transform({earlier}, {stretch}), '')"
     placed = f"""inline(transform(matches, (found, i) -> struct(
         i as number,
         found,
         char_length(gaps[i]) + char_length(found) as advance,
-        right(gaps[i], {CONTEXT_CHARS}) as gap,
+        right({passed}, {CONTEXT_CHARS}) as gap,
         left(gaps[i + 1], {CONTEXT_CHARS}) as after)))"""
     rows = cut.selectExpr(*KEY, "path", placed).distinct()
 
@@ -89,16 +101,42 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     )
 
 
-def common_words(docs: DataFrame, count: int = 1000) -> list[str]:
-    """A dictionary in the corpus's own languages: the words that most of its documents have."""
-    found = F.regexp_extract_all(whole_text(), F.lit(r" ([a-z]{4,12}+)(?= )"), 1)
+def common_words(docs: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """A dictionary in the corpus's own languages: every ``word`` that ``min_share`` of its
+    documents have, and two at least.
+    """
+    letters = rf" (\p{{Ll}}{{{WORD_LETTERS[0]},{WORD_LETTERS[-1]}}}+)(?= )"
+    found = F.regexp_extract_all(whole_text(), F.lit(letters), 1)
     holders = docs.select(F.explode(F.array_distinct(found)).alias("word")).groupBy("word").count()
-    commonest = holders.orderBy(F.desc("count"), "word").limit(count)
-    return commonest.agg(F.sort_array(F.collect_list("word"))).first()[0]
+    return holders.where(F.col("count") >= max(min_share * docs.count(), 2)).checkpoint()
+
+
+def with_coverage(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add how many letters of each ``value`` are ``covered`` by a word of the dictionary."""
+    shortest, longest = WORD_LETTERS[0], WORD_LETTERS[-1]
+    keyed = candidates.withColumn("digest", F.xxhash64("value"))
+    # At every place, the letters that follow; a word that starts there is one of their beginnings.
+    ahead = rf"regexp_extract_all(lower(value), r'(?s)(?=(\p{{L}}{{0,{longest}}})).')"
+    pieces = (
+        keyed.select("digest", "value")
+        .distinct()
+        .selectExpr("digest", f"posexplode({ahead}) as (place, letters)")
+        .where(F.length("letters") >= shortest)
+        .selectExpr("*", f"explode(sequence({shortest}, char_length(letters))) as size")
+    )
+    words = pieces.withColumn(
+        "word", F.left("letters", "size")
+    ).join(dictionary, "word", "left_semi")
+    places = words.selectExpr("digest", "explode(sequence(place, place + size - 1)) as place")
+    covered = lookup_table(places.distinct(), ["digest"], F.count("*").alias("covered"))
+    return keyed.join(covered, "digest", "left").fillna(0, "covered").drop("digest")
 
 
 def fit_secret_model(
-    findings: DataFrame, dictionary: Sequence[str] = (), max_examples: int = 20_000, seed: int = 0
+    findings: DataFrame,
+    dictionary: DataFrame | Sequence[str] = (),
+    max_examples: int = 20_000,
+    seed: int = 0,
 ) -> SecretModel:
     """Learn from reviewed findings: ``path, value, before, after``, and ``label`` 1 for a secret.
 
@@ -107,9 +145,15 @@ def fit_secret_model(
     """
     described = findings.select("path", "value", "before", "after", F.col("label").cast("int"))
     known = described.where("label in (0, 1) and value != ''").distinct()
-    drawn = bounded_sample(known, max_examples).repartition(_DESCRIBING_TASKS)
-    features = _features(dictionary)
-    rows = sorted(drawn.select("label", *features).collect())
+    drawn = bounded_sample(known, max_examples).repartition(_DESCRIBING_TASKS).checkpoint()
+    spark, features = findings.sparkSession, _features()
+    if not isinstance(dictionary, DataFrame):
+        dictionary = local_frame(spark, zip(dictionary), "word string")
+    telling = local_frame(
+        spark, zip(SECRET_WORDS + IDENTIFIER_WORDS + STAND_IN_WORDS), "word string"
+    )
+    dictionary = lookup_table(dictionary.select("word").union(telling), ["word"])
+    rows = sorted(with_coverage(drawn, dictionary).select("label", *features).collect())
     table = np.array(rows, float).reshape(-1, 1 + len(features))
     return SecretModel(dictionary, fit_forest(table[:, 1:], table[:, 0], seed=seed))
 
@@ -122,8 +166,8 @@ def scan_secrets(
     The report doesn't repeat what it finds: ``hint`` is at most the first fifth of the value. Null,
     empty and repeated rows are treated as in :func:`find_candidates`; a null path tells nothing.
     """
-    features = _features(model.dictionary)
-    described = find_candidates(docs, path).withColumn("features", once(F.array(*features)))
+    features, candidates = _features(), with_coverage(find_candidates(docs, path), model.dictionary)
+    described = candidates.withColumn("features", once(F.array(*features)))
     votes = forest_sql(model.forest, [f"features[{index}]" for index in range(len(features))])
     kinds = [F.when(F.col("value").rlike(shape), kind) for kind, shape in KINDS.items()]
     return described.withColumn("score", once(F.expr(votes))).select(
@@ -138,11 +182,10 @@ def scan_secrets(
     )
 
 
-def _features(dictionary: Sequence[str]) -> list[Column]:
+def _features() -> list[Column]:
     value, length = F.col("value"), F.length("value")
     path, before, after = (F.lower(F.ifnull(c, F.lit(""))) for c in ("path", "before", "after"))
     name = F.regexp_extract(before, r"(\w+)\W*$", 1)
-    words = _any_of([*dictionary, *SECRET_WORDS, *IDENTIFIER_WORDS, *STAND_IN_WORDS])
     kinds = ("[a-z]", "[A-Z]", "[0-9]", "[^a-zA-Z0-9]")
 
     def share(pattern: str) -> Column:
@@ -159,7 +202,7 @@ def _features(dictionary: Sequence[str]) -> list[Column]:
         "digit_share": share("[0-9]"),
         "capital_share": share("[A-Z]"),
         "sign_share": share("[^a-zA-Z0-9]"),
-        "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(value), words, "")) / length,
+        "dictionary_coverage": F.col("covered") / length,
         "harmless_path": path.rlike(HARMLESS_PATHS),
         "settings_path": path.rlike(SETTINGS_PATHS),
         "assigned": before.rlike(f"{_ASSIGNS}$"),

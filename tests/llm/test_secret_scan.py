@@ -1,12 +1,20 @@
 """Candidates and the forest that judges them. Every credential here is made up for the tests."""
 
 import string
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from genoloom.llm import queries
 from genoloom.llm.forest import fit_forest, forest_sql
-from genoloom.llm.secret_scan import common_words, find_candidates, fit_secret_model, scan_secrets
+from genoloom.llm.secret_scan import (
+    common_words,
+    find_candidates,
+    fit_secret_model,
+    scan_secrets,
+    with_coverage,
+)
 from genoloom.runtime import local_frame
 from tests.llm.made_up import ODD_ROWS, Writer, by_id, documents, rows_of, runs_python
 
@@ -76,4 +84,37 @@ def test_without_findings_every_candidate_is_kept(spark):
 
 def test_the_dictionary_has_the_words_of_most_documents(spark):
     texts = ["a tree and rock .", "a tree and rock .", "a tree moss moss moss moss .", None]
-    assert common_words(documents(spark, enumerate(texts)), 2) == ["rock", "tree"]
+    found = rows_of(common_words(documents(spark, enumerate([*texts, " größe ", " größe "]))))
+    assert sorted(row["word"] for row in found) == ["größe", "rock", "tree"]
+
+
+def test_coverage_counts_the_letters_within_any_word_of_a_large_dictionary(spark):
+    writer = Writer(3)
+    words = {word for word in writer.words(9000) if len(word) >= 4}
+    values = ["🙂_".join("".join(writer.words(2)).title() for _ in range(3)) for _ in range(50)]
+    candidates = local_frame(spark, zip([*values, values[0], "12345678"]), "value string")
+    found = rows_of(with_coverage(candidates, local_frame(spark, zip(words), "word string")))
+    assert len(words) > 2000 and len(found) == 52
+    for row in found:
+        value = row["value"].lower()
+        spans = [
+            range(a, b) for a, b in combinations(range(len(value) + 1), 2) if value[a:b] in words
+        ]
+        assert row["covered"] == len(set().union(*spans))
+
+
+def test_a_long_name_leaves_its_value_a_candidate_and_stays_its_context(spark):
+    text = "DATABASE_ADMIN_PASSWORD=7f3a9c1e5b0d2846 and bWFkZSB1cCBmb3IgdGhlIHRlc3Q=, too"
+    found = rows_of(find_candidates(documents(spark, [(1, text)]), "doc_id").orderBy("start"))
+    assert [row["value"] for row in found] == [text[:23], text[24:40], text[45:73]]
+    assert [row["before"] for row in found] == ["", text[:24], text[13:45]]
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "password=abcdef123456"), (1, None)]])
+def test_the_query_learns_from_a_table_of_findings(spark, tmp_path, rows):
+    reviewed = find_candidates(files(spark, 60, 0)).selectExpr("*", "1 - doc_id % 2 as label")
+    reviewed.write.parquet(f"{tmp_path}/findings.parquet")
+    docs = documents(spark, rows).selectExpr("*", "'app/main.py' as source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(queries.secret_findings(spark, str(tmp_path)))
+    assert [(row["doc_id"], row["start"]) for row in found] == [(None, 9)] * bool(rows)
