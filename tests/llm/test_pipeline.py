@@ -1,10 +1,14 @@
 """Each stage's decisions take effect, and clean documents come through unchanged."""
 
+from collections import Counter
+from zlib import crc32
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from genoloom.llm.corpus import training_labels
 from tests.llm.made_up import ODD_ROWS, Writer, by_id, rows_of
 
 CLEAN = [n for n in range(400) if n % 4]
@@ -18,7 +22,14 @@ def folder(tmp_path_factory):
     texts += [texts[1], f"{writer.prose()}\n{texts[2]}", texts[3].replace("\n", " ")]
     texts += [f"{writer.prose()} {writer.edited(item, 1)}"]
     rows = [
-        {"accepted": "mine", "doc_id": n, "text": text, "n_chars": len(text or "")}
+        {
+            "accepted": "mine",
+            "given": 1,
+            "copy": 0,
+            "doc_id": n,
+            "text": text,
+            "n_chars": len(text or ""),
+        }
         | {"source": [None, "a", "b"][(n or 0) % 3]}
         for n, text in [*enumerate(texts), *ODD_ROWS]
     ]
@@ -60,3 +71,24 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, folder, stage):
     assert odd.columns[: len(docs.columns)] == docs.columns
     assert {(row["doc_id"], row["text"]) for row in rows_of(odd)} <= set(ODD_ROWS)
     assert stage(spark, docs.where("doc_id < 0"), folder).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [("line_dedup", []), ("near_dedup", [*ODD_ROWS[1:3], ODD_ROWS[6]]), ("decontamination", [])],
+)
+def test_which_odd_rows_a_stage_drops(spark, folder, name, dropped):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where(
+        "doc_id > 9000 or doc_id is null"
+    )
+    kept = rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+    assert Counter(
+        (row["doc_id"], row["text"]) for row in kept
+    ) == Counter(ODD_ROWS) - Counter(dropped)
+    assert {(row["given"], row["copy"]) for row in kept} == {(1, 0)}
+
+
+def test_no_model_is_shown_a_held_out_label(spark):
+    labels = spark.range(-50, 50).selectExpr("id as doc_id", "1 as quality")
+    shown = by_id(training_labels(labels, "quality"), "label")
+    assert set(shown) == {n for n in range(-50, 50) if crc32(str(n).encode()) % 5}

@@ -1,6 +1,7 @@
 """Suffix arrays and the removal of repeated strings, against brute force."""
 
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby, pairwise
 from os.path import commonprefix
 
@@ -14,7 +15,7 @@ from genoloom.llm import queries, queries_sql, substring_dedup
 from genoloom.llm.substring_dedup import remove_repeated_substrings
 from genoloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.compare import assert_same
-from tests.llm.made_up import ODD_ROWS, Writer, documents, rows_of, run_sql
+from tests.llm.made_up import ODD_ROWS, Writer, by_id, documents, rows_of, run_sql
 
 
 def assert_arrays_are_right(text: bytes):
@@ -94,5 +95,9 @@ def test_shards_hold_whole_homes(monkeypatch):
 
 
 def test_the_query_agrees_with_its_statement(spark, smallest_dir):
-    result = queries.repeated_substrings(spark, smallest_dir).drop("kept_sha256")
-    assert_same(result, run_sql(queries_sql.REPEATED_BYTES, smallest_dir, "documents"))
+    result = queries.repeated_substrings(spark, smallest_dir).checkpoint()
+    counts = run_sql(queries_sql.REPEATED_BYTES, smallest_dir, "documents")
+    assert_same(result.drop("kept_sha256"), counts)
+    texts = by_id(queries.load(spark, smallest_dir, "documents"), "text").items()
+    digests = {doc_id: sha256(kept).hexdigest() for doc_id, *_, kept in brute_force(texts, 50)}
+    assert by_id(result, "kept_sha256") == digests
