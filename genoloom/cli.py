@@ -123,7 +123,7 @@ class Inputs:
         return self._open("vcf_lines", vcf=read_files)
 
     def context(self) -> Context:
-        return Context(donors=self.given.get("donors") or None, phasing_rounds=self.given["rounds"])
+        return Context(**{f.name: self.given.get(f.name, f.default) for f in fields(Context)})
 
     def names(self, option: str) -> DataFrame | None:
         return read_lines(self.spark, self.given[option]) if self.given[option] else None
@@ -278,18 +278,15 @@ def _map_options(add: Add) -> None:
 
 def _phasing_options(add: Add, default: int = JOINT_PHASING.phasing_rounds) -> None:
     purpose = "rounds of phasing the samples from one another; default: %(default)s"
-    add("--rounds", type=int, default=default, help=purpose)
+    add("--phasing-rounds", type=int, default=default, help=purpose)
 
 
 def _imputation_options(add: Add) -> None:
     _phasing_options(add, Context.phasing_rounds)
     add("--phased", metavar="FOLDER", help="a phased study's haplotypes, in place of --bed")
-    add(
-        "--donors",
-        type=int,
-        default=Context.donors,
-        help="0 is the whole panel; default: %(default)s",
-    )
+    add("--donors", type=int, default=Context.donors, help="per haplotype; default: %(default)s")
+    exact = "weigh all haplotypes of a panel with at most so many; default: %(default)s"
+    add("--whole-panel-up-to", type=int, default=Context.whole_panel_up_to, help=exact)
     add("--max-windows", type=int, help="stop after so many windows; run again to go on")
     add("--windows-per-commit", type=int, default=WINDOWS_PER_COMMIT, help="the most a stop loses")
     add("--write-bgen", action="store_true", help="also write imputed.bgen and imputed.sample")

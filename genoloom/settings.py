@@ -66,17 +66,19 @@ class Context:
         flank_sites: how many typed sites beyond each of its ends a segment is imputed from.
         max_jumps: the most expected changes of donor in one gap. A map is smooth where real
             haplotypes break abruptly, so no gap is taken as no link at all.
-        donors: how many haplotypes a positional index picks for each one that is imputed. With
-            None all of the panel's are weighed, at a cost in proportion to their number.
+        donors: how many haplotypes a positional index picks for each one that is imputed.
+        whole_panel_up_to: in a panel of at most so many haplotypes all are weighed instead, which
+            is exact. The cost grows with their number; up to the default it is below the index's.
         phasing_rounds: how often the samples are phased from the panel and from one another, with
             ``phasing_donors`` each. With 0, a single pass weighs the whole panel and nobody else.
     """
 
     flank_sites: int = 24
     max_jumps: float = 2.3
-    donors: int | None = 32
+    donors: int = 32
+    whole_panel_up_to: int = 200
     phasing_rounds: int = 0
-    phasing_donors: int = 64
+    phasing_donors: int = 40
 
 
-JOINT_PHASING = Context(phasing_rounds=12)
+JOINT_PHASING = Context(phasing_rounds=10)
