@@ -8,7 +8,7 @@ from genoloom.functions.calls import missing_count, packed
 from genoloom.functions.triples import summary
 from genoloom.model import SCREENING_MARKERS, Cohort, Imputed, Roster
 from genoloom.operators.probabilities import is_broken
-from genoloom.sources.versioned import KeyedStore
+from genoloom.sources.parts import KeyedStore
 
 
 class ProbabilityStore:
@@ -16,13 +16,16 @@ class ProbabilityStore:
 
     def __init__(self, samples: Roster, folder: str) -> None:
         self.samples = samples
-        self._store = KeyedStore(
-            samples.spark, folder, ["site_key"], "written_at", ["chr"], lasting=["chunk", "broken"]
-        )
+        self._store = KeyedStore(samples.spark, folder, ["site_key"], "written_at", ["chr"])
 
     def merge(self, records: DataFrame) -> None:
         self._store.merge(records.withColumn("broken", is_broken(len(self.samples))))
 
+    def condensed_into(self, folder: str) -> ProbabilityStore:
+        """A new store that answers like this one, without the triples of replaced records."""
+        self._store.condense_into(folder, lasting=["chunk", "broken"])
+        return ProbabilityStore(self.samples, folder)
+
     def imputed(self) -> Imputed:
         return Imputed(self._store.table.read(), self.samples)
 
@@ -58,6 +61,11 @@ class ScanStore:
         columns = {"n_miss": missing_count(self.markers), "calls": packed(self.markers)}
         self._store.merge(scans.withColumns(columns))
 
+    def condensed_into(self, folder: str) -> ScanStore:
+        """A new store that answers like this one, without the calls of replaced scans."""
+        self._store.condense_into(folder)
+        return ScanStore(self._store.table.spark, folder, self.markers)
+
     def cohort(self) -> Cohort:
         return Cohort(self._store.current().drop("n_miss"), self.markers)
 

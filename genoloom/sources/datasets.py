@@ -5,7 +5,6 @@ The writers sort into genome order, which reads their input twice; checkpoint a
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 import pyarrow.parquet as pq
@@ -23,38 +22,28 @@ from genoloom.model import (
     Study,
 )
 from genoloom.operators.ordering import in_order
+from genoloom.sources.parts import Parts
 from genoloom.sources.results import read_table, write_table
-from genoloom.sources.versioned import VersionedTable
 
 SAMPLES_FILE = "_samples.parquet"
 
 
-def by_chromosome(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, ["chr"])
-
-
-def store_samples(samples: Roster, folder: str) -> dict[str, str]:
-    """Write a table's samples, and return the note that ties them to the commit of its rows."""
-    name = f"_samples-{uuid.uuid4().hex[:12]}.parquet"
-    _write_samples(samples, f"{folder}/{name}")
-    return {"samples": name}
-
-
-def _write_samples(samples: Roster, path: str) -> None:
-    with storage.create_file(path) as file:
+def write_samples(samples: Roster, folder: str) -> None:
+    with storage.replacing(f"{folder}/{SAMPLES_FILE}") as file:
         pq.write_table(samples.table, file)
 
 
 def _write(rows: DataFrame, samples: Roster, order: Sequence[str], folder: str) -> None:
+    Parts(samples.spark, folder).keep_only([])
     write_table(in_order(rows, order) if order else rows, folder, ["chr"])
-    _write_samples(samples, f"{folder}/{SAMPLES_FILE}")
+    write_samples(samples, folder)
 
 
 def _read(spark: SparkSession, folder: str) -> tuple[DataFrame, Roster]:
-    """A data set that was written at once, or one that a job has committed step by step."""
-    table = by_chromosome(spark, folder)
-    rows = table.read() if table.exists else read_table(spark, folder)
-    with storage.open_file(f"{folder}/{table.notes.get('samples', SAMPLES_FILE)}") as file:
+    """A data set that was written at once, or one that a job has written step by step."""
+    steps = Parts(spark, folder)
+    rows = steps.read() if steps.last else read_table(spark, folder)
+    with storage.open_file(f"{folder}/{SAMPLES_FILE}") as file:
         return rows, Roster(spark, pq.read_table(file))
 
 

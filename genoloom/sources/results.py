@@ -1,13 +1,15 @@
 """Publishing a job's results, so that a rerun replaces them and touches nothing else.
 
-Results are written to a hidden draft and then moved into their folder, which keeps a list of the
-files that were published in it. Those of the last run that the new run doesn't replace move to
-``_superseded/``, where Spark and file patterns don't look. Nothing of an earlier run is deleted.
+Spark writes a table straight into its folder. Named files are written to a hidden draft and then
+moved into theirs, which keeps a list of them. What the last run published and the new one doesn't
+replace moves to ``_superseded/``, where Spark and file patterns don't look. Nothing of an earlier
+run is deleted.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from genoloom import storage
 from genoloom.errors import InputError
 
+_OWN_TABLE = "_published-table.json"
+_TABLE_FILE = re.compile(r"(\w+=[^/]*/)*part-[^/]*\.parquet")
+
 
 @contextmanager
 def draft_in(folder: str) -> Iterator[str]:
@@ -38,28 +43,37 @@ def publish(draft: str, folder: str, output: str) -> None:
     # Both are listed during the change, so that the rerun after a stop still knows them all.
     storage.write_bytes(listing, json.dumps(sorted(earlier | current)).encode())
     set_aside(folder, earlier - current)
-    for name in current:
-        storage.move(f"{draft}/{name}", f"{folder}/{name}")
+    storage.for_each(lambda name: storage.move(f"{draft}/{name}", f"{folder}/{name}"), current)
     storage.write_bytes(listing, json.dumps(sorted(current)).encode())
 
 
 def set_aside(folder: str, names: Iterable[str]) -> None:
     """Keep files of an earlier run, but out of the way of readers."""
     shelf = f"{folder}/_superseded/{uuid.uuid4().hex[:12]}"
-    for name in names:
+
+    def shelve(name: str) -> None:
         if ".." not in name.split("/") and storage.exists(f"{folder}/{name}"):
             storage.move(f"{folder}/{name}", f"{shelf}/{name}")
 
+    storage.for_each(shelve, names)
+
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Publish a plain Parquet table, and return its rows as stored."""
+    """Write a plain Parquet table in place of the last one, and return its rows as stored.
+
+    If the write fails, the last table stays. A folder with someone else's table is refused.
+    """
     folder, schema = storage.qualified(folder), rows.schema.toNullable()
-    with draft_in(folder) as draft:
-        rows.write.parquet(draft, "append", partition_by)
-        if not storage.files_in(draft):
-            # A partitioned table without rows has no file that would tell its columns.
-            rows.limit(0).write.parquet(draft, "append")
-        publish(draft, folder, "table")
+    earlier = list(filter(_TABLE_FILE.fullmatch, storage.files_in(folder)))
+    if not storage.exists(f"{folder}/{_OWN_TABLE}"):
+        if earlier:
+            raise InputError(f"{folder} holds a table that was written by something else")
+        storage.write_bytes(f"{folder}/{_OWN_TABLE}", b"[]")
+    rows.write.parquet(folder, "append", partition_by)
+    set_aside(folder, earlier)
+    if partition_by and not any(map(_TABLE_FILE.fullmatch, storage.files_in(folder))):
+        # A partitioned table without rows has no file that would tell its columns.
+        rows.limit(0).write.parquet(folder, "append")
     return rows.sparkSession.read.schema(schema).parquet(folder).to(schema)
 
 

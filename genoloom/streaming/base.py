@@ -1,7 +1,7 @@
 """What the streaming jobs share: a folder with their progress, and writes that happen only once.
 
 After a stop, Spark hands the last unfinished batch to the job again under the same number. Each
-table notes the number of the batch that it took last, in the same commit as the rows, and ignores a
+table has a Parquet folder per batch, named by that number and marked when complete, and ignores a
 batch that it already has. No job uses a watermark, so no row is ever dropped for being late. The
 state that this takes is kept on disk by RocksDB, unless the session names another state store.
 """
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from genoloom import storage
 from genoloom.runtime import prepare
-from genoloom.sources.versioned import VersionedTable
+from genoloom.sources.parts import Parts
 
 
 class StreamJob(ABC):
@@ -41,8 +41,8 @@ class StreamJob(ABC):
             .start()
         )
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", partition_by)
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> Parts:
+        return Parts(self.spark, f"{self.folder}/{name}", partition_by)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
@@ -57,11 +57,10 @@ class StreamJob(ABC):
         """The job's result so far, read from its tables."""
 
 
-def has_batch(table: VersionedTable, number: int) -> bool:
-    return table.notes.get("batch", -1) >= number
+def has_batch(table: Parts, number: int) -> bool:
+    return number < table.next_number
 
 
-def append_once(table: VersionedTable, rows: DataFrame, number: int) -> None:
+def append_once(table: Parts, rows: DataFrame, number: int) -> None:
     if not has_batch(table, number):
-        table.append(rows.hint("rebalance", *table.partition_by), batch=number)
-        table.compact()
+        table.write(rows.hint("rebalance", *table.partition_by), number)

@@ -44,13 +44,13 @@ class SampleTotals(StreamJob):
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.totals.replace(batch, batch=number)
+        self.totals.write(batch, number)
 
     def result(self) -> DataFrame:
         totals = (
             self.samples.frame()
             .select("slot", "sample_key")
-            .join(self.totals.read(), "slot", "left")
+            .join(self.totals.read_last(), "slot", "left")
         )
         rates = totals.fillna(0).selectExpr(
             "sample_key",

@@ -11,7 +11,7 @@ from genoloom.model import Roster
 from genoloom.operators.association import score_test
 from genoloom.operators.null_model import NullModel
 from genoloom.operators.probabilities import is_broken
-from genoloom.sources.versioned import KeyedStore
+from genoloom.sources.parts import KeyedStore
 from genoloom.streaming.base import StreamJob, has_batch
 
 MAX_PAUSE = timedelta(hours=1)
@@ -68,8 +68,8 @@ class ChunkProgress(StreamJob):
         # Even a batch that is stored already must be read, for the stream to commit its state.
         spells = spells.drop("period").checkpoint()
         if not has_batch(self.runs, number):
-            known = spells.unionByName(self.runs.read()) if self.runs.exists else spells
-            self.runs.replace(self._joined(known), batch=number)
+            known = spells.unionByName(self.runs.read_last()) if self.runs.last else spells
+            self.runs.write(self._joined(known), number)
 
     def _joined(self, spells: DataFrame) -> DataFrame:
         order = "partition by chunk order by first_at, last_at"
@@ -89,4 +89,4 @@ class ChunkProgress(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.runs.read()
+        return self.runs.read_last()

@@ -56,7 +56,7 @@ class CentreQuality(StreamJob):
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.weeks.replace(batch, batch=number)
+        self.weeks.write(batch, number)
 
     def result(self) -> DataFrame:
-        return self.weeks.read()
+        return self.weeks.read_last()

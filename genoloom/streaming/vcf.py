@@ -25,7 +25,7 @@ class SequencingIntake(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         found = find_headers(batch)
-        if self.headers.exists:
+        if self.headers.last:
             found = found.join(self.headers.read(), "file_id", "left_anti")
         append_once(self.headers, found, number)
 

@@ -12,9 +12,9 @@ from genoloom.operators.null_model import Design
 from genoloom.plans import association_job
 from genoloom.queries import association, jobs
 from genoloom.settings import Formula
+from genoloom.sources.parts import Parts
 from genoloom.sources.results import read_table
 from genoloom.sources.tables import Tables
-from genoloom.sources.versioned import VersionedTable
 from tests import naive as brute
 from tests.compare import as_pandas, assert_same, lines_of
 
@@ -182,18 +182,18 @@ def test_a_stop_before_the_commit_leaves_no_rows(spark, made_up_dir, tmp_path, s
         inputs = tables.imputed, tables.phenotypes, tables.genome, str(tmp_path)
         return association_job.run_association_by_window(*inputs, **options)
 
-    stored = VersionedTable(spark, f"{tmp_path}/windows")
-    first_rows, first_commits = run(max_windows=2).count(), stored.commits
+    stored = Parts(spark, f"{tmp_path}/windows")
+    first_rows, first_commits = run(max_windows=2).count(), stored.complete
     with stop_at_commit():
         run()
     assert stored.read().count() == first_rows
     expected = brute.Naive.of(made_up_dir).scan().query("window_start > 0")[["site_key", "p_value"]]
     assert_same(run().select("site_key", "p_value"), expected)
-    assert stored.commits[:1] == first_commits
+    assert stored.complete[:1] == first_commits
     assert len(lines_of(tmp_path / "summary.txt.gz")) == len(expected) + 1
 
     assert run(formula=Formula(trait="thickness")).count() == len(expected)
-    assert first_commits[0] not in stored.commits
+    assert first_commits[0] not in stored.complete
 
 
 def test_manhattan_axis(spark, data_dir, naive):

@@ -6,31 +6,31 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from genoloom.errors import InputError
 from genoloom.operators.cohort_qc import People
 from genoloom.operators.probabilities import is_broken
 from genoloom.operators.windows import Window
 from genoloom.plans.deliveries import ProbabilityStore, ScanStore
 from genoloom.plans.restart import WindowLedger
 from genoloom.runtime import local_frame
-from genoloom.sources import versioned
+from genoloom.sources.parts import Parts
 from genoloom.sources.results import read_table, write_table
 from genoloom.sources.tables import Tables
-from genoloom.sources.versioned import VersionedTable
 from tests.compare import as_pandas, assert_same
 from tests.naive import Naive
 
 
 def test_a_stop_leaves_the_former_table(spark, tmp_path, stop_at_commit):
-    table = VersionedTable(spark, str(tmp_path))
-    table.replace(spark.range(5))
+    table = Parts(spark, str(tmp_path))
+    table.write(spark.range(5), 0)
     with stop_at_commit():
-        table.replace(spark.range(7))
-    assert table.read().count() == 5
-    table.set_aside_leftovers()
+        table.write(spark.range(7), 1)
+    assert table.read().count() == table.read_last().count() == 5
+    table.keep_only(table.complete)
     assert spark.read.parquet(str(tmp_path)).count() == 5
 
 
-def test_overlapping_steps_are_committed_in_order_up_to_a_failure(spark, tmp_path):
+def test_overlapping_steps_outlast_the_failure_of_one(spark, tmp_path):
     windows, later_step_began = [Window(1, start) for start in range(1, 7)], threading.Event()
 
     def rows_of(step):
@@ -47,7 +47,7 @@ def test_overlapping_steps_are_committed_in_order_up_to_a_failure(spark, tmp_pat
     with pytest.raises(RuntimeError, match="stopped on purpose"):
         WindowLedger(spark, str(tmp_path), "same").fill(windows, 1, slow_then_failing)
     restarted = WindowLedger(spark, str(tmp_path), "same")
-    assert restarted.finished == windows[:3] and restarted.table.read().count() == 3
+    assert restarted.finished == windows[:3] + windows[4:] and restarted.table.read().count() == 5
     restarted.fill(restarted.pending(windows), 1, rows_of)
     assert sorted(spark.read.parquet(str(tmp_path)).select(*Window._fields).collect()) == windows
 
@@ -68,12 +68,16 @@ def test_a_rerun_replaces_a_result_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("someone else's file")
     write_table(rows(1), folder)
     assert (tmp_path / "notes.txt").exists()
+    rows(3).write.parquet(f"{folder}/theirs")
+    with pytest.raises(InputError, match="something else"):
+        write_table(rows(1), f"{folder}/theirs")
+    write_table(rows(1), folder)
+    assert spark.read.parquet(f"{folder}/theirs").count() == 3
 
 
-def test_deliveries_merge_in_any_order_and_through_compaction(
-    spark, made_up_dir, tmp_path, monkeypatch, stop_at_commit
+def test_deliveries_merge_in_any_order_and_through_a_stop(
+    spark, made_up_dir, tmp_path, stop_at_commit
 ):
-    monkeypatch.setattr(versioned, "COMMITS_PER_GENERATION", 2)
     tables, naive = Tables(spark, made_up_dir), Naive.of(made_up_dir)
     store, records = ProbabilityStore(tables.samples, str(tmp_path)), tables.imputed.records
     store.merge(records.where("day(written_at) > 29"))
@@ -93,19 +97,23 @@ def test_deliveries_merge_in_any_order_and_through_compaction(
     assert_same(store.broken_records(), broken.distinct())
 
 
-def test_compaction_keeps_the_report_and_spares_older_commits(
-    spark, made_up_dir, tmp_path, monkeypatch
+def test_a_condensed_store_keeps_the_report_and_drops_replaced_triples(
+    spark, made_up_dir, tmp_path
 ):
-    monkeypatch.setattr(versioned, "COMMITS_PER_GENERATION", 2)
     tables = Tables(spark, made_up_dir)
-    store, record = ProbabilityStore(tables.samples, str(tmp_path)), tables.imputed.records.limit(1)
-    record, commits = record.withColumn("probs", F.slice("probs", 1, 2)).checkpoint(), []
-    for number in range(1, 7):
-        store.merge(record.withColumn("written_at", F.timestamp_seconds(F.lit(number))))
-        commits.append(VersionedTable(spark, str(tmp_path)).commits)
-        assert store.broken_records().dropna().count() == number
-    assert [len(each) for each in commits] == [1, 1, 2, 1, 2, 2]
-    assert commits[5][0] == commits[3][0]
+    store, record = ProbabilityStore(
+        tables.samples, f"{tmp_path}/old"
+    ), tables.imputed.records.limit(1)
+    record = record.withColumn("probs", F.slice("probs", 1, 2)).checkpoint()
+    versions = [record.withColumn("written_at", F.timestamp_seconds(F.lit(n))) for n in range(3)]
+    for version in versions:
+        store.merge(version)
+    condensed = store.condensed_into(f"{tmp_path}/new")
+    assert len(Parts(spark, f"{tmp_path}/new").complete) == 1
+    condensed.merge(versions[0])
+    assert condensed.broken_records().dropna().count() == 3
+    assert condensed.imputed().records.where("probs is not null").count() == 1
+    assert_same(condensed.inventory(), store.inventory())
 
 
 def test_a_later_scan_replaces_an_earlier_one(spark, made_up_dir, tmp_path):
