@@ -82,7 +82,8 @@ class Element:
     """An element; its ``box`` is itself or, if it is inline, the block-level element around it.
 
     ``depth`` counts block-level elements, and ``prose`` the characters below the element that are
-    neither links nor a headline.
+    neither links nor a headline. The page's *core* is the innermost element with several blocks and
+    most of the prose, or if one of these has a headline, the innermost such.
     """
 
     tag: str
@@ -93,7 +94,9 @@ class Element:
     path: int
     box: Element | None = None
     prose: int = 0
+    n_blocks: int = 0
     has_headline: bool = False
+    in_core: bool = False
 
 
 @dataclass(slots=True)
@@ -248,14 +251,20 @@ def _weigh(elements: list[Element], blocks: list[Block]) -> None:
     "content-sidebar" or is a form, that says nothing about the text within.
     """
     for block in blocks:
+        block.element.n_blocks += 1
         if block.element.path & TAG_BIT["h1"]:
             block.element.has_headline = True
         else:
             block.element.prose += round(len(block.text) * (1 - block.link_share))
     for element in elements[:0:-1]:
         element.parent.prose += element.prose
+        element.parent.n_blocks += element.n_blocks
         element.parent.has_headline |= element.has_headline
+    heavy = [each for each in elements if 2 * each.prose > elements[0].prose and each.n_blocks > 1]
+    frames = [each for each in heavy if each.has_headline]
+    for element in frames:
+        element.name_bits &= ~BOILERPLATE
+    (frames or heavy or elements[:1])[-1].in_core = True
     for element in elements[1:]:
-        if element.has_headline and 2 * element.prose > elements[0].prose:
-            element.name_bits &= ~BOILERPLATE
+        element.in_core |= element.parent.in_core
         element.path = element.parent.path | element.tag_bits | element.name_bits

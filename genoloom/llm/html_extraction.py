@@ -40,7 +40,7 @@ WORD_BUCKETS = 32
 # In training, errors are carried back through at most this many blocks of a page.
 BLOCKS_PER_EXAMPLE = 128
 
-_MEASURES = 9
+_MEASURES = 10
 _WIDTH = PATH_BITS + WORD_BUCKETS + _MEASURES
 _HEADING = TAG_BIT["h1"] | TAG_BIT["h2"]
 
@@ -86,9 +86,8 @@ def extract_main_text(pages: DataFrame, labeller: Labeller, cutoff: float = 0.5)
     def extract(documents: pa.Array) -> dict[str, pa.Array]:
         parsed = [page_blocks(html) for html in documents.to_pylist()]
         lengths = np.array(list(map(len, parsed)), np.int64)
-        scores, bounds = labeller.probabilities(
-            block_features(parsed), lengths
-        ), offsets_of(lengths)
+        scores = labeller.probabilities(block_features(parsed), lengths)
+        bounds = offsets_of(lengths)
         kept = map(compress, parsed, np.split(scores >= cutoff, bounds[1:-1]))
         return {
             "text": pa.array(["\n".join(b.text for b in blocks) for blocks in kept], pa.string()),
@@ -137,6 +136,7 @@ def _measures(page: Sequence[Block]) -> Iterator[tuple[float, ...]]:
             *(min(levels, 4) / 2 for levels in moves),
             around.prose / prose,
             around.has_headline,
+            block.element.in_core,
         )
 
 

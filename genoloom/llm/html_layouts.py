@@ -41,6 +41,10 @@ def relaid_page(words: Sequence[str], seed: int) -> tuple[list[Block], list[int]
     return blocks, labels
 
 
+def _tagged(tag: str, content: str) -> str:
+    return f"<{tag}>{content}</{tag}>" if tag else content
+
+
 class _Designer:
     """Each page has its own habits: how often it uses telling tags, and how often telling names."""
 
@@ -50,6 +54,8 @@ class _Designer:
             [(1, 1), (0.5, 1), (0, 1), (0, 0.6), (0, 0), (1, 0)]
         )
         self.paragraph_tag = self.draw.choice(["p"] * 5 + ["div"])
+        self.inner_tag = self.draw.choice([""] * 10 + ["span", "span", "font"])
+        self.outer_tag = self.draw.choice([""] * 10 + ["section", "div"])
 
     def maybe(self, chance: float, *parts) -> str:
         return "".join(part() for part in parts if self.draw.random() < chance)
@@ -90,8 +96,7 @@ class _Designer:
         return f"<ul>{self.several(7, lambda: f'<li>{self.link(most_words)}</li>', 2)}</ul>"
 
     def wrapped(self, text: str) -> str:
-        tag = self.draw.choice(["", "p", "p", "div", "span", "small"])
-        return f"<{tag}>{text}</{tag}>" if tag else text
+        return _tagged(self.draw.choice(["", "", "p", "p", "div", "span", "small"]), text)
 
     def menu(self) -> str:
         return self.part("menu", self.links())
@@ -111,9 +116,15 @@ class _Designer:
             self.draw.choice(["advert", "advert", "notice", "form", "sidebar"]), telling
         )
 
+    def stray(self) -> str:
+        return self.box(self.wrapped(self.prose(3, 45)))
+
     def sidebar(self) -> str:
         def teaser() -> str:
-            return self.box(f"<h4>{self.link(9)}</h4>") + self.wrapped(self.prose(6, 50))
+            heading = _tagged(self.draw.choice(["h2", "h3", "h4"]), self.link(20))
+            return _tagged(
+                self.draw.choice(["div", "article"]), heading + self.wrapped(self.prose(6, 50))
+            )
 
         content = self.draw.choice(
             [self.links(9), self.several(3, teaser), self.wrapped(self.prose())]
@@ -138,11 +149,12 @@ class _Designer:
         return self.part("footer", self.maybe(0.4, self.links) + line)
 
     def own(self, tag: str, text: str) -> str:
-        return f"<{tag}>{_MARK}{text}</{tag}>"
+        return _tagged(tag, _tagged(self.inner_tag, _MARK + text))
 
     def paragraph(self) -> str:
         aside = self.maybe(0.2, lambda: f" {self.link()} {self.prose(1, 20)}")
-        return self.own(self.paragraph_tag, self.prose(self.draw.choice([1, 15]), 150) + aside)
+        text = self.prose(self.draw.choice([1, 15]), 150) + aside
+        return _tagged(self.outer_tag, self.own(self.paragraph_tag, text))
 
     def passage(self) -> str:
         def row() -> str:
@@ -188,12 +200,12 @@ class _Designer:
         return self.part(self.draw.choice(["content", "landmark"]), lead + body + tail)
 
     def page(self) -> str:
-        column = self.maybe(0.25, self.menu, self.interruption) + self.article()
-        column += self.maybe(0.35, self.comments, self.sidebar)
+        column = self.maybe(0.2, self.menu, self.interruption, self.stray) + self.article()
+        column += self.maybe(0.3, self.stray, self.comments, self.sidebar)
         if self.draw.random() < 0.4:
             column = f"<main>{column}</main>" if self.tags else self.part("landmark", column)
         columns = [self.maybe(0.25, self.sidebar), column, self.maybe(0.4, self.sidebar)]
-        cells = "".join(f"<td>{each}</td>" for each in columns)
+        cells = "".join(_tagged("td", each) for each in [*columns, self.maybe(0.4, self.prose)])
         plain = "".join(columns)
         middle = self.draw.choice(
             [plain, plain, self.box(plain), f"<table><tr>{cells}</tr></table>"]

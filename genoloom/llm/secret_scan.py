@@ -124,9 +124,8 @@ def with_coverage(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
         .where(F.length("letters") >= shortest)
         .selectExpr("*", f"explode(sequence({shortest}, char_length(letters))) as size")
     )
-    words = pieces.withColumn(
-        "word", F.left("letters", "size")
-    ).join(dictionary, "word", "left_semi")
+    spelled = pieces.withColumn("word", F.left("letters", "size"))
+    words = spelled.join(dictionary, "word", "left_semi")
     places = words.selectExpr("digest", "explode(sequence(place, place + size - 1)) as place")
     covered = lookup_table(places.distinct(), ["digest"], F.count("*").alias("covered"))
     return keyed.join(covered, "digest", "left").fillna(0, "covered").drop("digest")

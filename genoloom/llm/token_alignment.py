@@ -171,9 +171,8 @@ def _lists(bounds: np.ndarray, values: np.ndarray | dict) -> pa.Array:
 def _outline(aligned: dict[str, pa.Array], tokenizers: TokenizerPair) -> dict:
     links = aligned["links"]
     n_a, n_b, n_groups = (
-        vector(
-            aligned[name].value_lengths()
-        ).astype(np.int64) for name in ("a_ids", "b_ids", "links")
+        vector(aligned[name].value_lengths()).astype(np.int64)
+        for name in ("a_ids", "b_ids", "links")
     )
     ids = [vector(aligned[name].flatten()) for name in ("a_ids", "b_ids")]
     lasts = [

@@ -148,7 +148,6 @@ def test_an_item_is_labelled_by_both_ends_of_its_sequence():
 
     examples = [sequence(first, last) for first in (0, 1) for last in (0, 1)]
     rows = np.concatenate(examples)
-    chances = fit_labeller(
-        examples, 3, units=8, steps=200
-    ).probabilities(rows[:, :3], np.full(4, 12))
+    network = fit_labeller(examples, 3, units=8, steps=200)
+    chances = network.probabilities(rows[:, :3], np.full(4, 12))
     assert ((chances > 0.5) == rows[:, 3]).all()

@@ -82,9 +82,8 @@ def test_which_odd_rows_a_stage_drops(spark, folder, name, dropped):
         "doc_id > 9000 or doc_id is null"
     )
     kept = rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
-    assert Counter(
-        (row["doc_id"], row["text"]) for row in kept
-    ) == Counter(ODD_ROWS) - Counter(dropped)
+    found = Counter((row["doc_id"], row["text"]) for row in kept)
+    assert found == Counter(ODD_ROWS) - Counter(dropped)
     assert {(row["given"], row["copy"]) for row in kept} == {(1, 0)}
 
 
