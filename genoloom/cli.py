@@ -115,9 +115,8 @@ class Inputs:
     def vcf_lines(self) -> DataFrame:
         def read_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
             if self.given["index"]:
-                return IndexedVcf.open(
-                    spark, patterns, self.given["index"]
-                ).lines().drop("chr", "pos")
+                files = IndexedVcf.open(spark, patterns, self.given["index"])
+                return files.lines().drop("chr", "pos")
             return read_vcf(spark, *patterns)
 
         return self._open("vcf_lines", vcf=read_files)

@@ -156,9 +156,8 @@ def mixed_scan(imputed: Imputed, model: MixedModel, *columns: str) -> DataFrame:
         numbers, dosages = vector(chromosome), analysis_dosages(probs, width, fixed)
         information, score = np.zeros((2, len(numbers)))
         for number in () if fixed.obstacle else np.unique(numbers):
-            whitening, own = _stored_matrix(
-                f"{folder}/{number}", len(fixed.slots)
-            ), numbers == number
+            whitening = _stored_matrix(f"{folder}/{number}", len(fixed.slots))
+            own = numbers == number
             rest = dosages[own] @ whitening
             information[own], score[own] = (rest**2).sum(axis=1), rest @ (
                 fixed.residuals @ whitening

@@ -27,6 +27,8 @@ from genoloom.settings import Formula
 
 MIN_SAMPLES = 100
 
+_PEOPLE_PER_TASK = 50_000
+
 
 def phenotype_values(phenotypes: DataFrame, columns: Iterable[str]) -> list[Column]:
     """The named columns; numbers are doubles, with null for those that aren't finite."""
@@ -69,9 +71,8 @@ def fit_trait(people: DataFrame, phenotypes: DataFrame, formula: Formula) -> tup
 
 
 def _regression(people: DataFrame, formula: Formula) -> Fit:
-    return (
-        fit_logistic if formula.binary else fit_linear
-    )(people, formula.trait, formula.covariates)
+    fit = fit_logistic if formula.binary else fit_linear
+    return fit(people, formula.trait, formula.covariates)
 
 
 @dataclass(frozen=True, eq=False)
@@ -127,8 +128,7 @@ class Design:
     def of(cls, people: DataFrame, formula: Formula) -> Design:
         """From a row per sample with ``slot``, ``line_no`` and :func:`phenotype_values`."""
         analysed = people.where(_reason_left_out(formula).isNull())
-        rows = analysed.select("slot", *map(quoted, formula.columns)).hint("rebalance")
-        return cls(rows.checkpoint(), formula)
+        return cls(analysed.select("slot", *map(quoted, formula.columns)).checkpoint(), formula)
 
     @cached_property
     def slots(self) -> np.ndarray:
@@ -171,4 +171,5 @@ class Design:
 
 
 def design_for(samples: Roster, phenotypes: DataFrame, formula: Formula = Formula()) -> Design:
-    return Design.of(match_phenotypes(samples.frame(), phenotypes, formula.columns), formula)
+    people = samples.frame().coalesce(len(samples) // _PEOPLE_PER_TASK + 1)
+    return Design.of(match_phenotypes(people, phenotypes, formula.columns), formula)

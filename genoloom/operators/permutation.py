@@ -63,8 +63,8 @@ def permutation_test(
     the samples by the SHA-256 of "k:sample_key", so reruns agree. The ``threshold`` is reached by
     the share ``family_error`` of the permutations' greatest statistics.
     """
-    if permutations < 1:
-        raise InputError("at least one permutation is needed")
+    if permutations < 1 or (model.weights != 1).any():
+        raise InputError("a quantitative trait and at least one permutation are needed")
     spark, width, size = imputed.samples.spark, imputed.width, len(model.slots)
 
     def directions(probs: pa.Array) -> pa.Array:

@@ -225,6 +225,5 @@ def _step(people: DataFrame, fit: Fit, first: Fit | None = None) -> tuple[Fit, f
     slopes, shifts, size = axes @ along_axes, residuals / weights, round(sizes.sum())
     moved = fit.effects + shifts - means @ slopes, fit.slopes + slopes
     length = np.abs(shifts).max(initial=0) + np.linalg.norm(along_axes) / np.sqrt(max(size, 1))
-    return Fit(
-        fit.trait, fit.binary, fit.coding, *moved, weights, means, axes @ whitening, size
-    ), length
+    geometry = weights, means, axes @ whitening
+    return Fit(fit.trait, fit.binary, fit.coding, *moved, *geometry, size), length

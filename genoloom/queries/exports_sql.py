@@ -53,3 +53,16 @@ select chr, row_number() over (partition by chr order by pos, site_key) as line_
     {token("rsid")} as rsid, pos, {token("allele_a")} as allele_a, {token("allele_b")} as allele_b,
     n_samples, sum_p0, sum_p1, sum_p2
 from records join sums using (site_key)"""
+
+# The genotypes and probabilities of ``sharded_release``; its p-values are beyond SQL.
+RELEASED_RECORDS = f"""with {SAMPLES}, {IMPUTED}
+select 'bed' as kind, {chromosome("chrom")} as chr,
+    row_number() over (partition by chr order by pos, variant_key) as record_no,
+    pos, {token("rsid")} as rsid, bed_hex, null::double as dosage_sum
+from genotypes join ({BED_EXPORT}) using (variant_key)
+union all
+select 'bgen', chr, row_number() over (partition by chr order by pos, site_key),
+    pos, coalesce(nullif(rsid, ''), '.'), null,
+    (select sum(round(32768 * p1) + 2 * round(32768 * p2)) / 32768
+        from triples where triples.site_key = records.site_key)
+from records"""

@@ -70,7 +70,8 @@ class Context:
         whole_panel_up_to: in a panel of at most so many haplotypes all are weighed instead, which
             is exact. The cost grows with their number; up to the default it is below the index's.
         phasing_rounds: how often the samples are phased from the panel and from one another, with
-            ``phasing_donors`` each. With 0, a single pass weighs the whole panel and nobody else.
+            ``phasing_donors`` each. With 0, a single pass weighs the whole panel and nobody else,
+            unless the panel is so large that rounds are cheaper.
     """
 
     flank_sites: int = 24

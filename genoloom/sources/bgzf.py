@@ -42,9 +42,11 @@ def is_blocked(path: str) -> bool:
 
 def reblock(source: str, target: str) -> None:
     """Copy any gzip file as blocked gzip, a few blocks at a time."""
-    with storage.open_file(
-        source
-    ) as raw, gzip.open(raw) as text, storage.replacing(target) as copy:
+    with (
+        storage.open_file(source) as raw,
+        gzip.open(raw) as text,
+        storage.replacing(target) as copy,
+    ):
         while content := text.read(64 * _PAYLOAD_BYTES):
             copy.write(compress(content))
         copy.write(END_OF_FILE)

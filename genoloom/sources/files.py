@@ -3,7 +3,7 @@
 Each task writes its rows to a part. On a mounted file system the parts are then copied side by side
 to their offsets in the finished file. Object stores and HDFS can't write at an offset, so there
 each file is put together by streaming its parts. A file takes its name only when it is complete.
-Large data sets are better written as bounded shards, which are never copied; see ``shards``.
+Large data sets are better written as bounded shards, which need no such step; see ``shards``.
 """
 
 from __future__ import annotations

@@ -5,8 +5,10 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from genoloom.operators import mixed_model, permutation
+from genoloom.operators.null_model import design_for
 from genoloom.plans.association_job import run_mixed_model
 from genoloom.queries import association
 from genoloom.sources.results import read_table
@@ -99,3 +101,11 @@ def test_permutations_equal_a_plain_loop(spark, data_dir, naive, tmp_path, monke
     np.testing.assert_allclose(
         as_pandas(read_table(spark, f"{tmp_path}/maxima"), "permutation").greatest, maxima
     )
+
+
+def test_too_few_samples_leave_nothing_to_permute(spark, made_up_dir):
+    tables = Tables(spark, made_up_dir)
+    for lines in (0, 50):
+        model = design_for(tables.samples, tables.phenotypes.limit(lines)).fit()
+        sites, maxima = permutation.permutation_test(tables.imputed, model, F.lit(True), 3)
+        assert sites.count() == 0 and sorted(maxima.collect()) == [(1, 0), (2, 0), (3, 0)]

@@ -36,9 +36,8 @@ def dense(people):
 
 
 def made_up_calls(count):
-    calls = np.random.default_rng(0).choice(
-        4, (12, count), p=[0.4, 0.4, 0.15, 0.05]
-    ).astype(np.uint8)
+    random = np.random.default_rng(0)
+    calls = random.choice(4, (12, count), p=[0.4, 0.4, 0.15, 0.05]).astype(np.uint8)
     return calls, brute.certain(np.where(calls == MISSING, np.nan, calls))
 
 

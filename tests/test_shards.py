@@ -48,17 +48,13 @@ def stored_records(naive):
 
 
 def test_every_record_is_read_back_from_its_chromosomes_shard(published, data_dir, naive):
-    records, dosages = stored_records(naive)
-    variants = naive.variants.merge(run_sql(exports_sql.BED_EXPORT, data_dir).to_pandas())
-    expected = {
-        ("bed", "bed_hex"): variants.sort_values(["chr", "pos", "variant_key"]),
-        ("bgen", "dosage_sum"): records.assign(dosage_sum=np.nansum(dosages, axis=1)[records.row]),
-        ("summary", "p_value"): records[records.tested],
-    }
-    for (kind, value), rows in expected.items():
-        columns = ["chr", "record_no", "pos", value]
-        numbered = rows.assign(record_no=rows.groupby("chr").cumcount() + 1)
-        assert_same(published[1].query("kind == @kind")[columns], numbered[columns])
+    records, _ = stored_records(naive)
+    rows, tested = published[1], records[records.tested].fillna({"rsid": "NA"})
+    stated = run_sql(exports_sql.RELEASED_RECORDS, data_dir)
+    assert_same(rows.query("kind != 'summary'").drop(columns="p_value"), stated)
+    columns = ["chr", "record_no", "pos", "rsid", "p_value"]
+    numbered = tested.assign(record_no=tested.groupby("chr").cumcount() + 1)
+    assert_same(rows.query("kind == 'summary'")[columns], numbered[columns])
 
 
 def test_a_shard_is_valid_on_its_own(spark, published):
@@ -154,9 +150,8 @@ def test_a_later_lookup_reuses_the_index_and_reads_only_its_records(
         monkeypatch.setattr(module, scan, lambda *_: pytest.fail("a shard was read through again"))
     assert release.summary(regions=narrow).count() == places.count(places[0])
 
-    size, fetched = os.path.getsize(
-        f"{release.folder}/bgen/chr1.bgen"
-    ), meter_reads(spark, monkeypatch, bgen)
+    size = os.path.getsize(f"{release.folder}/bgen/chr1.bgen")
+    fetched = meter_reads(spark, monkeypatch, bgen)
     records = len(published[1].query("kind == 'bgen' and chr == 1"))
     for regions in (narrow, whole):
         fetched.value = 0

@@ -101,9 +101,8 @@ def test_a_condensed_store_keeps_the_report_and_drops_replaced_triples(
     spark, made_up_dir, tmp_path
 ):
     tables = Tables(spark, made_up_dir)
-    store, record = ProbabilityStore(
-        tables.samples, f"{tmp_path}/old"
-    ), tables.imputed.records.limit(1)
+    store = ProbabilityStore(tables.samples, f"{tmp_path}/old")
+    record = tables.imputed.records.limit(1)
     record = record.withColumn("probs", F.slice("probs", 1, 2)).checkpoint()
     versions = [record.withColumn("written_at", F.timestamp_seconds(F.lit(n))) for n in range(3)]
     for version in versions:
