@@ -7,7 +7,9 @@ seeds of the documents are joined with those of the benchmark, and the words aro
 then compared one by one.
 
 A Bloom filter of fixed size keeps nearly all seeds of the documents out of the shuffle. A larger
-benchmark lets more of them through to the join, and loses none.
+benchmark lets more of them through to the join, and loses none. A seed that many items have, as
+in a stock phrase, is joined together with one more word, so that it doesn't pair them all with
+every document that has the phrase.
 """
 
 from __future__ import annotations
@@ -27,9 +29,13 @@ from genoloom.errors import InputError
 from genoloom.functions.batches import batch_udf, binary_rows, number_matrix, once, to_batch, vector
 from genoloom.llm.corpus import KEY, keyed_texts, whole_text, with_results
 from genoloom.llm.tokens import GOLDEN, Texts, Tokens, mix, text_slices, text_udf
+from genoloom.operators.keyed import lookup_table
 
 FILTER_WORDS = 1 << 20
 
+# A seed that occurs more often than this in the benchmark is *common*.
+MAX_PLAIN_SEEDS = 8
+
 _OVERLAP = "struct<start: long, stop: long, item_id: long, item_start: long>"
 _SEEDS = "seed long, place long, n_words long, context binary"
 
@@ -95,11 +101,11 @@ def benchmark_overlaps(
     masks = _needed_masks(items, matching)
     tested = _seeds(items, matching.window, masks).withColumnsRenamed(
         {"place": "item_place", "n_words": "item_words", "context": "item_context"}
-    )
+    ).checkpoint()
     wanted = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tested))
     offered = _seeds(keyed_texts(docs), matching.window, masks, wanted)
     # Verifying in a stage of its own evens out common seeds, and needs one Python worker per task.
-    hits = offered.join(tested, "seed").hint("rebalance")
+    hits = _hits(offered, tested, matching).hint("rebalance")
 
     def verify(own: pa.Array, theirs: pa.Array, item_words: pa.Array) -> dict:
         contexts = (number_matrix(side, np.uint32) for side in (own, theirs))
@@ -141,6 +147,49 @@ def flag_contamination(
     return with_results(docs, results, verdict)
 
 
+def _hits(offered: DataFrame, tested: DataFrame, matching: Matching) -> DataFrame:
+    """The pairs of equal seeds; at a common seed, only those that also share a *probe*.
+
+    A probe is one nearby word with its offset. Documents offer all of theirs.
+    """
+    counted = lookup_table(tested, ["seed"], (F.count("*") > MAX_PLAIN_SEEDS).alias("common"))
+    common = counted.where("common").checkpoint()
+    if common.isEmpty():
+        return offered.join(tested, "seed")
+    reach = matching.window - 1
+    offsets = f"explode(if(common, sequence(-{reach}, {reach}), array(0))) as offset"
+
+    def probed(seeds: DataFrame, context: str) -> DataFrame:
+        around = seeds.join(common, "seed", "left").selectExpr("*", offsets)
+        word = f"substring({context}, 4 * (offset + {reach}) + 1, 4)"
+        return around.selectExpr("*", f"if(common, xxhash64(offset, {word}), 0) as probe")
+
+    own = probed(tested, "item_context")
+    asked = own.where("common is null").unionByName(_rarest_probes(own.where("common"), matching))
+    return probed(offered, "context").join(asked.drop("common", "offset"), ["seed", "probe"])
+
+
+def _rarest_probes(probes: DataFrame, matching: Matching) -> DataFrame:
+    """In each window of an item that holds the seed's place, one more than may be replaced."""
+    holders = lookup_table(probes, ["seed", "probe"], F.count("*").alias("holders"))
+    spans = probes.join(holders, ["seed", "probe"]).selectExpr(
+        "*",
+        f"least(item_words, {matching.window}) as length",
+        "greatest(greatest(offset, 0) - length + 1, -item_place) as earliest",
+        "least(offset, 0, item_words - item_place - length) as latest",
+    )
+    windows = spans.where("earliest <= latest").selectExpr(
+        "*", "explode(sequence(earliest, latest)) as start"
+    )
+    window = Window.partitionBy(
+        "seed", "item_id", "item_place", "item_words", "item_context", "start"
+    )
+    ranked = windows.withColumn("rank", F.dense_rank().over(window.orderBy("holders", "offset")))
+    return ranked.where(
+        F.col("rank") <= matching.substitutions + 1
+    ).select(probes.columns).distinct()
+
+
 def _words(texts: pa.Array) -> Tokens:
     return Texts.of(pc.utf8_lower(texts)).terms()
 
