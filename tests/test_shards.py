@@ -53,7 +53,8 @@ def test_every_record_is_read_back_from_its_chromosomes_shard(published, data_di
     stated = run_sql(exports_sql.RELEASED_RECORDS, data_dir)
     assert_same(rows.query("kind != 'summary'").drop(columns="p_value"), stated)
     columns = ["chr", "record_no", "pos", "rsid", "p_value"]
-    numbered = tested.assign(record_no=tested.groupby("chr").cumcount() + 1)
+    written = tested.assign(rsid=tested.rsid.str.replace(" ", "_"))
+    numbered = written.assign(record_no=tested.groupby("chr").cumcount() + 1)
     assert_same(rows.query("kind == 'summary'")[columns], numbered[columns])
 
 
