@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from genoloom.llm import queries, queries_sql, random_indexing
+from genoloom.llm.corpus import labelled_examples
 from genoloom.llm.decision_list import learn_rules
 from genoloom.llm.network import fit_network, fit_temperature, sigmoid
 from genoloom.llm.quality_classifier import fit_quality_model, score_quality
@@ -14,6 +15,7 @@ from genoloom.llm.quality_rules import (
     fit_quality_rules,
     with_text_statistics,
 )
+from genoloom.llm.tokens import Texts
 from tests.compare import assert_same
 from tests.llm.made_up import (
     ODD_ROWS,
@@ -82,6 +84,26 @@ def test_the_classifier_tells_unseen_junk_from_prose(graded):
     assert scores[9001] == pytest.approx(scores[9002])
 
 
+def plain_score(model, text):
+    """The pooling and both layers, token by token."""
+    table, net = model.vectors.table.astype(float), model.network
+    hashes = Texts.of(pa.array([text or ""])).terms_and_marks().hashes().tolist()
+    rows = [table[(each >> 32) * len(table) >> 32] for each in hashes]
+    mean, spread = (pool(rows or 0 * table[:1], axis=0) for pool in (np.mean, np.std))
+    alike = [np.mean([a @ b for a, b in zip(rows, rows[lag:])] or 0) for lag in (1, 2, 3)]
+    pooled = np.array([*mean, *spread, *alike, np.linalg.norm(mean), np.log1p(len(rows))])
+    hidden = ((pooled - net.centre) / net.scale @ net.hidden_weights + net.hidden_biases).clip(0)
+    return sigmoid((hidden @ net.output_weights + net.output_bias[0]) / net.temperature)
+
+
+def test_scores_from_a_bounded_sample_equal_brute_force(graded):
+    docs, known = graded
+    assert labelled_examples(docs, known, 100).count() == 100
+    model = fit_quality_model(docs, known, max_examples=100)
+    for row in rows_of(score_quality(docs, model)):
+        assert row["quality_score"] == pytest.approx(plain_score(model, row["text"]), abs=2e-3)
+
+
 def test_without_both_labels_all_scores_are_alike(spark):
     docs = documents(spark, ODD_ROWS)
     for table, known, expected in ((docs.limit(0), [], 0.5), (docs, [(9004, 1), (9005, 1)], 0.75)):
