@@ -30,6 +30,7 @@ from genoloom.plans.association_job import (
     run_association,
     run_association_by_window,
     run_mixed_model,
+    run_whole_genome,
 )
 from genoloom.plans.conversion_job import convert_regions, run_conversion
 from genoloom.plans.imputation_job import (
@@ -42,7 +43,7 @@ from genoloom.plans.qc_job import run_qc
 from genoloom.plans.release_job import MARGIN, Release, run_lookup, run_release
 from genoloom.plans.study_job import StudyInputs, run_study
 from genoloom.runtime import build_session
-from genoloom.settings import JOINT_PHASING, Context, Cutoffs, Formula
+from genoloom.settings import JOINT_PHASING, Context, Cutoffs, Formula, Stacking
 from genoloom.sources.bed import read_bed, read_labelled_bed
 from genoloom.sources.bgen import read_bgen, read_bgen_shards, write_bgen, write_bgen_shards
 from genoloom.sources.datasets import read_imputed
@@ -174,6 +175,13 @@ def _mixed_model(inputs: Inputs, options: argparse.Namespace) -> None:
     run_mixed_model(*sources, options.out, inputs.settings(Formula))
 
 
+def _whole_genome(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Test imputed sites against what the other chromosomes' variants don't predict of a trait."""
+    sources = inputs.study(), inputs.imputed(), inputs.phenotypes()
+    stacking = Stacking(options.block_variants, options.folds)
+    run_whole_genome(*sources, options.out, inputs.settings(Formula), stacking)
+
+
 def _release(inputs: Inputs, options: argparse.Namespace) -> None:
     """Publish genotypes, probabilities and association results as files per chromosome."""
     sources = inputs.study(), inputs.imputed(), inputs.phenotypes(), inputs.genome()
@@ -305,6 +313,11 @@ def _probability_options(add: Add) -> None:
     add("--bgen-shards", metavar="FOLDER", help="shards, which name their own samples")
 
 
+def _stacking_options(add: Add) -> None:
+    add("--block-variants", type=int, default=Stacking.block_variants, help="default: %(default)s")
+    add("--folds", type=int, default=Stacking.folds, help="of samples; default: %(default)s")
+
+
 def _resuming_options(add: Add) -> None:
     add("--resumable", action="store_true", help="store results window by window")
     add("--max-windows", type=int, help="stop after so many windows; run again to go on")
@@ -355,6 +368,7 @@ _COMMANDS = {
     "impute": (_impute, [*_PANEL_OPTIONS, _imputation_options, _shard_options]),
     "associate": (_associate, [*_SCAN_OPTIONS, _genome_options, _resuming_options, _shard_options]),
     "mixed-model": (_mixed_model, [_study_options, *_SCAN_OPTIONS]),
+    "whole-genome": (_whole_genome, [_study_options, *_SCAN_OPTIONS, _stacking_options]),
     "release": (
         _release,
         [_study_options, *_SCAN_OPTIONS, partial(_genome_options, default=None), _shard_options],

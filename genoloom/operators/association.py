@@ -35,7 +35,7 @@ from genoloom.operators.regression import Fit
 
 MIN_INFORMATION = 1e-6
 
-_RESULT = "n_called bigint, beta double, se double, chi2 double, add_info double, p_value double"
+TEST_FIELDS = "n_called long, beta double, se double, chi2 double, add_info double, p_value double"
 
 
 def _filled_in(filled: np.ndarray, dosage: np.ndarray, variance: np.ndarray) -> list[np.ndarray]:
@@ -68,13 +68,18 @@ def _score(model: NullModel, filled: np.ndarray, *moments: np.ndarray) -> dict[s
     }
 
 
+def site_tests(probs: pa.Array, width: int, model: NullModel) -> dict[str, np.ndarray]:
+    """The ``TEST_FIELDS`` of some sites."""
+    return _score(model, *triples.moments(triples.triple_planes(probs, width, model.slots)))
+
+
 def score_test(width: int, model: NullModel) -> Column:
     """A struct with the test of a row's ``probs``; its statistics are null if there is none."""
 
     def test_probabilities(probs: pa.Array) -> dict[str, np.ndarray]:
-        return _score(model, *triples.moments(triples.triple_planes(probs, width, model.slots)))
+        return site_tests(probs, width, model)
 
-    return batch_udf(test_probabilities, _RESULT, 3 * width)("probs")
+    return batch_udf(test_probabilities, TEST_FIELDS, 3 * width)("probs")
 
 
 def scan(imputed: Imputed, model: NullModel, *columns: str) -> DataFrame:
@@ -110,7 +115,8 @@ def scan_calls(study: Study, model: NullModel) -> DataFrame:
         calls = call_matrix(column, width).take(model.slots, axis=1)
         return _score(model, calls != MISSING, dosages(calls), np.float64(0))
 
-    tested = study.variants.withColumn("test", batch_udf(test_calls, _RESULT, 3 * width)("calls"))
+    test = batch_udf(test_calls, TEST_FIELDS, 3 * width)("calls")
+    tested = study.variants.withColumn("test", test)
     return tested.selectExpr("variant_key", f"{len(model.slots)}L as n_samples", "test.*")
 
 

@@ -71,7 +71,7 @@ def fit_mixed_model(study: Study, fixed: NullModel) -> MixedModel:
     """Choose among ``HERITABILITIES`` by restricted maximum likelihood, the lowest of equals."""
     spark, size = study.samples.spark, len(fixed.slots)
     if size > MAX_RELATED_SAMPLES:
-        raise InputError(f"a mixed model takes at most {MAX_RELATED_SAMPLES:,} samples")
+        raise InputError(f"beyond {MAX_RELATED_SAMPLES:,} samples, use whole-genome regression")
     folder = storage.qualified(scratch_folder(spark, "whitening"))
     if fixed.obstacle:
         return MixedModel(fixed, local_frame(spark, zip(AUTOSOMES), _COMPONENTS), folder)

@@ -16,7 +16,7 @@ from genoloom.operators.null_model import Design, design_for, fit_trait
 from genoloom.operators.pca import joint_components
 from genoloom.operators.permutation import PERMUTATIONS, permutation_test
 from genoloom.operators.polygenic import cross_validated_scores
-from genoloom.plans.association_job import run_mixed_model
+from genoloom.plans.association_job import run_mixed_model, run_whole_genome
 from genoloom.runtime import scratch_folder, together
 from genoloom.settings import Cutoffs, Formula
 from genoloom.sources.results import write_table
@@ -115,6 +115,15 @@ def mixed_model_scan(
     return results.select("site_key", "chr", "heritability", *_EFFECT)
 
 
+def whole_genome_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, formula: Formula = Formula()
+) -> DataFrame:
+    """The scan of what the other chromosomes don't predict, for a large study with relatives."""
+    tables, out_dir = Tables(spark, data_dir), out_dir or scratch_folder(spark, "whole-genome")
+    results = run_whole_genome(tables.study, tables.imputed, tables.phenotypes, out_dir, formula)
+    return results.select("site_key", "chr", *_EFFECT)
+
+
 def permutation_threshold(
     spark: SparkSession,
     data_dir: str,

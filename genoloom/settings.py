@@ -58,6 +58,21 @@ class Formula:
         return list(dict.fromkeys([self.trait, *self.covariates]))
 
 
+@dataclass(frozen=True)
+class Stacking:
+    """How whole-genome regression predicts a trait from the array.
+
+    Attributes:
+        block_variants: how many consecutive variants of a chromosome are fitted together.
+        folds: into how many parts the samples are dealt, each to be predicted from the others.
+        heritabilities: the shares of the trait that the variants are supposed to explain, in turn.
+    """
+
+    block_variants: int = 1000
+    folds: int = 5
+    heritabilities: tuple[float, ...] = (0.01, 0.25, 0.5, 0.75, 0.99)
+
+
 @dataclass(frozen=True)
 class Context:
     """What the copying model draws on, and how far along a chromosome it carries what it has seen.
