@@ -24,8 +24,21 @@ REPORTING = """
 CUE_WINDOW = 6
 QUOTE_WINDOW = 30
 
-# Log odds of abuse: of a bare term, and the changes that each kind of context makes.
-_BARE, _ADDRESSED, _REPORTED, _QUOTED = 2.0, 2.0, -4.0, -3.5
+# Log odds of abuse: of a bare term, and the changes that being addressed, reported and quoted make
+# before any label is seen.
+BARE_ODDS = 2.0
+PRIOR_CUE_WEIGHTS = np.array([2.0, -4.0, -3.5])
+
+# Cues count less the further off they are; the last distance stands for none within the window.
+_CLOSENESS = np.append(1 - np.arange(CUE_WINDOW + 1) / (3 * CUE_WINDOW), 0)
+
+# Every context that is told apart, by how much it is addressed, reported and quoted. Within
+# quotation marks "you" addresses nobody here.
+CONTEXTS = np.array(
+    [(addressed, reported, 0) for addressed in _CLOSENESS for reported in _CLOSENESS]
+    + [(0, reported, 1) for reported in _CLOSENESS]
+)
+IS_UNQUOTED = CONTEXTS[:, 2] == 0
 
 # A term is aimed at someone who is addressed at most so many words before it.
 AIMING_WINDOW = 4
@@ -36,29 +49,34 @@ _CLAUSE_ENDS = np.frombuffer(b".,;!\r\n", np.uint8)
 _BEFORE_OPENING = np.frombuffer(b" \t\r\n([:", np.uint8)
 
 
-def abuse_shares(
+def abuse_shares(cue_weights: np.ndarray) -> np.ndarray:
+    """For each of the ``CONTEXTS``, from 0 for a quotation to 1 for abuse."""
+    return sigmoid(BARE_ODDS + CONTEXTS @ cue_weights)
+
+
+def contexts_of(
     texts: Texts, tokens: Tokens, words: pa.DictionaryArray, hits: np.ndarray
 ) -> np.ndarray:
-    """For each token numbered in ``hits``, from 0 for a quotation to 1 for abuse.
-
-    Cues count less the further off they are. Within quotation marks "you" addresses nobody here.
-    """
+    """For each token numbered in ``hits``, its row of ``CONTEXTS``."""
     rows = tokens.offsets.searchsorted(hits, "right") - 1
     steps = np.arange(-CUE_WINDOW, CUE_WINDOW + 1)
     near = hits[:, None] + steps
     inside = (near >= tokens.offsets[rows, None]) & (near < tokens.offsets[rows + 1, None])
-    closeness = inside * (1 - np.abs(steps) / (3 * CUE_WINDOW))
     neighbours = vector(words.indices).take(near, mode="clip")
 
-    def nearest(cues: list[str]) -> np.ndarray:
+    def distance_to(cues: list[str]) -> np.ndarray:
         is_cue = vector(pc.is_in(words.dictionary, pa.array(cues)))
-        return (is_cue[neighbours] * closeness).max(axis=1)
+        return np.where(is_cue[neighbours] & inside, np.abs(steps), CUE_WINDOW + 1).min(axis=1)
+
+    setting = np.where(is_quoted(texts, tokens, hits), len(_CLOSENESS), distance_to(ADDRESSING))
+    return setting * len(_CLOSENESS) + distance_to(REPORTING)
+
 
-    back = (hits - QUOTE_WINDOW).clip(0)
+def is_quoted(texts: Texts, tokens: Tokens, hits: np.ndarray) -> np.ndarray:
+    """Whether a quotation opens shortly before each hit, and isn't closed again."""
+    rows, back = tokens.offsets.searchsorted(hits, "right") - 1, (hits - QUOTE_WINDOW).clip(0)
     earliest = np.where(back > tokens.offsets[rows], tokens.starts[back], texts.offsets[rows])
-    quoted = _last_opening(texts, tokens.starts[hits]) >= earliest
-    setting = np.where(quoted, _QUOTED, _ADDRESSED * nearest(ADDRESSING))
-    return sigmoid(_BARE + setting + _REPORTED * nearest(REPORTING))
+    return _last_opening(texts, tokens.starts[hits]) >= earliest
 
 
 def is_name_calling(

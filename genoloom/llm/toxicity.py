@@ -3,7 +3,8 @@
 The lexicon is a short seed list plus the words and stems that labelled documents show to be
 abusive. Each hit has a *strength*, the belief that the word as spelled is such a term, and a
 context score that divides it between *abuse* and mere *mention*. A logistic model turns the sums
-into a probability.
+into a probability; its weights and those of the context's cues are fitted together. A word that the
+whole corpus uses more widely than the term it resembles is no misspelling of that term.
 """
 
 from __future__ import annotations
@@ -19,15 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoloom.functions.batches import (
-    binary_rows,
-    joined_bytes,
-    list_rows,
-    to_arrow,
-    to_batch,
-    vector,
+from genoloom.functions.batches import contiguous, list_rows, to_arrow, to_batch, vector
+from genoloom.llm.abuse_context import (
+    CONTEXTS,
+    IS_UNQUOTED,
+    PRIOR_CUE_WEIGHTS,
+    abuse_shares,
+    contexts_of,
+    is_name_calling,
+    is_quoted,
 )
-from genoloom.llm.abuse_context import abuse_shares, is_name_calling
 from genoloom.llm.bagminhash import shingle_bags, signatures
 from genoloom.llm.corpus import labelled_examples, whole_text, with_value
 from genoloom.llm.lexicon import ANY_ENDING, MAX_EDITS, Trie
@@ -66,8 +68,12 @@ _PRIOR_WEIGHTS = np.array([-3.5, 2.5, 2.0, 0.3])
 # However rare toxic documents are, a single one can't tell which of its words is the term.
 _MIN_TOXIC_DOCUMENTS = 2
 
+# A word is common in its own right only if it stands between so many different pairs of words.
+MIN_SETTINGS = 20
+
 _SKETCH_SIZE = 11
 _SLICE_BYTES = 2 << 20
+_AMOUNTS = "length long, sums array<struct<context: long, strength: double>>"
 _HIT = "struct<place: long, word: string, term: string, edits: long, abuse: double>"
 
 
@@ -80,48 +86,73 @@ class _Hits:
     words: pa.Array
     terms: np.ndarray
     edits: np.ndarray
-    abuse: np.ndarray
+    contexts: np.ndarray
     ordinary: np.ndarray
     lengths: np.ndarray
 
-    def features(self, strengths: np.ndarray) -> np.ndarray:
-        abuse, mention = (
-            np.bincount(self.rows, strengths * share, len(self.lengths))
-            for share in (self.abuse, 1 - self.abuse)
-        )
-        amounts = np.log1p([abuse, 100 * abuse / self.lengths.clip(20), mention])
-        return np.column_stack([np.ones(len(abuse)), *amounts])
+
+@dataclass(frozen=True)
+class _Amounts:
+    """The summed strengths of hits by text and context, and the length of each text in words."""
+
+    rows: np.ndarray
+    contexts: np.ndarray
+    strengths: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, hits: _Hits, strengths: np.ndarray) -> _Amounts:
+        cells, numbers = np.unique(hits.rows * len(CONTEXTS) + hits.contexts, return_inverse=True)
+        sums = np.bincount(numbers, strengths).astype(np.float64)
+        return cls(*np.divmod(cells, len(CONTEXTS)), sums, hits.lengths)
+
+    def log_odds(
+        self, weights: np.ndarray, cue_weights: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's log odds of being toxic, and their derivatives by both kinds of weights."""
+        shares, scale = abuse_shares(cue_weights), self.lengths.clip(20) / 100
+        abuse, mention = self._totals(shares), self._totals(1 - shares)
+        features = np.array([np.ones(len(abuse)), *np.log1p([abuse, abuse / scale, mention])])
+        by_abuse = weights[1:] @ [1 / (1 + abuse), 1 / (scale + abuse), -1 / (1 + mention)]
+        by_cue = [by_abuse * self._totals(shares * (1 - shares) * cue) for cue in CONTEXTS.T]
+        return weights @ features, np.vstack([features, by_cue])
+
+    def _totals(self, by_context: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.strengths * by_context[self.contexts], len(self.lengths))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms, the log odds of each at each edit distance, and the weights of the features.
+    """The terms, the log odds of each at each edit distance, and the weights of features and cues.
 
     Column 0 of ``odds`` is the belief in the term itself; the others are the belief that words at
-    that distance are misspellings of it, and not ordinary words that happen to look alike.
+    that distance are misspellings of it. The ``common`` words merely happen to look like a term.
     """
 
     terms: list[str]
     trie: Trie
     odds: np.ndarray
     weights: np.ndarray
+    cue_weights: np.ndarray
+    common: frozenset[str]
 
     def hits(self, texts: pa.Array) -> _Hits:
         source, tokens, words = _words(texts)
         terms, edits = self.trie.nearest(words.dictionary)
+        near, ordinary = np.flatnonzero(edits > 0), np.zeros(len(edits), bool)
+        pairs = list(zip(words.dictionary.take(near).to_pylist(), terms[near]))
+        ordinary[near] = [_looks_ordinary(word, self.terms[term]) for word, term in pairs]
+        terms[near] = [-1 if word in self.common else term for word, term in pairs]
         numbers = vector(words.indices)
         found = np.flatnonzero((terms >= 0)[numbers])
         rows = tokens.offsets.searchsorted(found, "right") - 1
-        near, ordinary = np.flatnonzero(edits > 0), np.zeros(len(edits), bool)
-        pairs = zip(words.dictionary.take(near).to_pylist(), terms[near])
-        ordinary[near] = [_looks_ordinary(word, self.terms[term]) for word, term in pairs]
         return _Hits(
             rows,
             found - tokens.offsets[rows],
             words.dictionary.take(numbers[found]),
             terms[numbers[found]],
             edits[numbers[found]],
-            abuse_shares(source, tokens, words, found),
+            contexts_of(source, tokens, words, found),
             ordinary[numbers[found]] & ~is_name_calling(source, tokens, words, found),
             tokens.counts,
         )
@@ -146,7 +177,7 @@ def fit_toxicity_model(
     The lexicon has the lower-case ``seed_terms`` and every credible learned one; one that ends in
     ``*`` matches with any ending. Each task holds it whole, so more than ``max_terms`` learned
     terms are refused. Null labels are ignored; without any labels the seeds and the prior weights
-    make the model.
+    make the model. Which words are common is counted over all of ``docs``, without labels.
     """
     examples = labelled_examples(docs, labels, max_examples)
     examples = examples.withColumn("text", F.make_valid_utf8("text")).checkpoint()
@@ -154,21 +185,27 @@ def fit_toxicity_model(
     odds, evidence = _term_odds(examples, seed_terms, max_terms)
     terms = sorted(odds, key=lambda term: (-odds[term], term))
     trie = Trie(terms, [tolerated_edits(term) * (odds[term] > 0) for term in terms])
-    model = ToxicityModel(terms, trie, np.tile(_MISSPELLING_ODDS, (len(terms), 1)), _PRIOR_WEIGHTS)
+    spellings = np.tile(_MISSPELLING_ODDS, (len(terms), 1))
+    common = _common_words(docs, terms, trie, max_terms)
+    model = ToxicityModel(terms, trie, spellings, _PRIOR_WEIGHTS, PRIOR_CUE_WEIGHTS, common)
     model.odds[:] += _holders_of_spellings(examples, model) @ evidence
     model.odds[:, 0] = [odds[term] for term in terms]
 
     # An example is judged as if it hadn't helped to choose the terms, as new documents haven't.
-    def features(texts: pa.Array, own_labels: pa.Array) -> pa.Array:
+    def amounts(texts: pa.Array, own_labels: pa.Array) -> dict:
         hits = model.hits(texts)
-        own_evidence = evidence[vector(own_labels)[hits.rows]]
-        return binary_rows(hits.features(model.strengths(hits, own_evidence)))
+        given = evidence[vector(own_labels)[hits.rows]] * IS_UNQUOTED[hits.contexts]
+        own = _Amounts.of(hits, model.strengths(hits, given))
+        sums = to_arrow({"context": own.contexts, "strength": own.strengths})
+        return {"length": own.lengths, "sums": _by_text(sums, own.rows, len(texts))}
 
-    described = text_udf(features, "binary", _SLICE_BYTES)("text", "label").alias("features")
-    fetched = examples.select("version", "label", described).toArrow()
-    ordered = fetched.sort_by([("version", "ascending"), ("label", "ascending")])
-    matrix = np.frombuffer(joined_bytes(ordered["features"])).reshape(-1, len(_PRIOR_WEIGHTS))
-    return replace(model, weights=_fit_weights(matrix, vector(ordered["label"])))
+    described = text_udf(amounts, _AMOUNTS, _SLICE_BYTES)("text", "label").alias("amounts")
+    fetched = examples.select("version", "label", described).select("version", "label", "amounts.*")
+    ordered = fetched.toArrow().sort_by([("version", "ascending"), ("label", "ascending")])
+    sums = contiguous(ordered["sums"])
+    columns = sums.value_parent_indices(), *sums.flatten().flatten(), ordered["length"]
+    weights, cue_weights = _fit_weights(_Amounts(*map(vector, columns)), vector(ordered["label"]))
+    return replace(model, weights=weights, cue_weights=cue_weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
@@ -186,10 +223,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
         terms = pa.array(own.terms, pa.string()).take(hits.terms)
         fields = dict(place=hits.places, word=hits.words, term=terms, edits=hits.edits)
         credible = np.flatnonzero(strengths >= 0.25)
-        listed = to_arrow(fields | {"abuse": hits.abuse}).take(credible)
-        bounds = hits.rows[credible].searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
-        scores = sigmoid(hits.features(strengths) @ own.weights)
-        return {"score": scores, "hits": pa.ListArray.from_arrays(bounds, listed)}
+        listed = to_arrow(fields | {"abuse": abuse_shares(own.cue_weights)[hits.contexts]})
+        log_odds, _ = _Amounts.of(hits, strengths).log_odds(own.weights, own.cue_weights)
+        by_text = _by_text(listed.take(credible), hits.rows[credible], len(texts))
+        return {"score": sigmoid(log_odds), "hits": by_text}
 
     def outputs(found: Column) -> dict[str, Column]:
         score = found["score"]
@@ -205,9 +242,19 @@ def tolerated_edits(term: str) -> int:
 
 
 def _looks_ordinary(word: str, term: str) -> bool:
+    return len(term) <= _SHORT_TERM_LETTERS and _is_undisguised(word, term)
+
+
+def _is_undisguised(word: str, term: str) -> bool:
     """Whether a word near a term has only letters, and doesn't merely draw one of them out."""
     is_drawn_out = [key for key, _ in groupby(word)] == [key for key, _ in groupby(term)]
-    return len(term) <= _SHORT_TERM_LETTERS and word.isalpha() and not is_drawn_out
+    return word.isalpha() and not is_drawn_out
+
+
+def _by_text(values: pa.Array, rows: np.ndarray, count: int) -> pa.Array:
+    """Values in order of their ``rows``, as a list for each of ``count`` texts."""
+    bounds = rows.searchsorted(np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, values)
 
 
 def _words(texts: pa.Array) -> tuple[Texts, Tokens, pa.DictionaryArray]:
@@ -216,6 +263,40 @@ def _words(texts: pa.Array) -> tuple[Texts, Tokens, pa.DictionaryArray]:
     return source, tokens, tokens.strings().dictionary_encode()
 
 
+def _common_words(docs: DataFrame, terms: list[str], trie: Trie, limit: int) -> frozenset[str]:
+    """The words near a term that the corpus uses in more settings than the term itself.
+
+    A setting is the pair of words to either side, so copies of a text add none. Name-calling
+    doesn't make a word common. Each needs a share of ``1 / limit`` of all near words' settings,
+    which bounds their number.
+    """
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            source, tokens, words = _words(batch["text"])
+            numbers, (nearest, edits) = vector(words.indices), trie.nearest(words.dictionary)
+            found = np.flatnonzero((nearest >= 0)[numbers])
+            aimed = is_name_calling(source, tokens, words, found)
+            found = found[~aimed | (edits[numbers[found]] == 0)]
+            rows = tokens.offsets.searchsorted(found, "right") - 1
+            ends = tokens.offsets[rows], tokens.offsets[rows + 1] - 1
+            spelled = {
+                name: words.dictionary.take(numbers[(found + step).clip(*ends)])
+                for name, step in (("before", -1), ("word", 0), ("after", 1))
+            }
+            yield to_batch(**spelled, term=nearest[numbers[found]], edits=edits[numbers[found]])
+
+    texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
+    used = texts.mapInArrow(uses, "before string, word string, after string, term long, edits long")
+    settings = used.distinct().groupBy("word", "term", "edits").count().checkpoint()
+    proper = settings.where("edits = 0").groupBy("term").agg(F.sum("count").alias("proper"))
+    near = settings.where("edits > 0")
+    least = max(MIN_SETTINGS, (near.agg(F.sum("count")).first()[0] or 0) / limit)
+    frequent = near.where(F.col("count") >= least).join(proper, "term", "left")
+    wider = frequent.where("count > coalesce(proper, 0)").select("word", "term").collect()
+    return frozenset(word for word, term in wider if _is_undisguised(word, terms[term]))
+
+
 def _without_near_copies(examples: DataFrame) -> DataFrame:
     """Those that are the first to have most of their MinHash values.
 
@@ -287,23 +368,26 @@ def _stems(words: DataFrame) -> DataFrame:
 
 
 def _holders_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A text that only quotes a word speaks neither for nor against it."""
     for batch in text_slices(batches, _SLICE_BYTES):
-        _, tokens, words = _words(batch["text"])
-        pairs = vector(pc.unique(tokens.rows() << 32 | vector(words.indices)))
+        source, tokens, words = _words(batch["text"])
+        used = ~is_quoted(source, tokens, np.arange(len(words)))
+        pairs = vector(pc.unique((tokens.rows() << 32 | vector(words.indices))[used]))
         cells = 2 * (pairs & 0xFFFFFFFF) + vector(batch["label"])[pairs >> 32]
         counts = np.bincount(cells, minlength=2 * len(words.dictionary))
         yield to_batch(word=words.dictionary, clean=counts[::2], toxic=counts[1::2])
 
 
 def _holders_of_spellings(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
-    """How many examples have a hit, by term, distance and label."""
+    """How many examples have an unquoted hit, by term, distance and label."""
     shape = (*model.odds.shape, 2)
 
     def cells_hit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
             hits = model.hits(batch["text"])
             cells = (hits.terms * shape[1] + hits.edits) * 2 + vector(batch["label"])[hits.rows]
-            yield to_batch(cell=np.unique(hits.rows << 32 | cells) & 0xFFFFFFFF)
+            pairs = (hits.rows << 32 | cells)[IS_UNQUOTED[hits.contexts]]
+            yield to_batch(cell=np.unique(pairs) & 0xFFFFFFFF)
 
     counted = examples.mapInArrow(cells_hit, "cell long").groupBy("cell").count().toArrow()
     holders = np.zeros(shape)
@@ -311,14 +395,15 @@ def _holders_of_spellings(examples: DataFrame, model: ToxicityModel) -> np.ndarr
     return holders
 
 
-def _fit_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression with a unit normal prior around the prior weights.
+def _fit_weights(amounts: _Amounts, labels: np.ndarray) -> list[np.ndarray]:
+    """The likeliest weights of features and cues, with a unit normal prior around the prior ones.
 
-    Steps by the curvature's upper bound (Böhning and Lindsay 1988) can't overshoot.
+    The steps use the upper bound of the logistic curvature (Böhning and Lindsay 1988).
     """
-    weights = _PRIOR_WEIGHTS.copy()
-    step = np.linalg.inv(features.T @ features / 4 + np.eye(len(weights)))
+    prior = np.append(_PRIOR_WEIGHTS, PRIOR_CUE_WEIGHTS)
+    both, cut = prior.copy(), [len(_PRIOR_WEIGHTS)]
     for _ in range(1000):
-        errors = sigmoid(features @ weights) - labels
-        weights -= step @ (errors @ features + weights - _PRIOR_WEIGHTS)
-    return weights
+        log_odds, slopes = amounts.log_odds(*np.split(both, cut))
+        gradient = slopes @ (sigmoid(log_odds) - labels) + both - prior
+        both -= np.linalg.solve(slopes @ slopes.T / 4 + np.eye(len(both)), gradient)
+    return np.split(both, cut)
