@@ -354,17 +354,16 @@ def _stems(words: DataFrame) -> DataFrame:
     would be a stem.
     """
     beginnings = F.array_distinct(F.array(*(F.left("word", F.lit(n)) for n in STEM_LETTERS)))
-    # All stems of a word share its head, so it is shuffled once and not once per stem.
-    by_head = words.withColumn("head", F.left("word", F.lit(STEM_LETTERS[0]))).repartition("head")
-    members = by_head.withColumn("stem", F.explode(beginnings))
-    families = members.groupBy("head", "stem").agg(
+    # Each task combines its own words first, so a beginning that very many share is no hot key.
+    members = words.withColumn("stem", F.explode(beginnings))
+    families = members.groupBy("stem").agg(
         F.sum("clean").alias("clean"),
         (F.sum("toxic") - F.max("toxic")).alias("toxic"),
         F.bit_xor(F.xxhash64("word")).alias("family"),
     )
     attested = families.where(F.col("toxic") >= _MIN_TOXIC_DOCUMENTS)
     stem = F.concat(F.max("stem"), F.lit(ANY_ENDING)).alias("word")
-    return attested.groupBy("head", "family", "clean", "toxic").agg(stem).drop("head", "family")
+    return attested.groupBy("family", "clean", "toxic").agg(stem).drop("family")
 
 
 def _holders_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
