@@ -239,6 +239,27 @@ def unlisted_rows(manifest: Manifest, docs: DataFrame) -> DataFrame:
     return rows.join(listed, "leaf", "left_anti").select("row.*")
 
 
+def changes_between(old: Manifest, new: Manifest) -> DataFrame:
+    """``doc_id, n_added, n_removed, change`` of each id whose rows differ; no text is read.
+
+    The change is "added", "removed", or "changed" if it is both. Repeated rows count each time, and
+    null ids count as one id. Manifests over different fields are refused.
+    """
+    if list(old.fields) != list(new.fields):
+        raise InputError("the manifests cover different fields")
+    before, after = (
+        each.leaves.select("doc_id", "leaf", F.lit(sign).alias("sign"))
+        for each, sign in ((old, -1), (new, 1))
+    )
+    both = before.union(after).where(F.lit(old.root != new.root))
+    balances = both.groupBy("doc_id", "leaf").agg(F.sum("sign").alias("n")).where("n != 0")
+    by_id = balances.groupBy("doc_id").agg(
+        F.expr("sum(greatest(n, 0)) as n_added"), F.expr("sum(greatest(-n, 0)) as n_removed")
+    )
+    change = "if(n_removed = 0, 'added', if(n_added = 0, 'removed', 'changed'))"
+    return by_id.withColumn("change", F.expr(change))
+
+
 def write_manifest(manifest: Manifest, folder: str) -> None:
     """Store the tables ``leaves`` and ``nodes``, and the rest as ``manifest.json``."""
     facts = dict(vars(manifest))

@@ -28,7 +28,14 @@ LAYOUTS = [
     "<div class=k4><h3>More</h3><ul><li>{menu}<li>{menu}</ul></div></div><div>&copy; {x}</div>",
     "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td><small>&copy; {x}</small></table>",
     "<h1>{title}</h1>{body}",
+    "<div role=banner>{menu}</div><div role=dialog><p>{x}</div><div role=main><h1>{title}</h1>"
+    "{body}</div><div role=complementary><p>{x}</div><div role=contentinfo>{x}</div>",
+    "<nav>{menu}</nav><aside><h2>Trending</h2><p>{x}</aside><article><h2>{title}</h2>{body}"
+    "<form><label>{x}</label></form><div class=comments><h3>Replies</h3><p>{x}</div></article>",
+    "<div id=wrap><div id=hdr>{menu}</div><div id=story><h1>{title}</h1><div class=promo>{x}</div>"
+    "<section>{body}</section></div><ol class=commentlist><li><p>{x}<li><p>{x}</ol></div>",
 ]
+LAYOUT_NAMES = "tags names no-cues table bare roles inner-comments inner-advert".split()
 
 
 def pages(spark, documents):
@@ -62,7 +69,7 @@ def test_the_query_finds_every_article_though_most_pages_are_held_out(spark, lar
     }
 
 
-@pytest.mark.parametrize("layout", LAYOUTS, ids=["tags", "names", "no-cues", "table", "bare"])
+@pytest.mark.parametrize("layout", LAYOUTS, ids=LAYOUT_NAMES)
 def test_unseen_layouts(spark, labeller, layout):
     writer = Writer(5)
     articles = [
