@@ -37,10 +37,11 @@ def missingness(study: Study) -> DataFrame:
     return sums.selectExpr("*", "try_divide(n_miss, n_geno) as f_miss")
 
 
-def inbreeding(study: Study) -> DataFrame:
+def inbreeding(study: Study, small_sample: bool = False) -> DataFrame:
     """The samples with observed and expected homozygous calls, and ``f``, the excess of them.
 
     Only variants at which the founders carry both alleles say anything, so only they count.
+    ``small_sample`` corrects the expectation for frequencies that come from few founders.
     """
     width, founders = study.width, study.samples.founders
 
@@ -50,7 +51,11 @@ def inbreeding(study: Study) -> DataFrame:
         calls, p = calls[is_polymorphic(p)], p[is_polymorphic(p)]
         called = calls != MISSING
         homozygous = called & (calls != 1)
-        return [called.sum(axis=0), homozygous.sum(axis=0), (1 - 2 * p * (1 - p)) @ called]
+        unlike = 2 * p * (1 - p)
+        if small_sample:
+            alleles = 2 * called[:, founders].sum(axis=1)
+            unlike *= alleles / (alleles - 1)
+        return [called.sum(axis=0), homozygous.sum(axis=0), (1 - unlike) @ called]
 
     calls = study.variants.select("calls")
     sums = sample_sums(
@@ -59,11 +64,11 @@ def inbreeding(study: Study) -> DataFrame:
     return sums.selectExpr("*", "try_divide(o_hom - e_hom, n_called - e_hom) as f")
 
 
-def sex_check(study: Study, cutoffs: Cutoffs = Cutoffs()) -> DataFrame:
+def sex_check(study: Study, cutoffs: Cutoffs = Cutoffs(), small_sample: bool = False) -> DataFrame:
     """Compare the recorded ``pedsex`` with ``snpsex``: on their one X, males look fully inbred."""
     f = F.col("f")
     snpsex = F.when(f > cutoffs.male_f, MALE).when(f < cutoffs.female_f, FEMALE).otherwise(0)
-    inferred = inbreeding(study.where(f"chr = {CHR_X}")).withColumn("snpsex", snpsex)
+    inferred = inbreeding(study.where(f"chr = {CHR_X}"), small_sample).withColumn("snpsex", snpsex)
     return inferred.selectExpr(
         "*",
         f"if(sex in ({MALE}, {FEMALE}), sex, 0) as pedsex",
