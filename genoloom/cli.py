@@ -304,6 +304,7 @@ def _trait_options(add: Add) -> None:
     add("--trait", default=Formula.trait, help="default: %(default)s")
     add("--covariates", nargs="*", default=Formula.covariates, help="default: %(default)s")
     add("--binary", action="store_true", help="the trait is 0 for controls and 1 for cases")
+    add("--standardise", action="store_true", help="give effects in standard deviations")
 
 
 def _probability_options(add: Add) -> None:

@@ -66,10 +66,19 @@ def fit_trait(people: DataFrame, phenotypes: DataFrame, formula: Formula) -> tup
     """The analysed people with ``fitted`` and ``residual``, and the others with a ``reason``."""
     matched = match_phenotypes(people, phenotypes, formula.columns)
     matched = matched.withColumn("reason", _reason_left_out(formula)).checkpoint()
-    analysed = matched.where("reason is null")
+    analysed = in_units_of(matched.where("reason is null"), formula)
     return _regression(analysed, formula).applied_to(analysed), matched.where("reason is not null")
 
 
+def in_units_of(analysed: DataFrame, formula: Formula) -> DataFrame:
+    """The people with their trait standardised, if the formula asks; a constant one becomes 0."""
+    if formula.binary or not formula.standardise:
+        return analysed
+    trait = F.col(quoted(formula.trait))
+    mean, spread = analysed.agg(F.avg(trait), F.stddev_samp(trait)).first()
+    return analysed.withColumn(formula.trait, (trait - (mean or 0.0)) / (spread or 1.0))
+
+
 def _regression(people: DataFrame, formula: Formula) -> Fit:
     fit = fit_logistic if formula.binary else fit_linear
     return fit(people, formula.trait, formula.covariates)
@@ -127,7 +136,7 @@ class Design:
     @classmethod
     def of(cls, people: DataFrame, formula: Formula) -> Design:
         """From a row per sample with ``slot``, ``line_no`` and :func:`phenotype_values`."""
-        analysed = people.where(_reason_left_out(formula).isNull())
+        analysed = in_units_of(people.where(_reason_left_out(formula).isNull()), formula)
         return cls(analysed.select("slot", *map(quoted, formula.columns)).checkpoint(), formula)
 
     @cached_property

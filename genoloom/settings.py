@@ -47,11 +47,16 @@ RELATEDNESS_FRAMES = Frames(size=60, step=5)
 
 @dataclass(frozen=True)
 class Formula:
-    """The trait to test and the covariates to allow for, as columns of the phenotype table."""
+    """The trait to test and the covariates to allow for, as columns of the phenotype table.
+
+    ``standardise`` gives a quantitative trait mean 0 and variance 1 among the analysed people, so
+    that effects are in standard deviations. The p-values stay the same.
+    """
 
     trait: str = "tiv"
     covariates: tuple[str, ...] = ("age", "height", "sex")
     binary: bool = False
+    standardise: bool = False
 
     @property
     def columns(self) -> list[str]:

@@ -41,6 +41,9 @@ def test_three_jobs_hand_files_to_each_other(spark, made_up_dir, tmp_path, run):
     )
 
     trait = "--sample @traits.sample --trait size --covariates batch"
+    relatives = f"--bed @qc/clean --bgen @imp/imputed.bgen {trait} --standardise --folds 3"
+    assert run(f"whole-genome {relatives} --out @relatives") == 0
+    assert read_table(spark, f"{tmp_path}/relatives/results").count() > 0
     assert run(f"associate --bgen @imp/imputed.bgen {trait} {genome} --out @from_bgen") == 0
     assert (
         run(f"associate --store @imp/probabilities {trait} {genome} --resumable --out @from_store")

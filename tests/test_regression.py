@@ -71,6 +71,17 @@ def test_a_scan_over_people_absorbs_levels_too(spark):
     )
 
 
+def test_a_standardised_trait_scales_the_effects_and_keeps_the_p_values(spark):
+    people, (calls, triples) = people_on_plates(300, 5), made_up_calls(300)
+    rows = spark.createDataFrame(people.assign(line_no=people.slot))
+    model = Design.of(rows, Formula("y", COVARIATES, standardise=True)).fit()
+    variants = spark.createDataFrame(to_table(variant_key=np.arange(12), calls=pack_calls(calls)))
+    study = Study(variants, Roster(spark, to_table(sample_key=np.arange(300))))
+    expected = brute.score_test(triples, dense(people), people.y.to_numpy())[EFFECT]
+    found = as_pandas(scan_calls(study, model), "variant_key")[EFFECT]
+    np.testing.assert_allclose(found * [people.y.std(), people.y.std(), 1], expected, 1e-6)
+
+
 def test_five_thousand_levels_fit(spark):
     people = people_on_plates(30_000, 5000)
     rows = spark.createDataFrame(to_table(**{name: people[name].to_numpy() for name in people}))
