@@ -5,7 +5,8 @@ site is tested against what the other chromosomes' prediction leaves of it. What
 through their genes is thus taken out, as by a mixed model, at a cost that is linear in the samples.
 
 1. Each *block* of consecutive variants gives a few *predictors*, one for each amount of shrinkage.
-2. The predictors are regrouped into *strips* of samples, and a second ridge regression weighs them.
+2. A second ridge regression weighs them. A few thousand are regrouped into *strips* of samples and
+   solved for directly; more stay with their blocks and are solved for by conjugate gradients.
 
 The samples are dealt into *folds*, and both steps predict a fold from the other folds alone.
 """
@@ -14,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from genoloom import storage
@@ -30,6 +31,7 @@ from genoloom.functions.batches import (
     ceil_div,
     number_matrix,
     runs_of,
+    sliced,
     spans,
     to_arrow,
     to_batch,
@@ -41,7 +43,7 @@ from genoloom.functions.genome import AUTOSOMES, IS_AUTOSOME
 from genoloom.model import Imputed, Study
 from genoloom.operators.association import TEST_FIELDS, site_tests
 from genoloom.operators.keyed import dealt
-from genoloom.operators.matrix import add_by, task_total
+from genoloom.operators.matrix import add_by, matrix_sum, task_total
 from genoloom.operators.null_model import NullModel
 from genoloom.operators.ordering import numbered
 from genoloom.operators.variant_stats import with_statistics
@@ -51,12 +53,16 @@ from genoloom.settings import Stacking
 # A multiple of ``CALLS_PER_BYTE``.
 SAMPLES_PER_STRIP = 4096
 
-# A fold's task solves a square system of all predictors; more need longer blocks.
+# Up to so many predictors, a fold's task solves their square system.
 MAX_PREDICTORS = 5000
 
+_TOLERANCE, _MAX_PASSES = 1e-10, 10_000
 _ROWS_PER_BAND = 64
 _PREDICTIONS = "chr int, slot int, prediction double"
 
+# By penalty: the squared error that the stack saves, and what gives its predictions.
+Stack = tuple[np.ndarray, Callable[[int], DataFrame]]
+
 
 @dataclass(frozen=True, eq=False)
 class WholeGenomeModel:
@@ -99,6 +105,11 @@ class _Folds:
         own = np.arange(*self.slots.searchsorted([strip * self.side, (strip + 1) * self.side]))
         return own[own % self.count == fold]
 
+    @property
+    def held_out(self) -> np.ndarray:
+        """For each fold, which of the analysis samples are in it."""
+        return np.arange(len(self.slots)) % self.count == np.arange(self.count)[:, None]
+
     def products(self, members: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The normal equations of ``rows``, which have a column per member: XX' beside Xy."""
         return np.column_stack([rows @ rows.T, rows @ self.trait[members]])
@@ -121,21 +132,17 @@ def fit_whole_genome(
     origins = np.repeat(chromosomes, len(stacking.heritabilities))
     if not n_variants:
         return plain
-    if len(origins) > MAX_PREDICTORS:
-        raise InputError(f"more than {MAX_PREDICTORS:,} predictors; allow more variants in a block")
 
     folds = _Folds(fixed.slots, fixed.residuals, stacking.folds, SAMPLES_PER_STRIP)
     by_block = dealt(blocks, "block", tasks=task_count(spark, len(chromosomes)))
     predict = _block_predictor(folds, study.width, _penalties(stacking, n_variants))
-    pieces = by_block.applyInArrow(predict, "fold int, strip int, block int, cells binary")
-    strips = _side_by_side(pieces, folds).checkpoint()
-
-    weights, gains = _stack(strips, folds, len(origins), _penalties(stacking, len(origins)))
+    weigh = _weighed_directly if len(origins) <= MAX_PREDICTORS else _weighed_in_passes
+    gains, left_out = weigh(by_block, predict, folds, origins, _penalties(stacking, len(origins)))
     shares = 1 - gains / (fixed.residuals @ fixed.residuals)
     errors = plain.errors | dict(zip(stacking.heritabilities, shares.tolist()))
     if shares.min() >= 1:
         return replace(plain, errors=errors)
-    predictions = _left_out(strips, folds, weights[:, shares.argmin()], origins).checkpoint()
+    predictions = left_out(shares.argmin()).checkpoint()
     return WholeGenomeModel(fixed, errors, predictions, _store_remainders(predictions, fixed))
 
 
@@ -188,11 +195,25 @@ def _block_predictor(
                     own = calls.take(folds.slots[members] % folds.side, axis=1)
                     yield fold, strip, members, standardised(own, vector(frequency)[:, None])
 
-    def predict(block: pa.Table) -> pa.Table:
+    def fit_by_variant(block: pa.Table) -> list[np.ndarray]:
         sums = np.zeros((folds.count, len(block), len(block) + 1))
         for fold, _, members, z in tiles(block):
             sums[fold] += folds.products(members, z)
-        effects = [_ridge(others, penalties) for others in sums.sum(axis=0) - sums]
+        return [_ridge(others, penalties) for others in sums.sum(axis=0) - sums]
+
+    def fit_by_sample(block: pa.Table) -> list[np.ndarray]:
+        """The same effects from the smaller system, for fewer samples than variants."""
+        z = np.empty((len(block), len(folds.slots)))
+        for _, _, members, own in tiles(block):
+            z[:, members] = own
+        alike = np.column_stack([z.T @ z, folds.trait])
+        return [
+            _ridge(alike[others][:, np.append(others, True)], penalties) @ z[:, others].T
+            for others in ~folds.held_out
+        ]
+
+    def predict(block: pa.Table) -> pa.Table:
+        effects = (fit_by_sample if len(folds.slots) < len(block) else fit_by_variant)(block)
         found = {(fold, strip): effects[fold] @ z for fold, strip, _, z in tiles(block)}
         everyone = np.hstack(list(found.values()))
         mean, spread = everyone.mean(axis=1)[:, None], everyone.std(axis=1)[:, None]
@@ -204,6 +225,95 @@ def _block_predictor(
     return predict
 
 
+def _weighed_directly(
+    blocks: GroupedData,
+    predict: Callable[[pa.Table], pa.Table],
+    folds: _Folds,
+    origins: np.ndarray,
+    penalties: np.ndarray,
+) -> Stack:
+    pieces = blocks.applyInArrow(predict, "fold int, strip int, block int, cells binary")
+    strips = _side_by_side(pieces, folds).checkpoint()
+    weights, gains = _stack(strips, folds, len(origins), penalties)
+    return gains, lambda best: _left_out(strips, folds, weights[:, best], origins)
+
+
+def _weighed_in_passes(
+    blocks: GroupedData,
+    predict: Callable[[pa.Table], pa.Table],
+    folds: _Folds,
+    origins: np.ndarray,
+    penalties: np.ndarray,
+) -> Stack:
+    """The same stack for any number of predictors W, without a square matrix.
+
+    A fold's weights are Wa, where (W'W + penalty) a is the trait of the other folds' samples. Each
+    block adds its own term to W'Wa, so a pass moves only a few numbers per sample and task.
+    """
+    size, held_out, chromosomes = len(folds.slots), folds.held_out, origins[:: len(penalties)]
+    width, others = len(penalties) * size, ~held_out[:, None]
+
+    def in_one_row(block: pa.Table) -> pa.Table:
+        whole, number = np.empty((len(penalties), size)), vector(block["block"][:1])
+        for _, members, own in _predictors(predict(block).to_batches(), folds):
+            whole[:, members] = own
+        return to_table(chr=chromosomes[number].astype(np.int32), cells=binary_rows(whole[None]))
+
+    def term(batch: pa.RecordBatch, duals: np.ndarray) -> np.ndarray:
+        predictors = number_matrix(batch["cells"]).reshape(-1, size)
+        return (duals.reshape(-1, size) @ predictors.T @ predictors).reshape(duals.shape)
+
+    def fitted(duals: np.ndarray) -> np.ndarray:
+        return matrix_sum(rows, width, partial(term, duals=duals), duals.shape)
+
+    def left_out(best: int) -> DataFrame:
+        chosen = solved[:, best]
+
+        def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shares = np.zeros((len(AUTOSOMES), size))
+            for (chromosome,), own in runs_of(sliced(batches, width), ["chr"]):
+                by_fold = task_total(term(batch, chosen) for batch in own)
+                shares[np.not_equal(AUTOSOMES, chromosome)] += (by_fold * held_out).sum(axis=0)
+            yield to_batch(chr=np.array(AUTOSOMES, np.int32), cells=binary_rows(shares))
+
+        def by_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in sliced(batches, size):
+                yield to_batch(
+                    chr=vector(batch["chr"]).repeat(size),
+                    slot=np.tile(folds.slots.astype(np.int32), len(batch)),
+                    prediction=number_matrix(batch["cells"]).ravel(),
+                )
+
+        few = rows.coalesce(task_count(rows.sparkSession))
+        sums = add_by(few.mapInArrow(contribute, "chr int, cells binary"), "chr")
+        return sums.mapInArrow(by_sample, _PREDICTIONS)
+
+    rows = blocks.applyInArrow(in_one_row, "chr int, cells binary").checkpoint()
+    traits = (others * folds.trait).repeat(len(penalties), axis=1)
+    solved = _conjugate_gradients(lambda a: fitted(a) * others + penalties[:, None] * a, traits)
+    predicted = (fitted(solved) * ~others).sum(axis=0)
+    return 2 * predicted @ folds.trait - (predicted**2).sum(axis=1), left_out
+
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], right: np.ndarray
+) -> np.ndarray:
+    """Solve positive definite systems side by side; each has its vector along the last axis."""
+    solution, rest, direction = np.zeros_like(right), right, right
+    length = np.vecdot(rest, rest, keepdims=True)
+    enough = _TOLERANCE**2 * length
+    for _ in range(_MAX_PASSES):
+        is_open = length > enough
+        if not is_open.any():
+            return solution
+        image = times(direction)
+        step = length / np.where(is_open, np.vecdot(direction, image, keepdims=True), np.inf)
+        solution, rest = solution + step * direction, rest - step * image
+        before, length = length, np.vecdot(rest, rest, keepdims=True)
+        direction = rest + direction * length / np.where(is_open, before, np.inf)
+    raise ArithmeticError(f"the stack didn't converge in {_MAX_PASSES} passes")
+
+
 def _side_by_side(pieces: DataFrame, folds: _Folds) -> DataFrame:
     """``fold, strip, cells``: all predictors of a strip's members of one fold, a row for each.
 
