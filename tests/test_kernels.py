@@ -1,12 +1,16 @@
 """Array kernels against their plain definitions."""
 
 import math
+from unittest import mock
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from genoloom.functions.calls import MISSING
 from genoloom.functions.distributions import MIN_P_VALUE, chi_square_tail
+from genoloom.operators import relatedness
 from genoloom.operators.graph import least_linked
 
 
@@ -29,3 +33,16 @@ def test_nodes_find_the_least_of_their_component(edges):
 def test_a_long_shuffled_chain_is_one_component():
     chain = np.random.default_rng(0).permutation(200_000)
     assert not least_linked(len(chain), chain[:-1], chain[1:]).any()
+
+
+@pytest.mark.parametrize("rows", [0, 300, 4095, 4096, 9000])
+def test_two_samples_share_a_product_without_their_counts_mixing(rows):
+    calls = np.random.default_rng(rows).integers(4, size=(rows, 11), dtype=np.uint8)
+    calls[:, [0, 1, 2, 6, 7, 8]] = [0, 2, MISSING, 0, 0, 2]
+    for others in (calls, calls[:, :4]):
+        with mock.patch.object(relatedness, "_two_at_once", wraps=relatedness._two_at_once) as spy:
+            found = relatedness.identity_by_state(calls, others)
+        a, b = calls[:, :, None].astype(int), others[:, None]
+        apart = np.where((a == MISSING) | (b == MISSING), -1, np.abs(a - b))
+        np.testing.assert_array_equal(found, [(apart == gap).sum(axis=0) for gap in (2, 1, 0)])
+        assert len(relatedness._two_at_once(*spy.call_args.args)) == 6
