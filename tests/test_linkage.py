@@ -1,10 +1,13 @@
 """Linkage and pruning, above all where blocks meet."""
 
+import tracemalloc
 from unittest import mock
 
 import numpy as np
 import pytest
 
+from genoloom.functions.batches import to_table
+from genoloom.functions.calls import minor_frequency, pack_calls
 from genoloom.operators import linkage, pruning
 from genoloom.queries import variants, variants_sql
 from genoloom.settings import Frames
@@ -61,3 +64,19 @@ def test_r2_equal_to_the_cutoff_is_no_link(spark, tmp_path):
     folder = write_tables(tmp_path, **study_rows(calls))
     assert variants.ld_pairs(spark, folder).isEmpty()
     assert variants.ld_pairs(spark, folder, Frames(max_r2=0.19)).first().r2 == pytest.approx(0.2)
+
+
+def test_a_block_is_never_unpacked_whole():
+    calls = np.random.default_rng(0).integers(3, size=(8000, 500), dtype=np.uint8).repeat(2, axis=0)
+    rows = np.arange(len(calls))
+    block = to_table(chr=rows * 0, number=rows, calls=pack_calls(calls))
+    packed = linkage.FounderCalls(block["calls"], np.arange(500) > 9)
+    tracemalloc.start()
+    counts = packed.genotype_counts()
+    bands = linkage.block_links(block, packed, Frames())
+    losers, winners = pruning._by_rank(bands, minor_frequency(counts))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < calls.nbytes / 2
+    assert (counts[1] == (calls[:, 10:] == 1).sum(axis=1)).all()
+    assert sorted(winners) == list(rows[::2]) and (losers == winners + 1).all()
