@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from genoloom.errors import InputError
+from genoloom.functions.batches import binary_rows, to_batch
 from genoloom.model import Panel
 from genoloom.operators import matrix, pca
 from genoloom.operators import pairs as pair_tiles
@@ -126,3 +127,9 @@ def test_the_merged_set_lacks_the_conflicts(spark, made_up_dir, tmp_path):
     assert merged.variants.join(conflicts, "variant_key").isEmpty()
     with pytest.raises(InputError, match="in the panel"):
         samples.panel_merge(spark, made_up_dir, strict=True)
+
+
+def test_a_narrow_study_is_stored_without_holding_a_whole_partition():
+    batches = [to_batch(calls=binary_rows(np.zeros((1000, 100), np.uint8)))] * 200
+    blocks = list(pair_tiles._gathered(iter(batches), strips=1))
+    assert sum(map(len, blocks)) == 200_000 and max(block.nbytes for block in blocks) < 1 << 20
