@@ -1,5 +1,7 @@
 """Components found with a basis that stays on the executors."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -27,6 +29,20 @@ def test_the_factor_of_many_strips_is_that_of_the_whole(spark, monkeypatch):
     np.testing.assert_allclose(np.abs(tall.triangular_factor()), np.abs(np.linalg.qr(whole, "r")))
 
 
+def test_the_products_of_many_blocks_are_added_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(strip_pca, "VARIANTS_PER_BLOCK", 10)
+    random = np.random.default_rng(2)
+    calls, directions = random.binomial(2, 0.4, (700, 12)), random.normal(size=(12, 3))
+    strips = spark.createDataFrame([(0, directions.tobytes())], "strip int, cells binary")
+    tiles = strip_pca.Tiles.of(study_of(spark, calls), 12)
+    with mock.patch.object(strip_pca, "add_by", wraps=strip_pca.add_by) as sums:
+        (found,) = tiles.cross_product(strip_pca.TallMatrix(strips, 1, 3)).strips.collect()
+    z = brute.standardised(calls.astype(float))
+    np.testing.assert_allclose(np.frombuffer(found.cells), (z.T @ z @ directions).ravel())
+    for products, *keys in (call.args for call in sums.call_args_list):
+        assert max(row["count"] for row in products.groupBy(keys).count().collect()) <= 32
+
+
 def test_a_wide_study_converges_through_restarts_on_small_factors(spark, monkeypatch):
     random = np.random.default_rng(1)
     calls = random.binomial(2, random.uniform(0.25, 0.5, (400, 4))[:, np.arange(301) % 4])
