@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from genoloom.operators.null_model import match_phenotypes
 from genoloom.plans.association_job import run_association_on_bgen
@@ -79,3 +80,10 @@ def test_a_cohort_scan_finds_the_marker_behind_a_trait(tables, tmp_path):
     phenotypes = tables.cohort.per_person("centre", "calls").selectExpr("*", made_up)
     results = run_cohort_association(tables.cohort, phenotypes, "trait", ["centre"], str(tmp_path))
     assert as_pandas(results, "p_value").marker_no[0] == 7
+
+
+def test_a_task_inflates_few_records_of_a_wide_study(spark):
+    sites, width = spark.range(3000).selectExpr("'wide.bgen' as path", "id as block"), 7000
+    shares = bgen._in_file_order(sites, width).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in shares) == 3000
+    assert max(row["count"] for row in shares) * 3 * width * 8 < 32 << 20
