@@ -1,7 +1,7 @@
 """Imputation without phasing: copy from the panel samples most like each sample in the window.
 
-Distances add up over sites, so a crowded window is measured in salted parts and summed; its
-untyped sites are then filled in salted parts that each get the window's short list of neighbours.
+Distances add up over sites, so a crowded window is measured in consecutive parts and summed; its
+untyped sites are then filled in the same parts, which each get the window's list of neighbours.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ from genoloom.functions.batches import (
 )
 from genoloom.functions.calls import allele_matrix, call_matrix, paired
 from genoloom.functions.triples import pack_triples, summarise
-from genoloom.model import Panel, Study
+from genoloom.model import PANEL_ORDER, Panel, Study
 from genoloom.operators.alignment import typed_links, with_links, with_typed_calls
 from genoloom.operators.keyed import dealt, with_guides
+from genoloom.operators.ordering import numbered
 from genoloom.operators.windows import WINDOW_KEY, Genome
 from genoloom.runtime import task_count
 
@@ -46,6 +47,9 @@ def impute_from_neighbours(
 
     The distance ``d`` between two samples sums the differences of their calls over the window's
     typed sites. A sample's nearest panel samples vote with weight ``1 / (1 + d)``.
+
+    Each task gets a stretch of the genome, so the output, which is far larger than the inputs, is
+    in order across partitions without being shuffled.
     """
     width, haplotypes = study.width, panel.width
 
@@ -67,7 +71,7 @@ def impute_from_neighbours(
     links = typed_links(study.variants, panel.sites)
     linked = with_links(genome.place(panel.packed().sites), links).checkpoint()
     size = min(SITES_PER_PART, rows_within(_CELLS_PER_PART, width))
-    sites, tasks = _salted(linked, size), task_count(linked.sparkSession, linked.count() // size)
+    sites, tasks = _in_parts(linked, size)
     typed = with_typed_calls(sites.where("typed"), study)
     nearest = _nearest(typed, width, haplotypes, neighbours, tasks)
     untyped = sites.where("not typed").select(*_SITE_COLUMNS, "turn", "part", "haps")
@@ -77,18 +81,17 @@ def impute_from_neighbours(
     return parts.applyInArrow(vote, schema)
 
 
-def _salted(sites: DataFrame, size: int) -> DataFrame:
-    """The sites of windows that hold typed ones, each in a ``part`` of about ``size`` at most."""
-    windows = sites.groupBy(WINDOW_KEY).agg(
-        F.expr(f"ceil(count(*) / {size}) as parts"),
-        F.expr("any(typed) as has_typed"),
-    )
-    counted = sites.join(F.broadcast(windows.where("has_typed")), WINDOW_KEY)
-    return counted.selectExpr(
-        "*",
-        "pmod(xxhash64(panel_site_key), parts) as part",
-        "int(pmod(hash(chr, window_start), 1000000) + part) as turn",
-    )
+def _in_parts(sites: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """The sites of windows that hold typed ones, each in a ``part`` of at most ``size``.
+
+    Also returns the number of tasks; each has the consecutive parts of one ``turn``.
+    """
+    ranked = numbered(sites, PANEL_ORDER, "site_no")
+    tasks = task_count(sites.sparkSession, ranked.total // size)
+    windows = sites.where("typed").select(WINDOW_KEY).distinct()
+    wanted = ranked.rows.join(F.broadcast(windows), WINDOW_KEY)
+    turn = f"int((site_no - 1) * {tasks} div {max(ranked.total, 1)}) as turn"
+    return wanted.selectExpr("*", f"(site_no - 1) div {size} as part", turn), tasks
 
 
 def _nearest(

@@ -2,7 +2,9 @@
 
 import re
 from contextlib import contextmanager
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from genoloom.queries import (
     variants,
     variants_sql,
 )
+from genoloom.sources import datasets
 from genoloom.sources.datasets import read_study, write_study
 from genoloom.sources.tables import Tables
 from tests.compare import as_pandas, assert_same, run_sql
@@ -64,6 +67,21 @@ def test_only_results_are_shuffled(spark, made_up_dir, plan_of, query):
     assert shuffled and not re.search(r"probs#|calls#", "".join(shuffled))
 
 
+def test_neighbours_triples_are_stored_in_order_without_a_shuffle(
+    spark, made_up_dir, tmp_path, plan_of
+):
+    with mock.patch.object(datasets, "write_table", wraps=datasets.write_table) as write:
+        imputation.neighbour_imputation(spark, made_up_dir, str(tmp_path))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(write.call_args.args[0]))
+    assert shuffled and "probs#" not in "".join(shuffled)
+    folders = list(tmp_path.glob("probabilities/chr=*"))
+    for folder in folders:
+        parts = [pq.read_table(path) for path in sorted(folder.glob("*.parquet"))]
+        positions = [pos for part in parts for pos in part["pos"].to_pylist()]
+        assert positions == sorted(positions)
+    assert folders
+
+
 def test_repeats_of_a_key_are_dropped_before_the_shuffle(spark, plan_of):
     plan = plan_of(keyed.latest(spark.range(9).selectExpr("id % 2 as key", "id"), ["key"], "id"))
     assert re.search(r"row_number\(\), 1, Partial\s+\(\d+\) Exchange", plan)
