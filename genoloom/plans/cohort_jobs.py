@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoloom.functions.batches import vector
-from genoloom.functions.calls import MISSING, is_polymorphic, missing_count, tally
+from genoloom.functions.calls import MISSING, is_polymorphic, tally
 from genoloom.functions.text import field_line, number_at, quoted
 from genoloom.model import Cohort
 from genoloom.operators.association import scan_people
@@ -52,8 +52,8 @@ def run_cohort_qc(cohort: Cohort, out_dir: str, cutoffs: Cutoffs = Cutoffs()) ->
     kept = checks.where("verdict = 'kept'")
     clean = People(people.rows.join(kept, "person_id", "left_semi").checkpoint(), people.markers)
 
-    own_gaps = missing_count(people.markers) - int((~good).sum())
-    gaps = clean.only_at(good).rows.select("person_id", own_gaps.alias("n_miss"))
+    own_gaps = int(good.sum()) - tally(people.markers, good)["n_called"]
+    gaps = clean.rows.select("person_id", own_gaps.alias("n_miss"))
     of_people = checks.join(gaps, "person_id", "left").selectExpr(
         "'person' as kind", "person_id as item_key", "verdict", "n_miss"
     )
@@ -130,10 +130,10 @@ def _checked(people: People, filtered: People, cutoffs: Cutoffs) -> DataFrame:
     kinship, _ = find_relatives(filtered, cutoffs.pi_hat)
     related = outranked(kinship).withColumn("related", F.lit(True))
 
-    varying = filtered.only_at(is_polymorphic(filtered.frequencies)).rows
-    rates = varying.select("person_id", tally(people.markers).alias("tally")).selectExpr(
+    varying = tally(people.markers, is_polymorphic(filtered.frequencies))
+    rates = filtered.rows.select("person_id", varying.alias("tally")).selectExpr(
         "person_id", "try_divide(tally.n_het, tally.n_called) as het_rate"
-    )
+    ).checkpoint()
     outlier = Limits.of(rates, cutoffs.het_deviations).columns()["outlier"]
     extreme = rates.select("person_id", outlier.alias("het"))
 
